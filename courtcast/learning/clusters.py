@@ -1,6 +1,7 @@
 """Grouping teams into playing styles by k-means."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +21,13 @@ def style_clusters(
     if styles.isEmpty():
         return styles.selectExpr("team", "0 AS style_group", "0D AS distance")
 
+    points = styles.withColumn("features", array_to_vector("style"))
+
     def fit(start: int) -> KMeansModel:
-        return KMeans(
-            featuresCol="style", predictionCol="style_group", k=groups, tol=0.02, seed=seed + start
-        ).fit(styles)
+        return KMeans(predictionCol="style_group", k=groups, tol=0.02, seed=seed + start).fit(points)
 
     models = map_concurrently(styles.sparkSession, fit, range(starts))
-    grouped = min(models, key=lambda model: model.summary.trainingCost).transform(styles)
+    grouped = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
     axes = range(len(AVERAGES))
     means = grouped.groupBy("style_group").agg(

@@ -16,15 +16,16 @@ from courtcast.operators.features import FeatureSet
 from courtcast.schemas import LABEL, PROB, SEED
 
 _DEEPEST_TREE = 30
+_TREES_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
     """Gradient boosting on log loss. Rows are sampled per tree, features per split."""
 
-    trees: int = 20
+    trees: int = 12
     max_depth: int = 3
-    learning_rate: float = 0.2
+    learning_rate: float = 0.3
     row_share: float = 1.0
     feature_share: float = 1.0
 
@@ -43,6 +44,7 @@ class BoostedTrees:
             stepSize=self.learning_rate,
             subsamplingRate=self.row_share,
             featureSubsetStrategy="all" if self.feature_share == 1 else str(self.feature_share),
+            checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=seed,
         ).fit(train)
 
@@ -55,10 +57,10 @@ class RandomForest:
     which would otherwise grow with the data.
     """
 
-    trees: int = 40
-    max_depth: int | None = 6
-    features_per_split: str = "sqrt"
-    min_leaf_share: float = 0.002
+    trees: int = 30
+    max_depth: int | None = 5
+    features_per_split: str = "onethird"
+    min_leaf_share: float = 0.005
 
     @property
     def passes(self) -> int:
@@ -92,6 +94,5 @@ def fit_and_score(
     sampled: DataFrame, learner: Learner, features: FeatureSet = FeatureSet(), seed: int = SEED
 ) -> DataFrame:
     """Fit one learner on the train rows of `sampled_games`, and score all of them."""
-    with training_set(sampled, features) as train:
-        model = learner.fit(train, seed)
+    model = learner.fit(training_set(sampled, features), seed)
     return with_probability(with_vector(sampled, features), model)

@@ -32,6 +32,5 @@ def predict_margins(
         maxDepth=max_depth,
         seed=seed,
     )
-    with training_set(sampled, features) as train:
-        model = learner.fit(train)
+    model = learner.fit(training_set(sampled, features))
     return model.transform(with_vector(sampled, features)).drop(VECTOR)

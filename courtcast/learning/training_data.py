@@ -1,7 +1,6 @@
 """Games in the form that MLlib learns from."""
 
 import math
-from contextlib import AbstractContextManager
 from fractions import Fraction
 
 from pyspark.ml.functions import array_to_vector
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from courtcast.operators.features import FeatureSet, attach_profiles
 from courtcast.operators.sampling import TEST_SHARE, assign_samples
 from courtcast.schemas import LABEL, SEED
-from courtcast.sources.scratch import cached, materialize
+from courtcast.sources.scratch import checkpoint, materialize
 
 VECTOR = "features"
 
@@ -50,14 +49,15 @@ def fitting_tasks(rows: int) -> int:
     return math.ceil(max(1, math.sqrt(rows / _ROWS_WORTH_A_TASK), rows / _MAX_ROWS_PER_TASK))
 
 
-def training_set(
-    sampled: DataFrame, features: FeatureSet = FeatureSet()
-) -> AbstractContextManager[DataFrame]:
-    """The train rows of `sampled_games` with their vectors, cached in a repeatable order."""
+def training_set(sampled: DataFrame, features: FeatureSet = FeatureSet()) -> DataFrame:
+    """The train rows of `sampled_games` with their vectors, in a repeatable order.
+
+    They are checkpointed, so the thousands of tasks of a fit do not each carry the plan behind them.
+    """
     train = sampled.where(F.col("split") == "train")
     games = train.count()
     if not games:
         raise ValueError("There are no games to learn from")
     arranged = train.repartition(fitting_tasks(games), "game_no").sortWithinPartitions("game_no")
     rows = with_vector(arranged, features).drop(*features.base).withMetadata(LABEL, _TWO_CLASSES)
-    return cached(rows)
+    return checkpoint(rows)

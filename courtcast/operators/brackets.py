@@ -56,6 +56,8 @@ def _play_stage(teams: DataFrame, reached: str, advanced: str) -> DataFrame:
     chance = F.col(reached) * F.aggregate("contenders", F.lit(0.0), add_chance)
     return (
         teams.withColumn("contenders", contenders)
-        .withColumns({advanced: chance, "slot": next_slot, "slots": F.shiftright("slots", 1)})
+        .withColumn(advanced, chance)
+        .withColumn("slot", next_slot)
+        .withColumn("slots", F.shiftright("slots", 1))
         .drop("contenders")
     )

@@ -54,7 +54,7 @@ def merge_updates(
 
 
 def refresh_profiles(
-    spark: SparkSession, box_scores: Source, updates: Source, profile_path: str
+    spark: SparkSession, box_scores: Source, updates: Source, output: str
 ) -> DataFrame:
     """Bring the profile table of `box_scores` up to date with `updates`, building it if absent.
 
@@ -62,7 +62,7 @@ def refresh_profiles(
     all profiles, with `old_win_pct` and `old_sos` as they stood before these updates.
     """
     before, feed = read_box_scores(spark, box_scores), read_updates(spark, updates)
-    table = Table(spark, profile_path)
+    table = Table(spark, output)
     if not table.exists():
         table.replace(team_profiles(before))
 
@@ -83,14 +83,14 @@ def refresh_profiles(
 
 
 def store_season_profiles(
-    spark: SparkSession, box_scores: Source, path: str, seasons: Sequence[int] | None = None
+    spark: SparkSession, box_scores: Source, output: str, seasons: Sequence[int] | None = None
 ) -> DataFrame:
     """Build the profiles of the given seasons, or of all, in a table partitioned by season.
 
     Other seasons stay untouched. Returns the whole table; `win_pct_change` is derived on reading,
     so it follows when the season before is rebuilt.
     """
-    table = Table(spark, path, partition_by=["season"])
+    table = Table(spark, output, partition_by=["season"])
     dated = history.dated_team_rows(read_box_scores(spark, box_scores))
     if seasons is None:
         table.replace(history.season_profiles(dated))

@@ -83,20 +83,19 @@ def train_on_profiles(
     sampled = sampled_games(games, profiles, seed=options.seed)
     learners, tables = dict(options.learners), {}
 
-    with training_set(sampled, options.features) as rows:
-        if search:
-            results = tuning.search(rows, list(options.spaces.values()), options.seed)
-            for name, result in zip(options.spaces, results, strict=True):
-                logger.info("Best settings for %s: %s", name, result.best)
-                learners[name] = result.best
-                tables[f"{name}_trials"] = result.table(spark)
-        model = fit_stack(rows, options.features, learners, options.seed)
-        train_games = rows.count()
+    rows = training_set(sampled, options.features)
+    if search:
+        results = tuning.search(rows, list(options.spaces.values()), options.seed)
+        for name, result in zip(options.spaces, results, strict=True):
+            logger.info("Best settings for %s: %s", name, result.best)
+            learners[name] = result.best
+            tables[f"{name}_trials"] = result.table(spark)
+    model = fit_stack(rows, options.features, learners, options.seed)
 
     holdout = sampled.where(F.col("split") == "test")
     tables["holdout"] = holdout.select(*games.columns, "game_no")
     tables["metrics"] = quality(model.score(holdout)).select(
-        F.lit(train_games).cast("long").alias("train_games"),
+        F.lit(rows.count()).cast("long").alias("train_games"),
         F.col("cases").alias("test_games"),
         "accuracy",
         "roc_auc",
@@ -135,9 +134,9 @@ def tune(
     """
     rows = read_box_scores(spark, box_scores)
     sampled = sampled_games(labelled_games(rows), materialize(team_profiles(rows)), seed=seed)
-    with training_set(sampled, features) as games:
-        (result,) = tuning.search(games, [space], seed)
-        model = result.best.fit(games, seed)
+    games = training_set(sampled, features)
+    (result,) = tuning.search(games, [space], seed)
+    model = result.best.fit(games, seed)
     with publishing(spark, output, settings=asdict(result.best), **asdict(features)) as folder:
         model.save(f"{folder}/model")
         result.table(spark).write.parquet(f"{folder}/trials")

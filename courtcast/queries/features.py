@@ -12,10 +12,9 @@ from courtcast.operators.games import GAME
 from courtcast.operators.sampling import FOLDS, assign_samples
 from courtcast.operators.scoring import matchup_games
 from courtcast.queries import sql_parts as sql
-from courtcast.queries.profiles import team_profiles
+from courtcast.queries.common import stored_profiles
 from courtcast.schemas import LABEL, MARGIN, STATS, STRENGTHS
 from courtcast.sources.datasets import read_dataset
-from courtcast.sources.scratch import materialize
 
 _NAMED, _POSITIONAL = FeatureSet("named"), FeatureSet("positional")
 _GAME_AND_LABEL = "game_id, home_team, away_team, home_team_won"
@@ -35,11 +34,6 @@ _NAMED_COMPARISONS = _comparisons(
 _POSITIONAL_COMPARISONS = _comparisons(_NAMED.base[0:15], _NAMED.base[15:30])
 
 
-def stored_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The team profiles, computed once for queries that look them up more than once."""
-    return materialize(team_profiles(spark, data_dir))
-
-
 def prefix_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home box scores with their statistics named by side, ready for pairing."""
     home = games.side_rows(read_dataset(spark, data_dir, "team_games"), ["home"])

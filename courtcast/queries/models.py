@@ -10,12 +10,11 @@ from courtcast.learning.learners import BoostedTrees, RandomForest, fit_and_scor
 from courtcast.learning.margins import predict_margins
 from courtcast.learning.search import BOOSTED_SPACE, FOREST_SPACE
 from courtcast.learning.training_data import sampled_games, training_set
-from courtcast.operators.features import FeatureSet
 from courtcast.operators.games import GAME, labelled_games
 from courtcast.operators.sampling import STACK_FOLD, TEST_SHARE
 from courtcast.plans import evaluate, season, train
 from courtcast.queries import sql_parts as sql
-from courtcast.queries.features import stored_profiles
+from courtcast.queries.common import stored_profiles, untuned_model_path
 from courtcast.schemas import LABEL, MARGIN, PROB
 from courtcast.sources.datasets import read_dataset
 from courtcast.sources.scratch import scratch_path
@@ -28,13 +27,6 @@ def _sampled(spark: SparkSession, data_dir: str, test_share: Fraction = TEST_SHA
     return sampled_games(games, stored_profiles(spark, data_dir), test_share)
 
 
-def untuned_model_path(box_scores: DataFrame) -> str:
-    """Train a model without search, save it in a scratch folder and return its path."""
-    path = scratch_path(box_scores.sparkSession, "model")
-    train.train(box_scores.sparkSession, box_scores, path, search=False)
-    return path
-
-
 def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game scored by boosted trees that were fitted on the train games."""
     return fit_and_score(_sampled(spark, data_dir), BoostedTrees()).select(*_SCORED)
@@ -59,16 +51,15 @@ def search_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game scored by base learners that never saw it."""
-    with training_set(_sampled(spark, data_dir, test_share=Fraction(0))) as games:
-        scores = stacking.out_of_fold_scores(games)
+    games = training_set(_sampled(spark, data_dir, test_share=Fraction(0)))
+    scores = stacking.out_of_fold_scores(games)
     return scores.selectExpr(*GAME, LABEL, f"{STACK_FOLD} AS fold", *stacking.DEFAULT_LEARNERS)
 
 
 def stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game's two base probabilities beside the blend that the stack makes of them."""
     sampled = _sampled(spark, data_dir)
-    with training_set(sampled) as games:
-        model = stacking.fit_stack(games, FeatureSet())
+    model = stacking.fit_stack(training_set(sampled))
     return model.score(sampled).select(*_SCORED, *model.base_models)
 
 
@@ -97,14 +88,13 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of the evaluation job for a freshly trained and saved model."""
     rows, output = read_dataset(spark, data_dir, "team_games"), scratch_path(spark, "evaluation")
-    return evaluate.evaluate(spark, rows, untuned_model_path(rows), output)["summary"]
+    return evaluate.evaluate(spark, rows, untuned_model_path(spark, data_dir), output)["summary"]
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature contributes to the hold-out quality of a freshly trained model."""
     sampled = _sampled(spark, data_dir)
-    with training_set(sampled) as games:
-        model = stacking.fit_stack(games, FeatureSet())
+    model = stacking.fit_stack(training_set(sampled))
     return permutation_importance(model, sampled.where("split = 'test'"))
 
 

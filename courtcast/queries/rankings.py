@@ -6,7 +6,7 @@ from courtcast.operators import brackets, ranking
 from courtcast.operators.scoring import formula_scorer
 from courtcast.plans.rank import RANKING_COLUMNS, RANKING_ORDER, rank, rank_by_formula
 from courtcast.queries import sql_parts as sql
-from courtcast.queries.models import untuned_model_path
+from courtcast.queries.common import untuned_model_path
 from courtcast.queries.profiles import team_profiles
 from courtcast.sources.datasets import read_dataset
 from courtcast.sources.scratch import materialize, scratch_path
@@ -103,8 +103,8 @@ RANKINGS_SORTED_SQL = f"{REGION_RANK_SQL} ORDER BY roster_id, region, region_ran
 def rank_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking job, with a freshly trained and saved model."""
     rows, rosters = (read_dataset(spark, data_dir, name) for name in ("team_games", "team_regions"))
-    output = scratch_path(spark, "ranking")
-    return rank(spark, rows, rosters, untuned_model_path(rows), output).select(*RANKING_COLUMNS)
+    model_path, output = untuned_model_path(spark, data_dir), scratch_path(spark, "ranking")
+    return rank(spark, rows, rosters, model_path, output).select(*RANKING_COLUMNS)
 
 
 def rank_teams_by_formula(spark: SparkSession, data_dir: str) -> DataFrame:

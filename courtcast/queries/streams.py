@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.operators.scoring import PREDICTED_PROB, PREDICTED_WINNER, formula_scorer
 from courtcast.queries import sql_parts as sql
-from courtcast.queries.features import stored_profiles
+from courtcast.queries.common import stored_profiles
 from courtcast.queries.predictions import PREDICT_GAMES_BY_FORMULA_SQL
 from courtcast.sources.datasets import read_dataset, stream_dataset
 from courtcast.sources.scratch import scratch_path
