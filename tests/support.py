@@ -1,17 +1,21 @@
 """Builders of small tables, and comparisons of results."""
 
+import csv
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from courtcast import schemas
+from courtcast.sources import versions
 from courtcast.sources.datasets import TABLES
 
 _ARROW_TYPES = {
@@ -125,3 +129,44 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def isotonic_by_definition(weights: Sequence[int], sums: Sequence[int]) -> list[float]:
+    """Each point's fit is the greatest, over starts before it, of the least mean past it."""
+    weight, total = (np.concatenate([[0], np.cumsum(values)]) for values in (weights, sums))
+    return [
+        max(((total[i + 1 :] - total[j]) / (weight[i + 1 :] - weight[j])).min() for j in range(i + 1))
+        for i in range(len(weights))
+    ]
+
+
+def write_lines(path: Path, *lines: str) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines))
+    return str(path)
+
+
+def published_csv(spark: SparkSession, root: Path | str) -> list[dict[str, str]]:
+    """The records of the current version, in the order of its part files."""
+    records = []
+    for part in sorted(Path(versions.current(spark, str(root)).path).glob("*.csv")):
+        with part.open(newline="") as file:
+            records += csv.DictReader(file)
+    return records
+
+
+@contextmanager
+def stop_before_commit(root: Path | str) -> Iterator[None]:
+    """Expect the block to stop just as it is about to commit a version under `root`."""
+    create_text = versions.create_text
+
+    def create_or_stop(spark: SparkSession, path: str, text: str) -> None:
+        if path.startswith(f"{root}/"):
+            raise InterruptedError("stopped before the commit")
+        create_text(spark, path, text)
+
+    with (
+        mock.patch.object(versions, "create_text", create_or_stop),
+        pytest.raises(Exception, match="stopped before the commit"),
+    ):
+        yield
