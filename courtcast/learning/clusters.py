@@ -12,7 +12,7 @@ STYLE_GROUPS = 8
 
 
 def style_clusters(
-    styles: DataFrame, groups: int = STYLE_GROUPS, starts: int = 4, seed: int = SEED
+    styles: DataFrame, groups: int = STYLE_GROUPS, starts: int = 10, seed: int = SEED
 ) -> DataFrame:
     """Each team of `team_styles` with its `style_group` and `distance` to the group's mean style.
 
@@ -24,7 +24,15 @@ def style_clusters(
     points = styles.withColumn("features", array_to_vector("style"))
 
     def fit(start: int) -> KMeansModel:
-        return KMeans(predictionCol="style_group", k=groups, tol=0.02, seed=seed + start).fit(points)
+        return KMeans(
+            predictionCol="style_group",
+            k=groups,
+            maxIter=50,
+            tol=0.02,
+            # MLlib's block solver fails when there are fewer distinct styles than groups.
+            solver="row",
+            seed=seed + start,
+        ).fit(points)
 
     models = map_concurrently(styles.sparkSession, fit, range(starts))
     grouped = min(models, key=lambda model: model.summary.trainingCost).transform(points)

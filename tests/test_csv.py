@@ -54,7 +54,9 @@ def test_awkward_text_survives_a_round_trip_in_order(spark, odd_dir, tmp_path, m
     matchups = read_dataset(spark, odd_dir, "matchups").select("matchup_pos", *MATCHUP_FILES.required)
     folder = write_csv(matchups, str(tmp_path), ["matchup_pos"], omit=["matchup_pos"])
     back = inputs.read_matchups(spark, folder).select(matchups.columns)
-    renumbered = [(n, *row[1:]) for n, row in enumerate(sorted(matchups.collect()), 1)]
+    # In CSV an empty field means a missing value.
+    written = sorted(matchups.replace("", None).collect())
+    renumbered = [(number, *row[1:]) for number, row in enumerate(written, 1)]
     assert_same_rows(back.collect(), renumbered)
 
 
