@@ -50,7 +50,11 @@ _OPTIONS: dict[str, dict[str, Any]] = {
 
 
 def _train(
-    spark: SparkSession, box_scores: str, model_path: str, search: bool = True, pairing: str = "named"
+    spark: SparkSession,
+    box_scores: str,
+    model_path: str,
+    search: bool = True,
+    pairing: str = "named",
 ) -> DataFrame:
     """Tune, train and save the stacked model, and show its hold-out metrics."""
     options = train.TrainingOptions(FeatureSet(pairing))

@@ -31,7 +31,9 @@ def permutation_importance(model: StackedModel, holdout: DataFrame, seed: int =
 
     slot = F.col("slot")
     scrambled = F.concat(
-        F.slice("own", 1, slot), F.slice("donated", slot + 1, 1), F.slice("own", slot + 2, len(names))
+        F.slice("own", 1, slot),
+        F.slice("donated", slot + 1, 1),
+        F.slice("own", slot + 2, len(names)),
     )
     variant = F.when(slot == _INTACT, F.col("own")).otherwise(scrambled)
     variants = (
@@ -57,6 +59,7 @@ def permutation_importance(model: StackedModel, holdout: DataFrame, seed: int =
         )
         .where(slot != _INTACT)
         .withColumn(
-            "importance_rank", F.row_number().over(Window.orderBy(F.desc("log_loss_increase"), slot))
+            "importance_rank",
+            F.row_number().over(Window.orderBy(F.desc("log_loss_increase"), slot)),
         )
     )

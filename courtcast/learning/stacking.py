@@ -26,7 +26,7 @@ from courtcast.sources.scratch import materialize
 # Base learners are named after the column that holds their probability.
 BOOSTED_PROB = "boosted_prob"
 FOREST_PROB = "forest_prob"
-DEFAULT_LEARNERS: Mapping[str, Learner] = {BOOSTED_PROB: BoostedTrees(), FOREST_PROB: RandomForest()}
+DEFAULT_LEARNERS = {BOOSTED_PROB: BoostedTrees(), FOREST_PROB: RandomForest()}
 
 _FOLDS = range(FOLDS[STACK_FOLD])
 
@@ -88,7 +88,7 @@ def _fit_without(
     return {fold: {name: fitted[name, fold] for name in learners} for fold in folds}
 
 
-def _score_folds(train: DataFrame, models: Mapping[int | None, Mapping[str, TreeModel]]) -> DataFrame:
+def _score_folds(train: DataFrame, models: dict[int | None, dict[str, TreeModel]]) -> DataFrame:
     return union_all(
         _with_probabilities(train.where(F.col(STACK_FOLD) == fold), models[fold]) for fold in _FOLDS
     ).drop(VECTOR)

@@ -52,7 +52,7 @@ def fitting_tasks(rows: int) -> int:
 def training_set(sampled: DataFrame, features: FeatureSet = FeatureSet()) -> DataFrame:
     """The train rows of `sampled_games` with their vectors, in a repeatable order.
 
-    They are checkpointed, so the thousands of tasks of a fit do not each carry the plan behind them.
+    They are checkpointed, so that the many tasks of a fit do not each carry the plan behind them.
     """
     train = sampled.where(F.col("split") == "train")
     games = train.count()

@@ -4,17 +4,18 @@ import functools
 import operator
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtcast.functions.dates import game_day
-from courtcast.functions.numbers import finite
+from courtcast.functions.numbers import finite, flag
 from courtcast.operators.history import dated_team_rows, season_days
 from courtcast.operators.joins import skew_join, union_all
 from courtcast.schemas import SIDES, STATS
 
 # For each kind of shot: the column of those made, that of those attempted, and its points.
 _SHOTS = (("fgm_2", "fga_2", 2), ("fgm_3", "fga_3", 3), ("ftm", "fta", 1))
+_DAYS_IN_SEASON = 366
 
 
 def _any(conditions: Iterable[Column]) -> Column:
@@ -69,26 +70,24 @@ def pairing_faults(box_scores: DataFrame) -> DataFrame:
 
 def rest_days_audit(box_scores: DataFrame) -> DataFrame:
     """Per team and game day: the rest that the dates imply, and how many rows state another."""
-    day = ["team", "season", "game_date"]
-    stated = (
+    stated = finite("rest_days")
+    # Values that no two days of a season can give are all equally wrong. Counting them together as
+    # 0 bounds the rows in the window below.
+    possible = stated.between(1, _DAYS_IN_SEASON) & (stated % 1 == 0)
+    rest = F.when(possible, stated).when(stated.isNotNull(), 0)
+    earlier_days = season_days().rangeBetween(Window.unboundedPreceding, -1)
+    disagrees = flag(F.col("rest") != F.col("derived_rest"))
+    return (
         dated_team_rows(box_scores)
-        .groupBy(*day, finite("rest_days").alias("rest"))
-        .agg(F.count("*").alias("rows"))
-    )
-    rest = F.datediff("game_date", F.lag("game_date").over(season_days()))
-    days = (
-        stated.groupBy(*day)
+        .groupBy("team", "season", "game_date", rest.alias("rest"))
+        .count()
+        .withColumn("derived_rest", F.datediff("game_date", F.max("game_date").over(earlier_days)))
+        .groupBy("team", "season", "game_date", "derived_rest")
         .agg(
-            F.sum("rows").alias("rows_seen"),
-            F.sum(F.when(F.col("rest").isNotNull(), F.col("rows"))).alias("rows_stating"),
+            F.sum("count").alias("rows_seen"),
+            F.sum(F.col("count") * disagrees).alias("rows_wrong"),
         )
-        .withColumn("derived_rest", rest)
-        .withColumn("rest", F.col("derived_rest").cast("double"))
-    )
-    disagreeing = F.zeroifnull("rows_stating") - F.zeroifnull("rows")
-    wrong = F.when(F.col("derived_rest").isNull(), 0).otherwise(disagreeing)
-    return days.join(stated, [*day, "rest"], "left").select(
-        "team", "game_date", "derived_rest", "rows_seen", wrong.alias("rows_wrong")
+        .drop("season")
     )
 
 

@@ -33,9 +33,8 @@ def confidence_intervals(
     distinct probabilities returns one row of sums per resample.
     """
     sums = _resample_slices(class_counts(cases, by), by, resamples, seed)
-    lower_slices = (
-        Window.partitionBy(*by, "resample").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    upwards = Window.partitionBy(*by, "resample").orderBy(SLICE)
+    lower_slices = upwards.rowsBetween(Window.unboundedPreceding, -1)
     drawn = F.sum("positives") + F.sum("negatives")
     ordered_pairs = F.sum(F.col("ordered_pairs") + F.col("positives") * F.col("negatives_below"))
     metrics = {

@@ -18,8 +18,9 @@ def schedule_components(box_scores: DataFrame) -> DataFrame:
     """
     links, merges = materialize(_links(box_scores)), []
     while not links.isEmpty():
-        merges.append(materialize(_lowest_neighbours(links, seed=len(merges))))
-        links = materialize(_distinct_links(_follow(_follow(links, "a", merges[-1]), "b", merges[-1])))
+        merge = materialize(_lowest_neighbours(links, seed=len(merges)))
+        links = materialize(_distinct_links(_follow(_follow(links, "a", merge), "b", merge)))
+        merges.append(merge)
 
     teams = box_scores.select("team").dropna().distinct().withColumn("root", F.col("team"))
     # Resolve from the last and smallest merge backwards, so all teams are joined only once.

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.functions.numbers import correlation, varies
+from courtcast.functions.numbers import correlation, flag, varies
 from courtcast.functions.probability import predicted_class
 from courtcast.operators.joins import skew_join
 from courtcast.operators.metrics import CELLS, case_scores
@@ -66,15 +66,12 @@ def roc_curve(cases: DataFrame, by: Sequence[str] = (), thin: bool = True) -> Da
     With `thin`, a point is left out if the curve takes the same step before and after it.
     """
     order = _descending(by)
-    counts = order.slice(class_counts(cases, by))
-    step = F.struct("negatives", "positives")
-    points = order.with_next(
-        order.running_sums(counts, fp=F.col("negatives"), tp=F.col("positives")), "next_step", step
-    )
+    points = order.slice(class_counts(cases, by)).withColumn("kept", F.lit(True))
     if thin:
-        is_first = (F.col("fp") == F.col("negatives")) & (F.col("tp") == F.col("positives"))
-        points = points.where(is_first | ~step.eqNullSafe(F.col("next_step")))
-    points = materialize(points.drop("positives", "negatives", "next_step"))
+        step = F.struct("negatives", "positives")
+        bends = F.col("is_first") | ~step.eqNullSafe(F.col("next_value"))
+        judged = order.look_ahead(points, step).withColumn("kept", bends)
+        points = materialize(judged.select(points.columns))
 
     start = F.struct(
         F.lit(0).alias("point_no"),
@@ -85,7 +82,10 @@ def roc_curve(cases: DataFrame, by: Sequence[str] = (), thin: bool = True) -> Da
     own = F.struct("point_no", F.col(PROB).alias("threshold"), "fp", "tp")
     emitted = F.when(F.col("point_no") == 1, F.array(start, own)).otherwise(F.array(own))
     return (
-        order.running_sums(points, point_no=F.lit(1))
+        order.running_sums(
+            points, fp=F.col("negatives"), tp=F.col("positives"), point_no=flag(F.col("kept"))
+        )
+        .where("kept")
         .select(*by, "all_fp", "all_tp", F.inline(emitted))
         .withColumns({"fpr": F.try_divide("fp", "all_fp"), "tpr": F.try_divide("tp", "all_tp")})
         .drop("all_fp", "all_tp")
@@ -93,7 +93,7 @@ def roc_curve(cases: DataFrame, by: Sequence[str] = (), thin: bool = True) -> Da
 
 
 def precision_recall_curve(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Precision and recall of home wins at each distinct threshold, ascending, then an end point."""
+    """Precision and recall of home wins at each distinct threshold upwards, then an end point."""
     running = _descending(by).accumulate(
         class_counts(cases, by),
         hits=F.col("positives"),

@@ -102,7 +102,7 @@ def error_by_team(cases: DataFrame, box_scores: DataFrame) -> DataFrame:
     at_home, chances = F.col("home_away") == "home", F.col("home_chances")
     expected = F.when(at_home, chances).otherwise(F.col("cases") - chances)
     return (
-        per_game.join(sides, "game_id")
+        skew_join(per_game, sides, ["game_id"], "inner")
         .groupBy("forecaster", "team")
         .agg(
             F.sum("cases").alias("cases"),
@@ -132,7 +132,7 @@ def monthly_auc(cases: DataFrame, bins: int = 1024, tolerance: float = 0.004) ->
     """Each forecaster's AUC within every month and up to its end, to within `tolerance`.
 
     The estimates come from histograms, in which only the pairs of cases inside a bin of several
-    probabilities are uncertain. Where those could exceed the tolerance, the AUC is computed exactly.
+    probabilities are uncertain. Where those could exceed the tolerance, the exact AUC is taken.
     """
     monthly = cases.select("forecaster", issue_period("month").alias("issued"), PROB, LABEL)
     histograms = materialize(
@@ -163,7 +163,7 @@ def monthly_auc(cases: DataFrame, bins: int = 1024, tolerance: float = 0.004) ->
 
 
 def _month_spans(histograms: DataFrame) -> DataFrame:
-    """What each month `issued` counts towards: its own figure and every running one from then on."""
+    """What each month `issued` counts towards: its own figure, and the running ones from then."""
     onwards = Window.partitionBy("forecaster").orderBy(F.desc("issued"))
     own_month = F.col("month_start") == F.col("issued")
     kinds = F.when(own_month, F.lit([True, False])).otherwise(F.lit([True]))

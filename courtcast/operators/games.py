@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from courtcast.functions.dates import game_day, season_of
 from courtcast.functions.numbers import difference, flag
-from courtcast.operators.joins import prefix_columns
+from courtcast.operators.joins import prefix_columns, skew_join
 from courtcast.schemas import CONTEXT, LABEL, MARGIN, SIDES
 
 GAME = ("game_id", "home_team", "away_team")
@@ -53,7 +53,7 @@ def pair_sides(
         prefix_columns(side_rows(box_scores, [side]).select(*keys, "team", *columns), side, keys)
         for side in SIDES
     )
-    return home.join(away, keys)
+    return skew_join(home, away, keys, "inner")
 
 
 def pair_distinct_sides(

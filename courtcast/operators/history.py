@@ -24,6 +24,7 @@ from courtcast.operators.profiles import (
     totals_to_averages,
     with_schedule_strength,
 )
+from courtcast.sources.scratch import materialize
 
 FORM_DAYS = 28
 
@@ -56,51 +57,68 @@ def pregame_profiles(box_scores: DataFrame) -> DataFrame:
     Unlike a whole-table profile, it cannot leak a game's result into that game's features.
     """
     dated = dated_team_rows(box_scores)
-    days = team_totals(dated, ["season", "game_date"])
-    timeline = days.withColumn("plays", F.lit(True)).unionByName(
-        _schedule_changes(dated, days), allowMissingColumns=True
+    before = season_days().rowsBetween(Window.unboundedPreceding, -1)
+    so_far = season_days().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier_totals = (
+        team_totals(dated, ["season", "game_date"])
+        .withColumn("rate_after", F.sum("wins").over(so_far) / F.sum("games").over(so_far))
+        .withColumn("next_day", F.lead("game_date").over(season_days()))
+        .withColumns({name: F.sum(name).over(before) for name in TOTALS})
     )
-    before = season_days().rangeBetween(Window.unboundedPreceding, -1)
-    sums = {name: F.sum(name).over(before) for name in (*TOTALS, "rates", "opponents")}
+    days = materialize(totals_to_averages(earlier_totals))
+    strength = F.sum("rates").over(so_far) / F.sum("opponents").over(so_far)
     return (
-        totals_to_averages(timeline.withColumns(sums).where("plays"))
-        .withColumn("team_sos", F.try_divide("rates", "opponents"))
+        skew_join(days, _schedule_changes(dated, days), ["team", "season", "game_date"], "left")
+        .withColumn("team_sos", strength)
         .select("team", "game_date", F.zeroifnull("games").alias("prior_games"), *PROFILE)
     )
 
 
 def _schedule_changes(dated: DataFrame, days: DataFrame) -> DataFrame:
-    """By how much each day moves a team's count of past `opponents` and the sum of their `rates`.
+    """How a team's number of past `opponents` and their summed `rates` moved since its last day.
 
-    A game adds the opponent's win rate on the day they meet. From then on, each of the opponent's
-    game days adds the step that its rate takes.
+    A game adds the opponent's win rate as it stands after that day, and each later game day of the
+    opponent adds the step that its rate takes. Every such change is booked on the team's own next
+    game day, which a day-by-day calendar of its season tells.
     """
-    so_far = season_days().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    timelines = (
-        days.withColumn("rate", F.sum("wins").over(so_far) / F.sum("games").over(so_far))
-        .withColumn("step", F.col("rate") - F.lag("rate", default=0.0).over(season_days()))
-        .withColumn("until", F.lead("game_date").over(season_days()))
-        .groupBy(F.col("team").alias("opponent"), "season")
-        .agg(F.collect_list(F.struct("game_date", "until", "rate", "step")).alias("timeline"))
+    timelines = days.groupBy("team", "season").agg(
+        F.sort_array(F.collect_list(F.struct("game_date", "next_day", "rate_after"))).alias("days")
+    )
+    opponents = timelines.selectExpr(
+        "team AS opponent", "season", "days.game_date AS dates", "days.rate_after AS rates"
+    )
+    calendars = timelines.selectExpr(
+        "team",
+        "season",
+        "days[0].game_date AS first_day",
+        """flatten(transform(days, day ->
+            array_repeat(day.next_day, zeroifnull(datediff(day.next_day, day.game_date)))
+        )) AS next_days""",
     )
-    met = from_both_sides(pair_distinct_sides(dated, ["game_date"], ["season"])).select(
+    met = from_both_sides(pair_distinct_sides(dated, ["game_date"], ["season"])).selectExpr(
         "team",
         "opponent",
         "season",
         "copies",
-        F.greatest("home_game_date", "away_game_date").alias("met_on"),
+        "if(side = 'home', home_game_date, away_game_date) AS own_day",
+        "if(side = 'home', away_game_date, home_game_date) AS their_day",
+    )
+    meeting = F.array_position("dates", F.col("their_day"))
+    since_meeting = skew_join(met, opponents, ["opponent", "season"], "inner").withColumns(
+        {name: F.slice(name, meeting, F.size(name)) for name in ("dates", "rates")}
     )
-    in_force = F.filter("timeline", lambda day: day.until.isNull() | (day.until > F.col("met_on")))
-    at_meeting = F.col("game_date") <= F.col("met_on")
-    move = F.when(at_meeting, F.col("rate")).otherwise(F.col("step"))
     return (
-        skew_join(met, timelines, ["opponent", "season"], "inner")
-        .select("team", "season", "copies", "met_on", F.inline(in_force))
-        .groupBy("team", "season", F.greatest("game_date", "met_on").alias("game_date"))
-        .agg(
-            F.sum(move * F.col("copies")).alias("rates"),
-            F.sum(F.when(at_meeting, F.col("copies"))).alias("opponents"),
+        skew_join(since_meeting, calendars, ["team", "season"], "inner")
+        .select("*", F.posexplode("dates").alias("place", "changed_on"))
+        .selectExpr(
+            "team",
+            "season",
+            "get(next_days, datediff(greatest(changed_on, own_day), first_day)) AS game_date",
+            "copies * (rates[place] - zeroifnull(get(rates, place - 1))) AS step",
+            "if(place = 0, copies, 0) AS newly_met",
         )
+        .groupBy("team", "season", "game_date")
+        .agg(F.sum("step").alias("rates"), F.sum("newly_met").alias("opponents"))
     )
 
 

@@ -6,6 +6,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtcast.session import shuffle_partitions
+
 TILE = ("_left_block", "_right_block")
 
 
@@ -25,13 +27,14 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     Spark broadcasts a side whose size it finds small enough. Otherwise it splits oversized
     partitions, but only if both sides come straight from a shuffle and no later step reuses the
     join's partitioning; an aggregate by the same key, before or after, rules that out. Joining on
-    a hash of the keys as well gives the join a partitioning of its own. Unlike a random salt, this
-    also spreads identical rows and is safe when tasks are retried.
+    a hash of the keys first gives the join a partitioning of its own, and sorts faster than text.
+    Unlike a salt, such splitting also spreads identical rows and is safe when tasks are retried.
     """
-    route = F.xxhash64(*keys)
-    joined = left.withColumn("_route", route).join(
-        right.withColumn("_route", route), [*keys, "_route"], how
-    )
+    other_keys = [f"_other_{key}" for key in keys]
+    own, other = ([f"hash({', '.join(names)})", *names] for names in (keys, other_keys))
+    condition = F.expr(" AND ".join(f"{a} = {b}" for a, b in zip(own, other, strict=True)))
+    renamed = right.withColumnsRenamed(dict(zip(keys, other_keys, strict=True)))
+    joined = left.join(renamed, condition, how)
     added = [] if how in ("semi", "anti") else [name for name in right.columns if name not in keys]
     return joined.selectExpr(*(f"`{name}`" for name in (*left.columns, *added)))
 
@@ -51,7 +54,7 @@ def tile_sides(
 
     grid = blocks(left, TILE[0]).join(blocks(right, TILE[1]), list(groups))
     # A tile's work far exceeds its bytes, so fix the task count instead of letting size decide.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(left.sparkSession)
 
     def spread(df: DataFrame, own: str, other: str) -> DataFrame:
         return (

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from courtcast.session import shuffle_partitions
 from courtcast.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -50,16 +51,19 @@ class SlicedWindow:
             sums[f"all_{name}"] = F.coalesce(total, F.sum(amount).over(whole_slice))
         return self._carry(sliced, per_slice, carried).withColumns(sums).drop(*carried)
 
-    def with_next(self, sliced: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the `value` of the group's next row as `name`; null on the last row."""
-        firsts = (
-            sliced.withColumn("_place", F.row_number().over(self._within_slice()))
-            .where(F.col("_place") == 1)
-            .select(*self.groups, SLICE, value.alias(name))
-        )
-        carried = {"_after_border": F.lead(name).over(self._across_slices())}
-        following = F.coalesce(F.lead(value).over(self._within_slice()), "_after_border")
-        return self._carry(sliced, firsts, carried).withColumn(name, following).drop(*carried)
+    def look_ahead(self, sliced: DataFrame, value: Column) -> DataFrame:
+        """Add `is_first`, and as `next_value` the never-null `value` of the group's next row."""
+        place = F.row_number().over(self._within_slice())
+        firsts = top_per_group(sliced, [*self.groups, SLICE], self.order, 1, "_place")
+        carried = {
+            "_slice_before": F.lag(SLICE).over(self._across_slices()),
+            "_value_after": F.lead(value).over(self._across_slices()),
+        }
+        added = {
+            "is_first": (place == 1) & F.col("_slice_before").isNull(),
+            "next_value": F.coalesce(F.lead(value).over(self._within_slice()), "_value_after"),
+        }
+        return self._carry(sliced, firsts, carried).withColumns(added).drop(*carried)
 
     def accumulate(self, df: DataFrame, **amounts: Column) -> DataFrame:
         """`running_sums` for rows that have not been sliced."""
@@ -88,7 +92,9 @@ class SlicedWindow:
             .select(*(F.col(key).alias(f"_of_{key}") for key in keys), *values)
         )
         same = (F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in keys)
-        joined = rows.join(F.broadcast(crossing), functools.reduce(operator.and_, same), "left")
+        # One slice per task; hashing them would pile several into one.
+        spread = rows.repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
+        joined = spread.join(F.broadcast(crossing), functools.reduce(operator.and_, same), "left")
         return joined.drop(*(f"_of_{key}" for key in keys))
 
 

@@ -16,6 +16,10 @@ TOTALS = ("games", "wins", *(f"{part}_{stat}" for stat in STATS for part in ("su
 # Decimal sums do not depend on the order of addition, so profiles repeat bit for bit.
 _EXACT_RATE = "decimal(19, 18)"
 
+# Once changed teams hold this share of the rows, their opponents' games are most of the table, and
+# singling those out costs more than it saves.
+_LOCAL_CHANGE_SHARE = 0.01
+
 
 def team_totals(box_scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The sums and counts behind each team's averages. Totals of disjoint rows add up."""
@@ -88,13 +92,27 @@ def team_profiles(box_scores: DataFrame) -> DataFrame:
     return with_schedule_strength(team_averages(box_scores), box_scores).drop("games")
 
 
-def revised_profiles(averages: DataFrame, box_scores: DataFrame, changes: DataFrame) -> DataFrame:
-    """The profiles of just those teams that some changed rows affect.
+def revised_profiles(
+    stored: DataFrame, averages: DataFrame, box_scores: DataFrame, changes: DataFrame
+) -> DataFrame:
+    """The profiles that differ from the `stored` ones after some rows have changed.
 
     `changes` has the `game_id` and `team` of rows that were added, altered or removed; `averages`
-    and `box_scores` already reflect them. Besides the changed teams, all who share a game with one
-    are affected, because their schedule strength moves.
+    and `box_scores` already reflect them.
     """
+    changed_rows, all_rows = (
+        df.agg(F.zeroifnull(F.sum("games"))).first()[0]
+        for df in (averages.join(changes.select("team").distinct(), "team", "semi"), averages)
+    )
+    if changed_rows < _LOCAL_CHANGE_SHARE * all_rows:
+        fresh = _profiles_near(changes, averages, box_scores)
+    else:
+        fresh = with_schedule_strength(averages, box_scores)
+    return fresh.subtract(stored.select(fresh.columns))
+
+
+def _profiles_near(changes: DataFrame, averages: DataFrame, box_scores: DataFrame) -> DataFrame:
+    """The profiles of the changed teams, and of all whose schedule strength they can move."""
     rows = side_rows(box_scores).select("game_id", "home_away", "team")
 
     def rows_in_games_of(teams: DataFrame, *more_games: DataFrame) -> DataFrame:

@@ -48,7 +48,8 @@ def predict_matchups(
     """
     both_known = F.col("home_team_win_pct").isNotNull() & F.col("away_team_win_pct").isNotNull()
     prob = F.col(PREDICTED_PROB)
-    winner = F.when(prob >= threshold, F.col("team_home")).when(prob.isNotNull(), F.col("team_away"))
+    home, away = F.col("team_home"), F.col("team_away")
+    winner = F.when(prob >= threshold, home).when(prob < threshold, away)
     return (
         scorer(matchup_games(matchups.drop(PREDICTED_PROB, PREDICTED_WINNER), profiles))
         .select("matchup.*", F.when(both_known, F.col(PROB)).alias(PREDICTED_PROB))

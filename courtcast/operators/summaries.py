@@ -81,7 +81,7 @@ def season_quantiles(
     percentiles: Sequence[int] = BENCHMARK_PERCENTILES,
     accuracy: int = 5000,
 ) -> DataFrame:
-    """Percentiles of each column's finite values per season, off by at most 1/`accuracy` in rank."""
+    """Percentiles of each column's finite values per season, within 1/`accuracy` in rank."""
     shares = [percentile / 100 for percentile in percentiles]
     sketches = (
         F.struct(

@@ -54,7 +54,9 @@ def evaluate(
     return publish_diagnostics(saved, profiles, output)
 
 
-def publish_diagnostics(saved: SavedModel, profiles: DataFrame, output: str) -> dict[str, DataFrame]:
+def publish_diagnostics(
+    saved: SavedModel, profiles: DataFrame, output: str
+) -> dict[str, DataFrame]:
     """Publish `scored_holdout` and every table of `DIAGNOSTICS` under `output`, and return them.
 
     The hold-out games are those saved with the model, with features rebuilt from `profiles`. They
@@ -74,7 +76,8 @@ def explain(spark: SparkSession, box_scores: Source, model_path: str, output: st
     saved = saved_model(spark, model_path)
     profiles = materialize(team_profiles(read_box_scores(spark, box_scores)))
     holdout = attach_profiles(saved.table("holdout"), profiles)
-    return write_table(permutation_importance(saved.load(), holdout), f"{output}/feature_importance")
+    importance = permutation_importance(saved.load(), holdout)
+    return write_table(importance, f"{output}/feature_importance")
 
 
 def evaluate_formula(spark: SparkSession, box_scores: Source, output: str) -> DataFrame:

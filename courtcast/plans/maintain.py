@@ -14,7 +14,7 @@ from courtcast.operators.corrections import (
     upserted_rows,
 )
 from courtcast.operators.joins import skew_join
-from courtcast.operators.profiles import revised_profiles, team_averages, team_profiles
+from courtcast.operators.profiles import revised_profiles, team_averages, with_schedule_strength
 from courtcast.plans.rejects import set_aside
 from courtcast.sources.inputs import Source, fingerprint, read_box_scores, read_updates
 from courtcast.sources.scratch import materialize
@@ -58,28 +58,28 @@ def refresh_profiles(
 ) -> DataFrame:
     """Bring the profile table of `box_scores` up to date with `updates`, building it if absent.
 
-    Only updated teams are averaged again, and only they and their opponents are rewritten. Returns
+    Only updated teams are averaged again, and only profiles that change are rewritten. Returns
     all profiles, with `old_win_pct` and `old_sos` as they stood before these updates.
     """
     before, feed = read_box_scores(spark, box_scores), read_updates(spark, updates)
     table = Table(spark, output)
     if not table.exists():
-        table.replace(team_profiles(before))
+        table.replace(with_schedule_strength(team_averages(before), before))
 
     deciding = materialize(deciding_updates(feed))
     feed_id = fingerprint(deciding.select("update_id"))
     if table.note("feed") != feed_id:
         after, updated = apply_updates(before, deciding), deciding.select("team").distinct()
-        recomputed = team_averages(skew_join(after, updated, ["team"], "semi")).drop("games")
+        recomputed = team_averages(skew_join(after, updated, ["team"], "semi"))
         unchanged = table.read().drop("team_sos").join(updated, "team", "anti")
         averages = materialize(unchanged.unionByName(recomputed))
-        revised = materialize(revised_profiles(averages, after, deciding))
+        revised = materialize(revised_profiles(table.read(), averages, after, deciding))
         table.upsert(revised, updated.union(revised.select("team")), feed=feed_id)
 
     old = table.read(writes_ago=1).selectExpr(
         "team", "team_win_pct AS old_win_pct", "team_sos AS old_sos"
     )
-    return table.read().join(old, "team", "left")
+    return table.read().drop("games").join(old, "team", "left")
 
 
 def store_season_profiles(
@@ -96,5 +96,6 @@ def store_season_profiles(
         table.replace(history.season_profiles(dated))
     else:
         rebuilt = history.season_profiles(dated.where(F.col("season").isin(*seasons)))
-        table.upsert(rebuilt, spark.createDataFrame([(season,) for season in seasons], "season int"))
+        keys = spark.createDataFrame([(season,) for season in seasons], "season int")
+        table.upsert(rebuilt, keys)
     return history.with_win_pct_change(table.read())

@@ -30,16 +30,16 @@ from courtcast.sources.versions import publishing
 
 logger = logging.getLogger(__name__)
 
+DEFAULT_SPACES = {BOOSTED_PROB: tuning.BOOSTED_SPACE, FOREST_PROB: tuning.FOREST_SPACE}
+
 
 @dataclass(frozen=True)
 class TrainingOptions:
     """What to fit. A search draws each named learner from `spaces`; otherwise `learners` apply."""
 
     features: FeatureSet = FeatureSet()
-    learners: Mapping[str, Learner] = field(default_factory=lambda: DEFAULT_LEARNERS)
-    spaces: Mapping[str, tuning.SearchSpace] = field(
-        default_factory=lambda: {BOOSTED_PROB: tuning.BOOSTED_SPACE, FOREST_PROB: tuning.FOREST_SPACE}
-    )
+    learners: Mapping[str, Learner] = field(default_factory=DEFAULT_LEARNERS.copy)
+    spaces: Mapping[str, tuning.SearchSpace] = field(default_factory=DEFAULT_SPACES.copy)
     seed: int = SEED
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtcast.operators.joins import union_all
 from courtcast.plans.ingest import load_files
 from courtcast.queries import sql_parts as sql
-from courtcast.schemas import BOX_SCORES, CONTEXT
+from courtcast.schemas import BOX_SCORES, CONTEXT, MATCHUPS
 from courtcast.sources.datasets import read_dataset
 from courtcast.sources.deliveries import (
     BOX_SCORE_FILES,
@@ -23,7 +23,8 @@ kinds (kind, required) AS (
     VALUES {", ".join(f"('{kind}', {list(layout.required)})" for kind, layout in LAYOUTS.items())}
 ), headers AS (
     SELECT file_name, kind, required, line_id AS header_id,
-        [if(kind = 'games', lower(ltrim(name, ' ')), name) FOR name IN split(line_text, ',')] AS names
+        [if(kind = 'games', lower(ltrim(name, ' ')), name) FOR name IN split(line_text, ',')]
+            AS names
     FROM csv_lines JOIN kinds ON starts_with(file_name, kind || '/')
     QUALIFY line_id = min(line_id) OVER (PARTITION BY file_name)
 ), files AS (
@@ -43,7 +44,7 @@ def _typed(name: str, kind: str) -> str:
     patterns = {"bigint": r"-?\d+(\.0+)?", "double": r"-?\d+(\.\d+)?", "boolean": "True|False"}
     if kind not in patterns:
         return sql.valid_date(name) if name == "game_date" else name
-    return f"CASE WHEN regexp_full_match({name}, '{patterns[kind]}') THEN try_cast({name} AS {kind}) END"
+    return f"if(regexp_full_match({name}, '{patterns[kind]}'), try_cast({name} AS {kind}), NULL)"
 
 
 def _all_readable(types: dict[str, str]) -> str:
@@ -102,7 +103,7 @@ def load_matchup_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir, MATCHUP_FILES).select("line_id", "file_name", "row_no", *required)
 
 
-_MATCHUP_TYPES = {name.lower(): MATCHUP_FILES.types[name.lower()] for name in MATCHUP_FILES.required}
+_MATCHUP_TYPES = {name: MATCHUPS[name] for name in map(str.lower, MATCHUP_FILES.required)}
 LOAD_MATCHUP_FILES_SQL = f"""
 WITH {_FILES}, unquoted AS (
     SELECT *, [if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field)

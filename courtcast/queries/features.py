@@ -94,9 +94,9 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.training_features(rows, stored_profiles(spark, data_dir))
 
 
-TRAINING_FEATURES_SQL = (
-    f"WITH {sql.PROFILED_GAMES} SELECT {_GAME_AND_LABEL}, {_BASE}, {_NAMED_COMPARISONS} FROM profiled"
-)
+TRAINING_FEATURES_SQL = f"""
+WITH {sql.PROFILED_GAMES} SELECT {_GAME_AND_LABEL}, {_BASE}, {_NAMED_COMPARISONS} FROM profiled
+"""
 
 
 def base_features(spark: SparkSession, data_dir: str) -> DataFrame:

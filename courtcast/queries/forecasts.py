@@ -18,7 +18,7 @@ thresholds AS (
         sum(1 - y) OVER downwards::BIGINT AS fp, sum(y) OVER downwards::BIGINT AS tp,
         nullif(sum(1 - y) OVER whole, 0) AS negatives, nullif(sum(y) OVER whole, 0) AS positives
     FROM cases
-    WINDOW whole AS (PARTITION BY forecaster), downwards AS (PARTITION BY forecaster ORDER BY p DESC)
+    WINDOW whole AS (PARTITION BY forecaster), downwards AS (whole ORDER BY p DESC)
 )"""
 
 
@@ -63,8 +63,9 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FORECAST_METRICS_SQL = f"""
 WITH {sql.CASES}, scores AS (
-    SELECT forecaster, count(*) AS judged, avg(y) AS home_win_rate, avg((pick = y)::INT) AS accuracy,
-        avg(pow(p - y, 2)) AS brier, avg({sql.LOG_LOSS}) AS log_loss
+    SELECT forecaster, count(*) AS judged, avg(y) AS home_win_rate,
+        avg((pick = y)::INT) AS accuracy, avg(pow(p - y, 2)) AS brier,
+        avg({sql.LOG_LOSS}) AS log_loss
     FROM cases GROUP BY ALL
 )
 SELECT forecaster, coalesce(judged, 0) AS cases, published - coalesce(judged, 0) AS skipped,
@@ -174,8 +175,8 @@ ROC_CURVE_SQL = f"""
 WITH {_THRESHOLDS}, points AS (
     SELECT * FROM thresholds
     WINDOW w AS (PARTITION BY forecaster ORDER BY threshold DESC)
-    QUALIFY (lag(fp) OVER w + lead(fp) OVER w = 2 * fp AND lag(tp) OVER w + lead(tp) OVER w = 2 * tp)
-        IS NOT TRUE
+    QUALIFY lag(fp) OVER w + lead(fp) OVER w IS DISTINCT FROM 2 * fp
+        OR lag(tp) OVER w + lead(tp) OVER w IS DISTINCT FROM 2 * tp
     UNION ALL SELECT DISTINCT forecaster, NULL, 0, 0, negatives, positives FROM thresholds
 )
 SELECT forecaster, row_number() OVER (PARTITION BY forecaster ORDER BY fp + tp) - 1 AS point_no,

@@ -113,7 +113,8 @@ deciding AS (
     WHERE game_id IS NOT NULL AND team IS NOT NULL AND change_kind IN ('upsert', 'delete')
     QUALIFY row_number() OVER (PARTITION BY game_id, team ORDER BY update_id DESC) = 1
 ), merged AS (
-    SELECT *, NULL::BIGINT AS last_update_id FROM team_games ANTI JOIN deciding USING (game_id, team)
+    SELECT *, NULL::BIGINT AS last_update_id
+    FROM team_games ANTI JOIN deciding USING (game_id, team)
     UNION ALL BY NAME
     SELECT * EXCLUDE (update_id, received_at, change_kind), update_id AS last_update_id
     FROM deciding WHERE change_kind = 'upsert'

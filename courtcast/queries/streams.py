@@ -43,8 +43,8 @@ SELECT DISTINCT game_id, home_team, away_team, home_score, away_score, home_team
 
 def stream_matchup_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline predictions for a stream of matchups between known teams."""
-    matchups, output = stream_dataset(spark, data_dir, "matchups"), scratch_path(spark, "submissions")
-    profiles = stored_profiles(spark, data_dir)
+    matchups = stream_dataset(spark, data_dir, "matchups")
+    profiles, output = stored_profiles(spark, data_dir), scratch_path(spark, "submissions")
     predict_submissions(matchups, profiles, formula_scorer, output).awaitTermination()
     predictions = Table(spark, f"{output}/predictions").read()
     return predictions.select(
@@ -88,9 +88,9 @@ STREAM_BOX_SCORE_UPDATES_SQL = f"WITH {sql.MERGED} SELECT * FROM merged"
 
 def stream_settle_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open forecasts, settled by joining their stream with the stream of box scores."""
-    streams = (stream_dataset(spark, data_dir, name) for name in ("outside_forecasts", "team_games"))
-    output = scratch_path(spark, "settlement")
-    settle_forecasts(*streams, output).awaitTermination()
+    forecasts = stream_dataset(spark, data_dir, "outside_forecasts")
+    rows, output = stream_dataset(spark, data_dir, "team_games"), scratch_path(spark, "settlement")
+    settle_forecasts(forecasts, rows, output).awaitTermination()
     return spark.read.parquet(f"{output}/settled")
 
 

@@ -39,7 +39,8 @@ SELECT game_id, count(*) FILTER (home_away = 'home') AS home_rows,
         WHEN count(*) > 2 THEN 'extra_rows'
         WHEN count(DISTINCT team) < 2 THEN 'bad_teams'
         WHEN count(team_score) + count(opponent_team_score) < 4
-            OR list(team_score ORDER BY home_away) <> list(opponent_team_score ORDER BY home_away DESC)
+            OR list(team_score ORDER BY home_away)
+                <> list(opponent_team_score ORDER BY home_away DESC)
             THEN 'bad_scores'
     END AS fault
 FROM team_games WHERE game_id IS NOT NULL GROUP BY game_id HAVING fault IS NOT NULL

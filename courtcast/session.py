@@ -29,3 +29,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The most partitions that a shuffle has in this session."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

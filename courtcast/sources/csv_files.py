@@ -24,7 +24,7 @@ def read_csv(spark: SparkSession, path: str, **options: Any) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the files under `path`: `line_id` (from 1 in each), `file_name`, `line_text`."""
+    """Every line of the files under `path`: `line_id` (from 1), `file_name` and `line_text`."""
     require_path(spark, path)
     text = spark.read.text(path, recursiveFileLookup=True)
     numbered = number_file_rows(text, "line_id", per_file=True)
@@ -48,7 +48,8 @@ def number_file_rows(scan: DataFrame, name: str, per_file: bool = False) -> Data
     )
     sizes = rows.groupBy(*block).agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
     order = SlicedWindow(["_file"], ["_offset"]) if per_file else SlicedWindow([], block)
-    shifts = order.accumulate(sizes, _end=F.col("_rows")).selectExpr(*block, "_end - _last AS _shift")
+    ends = order.accumulate(sizes, _end=F.col("_rows"))
+    shifts = ends.selectExpr(*block, "_end - _last AS _shift")
     return (
         skew_join(rows, shifts, block, "inner")
         .withColumn(name, F.col("_serial") + F.col("_shift"))

@@ -175,8 +175,8 @@ def _fields(line: Column, layout: Layout) -> Column:
         inner = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
         return F.when(text.startswith('"') & text.endswith('"'), inner).otherwise(text)
 
-    terminated = F.concat(line, F.lit(","))
-    return F.transform(F.regexp_extract_all(terminated, F.lit(f"({_QUOTED_FIELD}|[^,]*),")), unquote)
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED_FIELD}|[^,]*),"))
+    return F.transform(fields, unquote)
 
 
 def _text(name: str, layout: Layout) -> Column:

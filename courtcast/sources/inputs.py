@@ -130,5 +130,6 @@ def _cast_text(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
         if actual == "string" and kind != actual:
             text = F.regexp_replace(name, r"\.0+\z", "") if kind == "bigint" else F.col(name)
             problem = F.concat(F.lit(f"Column {name} holds text that is no {kind}: "), name)
-            casts[name] = F.coalesce(text.try_cast(kind), F.when(text != "", F.raise_error(problem)))
+            refusal = F.when(text != "", F.raise_error(problem))
+            casts[name] = F.coalesce(text.try_cast(kind), refusal)
     return df.withColumns(casts)

@@ -22,7 +22,9 @@ from courtcast.sources.tables import Table
 from courtcast.streaming.triggers import start
 
 
-def keep_profiles(box_scores: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def keep_profiles(
+    box_scores: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep `<output>/profiles` equal to the profiles of all box scores received so far.
 
     A new result moves the schedule strength of every past opponent, which no streaming aggregate
@@ -32,17 +34,19 @@ def keep_profiles(box_scores: DataFrame, output: str, interval: str | None = Non
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         totals, sides, profiles = (
-            Table(batch.sparkSession, f"{output}/{name}") for name in ("totals", "sides", "profiles")
+            Table(batch.sparkSession, f"{output}/{name}")
+            for name in ("totals", "sides", "profiles")
         )
         sides.append(side_rows(batch).select("game_id", "home_away", "team"), batch=batch_id)
         sums = team_totals(batch)
+        teams = sums.select("team")
         if totals.exists():
-            sums = add_totals(totals.read().join(sums, "team", "semi"), sums)
-        totals.upsert(sums, batch.select("team").dropna().distinct(), batch=batch_id)
+            sums = add_totals(totals.read().join(teams, "team", "semi"), sums)
+        totals.upsert(sums, teams, batch=batch_id)
 
         averages = totals_to_averages(totals.read())
         if profiles.exists():
-            revised = materialize(revised_profiles(averages, sides.read(), batch))
+            revised = materialize(revised_profiles(profiles.read(), averages, sides.read(), batch))
             profiles.upsert(revised, revised.select("team"), batch=batch_id)
         else:
             profiles.replace(with_schedule_strength(averages, sides.read()), batch=batch_id)
@@ -78,9 +82,9 @@ def apply_update_feed(
         table.replace(initial)
 
     def merge_batch(deciding: DataFrame, batch_id: int) -> None:
-        changes = deciding.withColumnRenamed("update_id", "last_update_id")
-        with cached(changes):
-            table.upsert(upserted_rows(changes, initial), changes.select(*UPDATE_KEY), batch=batch_id)
+        with cached(deciding.withColumnRenamed("update_id", "last_update_id")) as changes:
+            keys = changes.select(*UPDATE_KEY)
+            table.upsert(upserted_rows(changes, initial), keys, batch=batch_id)
 
     writer = deciding_updates(updates).writeStream.outputMode("update")
     return start(writer.foreachBatch(merge_batch), output, interval)

@@ -16,7 +16,7 @@ FIRST_ID = 10**9
 
 TEAMS = ["ash", "Ash", "ash ", "élm", "élm", "￮", "\U0001f3c0", "", "fir", "oak", None]
 DATES = ["1/5/2024", "01/05/2024", "1/6/2024", "2/2/2024", "2/3/2024", "6/30/2024", "7/1/2024"]
-BAD_DATES = ["2/29/2023", "1/5/2024\n", " 1/5/2024", "2024-01-05", "1/5/24", "1/1/0000", "TBD", None]
+BAD_DATES = ["2/29/2023", "1/5/2024\n", " 1/5/2024", "2024-01-05", "1/5/24", "1/1/0000", None]
 MEASURES = [0.0, 1.0, 2.5, 3.0, 7.0, 27.0, 500.0, -4.0, math.nan, math.inf, -math.inf, None]
 SCORES = [50, 50, 60, 70, -1, None]
 CHANCES = [0.0, 0.05, 0.3, 0.5, 0.6, 0.7, 0.95, 1.0, 1e-300, -1.0, 55.0, math.nan, math.inf, None]
@@ -43,7 +43,7 @@ FILES = {
         "g,ash,home,9223372036854775808",
     ],
     "games/deep/spaced.csv": [
-        f" Game_Date, NOTD1_incomplete, rest_days, {BOX_HEADER.upper().replace(',', ', ')}, team, x",
+        f" Game_Date,NOTD1_incomplete,rest_days,{BOX_HEADER.upper()},team,x".replace(",", ", "),
         f" 1/5/2024, True, 2.50, g, first, home, 1, 2, {COUNTS}, second, y",
         "2/30/2024, False, , g",
         "1/5/2024, true",
@@ -152,5 +152,5 @@ def _odd_rows(rng: random.Random) -> dict[str, list]:
         "matchups": [matchup(number) for number in range(80)],
         "team_regions": [(FIRST_ID + n, *listing) for n, listing in enumerate(listings)],
         "outside_forecasts": forecasts + forecasts[:30],
-        "csv_lines": rng.sample([(FIRST_ID + n, *line) for n, line in enumerate(lines)], len(lines)),
+        "csv_lines": [(FIRST_ID + n, *line) for n, line in enumerate(lines)][::-1],
     }

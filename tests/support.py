@@ -134,10 +134,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 def isotonic_by_definition(weights: Sequence[int], sums: Sequence[int]) -> list[float]:
     """Each point's fit is the greatest, over starts before it, of the least mean past it."""
     weight, total = (np.concatenate([[0], np.cumsum(values)]) for values in (weights, sums))
-    return [
-        max(((total[i + 1 :] - total[j]) / (weight[i + 1 :] - weight[j])).min() for j in range(i + 1))
-        for i in range(len(weights))
-    ]
+
+    def least_mean(start: int, point: int) -> float:
+        return ((total[point + 1 :] - total[start]) / (weight[point + 1 :] - weight[start])).min()
+
+    return [max(least_mean(start, i) for start in range(i + 1)) for i in range(len(weights))]
 
 
 def write_lines(path: Path, *lines: str) -> str:

@@ -40,7 +40,8 @@ def test_box_scores_are_bound_by_name(spark, tmp_path):
     header, values = f"rest_days,{BOX_HEADER}".upper(), f",g,ash,home,62.0,68,{COUNTS}"
     reversed_lines = (", ".join(line.split(",")[::-1]) for line in (header, values))
     row = inputs.read_box_scores(spark, write_lines(tmp_path / "a.csv", *reversed_lines)).first()
-    assert (row.team, row.team_score, row.opponent_team_score, row.rest_days) == ("ash", 62, 68, None)
+    assert (row.team, row.team_score, row.opponent_team_score) == ("ash", 62, 68)
+    assert row.rest_days is None
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -51,7 +52,8 @@ def test_an_unreadable_number_is_an_error(spark, tmp_path, ansi):
 
 
 def test_awkward_text_survives_a_round_trip_in_order(spark, odd_dir, tmp_path, many_partitions):
-    matchups = read_dataset(spark, odd_dir, "matchups").select("matchup_pos", *MATCHUP_FILES.required)
+    columns = ["matchup_pos", *MATCHUP_FILES.required]
+    matchups = read_dataset(spark, odd_dir, "matchups").select(columns)
     folder = write_csv(matchups, str(tmp_path), ["matchup_pos"], omit=["matchup_pos"])
     back = inputs.read_matchups(spark, folder).select(matchups.columns)
     # In CSV an empty field means a missing value.
@@ -78,7 +80,8 @@ def test_loading_skips_known_files_and_replaces_changed_ones(spark, tmp_path):
         return sorted(row.team for row in rows), sorted(row.reason for row in set_aside)
 
     good = f"1/5/2024,g,ash,home,2,1,{COUNTS}"
-    write_lines(inbox / "a.csv", f"game_date,{BOX_HEADER}", good, good, f"{good},1", ",g,elm,home,--")
+    too_long, unreadable = f"{good},1", ",g,elm,home,--"
+    write_lines(inbox / "a.csv", f"game_date,{BOX_HEADER}", good, good, too_long, unreadable)
     write_lines(inbox / "b.csv", BOX_HEADER.replace(",blk", ""))
     bad_lines = ["bad_value: team_score", "too_many_fields"]
     with stop_before_commit(f"{output}/files"):

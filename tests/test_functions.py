@@ -30,7 +30,7 @@ def test_only_real_days_written_month_first_are_dates(spark, policy):
 
 
 def test_non_finite_values_become_null(spark):
-    values = frame(spark, {"x": "double"}, [(x,) for x in (-2.0, math.nan, math.inf, -math.inf, None)])
+    values = frame(spark, {"x": "double"}, zip([-2.0, math.nan, math.inf, -math.inf, None]))
     assert [row[0] for row in values.select(finite("x")).collect()] == [-2.0, *[None] * 4]
 
 

@@ -46,12 +46,16 @@ def test_sliced_windows_equal_plain_windows(spark, groups):
     df = frame(spark, {"key": "string", "n": "int", "amount": "int"}, [*rows, ("alone", 400, 1)])
     window, amount = SlicedWindow(groups, [F.desc("n")]), F.col("amount")
     sliced = window.slice(df)
-    actual = window.with_next(window.running_sums(sliced, total=amount), "next", amount)
+    actual = window.look_ahead(window.running_sums(sliced, total=amount), amount)
 
     plain = Window.partitionBy(*groups).orderBy(F.desc("n"))
     whole = Window.partitionBy(*groups)
     expected = df.select(
-        "*", F.sum(amount).over(plain), F.sum(amount).over(whole), F.lead(amount).over(plain)
+        "*",
+        F.sum(amount).over(plain),
+        F.sum(amount).over(whole),
+        F.row_number().over(plain) == 1,
+        F.lead(amount).over(plain),
     )
     assert_same_rows(actual.drop(SLICE).collect(), expected.collect())
     assert max(row["count"] for row in sliced.groupBy(SLICE).count().collect()) < 100

@@ -55,8 +55,14 @@ def test_rankings_of_equal_teams(field, prob, both_venues, expected):
 
 
 def test_left_out_listings_say_why(rosters, field):
-    reasons = dict(ranking.left_out_listings(rosters, field).select("roster_pos", "reason").collect())
-    assert reasons == {4: "missing_region", 5: "missing_region", 6: "unknown_team", 7: "missing_team"}
+    left_out = ranking.left_out_listings(rosters, field).select("team", "region", "reason")
+    expected = [
+        ("D", None, "missing_region"),
+        ("D", "East", "missing_region"),
+        ("stranger", "East", "unknown_team"),
+        (None, "East", "missing_team"),
+    ]
+    assert_same_rows(left_out.collect(), expected)
 
 
 def test_sorted_rankings_run_by_roster_region_and_falling_share(spark, small_dir):

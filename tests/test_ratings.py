@@ -83,7 +83,7 @@ def test_opponent_estimates_are_close(spark, medium_dir):
     _, exact = run_sql(
         medium_dir,
         f"""WITH {sql_parts.GAMES} SELECT team, count(*), count(DISTINCT opponent) FROM (
-            SELECT unnest([home_team, away_team]) AS team, unnest([away_team, home_team]) AS opponent
+            SELECT unnest([home_team, away_team]) team, unnest([away_team, home_team]) opponent
             FROM games WHERE home_team <> away_team) GROUP BY team""",
     )
     estimates = by_key(teams.approx_distinct_opponents(spark, medium_dir), "team")

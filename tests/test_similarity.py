@@ -24,7 +24,8 @@ def nearest_by_brute_force(points: np.ndarray) -> list[tuple]:
     for team in range(len(points)):
         distances = distances_from(points, team)
         nearest = np.argsort(distances.round(9), kind="stable")[: min(5, len(points) - 1)]
-        rows += [(f"{team:05}", k, f"{n:05}", float(distances[n])) for k, n in enumerate(nearest, 1)]
+        for place, other in enumerate(nearest, 1):
+            rows.append((f"{team:05}", place, f"{other:05}", float(distances[other])))
     return rows
 
 

@@ -86,7 +86,8 @@ def test_predictions_and_rejects(spark, odd_dir, output, run_in_pieces):
         return predict_submissions(matchups, profiles, formula_scorer, output)
 
     run_in_pieces(job, "matchups", stop_at="rejects")
-    predictions, rejects = (Table(spark, f"{output}/{n}").read() for n in ("predictions", "rejects"))
+    predictions = Table(spark, f"{output}/predictions").read()
+    rejects = Table(spark, f"{output}/rejects").read()
     assert_matches(predictions, odd_dir, streams.STREAM_MATCHUP_PREDICTIONS_SQL)
     assert predictions.count() + rejects.count() == read_dataset(spark, odd_dir, "matchups").count()
 

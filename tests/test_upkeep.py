@@ -30,12 +30,13 @@ def test_merging_feeds_out_of_order_with_stops_equals_one_merge(spark, odd_dir,
     assert reasons == {"missing_key", "unknown_change_kind"}
 
 
-def test_a_refresh_rewrites_only_affected_teams_and_can_be_repeated(spark, tmp_path):
+@pytest.mark.parametrize("other_games", [1, 500], ids=["sweeping change", "local change"])
+def test_a_refresh_rewrites_only_affected_teams_and_can_be_repeated(spark, tmp_path, other_games):
     rows = box_scores(
         spark,
         game("g1", "ash", "oak", 2, 1),
         game("g2", "gone", "fir", 2, 1),
-        game("g3", "far", "off", 2, 1),
+        *(game(f"other {number}", "far", "off", 2, 1) for number in range(other_games)),
     )
     changes = [
         {"update_id": 1, "change_kind": "upsert", **game("g4", "ash", "new", 1, 2)[0]},
@@ -73,5 +74,6 @@ def test_rebuilding_one_season_leaves_the_others(spark, tmp_path, corrected, exp
     seasons = (game(f"g{n}", "ash", "oak", 2, 1, f"1/5/{2022 + n}") for n in (1, 2))
     store_season_profiles(spark, box_scores(spark, *seasons), str(tmp_path))
     later = box_scores(spark, corrected, game("g2", "ash", "oak", 0, 9, "1/5/2024"))
-    stored = store_season_profiles(spark, later, str(tmp_path), seasons=[2023]).where("team = 'ash'")
-    assert_same_rows(stored.select("season", "team_win_pct", "win_pct_change").collect(), expected)
+    stored = store_season_profiles(spark, later, str(tmp_path), seasons=[2023])
+    rates = stored.where("team = 'ash'").select("season", "team_win_pct", "win_pct_change")
+    assert_same_rows(rates.collect(), expected)
