@@ -1,6 +1,7 @@
 """The two base learners: their settings, and how they are fitted and applied."""
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -11,7 +12,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from courtcast.learning.training_data import VECTOR, training_set, with_vector
+from courtcast.learning.training_data import ROWS_WORTH_A_TASK, VECTOR, training_set, with_vector
 from courtcast.operators.features import FeatureSet
 from courtcast.schemas import LABEL, PROB, SEED
 
@@ -29,6 +30,8 @@ class BoostedTrees:
     row_share: float = 1.0
     feature_share: float = 1.0
 
+    rows_worth_a_task: ClassVar[int] = ROWS_WORTH_A_TASK
+
     @property
     def passes(self) -> int:
         """About how many passes over the data a fit takes: one per level of every tree."""
@@ -62,6 +65,9 @@ class RandomForest:
     features_per_split: str = "onethird"
     min_leaf_share: float = 0.005
 
+    # Every pass serves all trees, so far fewer rows keep a task busy.
+    rows_worth_a_task: ClassVar[int] = ROWS_WORTH_A_TASK // 8
+
     @property
     def passes(self) -> int:
         """About how many passes over the data a fit takes: its trees grow side by side."""
@@ -94,5 +100,5 @@ def fit_and_score(
     sampled: DataFrame, learner: Learner, features: FeatureSet = FeatureSet(), seed: int = SEED
 ) -> DataFrame:
     """Fit one learner on the train rows of `sampled_games`, and score all of them."""
-    model = learner.fit(training_set(sampled, features), seed)
+    model = learner.fit(training_set(sampled, features, learner.rows_worth_a_task), seed)
     return with_probability(with_vector(sampled, features), model)

@@ -13,10 +13,10 @@ from courtcast.schemas import LABEL, SEED
 from courtcast.sources.scratch import checkpoint, materialize
 
 VECTOR = "features"
+ROWS_WORTH_A_TASK = 10_000
 
 # Declared so that a fold which happens to lack one outcome still gives two-class models.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-_ROWS_WORTH_A_TASK = 10_000
 _MAX_ROWS_PER_TASK = 250_000
 
 
@@ -40,16 +40,20 @@ def with_vector(games: DataFrame, features: FeatureSet) -> DataFrame:
     return features.add_to(games).withColumn(VECTOR, vector).drop(*features.derived)
 
 
-def fitting_tasks(rows: int) -> int:
+def fitting_tasks(rows: int, rows_worth_a_task: int = ROWS_WORTH_A_TASK) -> int:
     """How many partitions to fit on.
 
     A fit makes many short passes, so tiny partitions cost more than they save. The count depends on
     the data alone, which keeps a seeded fit the same on clusters of any size.
     """
-    return math.ceil(max(1, math.sqrt(rows / _ROWS_WORTH_A_TASK), rows / _MAX_ROWS_PER_TASK))
+    return math.ceil(max(1, math.sqrt(rows / rows_worth_a_task), rows / _MAX_ROWS_PER_TASK))
 
 
-def training_set(sampled: DataFrame, features: FeatureSet = FeatureSet()) -> DataFrame:
+def training_set(
+    sampled: DataFrame,
+    features: FeatureSet = FeatureSet(),
+    rows_worth_a_task: int = ROWS_WORTH_A_TASK,
+) -> DataFrame:
     """The train rows of `sampled_games` with their vectors, in a repeatable order.
 
     They are checkpointed, so that the many tasks of a fit do not each carry the plan behind them.
@@ -58,6 +62,7 @@ def training_set(sampled: DataFrame, features: FeatureSet = FeatureSet()) -> Dat
     games = train.count()
     if not games:
         raise ValueError("There are no games to learn from")
-    arranged = train.repartition(fitting_tasks(games), "game_no").sortWithinPartitions("game_no")
+    tasks = fitting_tasks(games, rows_worth_a_task)
+    arranged = train.repartition(tasks, "game_no").sortWithinPartitions("game_no")
     rows = with_vector(arranged, features).drop(*features.base).withMetadata(LABEL, _TWO_CLASSES)
     return checkpoint(rows)

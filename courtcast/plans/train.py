@@ -134,7 +134,7 @@ def tune(
     """
     rows = read_box_scores(spark, box_scores)
     sampled = sampled_games(labelled_games(rows), materialize(team_profiles(rows)), seed=seed)
-    games = training_set(sampled, features)
+    games = training_set(sampled, features, space.learner.rows_worth_a_task)
     (result,) = tuning.search(games, [space], seed)
     model = result.best.fit(games, seed)
     with publishing(spark, output, settings=asdict(result.best), **asdict(features)) as folder:
