@@ -26,11 +26,16 @@ from courtcast.streaming.forecasts import monitor_forecasters, settle_forecasts
 from courtcast.streaming.matchups import predict_submissions
 
 _SWITCH = argparse.BooleanOptionalAction
+_HOME_AND_AWAY = {"nargs": 2, "metavar": ("HOME", "AWAY")}
 
 _OPTIONS: dict[str, dict[str, Any]] = {
     "box_scores": {"help": "box scores, one row per team per game"},
     "matchups": {"help": "games to predict"},
     "rosters": {"help": "teams to rank, with their regions"},
+    "rankings": {"help": "rankings that a ranking job has published"},
+    "teams": {**_HOME_AND_AWAY, "help": "the two teams"},
+    "rest_days": {**_HOME_AND_AWAY, "type": float, "help": "days since each team's last game"},
+    "travel_dist": {**_HOME_AND_AWAY, "type": float, "help": "miles that each team travels"},
     "updates": {"help": "corrections, withdrawals and late box scores"},
     "forecasts": {"help": "published forecasts"},
     "delivery": {"help": "folder of delivered CSV files"},
@@ -134,7 +139,9 @@ def _stream_settlement(
 COMMANDS: dict[str, Callable[..., DataFrame | StreamingQuery]] = {
     "train": _train,
     "predict": predict.predict,
+    "predict-game": predict.predict_game,
     "rank": rank.rank,
+    "leaderboard": rank.publish_leaderboard,
     "evaluate": _evaluate,
     "refresh-season": season.refresh_season,
     "explain": evaluate.explain,

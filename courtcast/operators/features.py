@@ -1,5 +1,6 @@
 """The features of a game: both teams' profiles, rest and travel, and comparisons of the two."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -79,11 +80,16 @@ class FeatureSet:
         return sql
 
 
-def attach_profiles(games: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add the profiles of `home_team` and `away_team`; null for a team that has none."""
-    profiles = profiles.selectExpr("team", *PROFILE)
+def attach_profiles(games: DataFrame, profiles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add the profiles of `home_team` and `away_team`; null for a team that has none.
+
+    Where a team has several, `by` names the columns that tell them apart and that each side has.
+    """
+    key = ["team", *by]
+    profiles = profiles.selectExpr(*key, *PROFILE)
     for side in SIDES:
-        games = skew_join(games, prefix_columns(profiles, side), [f"{side}_team"], "left")
+        side_key = [f"{side}_{name}" for name in key]
+        games = skew_join(games, prefix_columns(profiles, side), side_key, "left")
     return games
 
 

@@ -10,13 +10,17 @@ from courtcast.operators.games import from_both_sides
 from courtcast.operators.joins import skew_join, tiled_self_join
 from courtcast.operators.ordering import SlicedWindow
 from courtcast.operators.profiles import PROFILE
-from courtcast.operators.scoring import Scorer
+from courtcast.operators.scoring import Scorer, formula_scorer
+from courtcast.operators.stand_ins import formula_expected_wins
 from courtcast.schemas import CONTEXT, PROB, SIDES
 from courtcast.sources.scratch import materialize
 
 # The regions of a published leaderboard, in order.
 LEADERBOARD_REGIONS = ("West", "East", "North", "South")
 
+# From about this many entrants, stand-ins cost less than fixtures.
+LARGE_ROSTER = 2000
+
 _TIE_DECIMALS = 9
 
 
@@ -61,12 +65,25 @@ def round_robin(teams: DataFrame, both_venues: bool = False) -> DataFrame:
     return pairs.where(home != away if both_venues else home < away)
 
 
-def expected_wins(field: DataFrame, scorer: Scorer, both_venues: bool = False) -> DataFrame:
+def expected_wins(
+    field: DataFrame, scorer: Scorer, both_venues: bool = False, large_roster: int = LARGE_ROSTER
+) -> DataFrame:
     """Each entrant's `games` and `expected_wins` in the round robin, at zero rest and travel.
 
     The home side earns its win probability and the away side the remainder; nothing is drawn at
-    random.
+    random. A trained model has to score every fixture, tile by tile. The baseline formula allows
+    the same sums to be had without fixtures, which is done above `large_roster` entrants.
     """
+    large = field.groupBy("roster_id").count().where(F.col("count") > large_roster)
+    if scorer is not formula_scorer or large.isEmpty():
+        return _score_fixtures(field, scorer, both_venues)
+    few, many = (skew_join(field, large, ["roster_id"], how) for how in ("anti", "semi"))
+    return _score_fixtures(few, scorer, both_venues).unionByName(
+        formula_expected_wins(many, both_venues)
+    )
+
+
+def _score_fixtures(field: DataFrame, scorer: Scorer, both_venues: bool) -> DataFrame:
     rested = {f"{side}_{name}": F.lit(0.0) for side in SIDES for name in CONTEXT}
     scored = scorer(round_robin(field, both_venues).withColumns(rested))
     earned = F.when(F.col("side") == "home", F.col(PROB)).otherwise(1.0 - F.col(PROB))

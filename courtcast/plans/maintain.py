@@ -15,10 +15,9 @@ from courtcast.operators.corrections import (
 )
 from courtcast.operators.joins import skew_join
 from courtcast.operators.profiles import revised_profiles, team_averages, with_schedule_strength
-from courtcast.plans.rejects import set_aside
 from courtcast.sources.inputs import Source, fingerprint, read_box_scores, read_updates
 from courtcast.sources.scratch import materialize
-from courtcast.sources.tables import Table
+from courtcast.sources.tables import Table, write_table
 
 
 def merge_updates(
@@ -33,7 +32,7 @@ def merge_updates(
     """
     feed = read_updates(spark, updates)
     table, applied = Table(spark, f"{output}/box_scores"), Table(spark, f"{output}/applied")
-    set_aside(unusable_updates(feed), f"{output}/quarantine")
+    write_table(unusable_updates(feed), f"{output}/quarantine")
 
     deciding = deciding_updates(feed)
     if applied.exists():
@@ -71,10 +70,12 @@ def refresh_profiles(
     if table.note("feed") != feed_id:
         after, updated = apply_updates(before, deciding), deciding.select("team").distinct()
         recomputed = team_averages(skew_join(after, updated, ["team"], "semi"))
-        unchanged = table.read().drop("team_sos").join(updated, "team", "anti")
+        stored = table.read()
+        unchanged = stored.drop("team_sos").join(updated, "team", "anti")
         averages = materialize(unchanged.unionByName(recomputed))
-        revised = materialize(revised_profiles(table.read(), averages, after, deciding))
-        table.upsert(revised, updated.union(revised.select("team")), feed=feed_id)
+        revised = materialize(revised_profiles(stored, averages, after, deciding))
+        vanished = updated.join(averages, "team", "anti")
+        table.upsert(revised, vanished.union(revised.select("team")), feed=feed_id)
 
     old = table.read(writes_ago=1).selectExpr(
         "team", "team_win_pct AS old_win_pct", "team_sos AS old_sos"

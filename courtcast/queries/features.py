@@ -6,13 +6,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.learning.training_data import VECTOR, with_vector
-from courtcast.operators import features, games, joins
+from courtcast.operators import features, games, joins, leakage
 from courtcast.operators.features import FeatureSet
 from courtcast.operators.games import GAME
 from courtcast.operators.sampling import FOLDS, assign_samples
-from courtcast.operators.scoring import matchup_games
+from courtcast.operators.scoring import formula_scorer, matchup_games
 from courtcast.queries import sql_parts as sql
 from courtcast.queries.common import stored_profiles
+from courtcast.queries.profiles import PREGAME_PROFILES_SQL
 from courtcast.schemas import LABEL, MARGIN, STATS, STRENGTHS
 from courtcast.sources.datasets import read_dataset
 
@@ -159,6 +160,28 @@ FROM profiled
 """
 
 
+def pregame_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dated game's label and 64 features, from nothing but the season's earlier days."""
+    profiled = leakage.pregame_games(read_dataset(spark, data_dir, "team_games"))
+    return _NAMED.add_to(profiled).selectExpr(*GAME, LABEL, *_NAMED.names)
+
+
+PREGAME_FEATURES_SQL = f"""
+WITH eves AS MATERIALIZED ({PREGAME_PROFILES_SQL}), {sql.GAMES}, profiled AS (
+    SELECT games.*, {sql.BOTH_PROFILES} FROM games
+    LEFT JOIN eves home ON home.team = home_team AND home.game_date = games.game_date
+    LEFT JOIN eves away ON away.team = away_team AND away.game_date = away_date
+    WHERE games.game_date IS NOT NULL AND away_date IS NOT NULL
+)
+SELECT {_GAME_AND_LABEL}, {_BASE}, {_NAMED_COMPARISONS} FROM profiled
+"""
+
+
+def leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline formula's quality with whole-table profiles, and with pregame ones."""
+    return leakage.leakage_report(read_dataset(spark, data_dir, "team_games"), formula_scorer)
+
+
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, range, spread and label correlation of each feature."""
     return features.feature_summary(training_features(spark, data_dir))

@@ -61,7 +61,7 @@ dated AS (
 GAMES = f"""
 games AS (
     SELECT game_id, h.team AS home_team, a.team AS away_team,
-        {valid_date("h.game_date")} AS game_date,
+        {valid_date("h.game_date")} AS game_date, {valid_date("a.game_date")} AS away_date,
         h.team_score AS home_score, a.team_score AS away_score,
         {finite("h.rest_days")} AS home_rest_days, {finite("h.travel_dist")} AS home_travel_dist,
         {finite("a.rest_days")} AS away_rest_days, {finite("a.travel_dist")} AS away_travel_dist,

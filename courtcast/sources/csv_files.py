@@ -23,6 +23,12 @@ def read_csv(spark: SparkSession, path: str, **options: Any) -> DataFrame:
     return spark.read.csv(path, header=True, enforceSchema=False, escape='"', **options)
 
 
+def has_multiline_records(spark: SparkSession, path: str) -> bool:
+    """Whether any line of the CSV files ends inside a quoted field."""
+    quotes = F.regexp_count("value", F.lit('"'))
+    return not spark.read.text(path).where(quotes.bitwiseAND(1) == 1).isEmpty()
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the files under `path`: `line_id` (from 1), `file_name` and `line_text`."""
     require_path(spark, path)

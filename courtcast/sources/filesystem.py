@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -65,3 +66,15 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     filesystem.mkdirs(folder)
     filesystem.deleteOnExit(folder)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new, uniquely named folder under `parent` that goes when the block ends."""
+    path = create_temporary_folder(spark, parent)
+    filesystem, folder = _resolve(spark, path)
+    try:
+        yield path
+    finally:
+        filesystem.delete(folder, True)
+        filesystem.cancelDeleteOnExit(folder)

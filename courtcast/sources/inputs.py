@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from courtcast import schemas
 from courtcast.operators.joins import skew_join
 from courtcast.operators.ordering import SlicedWindow
-from courtcast.sources.csv_files import number_file_rows, read_csv
+from courtcast.sources.csv_files import has_multiline_records, number_file_rows, read_csv
 from courtcast.sources.deliveries import BOX_SCORE_FILES, MATCHUP_FILES, ROSTER_FILES
 from courtcast.sources.filesystem import entry_names, require_path
 from courtcast.sources.tables import Table
-from courtcast.sources.versions import VERSION_NAME
+from courtcast.sources.versions import current
 
 Source = DataFrame | str
 
@@ -29,16 +29,17 @@ def read_source(
     source: Source,
     csv_reader: Callable[[SparkSession, str], DataFrame] = read_csv,
 ) -> DataFrame:
-    """Read any source. The name of its first file or folder tells the format."""
+    """Read any source. Plain files are CSV unless they are named or partitioned like Parquet."""
     if isinstance(source, DataFrame):
         return source
     require_path(spark, source)
+    if published := current(spark, source):
+        is_table = "schema" in published.notes
+        return Table(spark, source).read() if is_table else csv_reader(spark, published.path)
     name = next((name for name in entry_names(spark, source) if name[0] not in "._"), "")
-    if VERSION_NAME.fullmatch(name):
-        return Table(spark, source).read()
-    if "csv" in name.lower().split(".")[1:]:
-        return csv_reader(spark, source)
-    return spark.read.parquet(source)
+    if name.endswith(".parquet") or "=" in name:
+        return spark.read.parquet(source)
+    return csv_reader(spark, source)
 
 
 def read_box_scores(spark: SparkSession, source: Source) -> DataFrame:
@@ -103,8 +104,8 @@ def _box_score_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _matchup_csv(spark: SparkSession, path: str) -> DataFrame:
-    # Descriptions are free text and may hold line breaks.
-    rows = read_csv(spark, path, multiLine=True)
+    # Descriptions are free text. Allowing line breaks in them costs splitting files among tasks.
+    rows = read_csv(spark, path, multiLine=has_multiline_records(spark, path))
     if "matchup_pos" in rows.columns:
         return rows
     return number_file_rows(rows, "matchup_pos").drop("_file").withMetadata("matchup_pos", _ADDED)

@@ -3,18 +3,21 @@
 They cut lineage, outlive lost executors and give the planner true sizes for later joins.
 """
 
-import functools
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtcast.sources.filesystem import create_temporary_folder
+from courtcast.sources.filesystem import create_temporary_folder, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without one."""
@@ -27,14 +30,28 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-@functools.cache
-def _session_folder(spark: SparkSession, parent: str) -> str:
-    return create_temporary_folder(spark, parent)
+def _application_folder(spark: SparkSession) -> str:
+    parent = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, parent)
+    if key not in _application_folders:
+        _application_folders[key] = create_temporary_folder(spark, parent)
+    return _application_folders[key]
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path on shared storage that lasts as long as the application."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    """A new path on shared storage that lasts as long as the application or `scratch_scope`."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Drop the block's intermediate tables at its end, so that a stream does not pile them up."""
+    with temporary_folder(spark, _application_folder(spark)) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -48,7 +65,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Like `materialize`, but keeps the partitions and the order within them exactly."""
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(scratch_path(df.sparkSession, "checkpoints"))
+        context.setCheckpointDir(_application_folder(df.sparkSession))
     return df.checkpoint()
 
 

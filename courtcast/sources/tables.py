@@ -18,7 +18,7 @@ class Table:
     """A full copy of the rows, followed by the appends or upserts made since.
 
     A change writes only its own rows, so its cost does not depend on the size of the table. After
-    `max_upserts` upserts, the next one writes a full copy again to keep reads cheap.
+    `max_changes` of them, the next one writes a full copy again to keep reads cheap.
 
     Writes take free-form notes. A write whose `batch` note is no greater than that of the last
     write is skipped, which makes a replayed micro-batch harmless.
@@ -27,7 +27,7 @@ class Table:
     spark: SparkSession
     path: str
     partition_by: Sequence[str] = ()
-    max_upserts: int = 32
+    max_changes: float = 32
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
@@ -55,13 +55,18 @@ class Table:
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make `rows` the whole content."""
-        self._commit(rows, None, full=True, **notes)
+        self._commit(rows, None, changes=0, **notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows to a table that is neither partitioned nor upserted."""
         if self.partition_by or self.note("key"):
             raise ValueError(f"Cannot append to the partitioned or upserted table {self.path}")
-        self._commit(rows, None, full=not self.exists(), **notes)
+        if not self.exists():
+            self.replace(rows, **notes)
+        elif self.note("changes") >= self.max_changes:
+            self.replace(self.read().unionByName(rows), **notes)
+        else:
+            self._commit(rows, None, changes=self.note("changes") + 1, **notes)
 
     def upsert(self, rows: DataFrame, keys: DataFrame, **notes: Any) -> None:
         """Replace every stored row whose key is in `keys` by `rows`.
@@ -69,20 +74,19 @@ class Table:
         The columns of `keys` are the table's key, and are never null. It covers the keys of `rows`;
         a key that it lists without new rows is removed.
         """
-        versions = list(self._versions_in_use())
-        if any(version.notes.get("key") != keys.columns for version in versions[:-1]):
+        if self.note("changes") and self.note("key") != keys.columns:
             raise ValueError(f"Earlier changes to {self.path} were not keyed by {keys.columns}")
-        if not versions:
+        if not self.exists():
             self.replace(rows, **notes)
-        elif len(versions) > self.max_upserts:
+        elif self.note("changes") >= self.max_changes:
             self.replace(_newest_rows([self.read(), rows], [keys]), **notes)
         else:
-            self._commit(rows, keys, full=False, key=keys.columns, **notes)
+            self._commit(rows, keys, changes=self.note("changes") + 1, key=keys.columns, **notes)
 
     def _versions_in_use(self, writes_ago: int = 0) -> Iterator[Version]:
         for version in islice(history(self.spark, self.path), writes_ago, None):
             yield version
-            if version.notes["full"]:
+            if version.notes["changes"] == 0:
                 return
 
     def _scan(self, schema: StructType, *paths: str) -> DataFrame:

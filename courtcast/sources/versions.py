@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 from courtcast.sources.filesystem import create_text, entry_names, read_text
 
-VERSION_NAME = re.compile(r"v([0-9]{6,})")
+_VERSION_NAME = re.compile(r"v([0-9]{6,})")
 _COMMIT_FILE = "_commit.json"
 
 
@@ -29,7 +29,7 @@ class Version:
 
 
 def _numbers(spark: SparkSession, root: str) -> list[int]:
-    matches = map(VERSION_NAME.fullmatch, entry_names(spark, root))
+    matches = map(_VERSION_NAME.fullmatch, entry_names(spark, root))
     return [int(match.group(1)) for match in matches if match]
 
 

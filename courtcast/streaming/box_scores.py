@@ -17,7 +17,7 @@ from courtcast.operators.profiles import (
     with_schedule_strength,
 )
 from courtcast.schemas import LABEL
-from courtcast.sources.scratch import cached, materialize
+from courtcast.sources.scratch import cached, materialize, scratch_scope
 from courtcast.sources.tables import Table
 from courtcast.streaming.triggers import start
 
@@ -33,27 +33,32 @@ def keep_profiles(
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        totals, sides, profiles = (
-            Table(batch.sparkSession, f"{output}/{name}")
-            for name in ("totals", "sides", "profiles")
-        )
-        sides.append(side_rows(batch).select("game_id", "home_away", "team"), batch=batch_id)
-        sums = team_totals(batch)
-        teams = sums.select("team")
-        if totals.exists():
-            sums = add_totals(totals.read().join(teams, "team", "semi"), sums)
-        totals.upsert(sums, teams, batch=batch_id)
-
-        averages = totals_to_averages(totals.read())
-        if profiles.exists():
-            revised = materialize(revised_profiles(profiles.read(), averages, sides.read(), batch))
-            profiles.upsert(revised, revised.select("team"), batch=batch_id)
-        else:
-            profiles.replace(with_schedule_strength(averages, sides.read()), batch=batch_id)
+        with scratch_scope(batch.sparkSession):
+            _add_to_profiles(batch, batch_id, output)
 
     return start(box_scores.writeStream.foreachBatch(apply_batch), output, interval)
 
 
+def _add_to_profiles(batch: DataFrame, batch_id: int, output: str) -> None:
+    totals, sides, profiles = (
+        Table(batch.sparkSession, f"{output}/{name}") for name in ("totals", "sides", "profiles")
+    )
+    sides.append(side_rows(batch).select("game_id", "home_away", "team"), batch=batch_id)
+    sums = team_totals(batch)
+    teams = sums.select("team")
+    if totals.exists():
+        sums = add_totals(totals.read().join(teams, "team", "semi"), sums)
+    totals.upsert(sums, teams, batch=batch_id)
+
+    averages = totals_to_averages(totals.read())
+    if profiles.exists():
+        averages = materialize(averages)
+        revised = materialize(revised_profiles(profiles.read(), averages, sides.read(), batch))
+        profiles.upsert(revised, revised.select("team"), batch=batch_id)
+    else:
+        profiles.replace(with_schedule_strength(averages, sides.read()), batch=batch_id)
+
+
 def distinct_games(box_scores: DataFrame) -> DataFrame:
     """Labelled games in which repeated box scores count once. Works on streams and tables."""
     rows = box_scores.select("game_id", "home_away", "team", "team_score").dropDuplicates()

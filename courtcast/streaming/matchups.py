@@ -1,5 +1,7 @@
 """Scoring matchups as they are submitted."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,8 +25,10 @@ def predict_submissions(
     """
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
+        # The job never reads these tables, so rewriting them in full would gain it nothing.
         predictions, rejects = (
-            Table(batch.sparkSession, f"{output}/{name}") for name in ("predictions", "rejects")
+            Table(batch.sparkSession, f"{output}/{name}", max_changes=math.inf)
+            for name in ("predictions", "rejects")
         )
         with cached(predict_matchups(batch, profiles, scorer)) as scored:
             predictions.append(scored.where(F.col(PREDICTED_PROB).isNotNull()), batch=batch_id)

@@ -11,7 +11,7 @@ from courtcast.operators.bootstrap import confidence_intervals
 from courtcast.operators.forecasters import forecast_cases, monthly_auc
 from courtcast.operators.recalibration import isotonic_calibration
 from courtcast.operators.summaries import BENCHMARK_COLUMNS
-from courtcast.queries import forecasts, profiles, sql_parts
+from courtcast.queries import features, forecasts, profiles, sql_parts
 from courtcast.schemas import FORECASTS
 from courtcast.sources.datasets import read_dataset
 from tests.support import (
@@ -181,6 +181,18 @@ def test_no_blend_without_two_forecasters_and_both_outcomes(spark, names):
     assert blend_busiest_forecasters(forecast_cases(frame(spark, FORECASTS, rows))).isEmpty()
 
 
+def test_hindsight_flatters_the_formula(spark, small_dir):
+    report = by_key(features.leakage_report(spark, small_dir), "profiles")
+    _, scored = run_sql(
+        small_dir,
+        f"""SELECT {sql_parts.formula("home_", "away_", context=True)}, home_team_won
+        FROM ({features.PREGAME_FEATURES_SQL})""",
+    )
+    assert report["pregame"].games == report["whole_table"].games == len(scored)
+    assert report["pregame"].roc_auc == pytest.approx(pairwise_auc(*zip(*scored)))
+    assert report["pregame"].roc_auc < report["whole_table"].roc_auc
+
+
 def test_season_quantiles_are_values_of_the_right_rank(spark, odd_dir):
     columns, rows = run_sql(odd_dir, f"WITH {sql_parts.DATED} FROM dated")
     values = defaultdict(list)

@@ -1,4 +1,5 @@
 import math
+import random
 from collections import defaultdict
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from courtcast.operators import ranking
 from courtcast.operators.brackets import bracket_odds
 from courtcast.operators.profiles import PROFILE
+from courtcast.operators.scoring import formula_scorer
 from courtcast.queries import rankings
 from courtcast.schemas import PROB, ROSTERS
 from tests.support import assert_same_rows, by_key, frame
@@ -54,6 +56,27 @@ def test_rankings_of_equal_teams(field, prob, both_venues, expected):
     assert_same_rows(rows, [*expected, alone])
 
 
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("both_venues", [False, True])
+def test_stand_ins_give_the_sums_of_all_fixtures(spark, both_venues):
+    rng = random.Random(9)
+    rates = [(0.0, 0.0), (1.0, 1.0), (0.0, None), (1.0, None)]
+    rates += [(rng.random(), rng.choice([None, rng.random(), rng.random()])) for _ in range(300)]
+    types = {**ROSTERS, "team_win_pct": "double", "team_sos": "double"}
+    teams = [(n, n // 300, f"team {n}", "West", *rate) for n, rate in enumerate(rates)]
+    by_fixtures, by_stand_ins = (
+        by_key(
+            ranking.expected_wins(frame(spark, types, teams), formula_scorer, both_venues, large),
+            "team",
+        )
+        for large in (1000, 10)
+    )
+    assert by_stand_ins.keys() == by_fixtures.keys()
+    for team, row in by_fixtures.items():
+        assert by_stand_ins[team].games == row.games
+        assert by_stand_ins[team].expected_wins == pytest.approx(row.expected_wins, rel=1e-12)
+
+
 def test_left_out_listings_say_why(rosters, field):
     left_out = ranking.left_out_listings(rosters, field).select("team", "region", "reason")
     expected = [

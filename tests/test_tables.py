@@ -4,7 +4,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from courtcast.sources.scratch import materialize, shared_folder
+from courtcast.sources.filesystem import is_file
+from courtcast.sources.scratch import materialize, scratch_scope, shared_folder
 from courtcast.sources.tables import Table
 from tests.support import frame
 
@@ -36,22 +37,22 @@ def test_a_failed_write_leaves_the_earlier_rows_and_other_files_alone(spark, tmp
     assert (tmp_path / "notes.txt").exists()
 
 
-@pytest.mark.parametrize("max_upserts", [32, 1])
-def test_upserts_replace_add_and_remove_whole_keys(spark, tmp_path, scores, max_upserts):
-    table = Table(spark, str(tmp_path), max_upserts=max_upserts)
+@pytest.mark.parametrize("max_changes", [32, 1])
+def test_upserts_replace_add_and_remove_whole_keys(spark, tmp_path, scores, max_changes):
+    table = Table(spark, str(tmp_path), max_changes=max_changes)
     table.replace(scores(("ash", 1), ("ash", 2), ("elm", 3), ("fir", 4), (None, 5)))
     keys = scores(("ash", 0), ("elm", 0), ("fir", 0), ("oak", 0)).select("team")
     table.upsert(scores(("ash", 6), ("oak", 7)), keys)
     table.upsert(scores(("elm", 8)), keys.where("team IN ('elm', 'oak')"))
     assert content(table) == [("ash", 6), ("elm", 8), (None, 5)]
-    assert table.note("full") == (max_upserts == 1)
+    assert table.note("changes") == (0 if max_changes == 1 else 2)
 
 
-def test_a_replayed_batch_is_skipped(spark, tmp_path, scores):
-    table = Table(spark, str(tmp_path))
-    for batch in (0, 0, 1, 1):
+def test_a_replayed_batch_is_skipped_also_when_it_wrote_a_full_copy(spark, tmp_path, scores):
+    table = Table(spark, str(tmp_path), max_changes=1)
+    for batch in (0, 0, 1, 1, 2, 2):
         table.append(scores(("ash", batch)), batch=batch)
-    assert content(table) == [("ash", 0), ("ash", 1)]
+    assert content(table) == [("ash", 0), ("ash", 1), ("ash", 2)]
 
 
 def test_appends_and_upserts_do_not_mix(spark, tmp_path, scores):
@@ -75,6 +76,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark, scores):
     assert files and all(Path(shared_folder(spark)).name in file for file in files)
 
 
+def test_a_scope_drops_only_the_tables_made_within_it(spark, scores):
+    lasting = materialize(scores(("ash", 1)))
+    with scratch_scope(spark):
+        passing = materialize(lasting).inputFiles()
+    assert not any(is_file(spark, file) for file in passing)
+    assert lasting.count() == materialize(lasting).count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=cluster)

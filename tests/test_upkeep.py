@@ -36,12 +36,14 @@ def test_a_refresh_rewrites_only_affected_teams_and_can_be_repeated(spark, tmp_p
         spark,
         game("g1", "ash", "oak", 2, 1),
         game("g2", "gone", "fir", 2, 1),
+        game("g3", "same", None, 2, 1),
         *(game(f"other {number}", "far", "off", 2, 1) for number in range(other_games)),
     )
     changes = [
         {"update_id": 1, "change_kind": "upsert", **game("g4", "ash", "new", 1, 2)[0]},
         {"update_id": 2, "change_kind": "upsert", **game("g4", "ash", "new", 1, 2)[1]},
         {"update_id": 3, "change_kind": "delete", "game_id": "g2", "team": "gone"},
+        {"update_id": 4, "change_kind": "delete", "game_id": "never played", "team": "same"},
     ]
     updates, output = frame(spark, BOX_SCORE_UPDATES, changes), str(tmp_path)
     expected = [
@@ -49,6 +51,7 @@ def test_a_refresh_rewrites_only_affected_teams_and_can_be_repeated(spark, tmp_p
         ("oak", 0.0, 0.5, 0.0, 1.0),
         ("new", 1.0, 0.5, None, None),
         ("fir", 0.0, None, 0.0, 1.0),
+        ("same", 1.0, None, 1.0, None),
         ("far", 1.0, 0.0, 1.0, 0.0),
         ("off", 0.0, 1.0, 0.0, 1.0),
     ]
