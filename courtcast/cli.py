@@ -15,7 +15,7 @@ from courtcast.operators.profiles import team_profiles
 from courtcast.operators.scoring import formula_scorer
 from courtcast.plans import evaluate, ingest, maintain, predict, rank, season, train
 from courtcast.queries.catalog import QUERIES
-from courtcast.session import build_session
+from courtcast.session import cluster_session, local_session
 from courtcast.sources.datasets import stream_parquet
 from courtcast.sources.deliveries import LAYOUTS
 from courtcast.sources.inputs import read_box_scores
@@ -167,6 +167,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | StreamingQuery]] = {
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. A parameter without a default is a required option."""
     parser = argparse.ArgumentParser("courtcast", description="Basketball analytics on Spark.")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine alone")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for command, job in COMMANDS.items():
         purpose = inspect.getdoc(job)
@@ -188,8 +189,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("courtcast").setLevel(logging.INFO)
+    job, cores = COMMANDS[arguments.pop("command")], arguments.pop("local")
     try:
-        result = COMMANDS[arguments.pop("command")](build_session(), **arguments)
+        result = job(local_session(cores) if cores else cluster_session(), **arguments)
     except (FileNotFoundError, ValueError) as problem:
         parser.exit(1, f"courtcast: {problem}\n")
     if isinstance(result, StreamingQuery):

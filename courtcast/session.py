@@ -1,10 +1,9 @@
-"""A Spark session with the settings that the jobs are designed for."""
-
-from collections.abc import Mapping
+"""Spark sessions with the settings that the jobs are designed for."""
 
 from pyspark.sql import SparkSession
 
 SETTINGS = {
+    "spark.app.name": "courtcast",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -21,16 +20,23 @@ SETTINGS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Start or reuse a session. Without `master`, the one given to `spark-submit` applies."""
-    builder = SparkSession.builder.appName("courtcast").config(map={**SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+def cluster_session() -> SparkSession:
+    """Start or reuse a session whose master and resources come from `spark-submit`."""
+    return SparkSession.builder.config(map=SETTINGS).getOrCreate()
+
+
+def local_session(cores: int, memory: str = "6g") -> SparkSession:
+    """Start or reuse a session that runs on this machine alone."""
+    sizing = {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return SparkSession.builder.config(map=SETTINGS | sizing).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The most partitions that a shuffle has in this session."""
+    """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,16 +4,14 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from courtcast.session import build_session
+from courtcast.session import local_session
 from tests.odd_tables import write_odd_tables
 from tests.support import settings
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    )
+    session = local_session(cores=8)
     session.sparkContext.setLogLevel("OFF")
     return session
 
