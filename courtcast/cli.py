@@ -41,7 +41,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "delivery": {"help": "folder of delivered CSV files"},
     "kind": {"choices": list(LAYOUTS), "help": "what the files hold"},
     "data_dir": {"help": "folder with the standard tables"},
-    "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "a query from the list below"},
     "model_path": {"help": "folder of the saved model"},
     "output": {"help": "folder to publish in"},
     "search": {"action": _SWITCH, "help": "tune both learners by random search"},
@@ -164,6 +164,10 @@ COMMANDS: dict[str, Callable[..., DataFrame | StreamingQuery]] = {
 }
 
 
+def _query_list() -> str:
+    return "\n".join(f"{name}\n    {inspect.getdoc(query)}" for name, query in QUERIES.items())
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. A parameter without a default is a required option."""
     parser = argparse.ArgumentParser("courtcast", description="Basketball analytics on Spark.")
@@ -171,7 +175,13 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for command, job in COMMANDS.items():
         purpose = inspect.getdoc(job)
-        options = commands.add_parser(command, help=purpose.splitlines()[0], description=purpose)
+        options = commands.add_parser(
+            command,
+            help=purpose.splitlines()[0],
+            description=purpose,
+            epilog=_query_list() if job is _query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for name, parameter in inspect.signature(job).parameters.items():
             if name in _OPTIONS:
                 options.add_argument(

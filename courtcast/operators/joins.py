@@ -30,11 +30,12 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     a hash of the keys first gives the join a partitioning of its own, and sorts faster than text.
     Unlike a salt, such splitting also spreads identical rows and is safe when tasks are retried.
     """
-    other_keys = [f"_other_{key}" for key in keys]
-    own, other = ([f"hash({', '.join(names)})", *names] for names in (keys, other_keys))
-    condition = F.expr(" AND ".join(f"{a} = {b}" for a, b in zip(own, other, strict=True)))
-    renamed = right.withColumnsRenamed(dict(zip(keys, other_keys, strict=True)))
-    joined = left.join(renamed, condition, how)
+    types, others = dict(left.dtypes), {key: f"_other_{key}" for key in keys}
+    # Equal numbers of different types hash differently.
+    same_typed = (f"try_cast({other} AS {types[key]})" for key, other in others.items())
+    same_hash = f"hash({', '.join(keys)}) = hash({', '.join(same_typed)})"
+    condition = " AND ".join([same_hash, *(f"{key} = {other}" for key, other in others.items())])
+    joined = left.join(right.withColumnsRenamed(others), F.expr(condition), how)
     added = [] if how in ("semi", "anti") else [name for name in right.columns if name not in keys]
     return joined.selectExpr(*(f"`{name}`" for name in (*left.columns, *added)))
 

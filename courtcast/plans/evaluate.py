@@ -81,7 +81,7 @@ def explain(spark: SparkSession, box_scores: Source, model_path: str, output: st
 
 
 def evaluate_formula(spark: SparkSession, box_scores: Source, output: str) -> DataFrame:
-    """The `MEASURES` of the baseline formula over all games, kept in `<output>/scored_games`."""
+    """Measure the baseline formula over all games, and publish them as `<output>/scored_games`."""
     rows = read_box_scores(spark, box_scores)
     games = attach_profiles(labelled_games(rows), materialize(team_profiles(rows)))
     scored = write_table(formula_scorer(games).select(*SCORED_GAME), f"{output}/scored_games")

@@ -23,6 +23,9 @@ Source = DataFrame | str
 # Column metadata that marks a position which the input did not have.
 _ADDED = {"added": True}
 
+# How spreadsheets and statistics tools write a missing number.
+_MISSING_MARKS = ("", "NA", "N/A", "#N/A", "NaN", "nan", "NULL", "null", "None")
+
 
 def read_source(
     spark: SparkSession,
@@ -44,8 +47,7 @@ def read_source(
 
 def read_box_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Box scores with their columns bound by name, in any order and letter case."""
-    rows = read_source(spark, source, _box_score_csv)
-    rows = rows.toDF(*(name.lower() for name in rows.columns))
+    rows = _lower_case_names(read_source(spark, source, _box_score_csv))
     _require_columns(rows, BOX_SCORE_FILES.required, "box scores")
     return _cast_text(rows, schemas.BOX_SCORES)
 
@@ -73,7 +75,7 @@ def read_matchups(spark: SparkSession, source: Source) -> DataFrame:
 
 def read_rosters(spark: SparkSession, source: Source) -> DataFrame:
     """Rosters with `roster_pos` and `roster_id`. Without ids of its own, each file is a roster."""
-    rows = read_source(spark, source, _roster_csv)
+    rows = _lower_case_names(read_source(spark, source, _roster_csv))
     _require_columns(rows, ROSTER_FILES.required, "rosters")
     if "roster_pos" not in rows.columns:
         rows = rows.withColumnRenamed("team_order", "roster_pos")
@@ -116,6 +118,10 @@ def _roster_csv(spark: SparkSession, path: str) -> DataFrame:
     return rows.withColumn("file_name", F.col("_file"))
 
 
+def _lower_case_names(df: DataFrame) -> DataFrame:
+    return df.toDF(*(name.lower() for name in df.columns))
+
+
 def _require_columns(df: DataFrame, required: Sequence[str], what: str) -> None:
     present = {name.lower() for name in df.columns}
     missing = [name for name in required if name.lower() not in present]
@@ -131,6 +137,6 @@ def _cast_text(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
         if actual == "string" and kind != actual:
             text = F.regexp_replace(name, r"\.0+\z", "") if kind == "bigint" else F.col(name)
             problem = F.concat(F.lit(f"Column {name} holds text that is no {kind}: "), name)
-            refusal = F.when(text != "", F.raise_error(problem))
+            refusal = F.when(~text.isin(*_MISSING_MARKS), F.raise_error(problem))
             casts[name] = F.coalesce(text.try_cast(kind), refusal)
     return df.withColumns(casts)

@@ -28,15 +28,6 @@ class Version:
     notes: dict[str, Any]
 
 
-def _numbers(spark: SparkSession, root: str) -> list[int]:
-    matches = map(_VERSION_NAME.fullmatch, entry_names(spark, root))
-    return [int(match.group(1)) for match in matches if match]
-
-
-def _folder(root: str, number: int) -> str:
-    return f"{root}/v{number:06d}"
-
-
 def history(spark: SparkSession, root: str) -> Iterator[Version]:
     """The committed versions under `root`, newest first."""
     for number in sorted(_numbers(spark, root), reverse=True):
@@ -54,12 +45,28 @@ def current(spark: SparkSession, root: str) -> Version | None:
 @contextmanager
 def publishing(spark: SparkSession, root: str, **notes: Any) -> Iterator[str]:
     """Yield the folder of a new version, and commit it if the block succeeds."""
-    path = _folder(root, max(_numbers(spark, root), default=0) + 1)
+    path = _next_folder(spark, root)
     yield path
-    create_text(spark, f"{path}/{_COMMIT_FILE}", json.dumps(notes, indent=2))
+    _commit(spark, path, notes)
+
+
+def record(spark: SparkSession, root: str, **notes: Any) -> None:
+    """Publish a version that consists of notes alone."""
+    _commit(spark, _next_folder(spark, root), notes)
 
 
-def record(spark: SparkSession, root: str, **notes: Any) -> str:
-    """Publish a version that consists of notes alone, and return its folder."""
-    with publishing(spark, root, **notes) as path:
-        return path
+def _numbers(spark: SparkSession, root: str) -> list[int]:
+    matches = map(_VERSION_NAME.fullmatch, entry_names(spark, root))
+    return [int(match.group(1)) for match in matches if match]
+
+
+def _folder(root: str, number: int) -> str:
+    return f"{root}/v{number:06d}"
+
+
+def _next_folder(spark: SparkSession, root: str) -> str:
+    return _folder(root, max(_numbers(spark, root), default=0) + 1)
+
+
+def _commit(spark: SparkSession, path: str, notes: dict[str, Any]) -> None:
+    create_text(spark, f"{path}/{_COMMIT_FILE}", json.dumps(notes, indent=2))

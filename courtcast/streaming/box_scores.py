@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from courtcast.operators.corrections import UPDATE_KEY, deciding_updates, upserted_rows
-from courtcast.operators.games import GAME, pair_sides, side_rows, with_outcome
+from courtcast.operators.games import GAME, side_rows, with_outcome
+from courtcast.operators.joins import prefix_columns
 from courtcast.operators.profiles import (
     add_totals,
     revised_profiles,
@@ -19,6 +20,7 @@ from courtcast.operators.profiles import (
 from courtcast.schemas import LABEL
 from courtcast.sources.scratch import cached, materialize, scratch_scope
 from courtcast.sources.tables import Table
+from courtcast.streaming.repeats import first_arrivals
 from courtcast.streaming.triggers import start
 
 
@@ -61,8 +63,12 @@ def _add_to_profiles(batch: DataFrame, batch_id: int, output: str) -> None:
 
 def distinct_games(box_scores: DataFrame) -> DataFrame:
     """Labelled games in which repeated box scores count once. Works on streams and tables."""
-    rows = box_scores.select("game_id", "home_away", "team", "team_score").dropDuplicates()
-    return with_outcome(pair_sides(rows, ["team_score"])).selectExpr(
+
+    def side_stream(side: str) -> DataFrame:
+        rows = side_rows(box_scores, [side]).select("game_id", "team", "team_score")
+        return prefix_columns(first_arrivals(rows.dropna(subset="game_id")), side, ["game_id"])
+
+    return with_outcome(side_stream("home").join(side_stream("away"), "game_id")).selectExpr(
         *GAME, "home_team_score AS home_score", "away_team_score AS away_score", LABEL
     )
 

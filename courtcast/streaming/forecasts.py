@@ -20,6 +20,7 @@ from courtcast.operators.metrics import mean_scores
 from courtcast.schemas import LABEL, PROB
 from courtcast.sources.scratch import cached
 from courtcast.sources.tables import Table
+from courtcast.streaming.repeats import first_arrivals
 from courtcast.streaming.triggers import start
 
 GAME_SALTS = 8
@@ -34,11 +35,10 @@ def monitor_forecasters(
 
     A forecast counts once, in the week it was issued, so a late one revises that past week.
     """
-    cases = (
+    cases = first_arrivals(
         forecast_cases(forecasts)
         .withColumn("week_start", issue_period("week"))
         .select("forecast_id", *_WEEK, PROB, LABEL)
-        .dropDuplicates(["forecast_id"])
     )
 
     def store_weeks(weeks: DataFrame, batch_id: int) -> None:
@@ -58,21 +58,20 @@ def settled_forecasts(
     Streams have no adaptive execution, so the forecasts of a much-followed game are spread over
     `salts` join keys, and each result is offered to all of them. Keep it fixed for a checkpoint.
     """
-    open_forecasts = (
-        forecasts.where(~is_settled())
-        .select("forecast_id", "forecaster", "game_id", PROB)
-        .dropDuplicates(["forecast_id"])
-        .withColumn("salt", F.pmod(F.hash("forecast_id"), F.lit(salts)))
+    unsettled = first_arrivals(
+        forecasts.where(~is_settled() & F.col("game_id").isNotNull()).select(
+            "forecast_id", "forecaster", "game_id", PROB
+        )
     )
-    results = (
+    results = first_arrivals(
         side_rows(box_scores, ["home"])
         .selectExpr("game_id", "team_score AS home_score", "opponent_team_score AS away_score")
         .dropna()
-        .dropDuplicates()
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
     )
+    waiting = unsettled.withColumn("salt", F.pmod(F.hash("forecast_id"), F.lit(salts)))
+    offered = results.withColumn("salt", F.explode(F.lit(list(range(salts)))))
     error = F.when(is_probability(), squared_error(F.col(PROB), home_won()))
-    return open_forecasts.join(results, ["game_id", "salt"]).select(
+    return waiting.join(offered, ["game_id", "salt"]).select(
         "forecast_id",
         "home_score",
         "away_score",

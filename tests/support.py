@@ -113,10 +113,14 @@ def deliver(table: pa.Table, folder: Path) -> None:
     pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
+def physical_plan(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(df: DataFrame) -> str:
     """The physical plan as it was after running the query."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(df).split("== Initial Plan ==")[0]
 
 
 @contextmanager

@@ -37,7 +37,7 @@ def test_a_missing_column_is_an_error(spark, tmp_path, read, missing):
 
 
 def test_box_scores_are_bound_by_name(spark, tmp_path):
-    header, values = f"rest_days,{BOX_HEADER}".upper(), f",g,ash,home,62.0,68,{COUNTS}"
+    header, values = f"rest_days,{BOX_HEADER}".upper(), f"NA,g,ash,home,62.0,68,{COUNTS}"
     reversed_lines = (", ".join(line.split(",")[::-1]) for line in (header, values))
     row = inputs.read_box_scores(spark, write_lines(tmp_path / "a.csv", *reversed_lines)).first()
     assert (row.team, row.team_score, row.opponent_team_score) == ("ash", 62, 68)

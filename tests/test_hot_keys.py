@@ -39,6 +39,11 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, skewed, h
     assert_same_rows(result.collect(), expected.collect())
 
 
+def test_keys_of_different_widths_still_match(spark, skewed):
+    narrow = frame(spark, {"key": "int"}, [(1,), (None,)])
+    assert skew_join(narrow, skewed, ["key"], "inner").count() == 20
+
+
 @pytest.mark.parametrize("groups", [["key"], []])
 def test_sliced_windows_equal_plain_windows(spark, groups):
     rng = random.Random(1)

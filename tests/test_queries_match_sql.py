@@ -1,22 +1,39 @@
 """Every query that SQL can state gives what DuckDB gives, on tables with awkward rows."""
 
 from concurrent.futures import Future, ThreadPoolExecutor
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from courtcast.queries.catalog import EQUIVALENT_SQL, QUERIES
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, physical_plan, run_sql
 
 
 @pytest.fixture(scope="module")
-def results(spark, odd_dir) -> dict[str, Future]:
+def plans() -> list[str]:
+    """Filled with the plan of every result and of every table written on the way."""
+    return []
+
+
+@pytest.fixture(scope="module")
+def results(spark, odd_dir, plans) -> dict[str, Future]:
     """All queries, run side by side because each alone leaves most cores idle."""
+    write_parquet = DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *args, **options) -> None:
+        plans.append(physical_plan(writer._df))
+        write_parquet(writer, *args, **options)
 
     def run(name: str) -> tuple[list[str], list]:
         result = QUERIES[name](spark, odd_dir)
+        plans.append(physical_plan(result))
         return result.columns, result.collect()
 
-    with ThreadPoolExecutor(4) as pool:
+    with (
+        mock.patch.object(DataFrameWriter, "parquet", note_and_write),
+        ThreadPoolExecutor(4) as pool,
+    ):
         return {name: pool.submit(run, name) for name in EQUIVALENT_SQL}
 
 
@@ -27,3 +44,16 @@ def test_query_matches_its_sql(results, odd_dir, name):
     assert columns == expected_columns
     assert expected_rows
     assert_same_rows(rows, expected_rows)
+
+
+@pytest.mark.usefixtures("results")
+@pytest.mark.parametrize("step", ["CartesianProduct", "NestedLoopJoin", "BatchEvalPython"])
+def test_no_plan_has_a_cross_join_or_row_wise_python(plans, step):
+    assert len(plans) > len(EQUIVALENT_SQL)
+    assert not [plan for plan in plans if step in plan]
+
+
+def test_filters_and_column_choice_reach_the_scan(spark, odd_dir):
+    plan = physical_plan(QUERIES["team_win_pct"](spark, odd_dir))
+    assert "PushedFilters: [IsNotNull(team)]" in plan
+    assert "struct<team:string,team_score:bigint,opponent_team_score:bigint>" in plan
