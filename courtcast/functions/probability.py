@@ -7,9 +7,14 @@ THRESHOLD = 0.5
 _SMALLEST_PROBABILITY = 2.0**-52
 
 
-def logistic(log_odds: Column) -> Column:
-    """The probability with the given log odds."""
-    return 1.0 / (1.0 + F.exp(-log_odds))
+def logistic(value: Column) -> Column:
+    """The probability whose log odds are `value`."""
+    return 1.0 / (1.0 + F.exp(-value))
+
+
+def log_odds(prob: Column) -> Column:
+    """The inverse of `logistic`, kept finite at 0 and 1."""
+    return _floored_log(prob) - _floored_log(1.0 - prob)
 
 
 def predicted_class(prob: Column, threshold: float = THRESHOLD) -> Column:
@@ -25,8 +30,7 @@ def squared_error(prob: Column, outcome: Column) -> Column:
 
 def log_loss(prob: Column, outcome: Column) -> Column:
     """One case's cross-entropy, floored so that a sure but wrong forecast stays finite."""
-    given = F.when(outcome == 1, prob).otherwise(1.0 - prob)
-    return -F.log(F.greatest(given, F.lit(_SMALLEST_PROBABILITY)))
+    return -_floored_log(F.when(outcome == 1, prob).otherwise(1.0 - prob))
 
 
 def probability_bin(prob: Column, bins: int) -> Column:
@@ -41,3 +45,7 @@ def probability_bin(prob: Column, bins: int) -> Column:
         .when(prob >= (guess + 1) * width, guess + 1)
         .otherwise(guess)
     )
+
+
+def _floored_log(prob: Column) -> Column:
+    return F.log(F.greatest(prob, F.lit(_SMALLEST_PROBABILITY)))

@@ -40,7 +40,7 @@ class StackedModel:
     blender: Blender
 
     def score(self, games: DataFrame) -> DataFrame:
-        """Add `home_win_prob` to games that carry both profiles. This is a `Scorer`."""
+        """The model as a `Scorer`: `score_vectors` for games that carry both profiles."""
         return self.score_vectors(with_vector(games, self.features)).drop(VECTOR)
 
     def score_vectors(self, rows: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from courtcast.schemas import CONTEXT, LABEL, SIDES, STATS, STRENGTHS
 
 PAIRINGS = ("named", "positional")
 RATIO_SMOOTHING = 1e-6
+CONTEXT_FEATURES = tuple(f"{side}_{name}" for side in SIDES for name in CONTEXT)
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ class FeatureSet:
     @property
     def base(self) -> list[str]:
         """The features that are taken as they are: profiles, then rest and travel."""
-        return [*self._profile(), *(f"{side}_{name}" for side in SIDES for name in CONTEXT)]
+        return [*self._profile(), *CONTEXT_FEATURES]
 
     @property
     def derived(self) -> list[str]:
@@ -55,11 +56,11 @@ class FeatureSet:
 
         An absent column counts as 0, whereas a missing or non-finite value stays null.
         """
-        types = dict(games.dtypes)
-        base = {name: F.lit(0.0) for name in self.base if name not in types}
-        base |= {name: finite(name) for name in self.base[len(self._profile()) :] if name in types}
+        present = set(games.columns)
+        base = {name: F.lit(0.0) for name in self.base if name not in present}
+        base |= {name: finite(name) for name in CONTEXT_FEATURES if name in present}
         comparisons = (f"{sql} AS {name}" for name, sql in self._comparisons().items())
-        return games.withColumns(base).selectExpr("*", *comparisons)
+        return games.drop(*self.derived).withColumns(base).selectExpr("*", *comparisons)
 
     def _profile(self) -> list[str]:
         averages = [f"{side}_avg_{stat}" for side in SIDES for stat in self.stats]

@@ -10,7 +10,7 @@ from courtcast.sources.scratch import materialize
 
 MAX_PASSES = 500
 
-_REMEMBERED_PASSES = 6
+_REMEMBERED_PASSES = 8
 _TOLERATED_SETBACK = 4.0
 
 
@@ -22,46 +22,42 @@ def solve(
 ) -> DataFrame:
     """Add the `value` at which no team's `error` exceeds the tolerance, starting from 0.
 
-    `teams` has a positive `games` column. `correct` takes it with a guess in `value`, and adds each
-    team's `error` and the `step` that would improve the guess. Taking such steps one by one needs
-    hundreds of passes over the schedule. Anderson acceleration mixes the last few corrected guesses
-    so that their steps cancel, which needs only the small matrix of the steps' inner products.
+    `correct` takes the teams with a guess in `value`, and adds each team's `error` and the `step`
+    that would improve the guess. Taking such steps one by one needs hundreds of passes over the
+    schedule. Anderson acceleration mixes the last few corrected guesses so that their steps cancel,
+    which needs only the small matrix of the steps' inner products.
     """
-    state, guess = teams, F.lit(0.0)
-    remembered: list[int] = []
-    smallest_step = np.inf
-    for number in range(max_passes):
-        remembered = [*remembered, number][-_REMEMBERED_PASSES:]
+    state, guess, shortest = teams, F.lit(0.0), np.inf
+    earlier: list[int] = []
+    products = np.zeros((max_passes, max_passes))
+    for now in range(max_passes):
         state = materialize(
             correct(state.drop("error").withColumn("value", guess)).selectExpr(
                 *teams.columns,
                 "value",
                 "error",
-                *(f"{kind}_{n}" for n in remembered[:-1] for kind in ("step", "corrected")),
-                f"step AS step_{number}",
-                f"value + step AS corrected_{number}",
+                *(f"{kind}_{number}" for number in earlier for kind in ("step", "corrected")),
+                f"step AS step_{now}",
+                f"value + step AS corrected_{now}",
             )
         )
-        worst_error, products = _progress(state, remembered)
+        passes = [*earlier, now]
+        overlaps = (f"sum(step_{number} * step_{now})" for number in passes)
+        worst_error, *measured = state.selectExpr("max(error)", *overlaps).first()
         if worst_error is None or worst_error <= tolerance:
             return state.select(*teams.columns, "value")
 
-        if len(remembered) > 1 and not products[-1, -1] <= _TOLERATED_SETBACK * smallest_step:
-            # The mix overshot, so start afresh from the plain step before it.
-            guess, remembered = F.col(f"corrected_{remembered[-2]}"), []
+        products[now, passes] = products[passes, now] = measured
+        if not earlier or products[now, now] <= _TOLERATED_SETBACK * shortest:
+            shares = zip(passes, _cancelling_shares(products[np.ix_(passes, passes)]), strict=True)
+            guess = sum(F.col(f"corrected_{number}") * share for number, share in shares)
+            earlier, shortest = passes[-_REMEMBERED_PASSES:], min(shortest, products[now, now])
         else:
-            smallest_step = min(smallest_step, products[-1, -1])
-            shares = zip(remembered, _cancelling_shares(products), strict=True)
-            guess = sum(F.col(f"corrected_{n}") * share for n, share in shares)
+            # The mix overshot, so start afresh from the plain step before it.
+            guess, earlier = F.col(f"corrected_{earlier[-1]}"), []
     raise RuntimeError(f"The ratings did not reach tolerance {tolerance} in {max_passes} passes")
 
 
-def _progress(state: DataFrame, passes: list[int]) -> tuple[float | None, np.ndarray]:
-    products = (f"sum(games * step_{i} * step_{j})" for i in passes for j in passes)
-    worst_error, *values = state.selectExpr("max(error)", *products).first()
-    return worst_error, np.array(values, dtype=float).reshape(len(passes), len(passes))
-
-
 def _cancelling_shares(products: np.ndarray) -> list[float]:
     """The shares, summing to 1, that make the mix of the steps shortest."""
     scale = 1 / np.sqrt(np.diag(products))

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtcast.functions.numbers import share_or_zero
+from courtcast.operators.features import CONTEXT_FEATURES
 from courtcast.operators.games import from_both_sides
 from courtcast.operators.joins import skew_join, tiled_self_join
 from courtcast.operators.ordering import SlicedWindow
 from courtcast.operators.profiles import PROFILE
 from courtcast.operators.scoring import Scorer, formula_scorer
 from courtcast.operators.stand_ins import formula_expected_wins
-from courtcast.schemas import CONTEXT, PROB, SIDES
+from courtcast.schemas import PROB, SIDES
 from courtcast.sources.scratch import materialize
 
 # The regions of a published leaderboard, in order.
@@ -84,7 +85,7 @@ def expected_wins(
 
 
 def _score_fixtures(field: DataFrame, scorer: Scorer, both_venues: bool) -> DataFrame:
-    rested = {f"{side}_{name}": F.lit(0.0) for side in SIDES for name in CONTEXT}
+    rested = dict.fromkeys(CONTEXT_FEATURES, F.lit(0.0))
     scored = scorer(round_robin(field, both_venues).withColumns(rested))
     earned = F.when(F.col("side") == "home", F.col(PROB)).otherwise(1.0 - F.col(PROB))
     return (

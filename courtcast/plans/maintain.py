@@ -17,7 +17,7 @@ from courtcast.operators.joins import skew_join
 from courtcast.operators.profiles import revised_profiles, team_averages, with_schedule_strength
 from courtcast.sources.inputs import Source, fingerprint, read_box_scores, read_updates
 from courtcast.sources.scratch import materialize
-from courtcast.sources.tables import Table, write_table
+from courtcast.sources.tables import Table
 
 
 def merge_updates(
@@ -28,11 +28,14 @@ def merge_updates(
     The first run creates it from `box_scores`; later runs write only the keys that change. The
     table `<output>/applied` keeps each key's deciding `update_id`, so that an older update in a
     later feed neither overwrites nor revives anything. It is written last, so a rerun finishes a
-    stopped merge. The feed's unusable updates go to `<output>/quarantine`.
+    stopped merge. Unusable updates collect in `<output>/quarantine`.
     """
     feed = read_updates(spark, updates)
-    table, applied = Table(spark, f"{output}/box_scores"), Table(spark, f"{output}/applied")
-    write_table(unusable_updates(feed), f"{output}/quarantine")
+    table, applied, quarantine = (
+        Table(spark, f"{output}/{name}") for name in ("box_scores", "applied", "quarantine")
+    )
+    unusable = unusable_updates(feed)
+    quarantine.upsert(unusable, unusable.select("update_id"))
 
     deciding = deciding_updates(feed)
     if applied.exists():
@@ -55,10 +58,11 @@ def merge_updates(
 def refresh_profiles(
     spark: SparkSession, box_scores: Source, updates: Source, output: str
 ) -> DataFrame:
-    """Bring the profile table of `box_scores` up to date with `updates`, building it if absent.
+    """Bring the profile table at `output` up to date with `updates`, building it first if absent.
 
-    Only updated teams are averaged again, and only profiles that change are rewritten. Returns
-    all profiles, with `old_win_pct` and `old_sos` as they stood before these updates.
+    `box_scores` must include the updates of earlier refreshes. Only updated teams are averaged
+    again, and only profiles that change are rewritten. Returns all profiles, with `old_win_pct`
+    and `old_sos` as they stood before these updates.
     """
     before, feed = read_box_scores(spark, box_scores), read_updates(spark, updates)
     table = Table(spark, output)

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,9 +74,8 @@ def train_on_profiles(
     model_path: str,
     search: bool = True,
     options: TrainingOptions = TrainingOptions(),
-    **notes: Any,
 ) -> TrainingResult:
-    """`train` with profiles that the caller has built, and `notes` to save with the model."""
+    """`train` with profiles that the caller has built."""
     spark = box_scores.sparkSession
     games = labelled_games(box_scores)
     sampled = sampled_games(games, profiles, seed=options.seed)
@@ -103,7 +101,7 @@ def train_on_profiles(
         "brier",
     )
     settings = {name: asdict(learner) for name, learner in learners.items()}
-    save_model(spark, model, model_path, tables, settings=settings, seed=options.seed, **notes)
+    save_model(spark, model, model_path, tables, settings=settings, seed=options.seed)
     return TrainingResult(model, learners, sampled, saved_model(spark, model_path).table("metrics"))
 
 

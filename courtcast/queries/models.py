@@ -9,7 +9,9 @@ from courtcast.learning.importance import permutation_importance
 from courtcast.learning.learners import BoostedTrees, RandomForest, fit_and_score
 from courtcast.learning.margins import predict_margins
 from courtcast.learning.search import BOOSTED_SPACE, FOREST_SPACE
+from courtcast.learning.store import saved_model
 from courtcast.learning.training_data import sampled_games, training_set
+from courtcast.operators.features import training_features
 from courtcast.operators.games import GAME, labelled_games
 from courtcast.operators.sampling import STACK_FOLD, TEST_SHARE
 from courtcast.plans import evaluate, season, train
@@ -85,6 +87,14 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.selectExpr(*GAME, LABEL, "prob_trained", f"{PROB} AS prob_loaded")
 
 
+def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table of prepared features, scored by a model that is loaded from its path."""
+    rows = read_dataset(spark, data_dir, "team_games")
+    prepared = training_features(rows, stored_profiles(spark, data_dir))
+    model = saved_model(spark, untuned_model_path(spark, data_dir)).load()
+    return model.score(prepared).select(*GAME, LABEL, PROB)
+
+
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of the evaluation job for a freshly trained and saved model."""
     rows, output = read_dataset(spark, data_dir, "team_games"), scratch_path(spark, "evaluation")

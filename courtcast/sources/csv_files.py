@@ -63,14 +63,12 @@ def number_file_rows(scan: DataFrame, name: str, per_file: bool = False) -> Data
     )
 
 
-def write_csv(
-    df: DataFrame, path: str, order: Sequence[str], omit: Sequence[str] = (), **notes: Any
-) -> str:
+def write_csv(df: DataFrame, path: str, order: Sequence[str], omit: Sequence[str] = ()) -> str:
     """Publish sorted CSV with a header as the current version at `path`, and return its folder.
 
     The part files continue each other in the order of their names. Text is written untrimmed.
     """
-    with publishing(df.sparkSession, path, **notes) as folder:
+    with publishing(df.sparkSession, path) as folder:
         df.orderBy(*order).drop(*omit).write.csv(
             folder,
             header=True,

@@ -24,11 +24,9 @@ def read_dataset(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(schemas.ddl(TABLES[table])).parquet(f"{data_dir}/{table}.parquet")
 
 
-def stream_dataset(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
+def stream_dataset(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One standard table as a stream of the Parquet files that it has or receives."""
-    return stream_parquet(spark, f"{data_dir}/{table}.parquet", table, files_per_batch)
+    return stream_parquet(spark, f"{data_dir}/{table}.parquet", table)
 
 
 def stream_parquet(

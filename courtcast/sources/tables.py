@@ -117,8 +117,8 @@ def _newest_rows(rows: Sequence[DataFrame], keys: Sequence[DataFrame]) -> DataFr
     )
 
 
-def write_table(df: DataFrame, path: str, **notes: Any) -> DataFrame:
+def write_table(df: DataFrame, path: str) -> DataFrame:
     """Publish `df` as the whole content of the table at `path`, and return the stored rows."""
     table = Table(df.sparkSession, path)
-    table.replace(df, **notes)
+    table.replace(df)
     return table.read()

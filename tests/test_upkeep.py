@@ -1,7 +1,11 @@
 """Stored tables end up the same whether their jobs run once, twice, or stop halfway."""
 
+from datetime import date
+
 import pytest
+from pyspark.sql import functions as F
 
+from courtcast.operators.games import dated_rows
 from courtcast.plans.maintain import merge_updates, refresh_profiles, store_season_profiles
 from courtcast.queries.upkeep import MERGE_BOX_SCORE_UPDATES_SQL
 from courtcast.schemas import BOX_SCORE_UPDATES
@@ -30,6 +34,16 @@ def test_merging_feeds_out_of_order_with_stops_equals_one_merge(spark, odd_dir,
     assert reasons == {"missing_key", "unknown_change_kind"}
 
 
+def test_updates_take_the_shape_of_a_table_loaded_from_files(spark, tmp_path):
+    rows = box_scores(spark, game("g", "ash", "oak", 2, 1))
+    loaded = dated_rows(rows).withColumn("line_id", F.lit(7))
+    corrected, _ = game("g", "ash", "oak", 3, 1, "1/6/2024")
+    change = {"update_id": 1, "change_kind": "upsert", **corrected}
+    merged = merge_updates(spark, loaded, frame(spark, BOX_SCORE_UPDATES, [change]), str(tmp_path))
+    expected = [("ash", date(2024, 1, 6), None), ("oak", date(2024, 1, 5), 7)]
+    assert_same_rows(merged.select("team", "game_date", "line_id").collect(), expected)
+
+
 @pytest.mark.parametrize("other_games", [1, 500], ids=["sweeping change", "local change"])
 def test_a_refresh_rewrites_only_affected_teams_and_can_be_repeated(spark, tmp_path, other_games):
     rows = box_scores(
