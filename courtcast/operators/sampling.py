@@ -6,15 +6,16 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.operators.ordering import SLICE, SlicedWindow
+from courtcast.operators.ordering import SlicedWindow
 from courtcast.schemas import LABEL, SEED
+from courtcast.session import shuffle_partitions
 
 TEST_SHARE = Fraction(1, 5)
 SEARCH_FOLD = "search_fold"
 STACK_FOLD = "stack_fold"
 FOLDS = {SEARCH_FOLD: 3, STACK_FOLD: 5}
 
-_COPIES_PER_CHUNK = 10_000
+_LONGEST_RUN = 10_000
 
 
 def holdout_quotas(class_sizes: dict[int, int], share: Fraction) -> dict[int, int]:
@@ -41,37 +42,39 @@ def assign_samples(
     line = SlicedWindow([LABEL], ["_draw", *sorted(games.columns)])
     counted = games.groupBy(*games.columns).agg(F.count("*").alias("_copies"))
     sliced = line.slice(counted.withColumn("_draw", F.xxhash64(F.lit(seed), "game_id")))
-    class_sizes = dict(sliced.groupBy(LABEL).sum("_copies").collect())
+    classes = sliced.groupBy(LABEL).agg(F.sum("_copies"), F.max("_copies")).collect()
+    class_sizes = {label: size for label, size, _ in classes}
     quotas = holdout_quotas(class_sizes, test_share)
 
     def per_label(values: dict[int, int]) -> Column:
         return F.when(F.col(LABEL) == 1, values.get(1, 0)).otherwise(values.get(0, 0))
 
-    placed = _one_row_per_copy(line.running_sums(sliced, _end=F.col("_copies")).drop(SLICE))
-    train = placed.withColumns(
+    runs = line.running_sums(sliced, _end=F.col("_copies")).selectExpr(
+        *games.columns, "_end - _copies AS _first", "_end - 1 AS _last"
+    )
+    if any(most_copies > _LONGEST_RUN for _, _, most_copies in classes):
+        runs = _spread_long_runs(runs)
+    placed = runs.withColumn("_place", F.explode(F.sequence("_first", "_last"))).withColumns(
         {
-            "game_no": 2 * F.col("_place") + F.col(LABEL),
-            "_place": F.col("_place") - per_label(quotas),
-            "_games": per_label(class_sizes) - per_label(quotas),
+            "_train_place": F.col("_place") - per_label(quotas),
+            "_train_games": per_label(class_sizes) - per_label(quotas),
         }
     )
-    return train.selectExpr(
+    return placed.selectExpr(
         *games.columns,
-        "game_no",
-        "if(_place < 0, 'test', 'train') AS split",
+        f"2 * _place + {LABEL} AS game_no",
+        "if(_train_place < 0, 'test', 'train') AS split",
         *(
-            f"if(_place < 0, NULL, int(_place * {count} DIV _games)) AS {name}"
+            f"if(_train_place < 0, NULL, int(_train_place * {count} DIV _train_games)) AS {name}"
             for name, count in FOLDS.items()
         ),
     )
 
 
-def _one_row_per_copy(counted: DataFrame) -> DataFrame:
-    """Expand each row to its `_copies` places before `_end`, spreading long runs over tasks."""
-    first, last = F.col("_end") - F.col("_copies"), F.col("_end") - 1
-    chunk_last = F.least(F.col("_chunk") + (_COPIES_PER_CHUNK - 1), last)
+def _spread_long_runs(runs: DataFrame) -> DataFrame:
+    """Cut the places `_first` to `_last` of a much-repeated game into pieces for many tasks."""
     return (
-        counted.withColumn("_chunk", F.explode(F.sequence(first, last, F.lit(_COPIES_PER_CHUNK))))
-        .repartition("_chunk")
-        .withColumn("_place", F.explode(F.sequence("_chunk", chunk_last)))
+        runs.withColumn("_first", F.explode(F.sequence("_first", "_last", F.lit(_LONGEST_RUN))))
+        .withColumn("_last", F.least(F.col("_first") + (_LONGEST_RUN - 1), F.col("_last")))
+        .repartition(shuffle_partitions(runs.sparkSession), "_first")
     )

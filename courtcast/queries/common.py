@@ -1,10 +1,13 @@
 """Steps that several queries start from."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.operators.profiles import team_profiles
 from courtcast.plans.train import train
 from courtcast.sources.datasets import read_dataset
+from courtcast.sources.inputs import cast_text, read_source
 from courtcast.sources.scratch import materialize, scratch_path
 
 
@@ -18,3 +21,8 @@ def untuned_model_path(spark: SparkSession, data_dir: str) -> str:
     path = scratch_path(spark, "model")
     train(spark, read_dataset(spark, data_dir, "team_games"), path, search=False)
     return path
+
+
+def published_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """The CSV that a job has published at `path`, with its columns typed."""
+    return cast_text(read_source(spark, path), types)

@@ -6,7 +6,7 @@ from courtcast.operators import brackets, ranking
 from courtcast.operators.scoring import formula_scorer
 from courtcast.plans.rank import RANKING_COLUMNS, RANKING_ORDER, rank, rank_by_formula
 from courtcast.queries import sql_parts as sql
-from courtcast.queries.common import untuned_model_path
+from courtcast.queries.common import published_csv, untuned_model_path
 from courtcast.queries.profiles import team_profiles
 from courtcast.sources.datasets import read_dataset
 from courtcast.sources.scratch import materialize, scratch_path
@@ -116,6 +116,19 @@ def rank_teams_by_formula(spark: SparkSession, data_dir: str) -> DataFrame:
 RANK_TEAMS_BY_FORMULA_SQL = f"WITH {_ranked()} SELECT * FROM ranked"
 
 
+def write_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline rankings as a reader of the published CSV gets them."""
+    rows, rosters = (read_dataset(spark, data_dir, name) for name in ("team_games", "team_regions"))
+    output = scratch_path(spark, "ranking")
+    rankings = rank_by_formula(spark, rows, rosters, output)
+    return published_csv(spark, f"{output}/rankings", dict(rankings.dtypes))
+
+
+WRITE_RANKINGS_SQL = f"""
+SELECT * REPLACE (nullif(team, '') AS team, nullif(region, '') AS region) FROM ({REGION_RANK_SQL})
+"""
+
+
 def rank_teams_both_venues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline rankings free of roster order: every two teams meet at both homes."""
     rankings = ranking.rank_entrants(_entrants(spark, data_dir), formula_scorer, both_venues=True)

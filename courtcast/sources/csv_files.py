@@ -13,17 +13,21 @@ from courtcast.sources.scratch import materialize
 from courtcast.sources.versions import publishing
 
 
-def read_csv(spark: SparkSession, path: str, **options: Any) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, free_text: bool = True, **options: Any) -> DataFrame:
     """A CSV file, or a folder of files with one header, as text columns named by that header.
 
     Spark binds a given schema by position, which would mislabel a reordered file. So no schema is
     given, callers cast by name, and a file with another header is an error.
+
+    Fields of `free_text` may hold line breaks. Spark cannot split such a file among tasks, so it is
+    told only when there really are some.
     """
     require_path(spark, path)
+    options["multiLine"] = free_text and _has_multiline_records(spark, path)
     return spark.read.csv(path, header=True, enforceSchema=False, escape='"', **options)
 
 
-def has_multiline_records(spark: SparkSession, path: str) -> bool:
+def _has_multiline_records(spark: SparkSession, path: str) -> bool:
     """Whether any line of the CSV files ends inside a quoted field."""
     quotes = F.regexp_count("value", F.lit('"'))
     return not spark.read.text(path).where(quotes.bitwiseAND(1) == 1).isEmpty()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from courtcast import schemas
 from courtcast.operators.joins import skew_join
 from courtcast.operators.ordering import SlicedWindow
-from courtcast.sources.csv_files import has_multiline_records, number_file_rows, read_csv
+from courtcast.sources.csv_files import number_file_rows, read_csv
 from courtcast.sources.deliveries import BOX_SCORE_FILES, MATCHUP_FILES, ROSTER_FILES
 from courtcast.sources.filesystem import entry_names, require_path
 from courtcast.sources.tables import Table
@@ -49,14 +49,14 @@ def read_box_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Box scores with their columns bound by name, in any order and letter case."""
     rows = _lower_case_names(read_source(spark, source, _box_score_csv))
     _require_columns(rows, BOX_SCORE_FILES.required, "box scores")
-    return _cast_text(rows, schemas.BOX_SCORES)
+    return cast_text(rows, schemas.BOX_SCORES)
 
 
 def read_updates(spark: SparkSession, source: Source) -> DataFrame:
     """A feed of changes to box scores."""
     rows = read_box_scores(spark, source)
     _require_columns(rows, ("update_id", "change_kind"), "updates")
-    return _cast_text(rows, schemas.BOX_SCORE_UPDATES)
+    return cast_text(rows, schemas.BOX_SCORE_UPDATES)
 
 
 def read_matchups(spark: SparkSession, source: Source) -> DataFrame:
@@ -70,7 +70,7 @@ def read_matchups(spark: SparkSession, source: Source) -> DataFrame:
         rows = SlicedWindow([], ["file_name", "row_no"]).number(rows, "matchup_pos")
     _require_columns(rows, ["matchup_pos"], "matchups")
     numbers = ["matchup_pos", *(f"{n}_{side}" for n in schemas.CONTEXT for side in schemas.SIDES)]
-    return _cast_text(rows, {name: schemas.MATCHUPS[name] for name in numbers})
+    return cast_text(rows, {name: schemas.MATCHUPS[name] for name in numbers})
 
 
 def read_rosters(spark: SparkSession, source: Source) -> DataFrame:
@@ -84,7 +84,7 @@ def read_rosters(spark: SparkSession, source: Source) -> DataFrame:
         ids = SlicedWindow([], ["file_name"]).number(files, "roster_id")
         rows = skew_join(rows, ids, ["file_name"], "inner")
     _require_columns(rows, list(schemas.ROSTERS), "rosters")
-    return _cast_text(rows, schemas.ROSTERS).select(*schemas.ROSTERS)
+    return cast_text(rows, schemas.ROSTERS).select(*schemas.ROSTERS)
 
 
 def added_columns(df: DataFrame) -> list[str]:
@@ -101,13 +101,25 @@ def fingerprint(df: DataFrame) -> str:
     return f"{rows}:{total}"
 
 
+def cast_text(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Give the text columns named in `types` their type. A count may be written like '12.0'."""
+    casts = {}
+    for name, actual in df.dtypes:
+        kind = types.get(name.lower(), actual)
+        if actual == "string" and kind != actual:
+            text = F.regexp_replace(name, r"\.0+\z", "") if kind == "bigint" else F.col(name)
+            problem = F.concat(F.lit(f"Column {name} holds text that is no {kind}: "), name)
+            refusal = F.when(~text.isin(*_MISSING_MARKS), F.raise_error(problem))
+            casts[name] = F.coalesce(text.try_cast(kind), refusal)
+    return df.withColumns(casts)
+
+
 def _box_score_csv(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv(spark, path, ignoreLeadingWhiteSpace=True)
+    return read_csv(spark, path, free_text=False, ignoreLeadingWhiteSpace=True)
 
 
 def _matchup_csv(spark: SparkSession, path: str) -> DataFrame:
-    # Descriptions are free text. Allowing line breaks in them costs splitting files among tasks.
-    rows = read_csv(spark, path, multiLine=has_multiline_records(spark, path))
+    rows = read_csv(spark, path)
     if "matchup_pos" in rows.columns:
         return rows
     return number_file_rows(rows, "matchup_pos").drop("_file").withMetadata("matchup_pos", _ADDED)
@@ -127,16 +139,3 @@ def _require_columns(df: DataFrame, required: Sequence[str], what: str) -> None:
     missing = [name for name in required if name.lower() not in present]
     if missing:
         raise ValueError(f"The {what} lack the required columns: {', '.join(missing)}")
-
-
-def _cast_text(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Give the text columns named in `types` their type. A count may be written like '12.0'."""
-    casts = {}
-    for name, actual in df.dtypes:
-        kind = types.get(name.lower(), actual)
-        if actual == "string" and kind != actual:
-            text = F.regexp_replace(name, r"\.0+\z", "") if kind == "bigint" else F.col(name)
-            problem = F.concat(F.lit(f"Column {name} holds text that is no {kind}: "), name)
-            refusal = F.when(~text.isin(*_MISSING_MARKS), F.raise_error(problem))
-            casts[name] = F.coalesce(text.try_cast(kind), refusal)
-    return df.withColumns(casts)

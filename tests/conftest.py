@@ -1,6 +1,7 @@
 import os
 from collections.abc import Iterator
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
@@ -8,6 +9,10 @@ from courtcast.session import local_session
 from tests.odd_tables import write_odd_tables
 from tests.support import settings
 
+# Spark shares the machine with these tests, so their timing says nothing.
+hypothesis.settings.register_profile("untimed", deadline=None, suppress_health_check=["too_slow"])
+hypothesis.settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:

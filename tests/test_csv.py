@@ -44,6 +44,13 @@ def test_box_scores_are_bound_by_name(spark, tmp_path):
     assert row.rest_days is None
 
 
+def test_files_with_different_headers_are_refused_rather_than_mislabelled(spark, tmp_path):
+    write_lines(tmp_path / "a.csv", "team,region", "oak,North")
+    write_lines(tmp_path / "b.csv", "region,team", "East,ash")
+    with pytest.raises(Exception, match="header does not conform"):
+        inputs.read_rosters(spark, str(tmp_path)).collect()
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_an_unreadable_number_is_an_error(spark, tmp_path, ansi):
     path = write_lines(tmp_path / "a.csv", BOX_HEADER, f"g,ash,home,1O,68,{COUNTS}")
