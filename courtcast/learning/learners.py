@@ -6,6 +6,7 @@ from typing import ClassVar
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
+    ProbabilisticClassifier,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
@@ -39,7 +40,7 @@ class BoostedTrees:
 
     def fit(self, train: DataFrame, seed: int = SEED) -> GBTClassificationModel:
         """Fit on rows that have the feature vector and the label."""
-        return GBTClassifier(
+        learner = GBTClassifier(
             featuresCol=VECTOR,
             labelCol=LABEL,
             maxIter=self.trees,
@@ -49,7 +50,8 @@ class BoostedTrees:
             featureSubsetStrategy="all" if self.feature_share == 1 else str(self.feature_share),
             checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=seed,
-        ).fit(train)
+        )
+        return _probability_only(learner).fit(train)
 
 
 @dataclass(frozen=True)
@@ -75,7 +77,7 @@ class RandomForest:
 
     def fit(self, train: DataFrame, seed: int = SEED) -> RandomForestClassificationModel:
         """Fit on rows that have the feature vector and the label."""
-        return RandomForestClassifier(
+        learner = RandomForestClassifier(
             featuresCol=VECTOR,
             labelCol=LABEL,
             numTrees=self.trees,
@@ -83,7 +85,8 @@ class RandomForest:
             featureSubsetStrategy=self.features_per_split,
             minWeightFractionPerNode=self.min_leaf_share,
             seed=seed,
-        ).fit(train)
+        )
+        return _probability_only(learner).fit(train)
 
 
 Learner = BoostedTrees | RandomForest
@@ -93,7 +96,7 @@ TreeModel = GBTClassificationModel | RandomForestClassificationModel
 def with_probability(rows: DataFrame, model: TreeModel, name: str = PROB) -> DataFrame:
     """Add a model's home-win probability to rows that have the feature vector."""
     scored = model.transform(rows).withColumn(name, vector_to_array("probability")[1])
-    return scored.drop("rawPrediction", "probability", "prediction")
+    return scored.drop("probability")
 
 
 def fit_and_score(
@@ -102,3 +105,8 @@ def fit_and_score(
     """Fit one learner on the train rows of `sampled_games`, and score all of them."""
     model = learner.fit(training_set(sampled, features, learner.rows_worth_a_task), seed)
     return with_probability(with_vector(sampled, features), model)
+
+
+def _probability_only(learner: ProbabilisticClassifier) -> ProbabilisticClassifier:
+    """Leave out the other output columns, each of which costs a vector conversion per row."""
+    return learner.setRawPredictionCol("").setPredictionCol("")

@@ -16,6 +16,8 @@ from courtcast.schemas import CONTEXT, LABEL, MARGIN, SIDES
 
 GAME = ("game_id", "home_team", "away_team")
 
+_MOST_ROWS_IN_ORDINARY_GAME = 8
+
 
 def won() -> Column:
     """1 for a box score that outscores its opponent; a tie or missing score gives 0."""
@@ -41,6 +43,12 @@ def side_rows(box_scores: DataFrame, sides: Sequence[str] = SIDES) -> DataFrame:
     return box_scores.where(F.col("home_away").isin(*sides))
 
 
+def has_crowded_games(box_scores: DataFrame) -> bool:
+    """Whether any game has so many rows that pairing them would multiply the table."""
+    sizes = box_scores.dropna(subset="game_id").groupBy(F.xxhash64("game_id")).count()
+    return not sizes.where(F.col("count") > _MOST_ROWS_IN_ORDINARY_GAME).isEmpty()
+
+
 def pair_sides(
     box_scores: DataFrame, columns: Sequence[str] = (), within: Sequence[str] = ()
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.operators.games import from_both_sides, pair_sides, side_rows, won
+from courtcast.operators.games import from_both_sides, has_crowded_games, pair_sides, side_rows, won
 from courtcast.operators.joins import skew_join, union_all
 from courtcast.schemas import AVERAGES, STATS, STRENGTHS
 from courtcast.sources.scratch import materialize
@@ -60,24 +60,37 @@ def strength_of_schedule(
 ) -> DataFrame:
     """Each team's `team_sos`: the mean `team_win_pct` of its opponents, game by game.
 
-    Rematches count again, and an opponent's rate includes its games against the team. Each side of
-    a game is summed before the other side looks it up, so the work stays linear in the rows even
-    when many of them share a `game_id`.
+    Rematches count again, and an opponent's rate includes its games against the team.
     """
-    side = [*by, "game_id", "home_away"]
-    rows = side_rows(box_scores).select(*side, "team").dropna()
+    rows = side_rows(box_scores).select(*by, "game_id", "home_away", "team").dropna()
     rates = win_rates.select("team", *by, F.col("team_win_pct").cast(_EXACT_RATE).alias("rate"))
-    facing = (
+    face = _face_whole_sides if has_crowded_games(rows) else _face_single_rows
+    return (
+        face(rows, rates, by)
+        .groupBy("team", *by)
+        .agg((F.sum("rate").cast("double") / F.sum("opponents")).alias("team_sos"))
+    )
+
+
+def _face_single_rows(rows: DataFrame, rates: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each team's opponents one by one, with their `rate`. The cheaper way for ordinary games."""
+    sides = from_both_sides(pair_sides(rows, within=by)).withColumn("opponents", F.lit(1))
+    return skew_join(sides, rates.withColumnRenamed("team", "opponent"), ["opponent", *by], "inner")
+
+
+def _face_whole_sides(rows: DataFrame, rates: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each row with the number of `opponents` across from it and their summed `rate`.
+
+    No pairs are formed, so the work stays linear however many rows share a `game_id`.
+    """
+    side = [*by, "game_id", "home_away"]
+    across = (
         skew_join(rows, rates, ["team", *by], "inner")
         .withColumn("home_away", F.when(F.col("home_away") == "home", "away").otherwise("home"))
         .groupBy(*side)
-        .agg(F.sum("rate").alias("rates"), F.count("*").alias("opponents"))
-    )
-    return (
-        skew_join(rows, facing, side, "inner")
-        .groupBy("team", *by)
-        .agg((F.sum("rates").cast("double") / F.sum("opponents")).alias("team_sos"))
+        .agg(F.sum("rate").alias("rate"), F.count("*").alias("opponents"))
     )
+    return skew_join(rows, across, side, "inner")
 
 
 def with_schedule_strength(

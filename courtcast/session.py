@@ -15,6 +15,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A job runs more distinct plans than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -3,8 +3,8 @@ import math
 import pytest
 
 from courtcast.operators.features import FeatureSet, training_features
-from courtcast.operators.games import labelled_games
-from courtcast.operators.profiles import team_profiles
+from courtcast.operators.games import dated_rows, has_crowded_games, labelled_games
+from courtcast.operators.profiles import strength_of_schedule, team_averages, team_profiles
 from courtcast.operators.scoring import matchup_games
 from courtcast.schemas import MATCHUPS, STATS
 from courtcast.sources.datasets import read_dataset
@@ -59,6 +59,19 @@ def test_profiles_are_identical_under_any_partitioning(spark, odd_dir):
     assert by_key(team_profiles(rows), "team") == by_key(team_profiles(rows.repartition(7)), "team")
 
 
+@pytest.mark.parametrize("by", [[], ["season"]])
+def test_a_crowded_game_leaves_other_teams_schedules_exactly_as_they_were(spark, small_dir, by):
+    ordinary = dated_rows(read_dataset(spark, small_dir, "team_games"))
+    crowded = ordinary.union(dated_rows(box_scores(spark, game("g", "ash", "oak", 2, 1) * 20)))
+    assert has_crowded_games(crowded) and not has_crowded_games(ordinary)
+    before, after = (
+        set(strength_of_schedule(rows, team_averages(rows, by), by).collect())
+        for rows in (ordinary, crowded)
+    )
+    assert before < after
+    assert {(row.team, row.team_sos) for row in after - before} == {("ash", 0.0), ("oak", 1.0)}
+
+
 def test_the_64_features_keep_their_order():
     names = FeatureSet().names
     assert len(set(names)) == 64
