@@ -1,7 +1,8 @@
 """Submitting independent Spark jobs side by side, so that they share the cluster."""
 
+import uuid
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,14 +17,26 @@ Result = TypeVar("Result")
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Apply an action to every item, in threads that keep the caller's job group and tags."""
-    pool = ThreadPoolExecutor(MAX_CONCURRENT_JOBS)
-    try:
+    """Apply an action to every item, in threads that keep the caller's job group and tags.
+
+    When a result turns out to be an error, or the caller is interrupted, the Spark jobs of the
+    remaining items are cancelled.
+    """
+    context, tag = spark.sparkContext, f"courtcast-{uuid.uuid4().hex}"
+
+    def tagged(item: Item) -> Result:
+        context.addJobTag(tag)
+        return action(item)
+
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         # Wrap once per item: threads must not share one copy of Spark's local properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
-    finally:
-        pool.shutdown(cancel_futures=True)
+        futures = [pool.submit(inheritable_thread_target(spark)(tagged), item) for item in items]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            running = [future for future in futures if not future.cancel()]
+            while wait(running, timeout=0.1).not_done:
+                context.cancelJobsWithTag(tag)
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

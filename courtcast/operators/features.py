@@ -95,15 +95,18 @@ def attach_profiles(games: DataFrame, profiles: DataFrame, by: Sequence[str] = (
 
 
 def training_features(
-    box_scores: DataFrame, profiles: DataFrame, features: FeatureSet = FeatureSet()
+    box_scores: DataFrame,
+    profiles: DataFrame,
+    features: FeatureSet = FeatureSet(),
+    label: str = LABEL,
 ) -> DataFrame:
-    """One row per played game: its id, both teams, the label and the features.
+    """One row per played game: its id, both teams, the `label` (or `point_diff`) and the features.
 
     Profiles built from the same box scores include each game's own result. Pass profiles of
     earlier games to avoid that.
     """
     games = attach_profiles(labelled_games(box_scores), profiles)
-    return features.add_to(games).selectExpr(*GAME, LABEL, *features.names)
+    return features.add_to(games).selectExpr(*GAME, label, *features.names)
 
 
 def feature_summary(games: DataFrame, features: FeatureSet = FeatureSet()) -> DataFrame:

@@ -36,13 +36,14 @@ def read_source(
     if isinstance(source, DataFrame):
         return source
     require_path(spark, source)
-    if published := current(spark, source):
-        is_table = "schema" in published.notes
-        return Table(spark, source).read() if is_table else csv_reader(spark, published.path)
+    # The first entry usually tells the format, which saves listing a folder of many files.
     name = next((name for name in entry_names(spark, source) if name[0] not in "._"), "")
     if name.endswith(".parquet") or "=" in name:
         return spark.read.parquet(source)
-    return csv_reader(spark, source)
+    published = None if ".csv" in name else current(spark, source)
+    if published and "schema" in published.notes:
+        return Table(spark, source).read()
+    return csv_reader(spark, published.path if published else source)
 
 
 def read_box_scores(spark: SparkSession, source: Source) -> DataFrame:
@@ -115,7 +116,8 @@ def cast_text(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def _box_score_csv(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv(spark, path, free_text=False, ignoreLeadingWhiteSpace=True)
+    # Jobs scan box scores several times, for a few columns each, so the text is parsed only once.
+    return materialize(read_csv(spark, path, free_text=False, ignoreLeadingWhiteSpace=True))
 
 
 def _matchup_csv(spark: SparkSession, path: str) -> DataFrame:
