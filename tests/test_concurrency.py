@@ -16,9 +16,11 @@ def test_a_failure_cancels_the_jobs_that_are_still_running(spark):
         time.sleep(0.5)
         raise ValueError("first action failed")
 
-    def run_for_minutes() -> None:
-        finished.append(spark.range(10**10).selectExpr("max(md5(string(id)))").first())
+    def run_for_long() -> None:
+        # Many short tasks, because one that has already started may run to its end.
+        numbers = spark.range(2 * 10**8, numPartitions=400)
+        finished.append(numbers.selectExpr("max(md5(string(id)))").first())
 
     with pytest.raises(ValueError, match="first action failed"):
-        run_concurrently(spark, fail, run_for_minutes)
+        run_concurrently(spark, fail, run_for_long)
     assert not finished
