@@ -4,30 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.operators.games import side_rows
+from courtcast.operators.graphs import component_roots, to_roots
 from courtcast.operators.joins import skew_join
 from courtcast.schemas import SIDES
 from courtcast.sources.scratch import materialize
 
 
 def schedule_components(box_scores: DataFrame) -> DataFrame:
-    """Each team's `component`, named after its first team by name, and the `component_size`.
-
-    Randomised contraction: every team merges into the neighbour with the lowest hash, and the
-    links between the merged groups form the next, smaller graph. The number of passes grows with
-    the logarithm of the number of teams, however long the chains are.
-    """
-    links, merges = materialize(_links(box_scores)), []
-    while not links.isEmpty():
-        merge = materialize(_lowest_neighbours(links, seed=len(merges)))
-        links = materialize(_distinct_links(_follow(_follow(links, "a", merge), "b", merge)))
-        merges.append(merge)
-
+    """Each team's `component`, named after its first team by name, and the `component_size`."""
     teams = box_scores.select("team").dropna().distinct().withColumn("root", F.col("team"))
-    # Resolve from the last and smallest merge backwards, so all teams are joined only once.
-    *earlier, rooted = [teams, *merges]
-    for merge in reversed(earlier):
-        rooted = _follow(merge, "root", rooted)
-    rooted = materialize(rooted)
+    rooted = materialize(to_roots(teams, "root", component_roots(_links(box_scores))))
     components = rooted.groupBy("root").agg(
         F.min("team").alias("component"), F.count("*").alias("component_size")
     )
@@ -39,29 +25,4 @@ def _links(box_scores: DataFrame) -> DataFrame:
     rows = side_rows(box_scores).select("game_id", "home_away", "team").dropna()
     first_of_side = (F.min(F.when(F.col("home_away") == s, F.col("team"))).alias(s) for s in SIDES)
     hubs = rows.groupBy("game_id").agg(*first_of_side).dropna().select("game_id", "home")
-    linked = skew_join(rows, hubs, ["game_id"], "inner")
-    return _distinct_links(linked.selectExpr("team AS a", "home AS b"))
-
-
-def _distinct_links(links: DataFrame) -> DataFrame:
-    return links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """For each linked team, the `root` with the lowest hash among itself and its neighbours."""
-    ends = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("name"))
-        for end in ("a", "b")
-    )
-    return (
-        links.select(F.explode(F.array("a", "b")).alias("team"), F.least(*ends).alias("lower"))
-        .groupBy("team")
-        .agg(F.min("lower").getField("name").alias("root"))
-    )
-
-
-def _follow(df: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    """Replace the names in `column` by the roots that they merged into, if any."""
-    roots = merge.selectExpr(f"team AS {column}", "root AS merged")
-    followed = skew_join(df, roots, [column], "left")
-    return followed.withColumn(column, F.coalesce("merged", column)).drop("merged")
+    return skew_join(rows, hubs, ["game_id"], "inner").selectExpr("team AS a", "home AS b")
