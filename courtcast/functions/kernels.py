@@ -1,12 +1,6 @@
 """NumPy steps that run inside tasks, each on a bounded block that Spark has cut for it."""
 
-import sys
-
 import numpy as np
-from pyspark import cloudpickle
-
-# These functions travel with their tasks, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ROUNDING_SLACK = 1e-6
 

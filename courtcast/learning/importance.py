@@ -1,6 +1,5 @@
 """Permutation importance: how much worse the stacked model does when a feature is scrambled."""
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,9 +21,7 @@ def permutation_importance(model: StackedModel, holdout: DataFrame, seed: int =
     same information cover for each other, so a low value means replaceable, not useless.
     """
     names = model.features.names
-    games = with_vector(holdout, model.features).select(
-        "game_no", LABEL, vector_to_array(VECTOR).alias("own")
-    )
+    games = with_vector(holdout, model.features).selectExpr("game_no", LABEL, f"{VECTOR} AS own")
     shuffle = SlicedWindow([], [F.xxhash64(F.lit(seed), "game_no"), "game_no"])
     lined_up = materialize(shuffle.accumulate(games, place=F.lit(1)))
     donors = lined_up.selectExpr("place % all_place + 1 AS place", "own AS donated")
@@ -39,7 +36,7 @@ def permutation_importance(model: StackedModel, holdout: DataFrame, seed: int =
     variants = (
         lined_up.join(donors, "place")
         .withColumn("slot", F.explode(F.sequence(F.lit(_INTACT), F.lit(len(names) - 1))))
-        .select("slot", LABEL, array_to_vector(variant).alias(VECTOR))
+        .select("slot", LABEL, variant.alias(VECTOR))
     )
 
     # From here on there is one row per feature, so windows over all rows are small.

@@ -1,112 +1,127 @@
-"""The two base learners: their settings, and how they are fitted and applied."""
+"""The two base learners: their settings, what their trees learn from, and the fitted models."""
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    ProbabilisticClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from courtcast.learning.training_data import ROWS_WORTH_A_TASK, VECTOR, training_set, with_vector
-from courtcast.operators.features import FeatureSet
-from courtcast.schemas import LABEL, PROB, SEED
+from courtcast.learning.training_data import VECTOR
+from courtcast.learning.trees import TreeRules, tree_values
+from courtcast.schemas import PROB
 
-_DEEPEST_TREE = 30
-_TREES_PER_CHECKPOINT = 5
+_FEATURES_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2, "all": float}
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient boosting on log loss. Rows are sampled per tree, features per split."""
+    """Second-order gradient boosting on log loss. Rows and features are sampled per tree."""
 
-    trees: int = 12
-    max_depth: int = 3
+    trees: int = 100
+    max_depth: int = 6
     learning_rate: float = 0.3
     row_share: float = 1.0
     feature_share: float = 1.0
+    min_split_loss: float = 0.0
+    l2_penalty: float = 1.0
+    l1_penalty: float = 0.0
 
-    rows_worth_a_task: ClassVar[int] = ROWS_WORTH_A_TASK
-
-    @property
-    def passes(self) -> int:
-        """About how many passes over the data a fit takes: one per level of every tree."""
-        return self.trees * self.max_depth
-
-    def fit(self, train: DataFrame, seed: int = SEED) -> GBTClassificationModel:
-        """Fit on rows that have the feature vector and the label."""
-        learner = GBTClassifier(
-            featuresCol=VECTOR,
-            labelCol=LABEL,
-            maxIter=self.trees,
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy="all" if self.feature_share == 1 else str(self.feature_share),
-            checkpointInterval=_TREES_PER_CHECKPOINT,
-            seed=seed,
-        )
-        return _probability_only(learner).fit(train)
+    builds_on_earlier_trees: ClassVar[bool] = True
+
+    def rules(self, features: int) -> TreeRules:
+        """The rules of each tree, for that many features."""
+        tried = max(1, int(self.feature_share * features))
+        penalties = self.min_split_loss, self.l2_penalty, self.l1_penalty
+        return TreeRules(self.max_depth, tried, tried, *penalties)
+
+    def targets(
+        self, totals: np.ndarray, labels: np.ndarray, random: np.random.Generator
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient and the weight of each row for the next tree; 0 if the row is left out."""
+        prob = self.probability(totals, self.trees)
+        drawn = random.random(len(labels)) < self.row_share
+        return (prob - labels) * drawn, prob * (1 - prob) * drawn
+
+    def probability(self, totals: np.ndarray, trees: int | np.ndarray) -> np.ndarray:
+        """The values of any number of trees add up to log odds."""
+        return 0.5 + 0.5 * np.tanh(totals / 2)
 
 
 @dataclass(frozen=True)
 class RandomForest:
-    """Trees on bootstrap samples. A `max_depth` of None grows them as deep as MLlib allows.
-
-    Every leaf holds at least `min_leaf_share` of the rows. That bounds the size of the model,
-    which would otherwise grow with the data.
-    """
-
-    trees: int = 30
-    max_depth: int | None = 5
-    features_per_split: str = "onethird"
-    min_leaf_share: float = 0.005
-
-    # Every pass serves all trees, so far fewer rows keep a task busy.
-    rows_worth_a_task: ClassVar[int] = ROWS_WORTH_A_TASK // 8
-
-    @property
-    def passes(self) -> int:
-        """About how many passes over the data a fit takes: its trees grow side by side."""
-        return self.max_depth or _DEEPEST_TREE
-
-    def fit(self, train: DataFrame, seed: int = SEED) -> RandomForestClassificationModel:
-        """Fit on rows that have the feature vector and the label."""
-        learner = RandomForestClassifier(
-            featuresCol=VECTOR,
-            labelCol=LABEL,
-            numTrees=self.trees,
-            maxDepth=self.max_depth or _DEEPEST_TREE,
-            featureSubsetStrategy=self.features_per_split,
-            minWeightFractionPerNode=self.min_leaf_share,
-            seed=seed,
-        )
-        return _probability_only(learner).fit(train)
+    """Trees on bootstrap samples. With a `max_depth` of None they grow until no split helps."""
+
+    trees: int = 100
+    max_depth: int | None = None
+    features_per_split: str = "sqrt"
+
+    learning_rate: ClassVar[float] = 1.0
+    builds_on_earlier_trees: ClassVar[bool] = False
+
+    def rules(self, features: int) -> TreeRules:
+        """The rules of each tree, for that many features."""
+        tried = max(1, int(_FEATURES_PER_SPLIT[self.features_per_split](features)))
+        return TreeRules(self.max_depth, features, tried)
+
+    def targets(
+        self, totals: np.ndarray, labels: np.ndarray, random: np.random.Generator
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient and the weight of each row, which is how often the bootstrap draws it."""
+        draws = np.bincount(random.choice(len(labels), len(labels)), minlength=len(labels))
+        return -1.0 * draws * labels, 1.0 * draws
+
+    def probability(self, totals: np.ndarray, trees: int | np.ndarray) -> np.ndarray:
+        """The values of that many trees are home-win rates, and are averaged."""
+        return totals / trees
 
 
 Learner = BoostedTrees | RandomForest
-TreeModel = GBTClassificationModel | RandomForestClassificationModel
+
+
+@dataclass(frozen=True, eq=False)
+class TreeModel:
+    """A learner's settings with the trees that were fitted under them."""
+
+    learner: Learner
+    trees: Sequence[np.ndarray]
+
+    def probability(self) -> Column:
+        """The home-win probability of rows that have the feature vector."""
+
+        @F.arrow_udf("double")
+        def tree_probability(vectors: pa.Array) -> pa.Array:
+            values = feature_matrix(vectors)
+            totals = sum(tree_values(tree, values) for tree in self.trees)
+            return pa.array(self.learner.probability(totals, len(self.trees)))
+
+        return tree_probability(single_precision_vector())
+
+    def staged_probabilities(self) -> Column:
+        """An array of the probabilities by the first tree, by the first two, and so on."""
+
+        @F.arrow_udf("array<double>")
+        def staged(vectors: pa.Array) -> pa.Array:
+            values = feature_matrix(vectors)
+            totals = np.cumsum([tree_values(tree, values) for tree in self.trees], axis=0).T
+            return pa.array(list(self.learner.probability(totals, np.arange(len(self.trees)) + 1)))
+
+        return staged(single_precision_vector())
 
 
 def with_probability(rows: DataFrame, model: TreeModel, name: str = PROB) -> DataFrame:
     """Add a model's home-win probability to rows that have the feature vector."""
-    scored = model.transform(rows).withColumn(name, vector_to_array("probability")[1])
-    return scored.drop("probability")
+    return rows.withColumn(name, model.probability())
 
 
-def fit_and_score(
-    sampled: DataFrame, learner: Learner, features: FeatureSet = FeatureSet(), seed: int = SEED
-) -> DataFrame:
-    """Fit one learner on the train rows of `sampled_games`, and score all of them."""
-    model = learner.fit(training_set(sampled, features, learner.rows_worth_a_task), seed)
-    return with_probability(with_vector(sampled, features), model)
+def single_precision_vector() -> Column:
+    """The feature vector as trees see it, in fitting and in scoring alike."""
+    return F.col(VECTOR).cast("array<float>")
 
 
-def _probability_only(learner: ProbabilisticClassifier) -> ProbabilisticClassifier:
-    """Leave out the other output columns, each of which costs a vector conversion per row."""
-    return learner.setRawPredictionCol("").setPredictionCol("")
+def feature_matrix(vectors: pa.ListArray) -> np.ndarray:
+    """A batch of feature vectors as the rows of a matrix."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)

@@ -1,5 +1,6 @@
 """Predicting the home team's winning margin from the features of the win model."""
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ def predict_margins(
 
     Returns all those games with their `split` and `predicted_diff`.
     """
-    games = labelled_games(box_scores).where(F.col(MARGIN).isNotNull())
+    games = labelled_games(box_scores, counted=True).where(F.col(MARGIN).isNotNull())
     sampled = sampled_games(games, profiles, seed=seed)
     learner = GBTRegressor(
         featuresCol=VECTOR,
@@ -32,5 +33,8 @@ def predict_margins(
         maxDepth=max_depth,
         seed=seed,
     )
-    model = learner.fit(training_set(sampled, features))
-    return model.transform(with_vector(sampled, features)).drop(VECTOR)
+    train, scored = (
+        rows.withColumn(VECTOR, array_to_vector(F.col(VECTOR)))
+        for rows in (training_set(sampled, features), with_vector(sampled, features))
+    )
+    return learner.fit(train).transform(scored).drop(VECTOR)

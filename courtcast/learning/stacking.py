@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.concurrency import map_concurrently
 from courtcast.learning.blending import Blender, fit_blender
+from courtcast.learning.fitting import SHARD_ROWS, Fit, fit_models
 from courtcast.learning.learners import (
     BoostedTrees,
     Learner,
@@ -26,7 +26,17 @@ from courtcast.sources.scratch import materialize
 # Base learners are named after the column that holds their probability.
 BOOSTED_PROB = "boosted_prob"
 FOREST_PROB = "forest_prob"
-DEFAULT_LEARNERS = {BOOSTED_PROB: BoostedTrees(), FOREST_PROB: RandomForest()}
+
+# Settings for training without a search, each with 100 trees per learner. Trees of the customary
+# full size learn single teams by heart, and do clearly worse on held-out games than shallow ones.
+LEARNER_SIZES = {
+    "shallow": {
+        BOOSTED_PROB: BoostedTrees(max_depth=3, learning_rate=0.05),
+        FOREST_PROB: RandomForest(max_depth=6),
+    },
+    "full": {BOOSTED_PROB: BoostedTrees(), FOREST_PROB: RandomForest()},
+}
+DEFAULT_LEARNERS = LEARNER_SIZES["shallow"]
 
 _FOLDS = range(FOLDS[STACK_FOLD])
 
@@ -61,30 +71,31 @@ def fit_stack(
     features: FeatureSet = FeatureSet(),
     learners: Mapping[str, Learner] = DEFAULT_LEARNERS,
     seed: int = SEED,
+    shard_rows: int = SHARD_ROWS,
 ) -> StackedModel:
     """Fit the learners on a whole `training_set`, and the blender on their out-of-fold scores.
 
     In-sample scores would look too good, and teach the blender to trust the learner that overfits.
     """
-    models = _fit_without(train, learners, [None, *_FOLDS], seed)
+    models = _fit_without(train, learners, [None, *_FOLDS], seed, shard_rows)
     unseen = materialize(_score_folds(train, models).select(LABEL, *learners))
     return StackedModel(features, models[None], fit_blender(unseen, list(learners)))
 
 
 def _fit_without(
-    train: DataFrame, learners: Mapping[str, Learner], folds: Sequence[int | None], seed: int
+    train: DataFrame,
+    learners: Mapping[str, Learner],
+    folds: Sequence[int | None],
+    seed: int,
+    shard_rows: int = SHARD_ROWS,
 ) -> dict[int | None, dict[str, TreeModel]]:
     """Fit every learner once per fold that is left out; None leaves out nothing."""
     if train.where(F.col(STACK_FOLD) > 0).isEmpty():
         raise ValueError("Stacking needs at least two games with the same outcome")
 
-    def fit(job: tuple[str, int | None]) -> TreeModel:
-        name, fold = job
-        rows = train if fold is None else train.where(F.col(STACK_FOLD) != fold)
-        return learners[name].fit(rows, seed)
-
     jobs = list(itertools.product(learners, folds))
-    fitted = dict(zip(jobs, map_concurrently(train.sparkSession, fit, jobs), strict=True))
+    fits = [Fit(learners[name], fold) for name, fold in jobs]
+    fitted = dict(zip(jobs, fit_models(train, fits, STACK_FOLD, seed, shard_rows), strict=True))
     return {fold: {name: fitted[name, fold] for name in learners} for fold in folds}
 
 

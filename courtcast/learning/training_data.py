@@ -1,22 +1,19 @@
-"""Games in the form that MLlib learns from."""
+"""Games in the form that the learners take."""
 
 import math
 from fractions import Fraction
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.operators.features import FeatureSet, attach_profiles
 from courtcast.operators.sampling import TEST_SHARE, assign_samples
-from courtcast.schemas import LABEL, SEED
+from courtcast.schemas import SEED
 from courtcast.sources.scratch import checkpoint, materialize
 
 VECTOR = "features"
-ROWS_WORTH_A_TASK = 10_000
 
-# Declared so that a fold which happens to lack one outcome still gives two-class models.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+_ROWS_WORTH_A_TASK = 10_000
 _MAX_ROWS_PER_TASK = 250_000
 
 
@@ -30,30 +27,26 @@ def sampled_games(
 def with_vector(games: DataFrame, features: FeatureSet) -> DataFrame:
     """Add the feature vector to games that carry both profiles.
 
-    MLlib's trees take no missing values. A missing comparison stands for equal teams (difference 0,
+    The trees take no missing values. A missing comparison stands for equal teams (difference 0,
     ratio 1). Any other missing feature becomes -1, below real values, so trees can split it off.
     """
     stand_ins = dict.fromkeys(features.base, -1)
     stand_ins |= {name: int(name.startswith("ratio_")) for name in features.derived}
     values = ", ".join(f"coalesce({name}, {value}D)" for name, value in stand_ins.items())
-    vector = array_to_vector(F.expr(f"array({values})"))
+    vector = F.expr(f"array({values})")
     return features.add_to(games).withColumn(VECTOR, vector).drop(*features.derived)
 
 
-def fitting_tasks(rows: int, rows_worth_a_task: int = ROWS_WORTH_A_TASK) -> int:
+def fitting_tasks(rows: int) -> int:
     """How many partitions to fit on.
 
     A fit makes many short passes, so tiny partitions cost more than they save. The count depends on
     the data alone, which keeps a seeded fit the same on clusters of any size.
     """
-    return math.ceil(max(1, math.sqrt(rows / rows_worth_a_task), rows / _MAX_ROWS_PER_TASK))
+    return math.ceil(max(1, math.sqrt(rows / _ROWS_WORTH_A_TASK), rows / _MAX_ROWS_PER_TASK))
 
 
-def training_set(
-    sampled: DataFrame,
-    features: FeatureSet = FeatureSet(),
-    rows_worth_a_task: int = ROWS_WORTH_A_TASK,
-) -> DataFrame:
+def training_set(sampled: DataFrame, features: FeatureSet = FeatureSet()) -> DataFrame:
     """The train rows of `sampled_games` with their vectors, in a repeatable order.
 
     They are checkpointed, so that the many tasks of a fit do not each carry the plan behind them.
@@ -62,7 +55,5 @@ def training_set(
     games = train.count()
     if not games:
         raise ValueError("There are no games to learn from")
-    tasks = fitting_tasks(games, rows_worth_a_task)
-    arranged = train.repartition(tasks, "game_no").sortWithinPartitions("game_no")
-    rows = with_vector(arranged, features).drop(*features.base).withMetadata(LABEL, _TWO_CLASSES)
-    return checkpoint(rows)
+    arranged = train.repartition(fitting_tasks(games), "game_no").sortWithinPartitions("game_no")
+    return checkpoint(with_vector(arranged, features).drop(*features.base))

@@ -11,13 +11,11 @@ from pyspark.sql import functions as F
 
 from courtcast.functions.dates import game_day, season_of
 from courtcast.functions.numbers import difference, flag
-from courtcast.operators.joins import prefix_columns, skew_join
+from courtcast.operators.pairing import crowded_games, pair_rows
 from courtcast.schemas import CONTEXT, LABEL, MARGIN, SIDES
 
 GAME = ("game_id", "home_team", "away_team")
 
-_MOST_ROWS_IN_ORDINARY_GAME = 8
-
 
 def won() -> Column:
     """1 for a box score that outscores its opponent; a tie or missing score gives 0."""
@@ -43,25 +41,15 @@ def side_rows(box_scores: DataFrame, sides: Sequence[str] = SIDES) -> DataFrame:
     return box_scores.where(F.col("home_away").isin(*sides))
 
 
-def has_crowded_games(box_scores: DataFrame) -> bool:
-    """Whether any game has so many rows that pairing them would multiply the table."""
-    sizes = box_scores.dropna(subset="game_id").groupBy(F.xxhash64("game_id")).count()
-    return not sizes.where(F.col("count") > _MOST_ROWS_IN_ORDINARY_GAME).isEmpty()
-
-
 def pair_sides(
-    box_scores: DataFrame, columns: Sequence[str] = (), within: Sequence[str] = ()
+    box_scores: DataFrame, columns: Sequence[str] = (), counted: bool = False
 ) -> DataFrame:
     """One row per game, with `team` and `columns` of both rows prefixed by their side.
 
-    Rows pair only if they also agree in the columns `within`.
+    With `counted`, a row stands for `copies` equal games, so much-repeated rows are not multiplied.
     """
-    keys = ["game_id", *within]
-    home, away = (
-        prefix_columns(side_rows(box_scores, [side]).select(*keys, "team", *columns), side, keys)
-        for side in SIDES
-    )
-    return skew_join(home, away, keys, "inner")
+    rows = side_rows(box_scores).select("game_id", "home_away", "team", *columns)
+    return pair_rows(rows, ["game_id"], crowded_games(box_scores), counted)
 
 
 def pair_distinct_sides(
@@ -69,11 +57,13 @@ def pair_distinct_sides(
 ) -> DataFrame:
     """`pair_sides` for aggregation: equal games become one row with their number in `copies`.
 
-    Repeats are counted before pairing, so their product is never produced as rows.
+    Repeats are counted before pairing, so their product is never produced as rows. Rows pair only
+    if they also agree in the columns `within`.
     """
-    counted = box_scores.groupBy("game_id", *within, "home_away", "team", *columns).count()
+    keys = ["game_id", *within]
+    counted = box_scores.groupBy(*keys, "home_away", "team", *columns).count()
     return (
-        pair_sides(counted, [*columns, "count"], within)
+        pair_rows(counted, keys, crowded_games(box_scores))
         .withColumn("copies", F.col("home_count") * F.col("away_count"))
         .drop("home_count", "away_count")
     )
@@ -85,13 +75,22 @@ def with_outcome(games: DataFrame) -> DataFrame:
     return games.withColumns({LABEL: flag(home > away), MARGIN: F.try_subtract(home, away)})
 
 
-def labelled_games(box_scores: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """One row per game with both sides' team, rest, travel and `columns`, label and margin."""
+def labelled_games(
+    box_scores: DataFrame, columns: Sequence[str] = (), counted: bool = False
+) -> DataFrame:
+    """`pair_sides` with both sides' rest, travel and `columns`, the label and the margin."""
     context = [name for name in CONTEXT if name in box_scores.columns]
-    games = with_outcome(pair_sides(box_scores, ["team_score", *context, *columns]))
+    games = with_outcome(pair_sides(box_scores, ["team_score", *context, *columns], counted))
     return games.drop("home_team_score", "away_team_score")
 
 
+def whole_games(box_scores: DataFrame) -> DataFrame:
+    """Each game with every column of both rows, its label and margin, and the home row's date."""
+    own = [name for name in box_scores.columns if name not in ("game_id", "home_away", "team")]
+    games = with_outcome(pair_sides(box_scores, own))
+    return games.withColumnRenamed("home_game_date", "game_date").drop("away_game_date")
+
+
 def from_both_sides(games: DataFrame) -> DataFrame:
     """Each game twice, adding the `side`, `team` and `opponent` of either participant."""
     views = (

@@ -37,10 +37,13 @@ def assign_samples(
     Each label's games are lined up by a seeded hash of `game_id`. The hold-out is the front of the
     line and the folds are equal stretches of the rest. Sizes are therefore exact, row order and
     partitioning have no effect, and the repeats of a game stay together unless a border cuts them.
-    The place in line also gives each row a unique, repeatable `game_no`.
+    The place in line also gives each row a unique, repeatable `game_no`. A row with `copies` stands
+    for that many games, and is returned that often.
     """
-    line = SlicedWindow([LABEL], ["_draw", *sorted(games.columns)])
-    counted = games.groupBy(*games.columns).agg(F.count("*").alias("_copies"))
+    columns = games.drop("copies").columns
+    copies = F.sum("copies") if "copies" in games.columns else F.count("*")
+    line = SlicedWindow([LABEL], ["_draw", *sorted(columns)])
+    counted = games.groupBy(*columns).agg(copies.alias("_copies"))
     sliced = line.slice(counted.withColumn("_draw", F.xxhash64(F.lit(seed), "game_id")))
     classes = sliced.groupBy(LABEL).agg(F.sum("_copies"), F.max("_copies")).collect()
     class_sizes = {label: size for label, size, _ in classes}
@@ -50,7 +53,7 @@ def assign_samples(
         return F.when(F.col(LABEL) == 1, values.get(1, 0)).otherwise(values.get(0, 0))
 
     runs = line.running_sums(sliced, _end=F.col("_copies")).selectExpr(
-        *games.columns, "_end - _copies AS _first", "_end - 1 AS _last"
+        *columns, "_end - _copies AS _first", "_end - 1 AS _last"
     )
     if any(most_copies > _LONGEST_RUN for _, _, most_copies in classes):
         runs = _spread_long_runs(runs)
@@ -61,7 +64,7 @@ def assign_samples(
         }
     )
     return placed.selectExpr(
-        *games.columns,
+        *columns,
         f"2 * _place + {LABEL} AS game_no",
         "if(_train_place < 0, 'test', 'train') AS split",
         *(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast.learning import search as tuning
+from courtcast.learning.fitting import SHARD_ROWS, fit_model
 from courtcast.learning.learners import Learner
 from courtcast.learning.stacking import (
     BOOSTED_PROB,
@@ -16,7 +17,7 @@ from courtcast.learning.stacking import (
     StackedModel,
     fit_stack,
 )
-from courtcast.learning.store import has_model, save_model, saved_model
+from courtcast.learning.store import describe_trees, has_model, save_model, saved_model, tree_table
 from courtcast.learning.training_data import sampled_games, training_set
 from courtcast.operators.curves import quality
 from courtcast.operators.features import FeatureSet
@@ -34,12 +35,16 @@ DEFAULT_SPACES = {BOOSTED_PROB: tuning.BOOSTED_SPACE, FOREST_PROB: tuning.FOREST
 
 @dataclass(frozen=True)
 class TrainingOptions:
-    """What to fit. A search draws each named learner from `spaces`; otherwise `learners` apply."""
+    """What to fit. A search draws each named learner from `spaces`; otherwise `learners` apply.
+
+    The splits of each tree are chosen on about `shard_rows` games, and its leaves fitted on all.
+    """
 
     features: FeatureSet = FeatureSet()
     learners: Mapping[str, Learner] = field(default_factory=DEFAULT_LEARNERS.copy)
     spaces: Mapping[str, tuning.SearchSpace] = field(default_factory=DEFAULT_SPACES.copy)
     seed: int = SEED
+    shard_rows: int = SHARD_ROWS
 
 
 @dataclass(frozen=True)
@@ -77,21 +82,22 @@ def train_on_profiles(
 ) -> TrainingResult:
     """`train` with profiles that the caller has built."""
     spark = box_scores.sparkSession
-    games = labelled_games(box_scores)
+    games = labelled_games(box_scores, counted=True)
     sampled = sampled_games(games, profiles, seed=options.seed)
     learners, tables = dict(options.learners), {}
 
     rows = training_set(sampled, options.features)
     if search:
-        results = tuning.search(rows, list(options.spaces.values()), options.seed)
+        spaces = list(options.spaces.values())
+        results = tuning.search(rows, spaces, options.seed, options.shard_rows)
         for name, result in zip(options.spaces, results, strict=True):
             logger.info("Best settings for %s: %s", name, result.best)
             learners[name] = result.best
             tables[f"{name}_trials"] = result.table(spark)
-    model = fit_stack(rows, options.features, learners, options.seed)
+    model = fit_stack(rows, options.features, learners, options.seed, options.shard_rows)
 
     holdout = sampled.where(F.col("split") == "test")
-    tables["holdout"] = holdout.select(*games.columns, "game_no")
+    tables["holdout"] = holdout.select(*games.drop("copies").columns, "game_no")
     tables["metrics"] = quality(model.score(holdout)).select(
         F.lit(rows.count()).cast("long").alias("train_games"),
         F.col("cases").alias("test_games"),
@@ -100,8 +106,7 @@ def train_on_profiles(
         "log_loss",
         "brier",
     )
-    settings = {name: asdict(learner) for name, learner in learners.items()}
-    save_model(spark, model, model_path, tables, settings=settings, seed=options.seed)
+    save_model(spark, model, model_path, tables, seed=options.seed)
     return TrainingResult(model, learners, sampled, saved_model(spark, model_path).table("metrics"))
 
 
@@ -131,11 +136,12 @@ def tune(
     The trials and the best setting, refitted on all train games, are published at `output`.
     """
     rows = read_box_scores(spark, box_scores)
-    sampled = sampled_games(labelled_games(rows), materialize(team_profiles(rows)), seed=seed)
-    games = training_set(sampled, features, space.learner.rows_worth_a_task)
+    profiles = materialize(team_profiles(rows))
+    sampled = sampled_games(labelled_games(rows, counted=True), profiles, seed=seed)
+    games = training_set(sampled, features)
     (result,) = tuning.search(games, [space], seed)
-    model = result.best.fit(games, seed)
-    with publishing(spark, output, settings=asdict(result.best), **asdict(features)) as folder:
-        model.save(f"{folder}/model")
+    model = fit_model(games, result.best, seed)
+    with publishing(spark, output, **describe_trees(model), **asdict(features)) as folder:
+        tree_table(spark, model).write.parquet(f"{folder}/model")
         result.table(spark).write.parquet(f"{folder}/trials")
     return spark.read.parquet(f"{folder}/trials")
