@@ -12,10 +12,15 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at the path."""
+    filesystem, target = _resolve(spark, path)
+    return filesystem.exists(target)
+
+
 def require_path(spark: SparkSession, path: str) -> None:
     """Raise `FileNotFoundError` unless the path exists."""
-    filesystem, target = _resolve(spark, path)
-    if not filesystem.exists(target):
+    if not exists(spark, path):
         raise FileNotFoundError(f"No such file or folder: {path}")
 
 
@@ -25,6 +30,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(target)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under the path."""
+    filesystem, target = _resolve(spark, path)
+    return filesystem.getContentSummary(target).getLength()
+
+
 def entry_names(spark: SparkSession, path: str) -> Iterator[str]:
     """The names in a folder, listed lazily. A file gives its own name, a missing path nothing."""
     filesystem, target = _resolve(spark, path)

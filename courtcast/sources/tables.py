@@ -1,6 +1,6 @@
 """Parquet tables that can be replaced, appended to and upserted safely across stops and reruns."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import islice
 from typing import Any
@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtcast.operators.joins import skew_join, union_all
+from courtcast.sources.filesystem import size_in_bytes
 from courtcast.sources.versions import Version, current, history, publishing
 
 
 @dataclass(frozen=True)
 class Table:
-    """A full copy of the rows, followed by the appends or upserts made since.
+    """Layers of rows: a full copy, followed by the appends or upserts made since.
 
-    A change writes only its own rows, so its cost does not depend on the size of the table. After
-    `max_changes` of them, the next one writes a full copy again to keep reads cheap.
+    A change writes only its own rows, so its cost does not depend on the size of the table. To keep
+    reads cheap, the change after `max_changes` of them takes the latest layers into its own. It
+    goes back only as far as they outweigh the layer before, so large layers are seldom rewritten.
 
     Writes take free-form notes. A write whose `batch` note is no greater than that of the last
     write is skipped, which makes a replayed micro-batch harmless.
@@ -27,7 +29,7 @@ class Table:
     spark: SparkSession
     path: str
     partition_by: Sequence[str] = ()
-    max_changes: float = 32
+    max_changes: int = 32
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
@@ -40,33 +42,18 @@ class Table:
 
     def read(self, writes_ago: int = 0) -> DataFrame:
         """The rows as they are now, or as they were before the last `writes_ago` writes."""
-        versions = list(self._versions_in_use(writes_ago))[::-1]
-        if not versions:
+        version = next(islice(history(self.spark, self.path), writes_ago, None), None)
+        if version is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        schema = StructType.fromJson(versions[-1].notes["schema"])
-        key = versions[-1].notes.get("key")
-        if not key:
-            return self._scan(schema, *(f"{version.path}/rows" for version in versions))
-        key_schema = StructType([schema[name] for name in key])
-        return _newest_rows(
-            [self._scan(schema, f"{version.path}/rows") for version in versions],
-            [self._scan(key_schema, f"{version.path}/keys") for version in versions[1:]],
-        )
+        return _combined(*self._scan(version, _layers(version)))
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make `rows` the whole content."""
-        self._commit(rows, None, changes=0, **notes)
+        self._commit(rows, None, [], notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add rows to a table that is neither partitioned nor upserted."""
-        if self.partition_by or self.note("key"):
-            raise ValueError(f"Cannot append to the partitioned or upserted table {self.path}")
-        if not self.exists():
-            self.replace(rows, **notes)
-        elif self.note("changes") >= self.max_changes:
-            self.replace(self.read().unionByName(rows), **notes)
-        else:
-            self._commit(rows, None, changes=self.note("changes") + 1, **notes)
+        """Add rows to a table that is not upserted."""
+        self._change(rows, None, notes)
 
     def upsert(self, rows: DataFrame, keys: DataFrame, **notes: Any) -> None:
         """Replace every stored row whose key is in `keys` by `rows`.
@@ -74,44 +61,75 @@ class Table:
         The columns of `keys` are the table's key, and are never null. It covers the keys of `rows`;
         a key that it lists without new rows is removed.
         """
-        if self.note("changes") and self.note("key") != keys.columns:
-            raise ValueError(f"Earlier changes to {self.path} were not keyed by {keys.columns}")
-        if not self.exists():
-            self.replace(rows, **notes)
-        elif self.note("changes") >= self.max_changes:
-            self.replace(_newest_rows([self.read(), rows], [keys]), **notes)
-        else:
-            self._commit(rows, keys, changes=self.note("changes") + 1, key=keys.columns, **notes)
-
-    def _versions_in_use(self, writes_ago: int = 0) -> Iterator[Version]:
-        for version in islice(history(self.spark, self.path), writes_ago, None):
-            yield version
-            if version.notes["changes"] == 0:
-                return
-
-    def _scan(self, schema: StructType, *paths: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths).to(schema)
-
-    def _commit(self, rows: DataFrame, keys: DataFrame | None, **notes: Any) -> None:
+        self._change(rows, keys, notes)
+
+    def _change(self, rows: DataFrame, keys: DataFrame | None, notes: dict[str, Any]) -> None:
+        version = current(self.spark, self.path)
+        layers = _layers(version) if version else []
+        if len(layers) > 1 and version.notes["key"] != _key_of(keys):
+            raise ValueError(f"Earlier changes to {self.path} had the key {version.notes['key']}")
+        if len(layers) > self.max_changes:
+            kept = self._layers_to_keep(layers)
+            old_rows, old_keys = self._scan(version, layers[kept:], on_top=kept > 0)
+            all_keys = [] if keys is None else [*old_keys, keys]
+            rows = _combined([*old_rows, rows], all_keys)
+            keys = union_all(all_keys).distinct() if all_keys else None
+            layers = layers[:kept]
+        self._commit(rows, keys if layers else None, layers, notes)
+
+    def _layers_to_keep(self, layers: Sequence[str]) -> int:
+        sizes = [size_in_bytes(self.spark, f"{self.path}/{layer}") for layer in layers]
+        outweighed = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        return next(outweighed, len(layers) - 1)
+
+    def _scan(
+        self, version: Version, layers: Sequence[str], on_top: bool = False
+    ) -> tuple[list[DataFrame], list[DataFrame]]:
+        """The rows of each layer, and the keys of each that lies on top of another."""
+
+        def scan(schema: StructType, folder: str) -> DataFrame:
+            return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}").to(schema)
+
+        schema = StructType.fromJson(version.notes["schema"])
+        key = StructType([schema[name] for name in version.notes["key"] or ()])
+        keyed = layers[0 if on_top else 1 :] if key.names else ()
+        rows = [scan(schema, f"{layer}/rows") for layer in layers]
+        return rows, [scan(key, f"{layer}/keys") for layer in keyed]
+
+    def _commit(
+        self, rows: DataFrame, keys: DataFrame | None, below: list[str], notes: dict[str, Any]
+    ) -> None:
         if "batch" in notes and (last := self.note("batch")) is not None and notes["batch"] <= last:
             return
-        schema = rows.schema.toNullable().jsonValue()
-        with publishing(self.spark, self.path, schema=schema, **notes) as folder:
+        layout = {"schema": rows.schema.toNullable().jsonValue(), "key": _key_of(keys)}
+        with publishing(self.spark, self.path, builds_on=below, **layout, **notes) as folder:
             rows.write.parquet(f"{folder}/rows", partitionBy=list(self.partition_by))
             if keys is not None:
                 keys.write.parquet(f"{folder}/keys")
 
 
-def _newest_rows(rows: Sequence[DataFrame], keys: Sequence[DataFrame]) -> DataFrame:
-    """The rows that no later write replaced. `keys[i]` came with `rows[i + 1]`."""
+def _layers(version: Version) -> list[str]:
+    """The folders that make up a version, oldest first."""
+    return [*version.notes["builds_on"], version.path.rpartition("/")[2]]
+
+
+def _key_of(keys: DataFrame | None) -> list[str] | None:
+    return None if keys is None else keys.columns
+
+
+def _combined(rows: Sequence[DataFrame], keys: Sequence[DataFrame]) -> DataFrame:
+    """The rows that no later layer replaced. The last `keys` came with the last `rows`."""
+    if not keys:
+        return union_all(rows)
 
-    def stacked(frames: Sequence[DataFrame], first: int) -> DataFrame:
-        return union_all(df.withColumn("_write", F.lit(i)) for i, df in enumerate(frames, first))
+    def stacked(frames: Sequence[DataFrame]) -> DataFrame:
+        numbered = enumerate(frames, len(rows) - len(frames))
+        return union_all(df.withColumn("_write", F.lit(number)) for number, df in numbered)
 
     key = keys[0].columns
-    replaced = stacked(keys, 1).groupBy(*key).agg(F.max("_write").alias("_replaced_by"))
+    replaced = stacked(keys).groupBy(*key).agg(F.max("_write").alias("_replaced_by"))
     return (
-        skew_join(stacked(rows, 0), replaced, key, "left")
+        skew_join(stacked(rows), replaced, key, "left")
         .where(F.col("_write") >= F.coalesce("_replaced_by", F.lit(0)))
         .drop("_write", "_replaced_by")
     )

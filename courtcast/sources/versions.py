@@ -14,11 +14,13 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from courtcast.sources.filesystem import create_text, entry_names, read_text
+from courtcast.sources.filesystem import create_text, entry_names, exists, read_text
 
 _VERSION_NAME = re.compile(r"v([0-9]{6,})")
 _COMMIT_FILE = "_commit.json"
 
+_highest_seen: dict[str, int] = {}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -30,7 +32,7 @@ class Version:
 
 def history(spark: SparkSession, root: str) -> Iterator[Version]:
     """The committed versions under `root`, newest first."""
-    for number in sorted(_numbers(spark, root), reverse=True):
+    for number in range(_highest_number(spark, root), 0, -1):
         path = _folder(root, number)
         commit = read_text(spark, f"{path}/{_COMMIT_FILE}")
         if commit is not None:
@@ -55,9 +57,16 @@ def record(spark: SparkSession, root: str, **notes: Any) -> None:
     _commit(spark, _next_folder(spark, root), notes)
 
 
-def _numbers(spark: SparkSession, root: str) -> list[int]:
-    matches = map(_VERSION_NAME.fullmatch, entry_names(spark, root))
-    return [int(match.group(1)) for match in matches if match]
+def _highest_number(spark: SparkSession, root: str) -> int:
+    """That of the newest folder, or 0. Folders are listed once, and then followed as they come."""
+    number = _highest_seen.get(root)
+    if not (number and exists(spark, _folder(root, number))):
+        matches = map(_VERSION_NAME.fullmatch, entry_names(spark, root))
+        number = max((int(match.group(1)) for match in matches if match), default=0)
+    while exists(spark, _folder(root, number + 1)):
+        number += 1
+    _highest_seen[root] = number
+    return number
 
 
 def _folder(root: str, number: int) -> str:
@@ -65,7 +74,7 @@ def _folder(root: str, number: int) -> str:
 
 
 def _next_folder(spark: SparkSession, root: str) -> str:
-    return _folder(root, max(_numbers(spark, root), default=0) + 1)
+    return _folder(root, _highest_number(spark, root) + 1)
 
 
 def _commit(spark: SparkSession, path: str, notes: dict[str, Any]) -> None:

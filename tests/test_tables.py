@@ -1,9 +1,11 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from courtcast.sources import versions
 from courtcast.sources.filesystem import is_file
 from courtcast.sources.scratch import materialize, scratch_scope, shared_folder
 from courtcast.sources.tables import Table
@@ -45,7 +47,28 @@ def test_upserts_replace_add_and_remove_whole_keys(spark, tmp_path, scores, max_
     table.upsert(scores(("ash", 6), ("oak", 7)), keys)
     table.upsert(scores(("elm", 8)), keys.where("team IN ('elm', 'oak')"))
     assert content(table) == [("ash", 6), ("elm", 8), (None, 5)]
-    assert table.note("changes") == (0 if max_changes == 1 else 2)
+    assert len(table.note("builds_on")) == min(max_changes, 2)
+
+
+def test_small_changes_are_merged_without_copying_a_large_table(spark, tmp_path, scores):
+    table = Table(spark, str(tmp_path), max_changes=2)
+    table.replace(spark.range(50_000).selectExpr("string(id) AS team", "int(id) AS score"))
+    for number in range(6):
+        keys = scores((str(number), 0), (str(number + 1), 0)).select("team")
+        table.upsert(scores((str(number + 1), -1)), keys)
+    assert table.note("builds_on")[0] == "v000001" and len(table.note("builds_on")) <= 2
+    assert sorted(table.read().where("score < 8").collect()) == [("6", -1), ("7", 7)]
+
+
+def test_a_write_does_not_list_the_earlier_versions(spark, tmp_path, scores):
+    for number in range(1, 500):
+        (tmp_path / f"v{number:06d}").mkdir()
+    table = Table(spark, str(tmp_path))
+    table.append(scores(("ash", 1)), batch=1)
+    with mock.patch.object(versions, "entry_names", side_effect=AssertionError):
+        table.append(scores(("oak", 2)), batch=2)
+        assert content(table) == [("ash", 1), ("oak", 2)]
+    assert table.note("builds_on") == ["v000500"]
 
 
 def test_a_replayed_batch_is_skipped_also_when_it_wrote_a_full_copy(spark, tmp_path, scores):
