@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.operators.games import from_both_sides, has_crowded_games, pair_sides, side_rows, won
+from courtcast.operators.games import from_both_sides, pair_sides, side_rows, won
 from courtcast.operators.joins import skew_join, union_all
 from courtcast.schemas import AVERAGES, STATS, STRENGTHS
 from courtcast.sources.scratch import materialize
@@ -13,9 +13,6 @@ from courtcast.sources.scratch import materialize
 PROFILE = (*AVERAGES, *STRENGTHS)
 TOTALS = ("games", "wins", *(f"{part}_{stat}" for stat in STATS for part in ("sum", "known")))
 
-# Decimal sums do not depend on the order of addition, so profiles repeat bit for bit.
-_EXACT_RATE = "decimal(19, 18)"
-
 # Once changed teams hold this share of the rows, their opponents' games are most of the table, and
 # singling those out costs more than it saves.
 _LOCAL_CHANGE_SHARE = 0.01
@@ -60,37 +57,37 @@ def strength_of_schedule(
 ) -> DataFrame:
     """Each team's `team_sos`: the mean `team_win_pct` of its opponents, game by game.
 
-    Rematches count again, and an opponent's rate includes its games against the team.
-    """
-    rows = side_rows(box_scores).select(*by, "game_id", "home_away", "team").dropna()
-    rates = win_rates.select("team", *by, F.col("team_win_pct").cast(_EXACT_RATE).alias("rate"))
-    face = _face_whole_sides if has_crowded_games(rows) else _face_single_rows
-    return (
-        face(rows, rates, by)
-        .groupBy("team", *by)
-        .agg((F.sum("rate").cast("double") / F.sum("opponents")).alias("team_sos"))
-    )
-
-
-def _face_single_rows(rows: DataFrame, rates: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each team's opponents one by one, with their `rate`. The cheaper way for ordinary games."""
-    sides = from_both_sides(pair_sides(rows, within=by)).withColumn("opponents", F.lit(1))
-    return skew_join(sides, rates.withColumnRenamed("team", "opponent"), ["opponent", *by], "inner")
-
-
-def _face_whole_sides(rows: DataFrame, rates: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each row with the number of `opponents` across from it and their summed `rate`.
-
-    No pairs are formed, so the work stays linear however many rows share a `game_id`.
+    Rematches count again, and an opponent's rate includes its games against the team. Each row
+    meets the summed rates of the side across from it. No pairs are formed, so the work stays linear
+    however many rows share a `game_id`.
     """
     side = [*by, "game_id", "home_away"]
+    rows = side_rows(box_scores).select(*side, "team").dropna()
+    rates = win_rates.select("team", *by, _exact_rate())
     across = (
         skew_join(rows, rates, ["team", *by], "inner")
         .withColumn("home_away", F.when(F.col("home_away") == "home", "away").otherwise("home"))
         .groupBy(*side)
-        .agg(F.sum("rate").alias("rate"), F.count("*").alias("opponents"))
+        .agg(F.sum("rate").alias("rate"), F.count("*").alias("games"))
     )
-    return skew_join(rows, across, side, "inner")
+    return _mean_rate(skew_join(rows, across, side, "inner"), by)
+
+
+def strength_of_opponents(opponents: DataFrame, win_rates: DataFrame) -> DataFrame:
+    """`strength_of_schedule` from the number of `games` of each `team` against each `opponent`."""
+    rates = win_rates.select(F.col("team").alias("opponent"), _exact_rate())
+    faced = skew_join(opponents, rates, ["opponent"], "inner")
+    return _mean_rate(faced.withColumn("rate", F.expr("rate * CAST(games AS decimal(18))")), ())
+
+
+def _exact_rate() -> Column:
+    """Decimal sums do not depend on the order of addition, so profiles repeat bit for bit."""
+    return F.col("team_win_pct").cast("decimal(19, 18)").alias("rate")
+
+
+def _mean_rate(faced: DataFrame, by: Sequence[str]) -> DataFrame:
+    mean = F.sum("rate").cast("double") / F.sum("games")
+    return faced.groupBy("team", *by).agg(mean.alias("team_sos"))
 
 
 def with_schedule_strength(
@@ -102,7 +99,8 @@ def with_schedule_strength(
 
 def team_profiles(box_scores: DataFrame) -> DataFrame:
     """One row per team: the 13 averages, `team_win_pct` and `team_sos`."""
-    return with_schedule_strength(team_averages(box_scores), box_scores).drop("games")
+    averages = materialize(team_averages(box_scores))
+    return with_schedule_strength(averages, box_scores).drop("games")
 
 
 def revised_profiles(

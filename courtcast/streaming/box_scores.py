@@ -8,21 +8,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from courtcast.operators.corrections import UPDATE_KEY, deciding_updates, upserted_rows
-from courtcast.operators.games import GAME, side_rows, with_outcome
-from courtcast.operators.joins import prefix_columns
+from courtcast.operators.games import (
+    GAME,
+    from_both_sides,
+    pair_distinct_sides,
+    side_rows,
+    with_outcome,
+)
+from courtcast.operators.joins import prefix_columns, skew_join
 from courtcast.operators.profiles import (
     add_totals,
-    revised_profiles,
+    strength_of_opponents,
     team_totals,
     totals_to_averages,
-    with_schedule_strength,
 )
-from courtcast.schemas import LABEL
+from courtcast.schemas import LABEL, SIDES
 from courtcast.sources.scratch import cached, materialize, scratch_scope
 from courtcast.sources.tables import Table
 from courtcast.streaming.repeats import first_arrivals
 from courtcast.streaming.triggers import start
 
+SIDE_SALTS = 3
+
 
 def keep_profiles(
     box_scores: DataFrame, output: str, interval: str | None = None
@@ -30,8 +37,9 @@ def keep_profiles(
     """Keep `<output>/profiles` equal to the profiles of all box scores received so far.
 
     A new result moves the schedule strength of every past opponent, which no streaming aggregate
-    can express. So the state is two tables: `totals`, the additive sums per team, and `sides`, who
-    played in which game. A batch adds to both and rewrites only the profiles that it affects.
+    can express. So the state is three tables: `totals`, the additive sums per team; `opponents`,
+    how often each two teams have met; and `sides`, in which a late row finds the rest of its game.
+    A batch pairs only its own games, and rewrites the profiles of its teams and their opponents.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -42,33 +50,59 @@ def keep_profiles(
 
 
 def _add_to_profiles(batch: DataFrame, batch_id: int, output: str) -> None:
-    totals, sides, profiles = (
-        Table(batch.sparkSession, f"{output}/{name}") for name in ("totals", "sides", "profiles")
+    totals, opponents, sides, profiles = (
+        Table(batch.sparkSession, f"{output}/{name}")
+        for name in ("totals", "opponents", "sides", "profiles")
     )
-    sides.append(side_rows(batch).select("game_id", "home_away", "team"), batch=batch_id)
-    sums = team_totals(batch)
+    sums = materialize(team_totals(batch))
     teams = sums.select("team")
     if totals.exists():
         sums = add_totals(totals.read().join(teams, "team", "semi"), sums)
     totals.upsert(sums, teams, batch=batch_id)
 
-    averages = totals_to_averages(totals.read())
-    if profiles.exists():
-        averages = materialize(averages)
-        revised = materialize(revised_profiles(profiles.read(), averages, sides.read(), batch))
-        profiles.upsert(revised, revised.select("team"), batch=batch_id)
-    else:
-        profiles.replace(with_schedule_strength(averages, sides.read()), batch=batch_id)
-
-
-def distinct_games(box_scores: DataFrame) -> DataFrame:
-    """Labelled games in which repeated box scores count once. Works on streams and tables."""
+    met = materialize(_new_meetings(batch, batch_id, sides))
+    pairs = met.select("team", "opponent")
+    if opponents.exists():
+        met = met.unionByName(opponents.read().join(pairs, pairs.columns, "semi"))
+        met = met.groupBy(pairs.columns).agg(F.sum("games").alias("games"))
+    opponents.upsert(met, pairs, batch=batch_id)
+
+    averages, schedules = totals_to_averages(totals.read()), opponents.read()
+    their_opponents = skew_join(schedules, teams, ["team"], "semi").select("opponent")
+    affected = materialize(teams.union(their_opponents).distinct())
+    strengths = strength_of_opponents(skew_join(schedules, affected, ["team"], "semi"), averages)
+    revised = averages.join(affected, "team", "semi").join(strengths, "team", "left")
+    profiles.upsert(revised, affected, batch=batch_id)
+
+
+def _new_meetings(batch: DataFrame, batch_id: int, sides: Table) -> DataFrame:
+    """Store the batch's sides, and count the `games` that they add between each two teams."""
+    new = side_rows(batch).select("game_id", "home_away", "team", F.lit(batch_id).alias("batch"))
+    sides.append(new.dropna(), batch=batch_id)
+    rows = skew_join(sides.read(), new.select("game_id").distinct(), ["game_id"], "semi")
+    marked = materialize(rows.withColumn("is_new", F.col("batch") == batch_id).drop("batch"))
+    games = pair_distinct_sides(marked, ["is_new"]).where("home_is_new OR away_is_new")
+    return from_both_sides(games).groupBy("team", "opponent").agg(F.sum("copies").alias("games"))
+
+
+def distinct_games(box_scores: DataFrame, salts: int = SIDE_SALTS) -> DataFrame:
+    """Labelled games in which repeated box scores count once. Works on streams and tables.
+
+    Streams have no adaptive execution. So each side of a game is hashed into `salts` blocks that
+    meet all blocks of the other side, which spreads a crowded game over the square of that many
+    join keys, for that many times the state. Keep it fixed for a checkpoint.
+    """
 
-    def side_stream(side: str) -> DataFrame:
+    def side_stream(side: str, other: str) -> DataFrame:
         rows = side_rows(box_scores, [side]).select("game_id", "team", "team_score")
-        return prefix_columns(first_arrivals(rows.dropna(subset="game_id")), side, ["game_id"])
-
-    return with_outcome(side_stream("home").join(side_stream("away"), "game_id")).selectExpr(
+        salted = first_arrivals(rows.dropna(subset="game_id")).withColumn(
+            "salt", F.pmod(F.hash("team", "team_score"), F.lit(salts))
+        )
+        every_salt = F.explode(F.lit(list(range(salts))))
+        return prefix_columns(salted, side, ["game_id"]).withColumn(f"{other}_salt", every_salt)
+
+    home, away = side_stream(*SIDES), side_stream(*reversed(SIDES))
+    return with_outcome(home.join(away, ["game_id", "home_salt", "away_salt"])).selectExpr(
         *GAME, "home_team_score AS home_score", "away_team_score AS away_score", LABEL
     )
 

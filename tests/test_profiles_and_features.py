@@ -3,13 +3,13 @@ import math
 import pytest
 
 from courtcast.operators.features import FeatureSet, training_features
-from courtcast.operators.games import dated_rows, has_crowded_games, labelled_games
+from courtcast.operators.games import dated_rows, labelled_games
 from courtcast.operators.profiles import strength_of_schedule, team_averages, team_profiles
 from courtcast.operators.scoring import matchup_games
 from courtcast.schemas import MATCHUPS, STATS
 from courtcast.sources.datasets import read_dataset
 from courtcast.sources.scratch import materialize
-from tests.support import assert_same_rows, box_scores, by_key, frame, game
+from tests.support import assert_same_rows, box_scores, by_key, frame, game, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +48,13 @@ def test_profiles_of_a_hand_worked_season(short_season):
     assert_same_rows(profiles.collect(), expected)
 
 
+def test_after_the_averages_profiles_read_only_who_played_whom(spark, small_dir):
+    plan = physical_plan(team_profiles(read_dataset(spark, small_dir, "team_games")))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "game_id" in line]
+    assert len(scans) == 2
+    assert all("struct<game_id:string,team:string,home_away:string>" in scan for scan in scans)
+
+
 def test_only_two_sided_games_are_labelled_and_a_tie_is_no_home_win(short_season):
     games = labelled_games(short_season).select("game_id", "home_team_won", "point_diff")
     assert_same_rows(games.collect(), [("g1", 1, 10), ("g2", 0, -10), ("g3", 0, 0), ("g4", 1, 40)])
@@ -63,7 +70,6 @@ def test_profiles_are_identical_under_any_partitioning(spark, odd_dir):
 def test_a_crowded_game_leaves_other_teams_schedules_exactly_as_they_were(spark, small_dir, by):
     ordinary = dated_rows(read_dataset(spark, small_dir, "team_games"))
     crowded = ordinary.union(dated_rows(box_scores(spark, game("g", "ash", "oak", 2, 1) * 20)))
-    assert has_crowded_games(crowded) and not has_crowded_games(ordinary)
     before, after = (
         set(strength_of_schedule(rows, team_averages(rows, by), by).collect())
         for rows in (ordinary, crowded)
