@@ -14,10 +14,15 @@ from courtcast.operators.corrections import (
     upserted_rows,
 )
 from courtcast.operators.joins import skew_join
-from courtcast.operators.profiles import revised_profiles, team_averages, with_schedule_strength
+from courtcast.operators.profiles import (
+    revised_profiles,
+    team_averages,
+    team_profiles,
+    with_schedule_strength,
+)
 from courtcast.sources.inputs import Source, fingerprint, read_box_scores, read_updates
 from courtcast.sources.scratch import materialize
-from courtcast.sources.tables import Table
+from courtcast.sources.tables import Table, write_table
 
 
 def merge_updates(
@@ -37,12 +42,7 @@ def merge_updates(
     unusable = unusable_updates(feed)
     quarantine.upsert(unusable, unusable.select("update_id"))
 
-    deciding = deciding_updates(feed)
-    if applied.exists():
-        earlier = applied.read().withColumnRenamed("update_id", "applied_id")
-        is_newer = F.col("applied_id").isNull() | (F.col("update_id") > F.col("applied_id"))
-        deciding = deciding.join(earlier, list(UPDATE_KEY), "left").where(is_newer)
-    deciding = materialize(deciding)
+    deciding = _unapplied(deciding_updates(feed), applied)
     keys = deciding.select(*UPDATE_KEY)
 
     if not table.exists():
@@ -55,6 +55,20 @@ def merge_updates(
     return table.read()
 
 
+def _unapplied(deciding: DataFrame, applied: Table) -> DataFrame:
+    """The deciding updates that are newer than what has been applied to their key."""
+    if applied.exists():
+        earlier = applied.read().withColumnRenamed("update_id", "applied_id")
+        is_newer = F.col("applied_id").isNull() | (F.col("update_id") > F.col("applied_id"))
+        deciding = deciding.join(earlier, list(UPDATE_KEY), "left").where(is_newer)
+    return materialize(deciding)
+
+
+def store_profiles(spark: SparkSession, box_scores: Source, output: str) -> DataFrame:
+    """Publish the team profiles, which other jobs can then take in place of the box scores."""
+    return write_table(team_profiles(read_box_scores(spark, box_scores)), output)
+
+
 def refresh_profiles(
     spark: SparkSession, box_scores: Source, updates: Source, output: str
 ) -> DataFrame:
@@ -62,15 +76,16 @@ def refresh_profiles(
 
     `box_scores` must include the updates of earlier refreshes. Only updated teams are averaged
     again, and only profiles that change are rewritten. Returns all profiles, with `old_win_pct`
-    and `old_sos` as they stood before these updates.
+    and `old_sos` as they stood before these updates. As in `merge_updates`, `<output>/applied`
+    keeps an older update in a later feed from undoing a newer one.
     """
     before, feed = read_box_scores(spark, box_scores), read_updates(spark, updates)
-    table = Table(spark, output)
+    table, applied = Table(spark, output), Table(spark, f"{output}/applied")
     if not table.exists():
-        table.replace(with_schedule_strength(team_averages(before), before))
+        table.replace(with_schedule_strength(materialize(team_averages(before)), before))
 
-    deciding = materialize(deciding_updates(feed))
-    feed_id = fingerprint(deciding.select("update_id"))
+    deciding = _unapplied(deciding_updates(feed), applied)
+    feed_id = fingerprint(feed.select("update_id").distinct())
     if table.note("feed") != feed_id:
         after, updated = apply_updates(before, deciding), deciding.select("team").distinct()
         recomputed = team_averages(skew_join(after, updated, ["team"], "semi"))
@@ -80,6 +95,8 @@ def refresh_profiles(
         revised = materialize(revised_profiles(stored, averages, after, deciding))
         vanished = updated.join(averages, "team", "anti")
         table.upsert(revised, vanished.union(revised.select("team")), feed=feed_id)
+    if not deciding.isEmpty():
+        applied.upsert(deciding.select(*UPDATE_KEY, "update_id"), deciding.select(*UPDATE_KEY))
 
     old = table.read(writes_ago=1).selectExpr(
         "team", "team_win_pct AS old_win_pct", "team_sos AS old_sos"

@@ -79,6 +79,22 @@ def test_a_refresh_rewrites_only_affected_teams_and_can_be_repeated(spark, tmp_p
     assert {row.team for row in rewritten} == {"ash", "oak", "new", "fir"}
 
 
+def test_a_refresh_ignores_an_older_update_in_a_later_feed(spark, tmp_path):
+    rows, output = box_scores(spark, game("g", "ash", "oak", 1, 2)), str(tmp_path / "profiles")
+    newer, older = (
+        frame(spark, BOX_SCORE_UPDATES, [{"update_id": n, "change_kind": "upsert", **values}])
+        for n in (20, 10)
+        for values in game("g", "ash", "oak", n, 15)[:1]
+    )
+    with stop_before_commit(f"{output}/applied"):
+        refresh_profiles(spark, rows, newer, output)
+    refresh_profiles(spark, rows, newer, output)
+    merged = merge_updates(spark, rows, newer, str(tmp_path))
+    refreshed = refresh_profiles(spark, merged, older, output)
+    expected = [("ash", 1.0, 1.0), ("oak", 1.0, 1.0)]
+    assert_same_rows(refreshed.select("team", "team_win_pct", "team_sos").collect(), expected)
+
+
 @pytest.mark.parametrize(
     ("corrected", "expected"),
     [
