@@ -24,14 +24,14 @@ def load_files(
 ) -> DataFrame:
     """Load a folder of CSV files, or a table of their lines, and return the whole stored table.
 
-    Typed rows go to `<output>/<kind>`, and rejected lines and files to `<output>/quarantine`. The
-    table `<output>/files` records each file's checksum: a file that comes again unchanged is
-    skipped, and a changed one replaces its earlier rows. That record is written last, so a stopped
-    load is simply run again.
+    Typed rows go to `<output>/<kind>`, and rejected lines and files to
+    `<output>/quarantine/<kind>`. The table `<output>/files/<kind>` records each file's checksum: a
+    file that comes again unchanged is skipped, and a changed one replaces its earlier rows. That
+    record is written last, so a stopped load is simply run again.
     """
     lines = delivery if isinstance(delivery, DataFrame) else read_lines(spark, delivery)
     typed, quarantine, ledger = (
-        Table(spark, f"{output}/{name}") for name in (layout.kind, "quarantine", "files")
+        Table(spark, f"{output}/{folder}{layout.kind}") for folder in ("", "quarantine/", "files/")
     )
     files = deliveries.check_files(lines, layout)
     if ledger.exists():

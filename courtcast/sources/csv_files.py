@@ -5,57 +5,85 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from courtcast.operators.joins import skew_join
+from courtcast.operators.joins import skew_join, union_all
 from courtcast.operators.ordering import SlicedWindow
 from courtcast.sources.filesystem import require_path
 from courtcast.sources.scratch import materialize
 from courtcast.sources.versions import publishing
 
+# Where a row was read: its file, the block of that file, and a number that rises within the block.
+ORIGIN = {
+    "_file": "_metadata.file_path",
+    "_offset": "_metadata.file_block_start",
+    "_serial": "monotonically_increasing_id()",
+}
+
+_RAGGED = "_ragged_line"
+
 
 def read_csv(spark: SparkSession, path: str, free_text: bool = True, **options: Any) -> DataFrame:
     """A CSV file, or a folder of files with one header, as text columns named by that header.
 
-    Spark binds a given schema by position, which would mislabel a reordered file. So no schema is
-    given, callers cast by name, and a file with another header is an error.
+    Callers cast by name, so a reordered file is never mislabelled. A file with another header is an
+    error, and so is a line with too many fields; a short line lacks its last values. The text is
+    parsed once and stored, since jobs scan their inputs several times, for a few columns each.
 
-    Fields of `free_text` may hold line breaks. Spark cannot split such a file among tasks, so it is
-    told only when there really are some.
+    Fields of `free_text` may hold line breaks. Spark cannot split such a file among tasks, so only
+    the files that really have some are read whole.
     """
+    return read_csv_with_origin(spark, path, free_text, **options).drop(*ORIGIN)
+
+
+def read_csv_with_origin(
+    spark: SparkSession, path: str, free_text: bool = True, **options: Any
+) -> DataFrame:
+    """`read_csv` with the columns of `ORIGIN`."""
     require_path(spark, path)
-    options["multiLine"] = free_text and _has_multiline_records(spark, path)
-    return spark.read.csv(path, header=True, enforceSchema=False, escape='"', **options)
+    options |= {"header": True, "enforceSchema": False, "escape": '"'}
+    unsplittable = _files_with_multiline_records(spark, path) if free_text else []
+    header = spark.read.csv(path, multiLine=bool(unsplittable), recursiveFileLookup=True, **options)
+    schema = StructType([StructField(name, StringType()) for name in (*header.columns, _RAGGED)])
+
+    def scan(whole: bool) -> DataFrame:
+        reader = spark.read.options(multiLine=whole, columnNameOfCorruptRecord=_RAGGED, **options)
+        listed = F.col(ORIGIN["_file"]).isin(unsplittable)
+        return _with_origin(reader.csv(path, schema).where(listed if whole else ~listed))
 
+    rows = union_all(map(scan, (False, True) if unsplittable else (False,)))
+    commas = F.regexp_count(F.regexp_replace(_RAGGED, '"[^"]*"', ""), F.lit(","))
+    problem = F.format_string("A line of %s has too many fields: %s", "_file", _RAGGED)
+    fits = F.when(commas >= len(header.columns), F.raise_error(problem)).otherwise(True)
+    return materialize(rows.where(fits).drop(_RAGGED))
 
-def _has_multiline_records(spark: SparkSession, path: str) -> bool:
-    """Whether any line of the CSV files ends inside a quoted field."""
+
+def _files_with_multiline_records(spark: SparkSession, path: str) -> list[str]:
+    """The files in which a line ends inside a quoted field."""
     quotes = F.regexp_count("value", F.lit('"'))
-    return not spark.read.text(path).where(quotes.bitwiseAND(1) == 1).isEmpty()
+    open_ended = spark.read.text(path).where(quotes.bitwiseAND(1) == 1)
+    return [file for (file,) in open_ended.select(ORIGIN["_file"]).distinct().collect()]
+
+
+def _with_origin(scan: DataFrame) -> DataFrame:
+    return scan.withColumns({name: F.expr(source) for name, source in ORIGIN.items()})
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the files under `path`: `line_id` (from 1), `file_name` and `line_text`."""
     require_path(spark, path)
-    text = spark.read.text(path, recursiveFileLookup=True)
+    text = materialize(_with_origin(spark.read.text(path, recursiveFileLookup=True)))
     numbered = number_file_rows(text, "line_id", per_file=True)
     return numbered.selectExpr("line_id", "_file AS file_name", "value AS line_text")
 
 
-def number_file_rows(scan: DataFrame, name: str, per_file: bool = False) -> DataFrame:
-    """Number the rows of a file scan from 1 in reading order, and add their path as `_file`.
+def number_file_rows(rows: DataFrame, name: str, per_file: bool = False) -> DataFrame:
+    """Number stored rows from 1 in the order of their `ORIGIN`, of which only `_file` is kept.
 
     Tasks read large files in blocks. Only the row counts of the blocks are put in order, so the
     rows themselves are never sorted.
     """
     block = ["_file", "_offset"]
-    rows = materialize(
-        scan.selectExpr(
-            "*",
-            "_metadata.file_path AS _file",
-            "_metadata.file_block_start AS _offset",
-            "monotonically_increasing_id() AS _serial",
-        )
-    )
     sizes = rows.groupBy(*block).agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
     order = SlicedWindow(["_file"], ["_offset"]) if per_file else SlicedWindow([], block)
     ends = order.accumulate(sizes, _end=F.col("_rows"))

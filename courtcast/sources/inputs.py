@@ -1,7 +1,8 @@
 """The inputs of jobs: a DataFrame, or the path of CSV, of Parquet or of a stored table.
 
-These readers are strict: a missing path, a missing column or an unreadable number is an error.
-Deliveries of mixed quality go through `courtcast.plans.ingest` first, whose tables they accept.
+These readers are strict: a missing path, a missing column, a line with too many fields or an
+unreadable number is an error. Deliveries of mixed quality go through `courtcast.plans.ingest`
+first, whose tables they accept.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 from courtcast import schemas
 from courtcast.operators.joins import skew_join
 from courtcast.operators.ordering import SlicedWindow
-from courtcast.sources.csv_files import number_file_rows, read_csv
+from courtcast.operators.profiles import PROFILE, team_profiles
+from courtcast.sources.csv_files import ORIGIN, number_file_rows, read_csv, read_csv_with_origin
 from courtcast.sources.deliveries import BOX_SCORE_FILES, MATCHUP_FILES, ROSTER_FILES
-from courtcast.sources.filesystem import entry_names, require_path
+from courtcast.sources.filesystem import entry_names, is_file, require_path
 from courtcast.sources.scratch import materialize
 from courtcast.sources.tables import Table
 from courtcast.sources.versions import current
@@ -33,13 +35,12 @@ def read_source(
     source: Source,
     csv_reader: Callable[[SparkSession, str], DataFrame] = read_csv,
 ) -> DataFrame:
-    """Read any source. Plain files are CSV unless they are named or partitioned like Parquet."""
+    """Read any source. Plain files are CSV unless their names end in ".parquet"."""
     if isinstance(source, DataFrame):
         return source
     require_path(spark, source)
-    # The first entry usually tells the format, which saves listing a folder of many files.
-    name = next((name for name in entry_names(spark, source) if name[0] not in "._"), "")
-    if name.endswith(".parquet") or "=" in name:
+    name = _first_data_file(spark, source)
+    if name.endswith(".parquet"):
         return spark.read.parquet(source)
     published = None if ".csv" in name else current(spark, source)
     if published and "schema" in published.notes:
@@ -54,6 +55,14 @@ def read_box_scores(spark: SparkSession, source: Source) -> DataFrame:
     return cast_text(rows, schemas.BOX_SCORES)
 
 
+def read_profiles(spark: SparkSession, source: Source) -> DataFrame:
+    """Team profiles: as they are if the source holds them, and else built from its box scores."""
+    rows = read_source(spark, source, _box_score_csv)
+    if {"team", *PROFILE} <= set(rows.columns):
+        return cast_text(rows, dict.fromkeys(PROFILE, "double")).select("team", *PROFILE)
+    return materialize(team_profiles(read_box_scores(spark, rows)))
+
+
 def read_updates(spark: SparkSession, source: Source) -> DataFrame:
     """A feed of changes to box scores."""
     rows = read_box_scores(spark, source)
@@ -116,20 +125,26 @@ def cast_text(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return df.withColumns(casts)
 
 
+def _first_data_file(spark: SparkSession, path: str) -> str:
+    """The first entry, below any partition folders. It tells the format without a long listing."""
+    name = next((name for name in entry_names(spark, path) if name[0] not in "._"), "")
+    is_partition = "=" in name and not is_file(spark, path) and not is_file(spark, f"{path}/{name}")
+    return _first_data_file(spark, f"{path}/{name}") if is_partition else name
+
+
 def _box_score_csv(spark: SparkSession, path: str) -> DataFrame:
-    # Jobs scan box scores several times, for a few columns each, so the text is parsed only once.
-    return materialize(read_csv(spark, path, free_text=False, ignoreLeadingWhiteSpace=True))
+    return read_csv(spark, path, free_text=False, ignoreLeadingWhiteSpace=True)
 
 
 def _matchup_csv(spark: SparkSession, path: str) -> DataFrame:
-    rows = read_csv(spark, path)
+    rows = read_csv_with_origin(spark, path)
     if "matchup_pos" in rows.columns:
-        return rows
+        return rows.drop(*ORIGIN)
     return number_file_rows(rows, "matchup_pos").drop("_file").withMetadata("matchup_pos", _ADDED)
 
 
 def _roster_csv(spark: SparkSession, path: str) -> DataFrame:
-    rows = number_file_rows(read_csv(spark, path), "team_order")
+    rows = number_file_rows(read_csv_with_origin(spark, path), "team_order")
     return rows.withColumn("file_name", F.col("_file"))
 
 

@@ -3,11 +3,12 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtcast.operators.profiles import team_averages
 from courtcast.plans.ingest import audit_box_scores, load_files
 from courtcast.sources import inputs
-from courtcast.sources.csv_files import read_lines, write_csv
+from courtcast.sources.csv_files import read_csv_with_origin, read_lines, write_csv
 from courtcast.sources.datasets import read_dataset
 from courtcast.sources.deliveries import BOX_SCORE_FILES, MATCHUP_FILES, ROSTER_FILES
 from courtcast.sources.tables import Table
@@ -51,6 +52,44 @@ def test_files_with_different_headers_are_refused_rather_than_mislabelled(spark,
         inputs.read_rosters(spark, str(tmp_path)).collect()
 
 
+def test_an_overlong_line_is_an_error_and_a_short_one_is_not(spark, tmp_path):
+    short = write_lines(tmp_path / "short.csv", "team,region", '"bay a,m,x"', '"bay a,m",North')
+    rows = inputs.read_rosters(spark, short).select("team", "region").collect()
+    assert_same_rows(rows, [("bay a,m,x", None), ("bay a,m", "North")])
+    with pytest.raises(Exception, match="too many fields: bay a,m,North"):
+        inputs.read_rosters(spark, write_lines(tmp_path / "a.csv", "team,region", "bay a,m,North"))
+
+
+def test_the_format_goes_by_the_files_whatever_their_folders_are_called(spark, tmp_path):
+    lone = write_lines(tmp_path / "flat/season=2025.csv", "team,region", "oak,North")
+    write_lines(tmp_path / "csv/season=2025/a.csv", "team,region", "oak,North")
+    partitioned = inputs.read_source(spark, str(tmp_path / "csv"))
+    partitioned.write.parquet(str(tmp_path / "parquet"), partitionBy="season")
+    for path in (lone, tmp_path / "flat"):
+        assert inputs.read_source(spark, str(path)).collect() == [("oak", "North")]
+    assert inputs.read_source(spark, str(tmp_path / "parquet")).first() == ("oak", "North", 2025)
+
+
+def test_only_a_file_with_line_breaks_in_a_field_is_read_whole(spark, tmp_path, many_partitions):
+    lines = [f"team {number},North" for number in range(600)]
+    write_lines(tmp_path / "a b.csv", "team,region", '"two\nlines",East', *lines)
+    write_lines(tmp_path / "c.csv", "team,region", *lines)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2048"}):
+        read = read_csv_with_origin(spark, str(tmp_path)).toPandas()
+        rosters = inputs.read_rosters(spark, str(tmp_path)).orderBy("roster_pos").collect()
+    assert list(read.groupby("_file")["_offset"].nunique()) == [1, 5]
+    assert [f"{row.team},{row.region}" for row in rosters] == ["two\nlines,East", *lines, *lines]
+
+
+def test_box_scores_survive_a_round_trip(spark, small_dir, tmp_path):
+    rows = read_dataset(spark, small_dir, "team_games")
+    back = inputs.read_box_scores(spark, write_csv(rows, str(tmp_path), ["game_id"]))
+    assert back.dtypes == rows.dtypes
+    # The reader drops the spaces that some files have after each comma.
+    texts = {name: F.ltrim(name) for name, kind in rows.dtypes if kind == "string"}
+    assert_same_rows(back.collect(), rows.withColumns(texts).replace("", None).collect())
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_an_unreadable_number_is_an_error(spark, tmp_path, ansi):
     path = write_lines(tmp_path / "a.csv", BOX_HEADER, f"g,ash,home,1O,68,{COUNTS}")
@@ -83,7 +122,7 @@ def test_loading_skips_known_files_and_replaces_changed_ones(spark, tmp_path):
 
     def load():
         rows = load_files(spark, str(inbox), BOX_SCORE_FILES, output).collect()
-        set_aside = Table(spark, f"{output}/quarantine").read().collect()
+        set_aside = Table(spark, f"{output}/quarantine/games").read().collect()
         return sorted(row.team for row in rows), sorted(row.reason for row in set_aside)
 
     good = f"1/5/2024,g,ash,home,2,1,{COUNTS}"
@@ -102,6 +141,15 @@ def test_loading_skips_known_files_and_replaces_changed_ones(spark, tmp_path):
     assert dict(team_averages(stored).select("team", "games").collect()) == {"ash": 2, "oak": 1}
 
 
+def test_a_mixed_folder_can_be_loaded_as_each_kind_into_one_output(spark, tmp_path):
+    write_lines(tmp_path / "in/a.csv", "team,region", "oak,North")
+    write_lines(tmp_path / "in/b.csv", MATCHUP_HEADER, "g,,oak,ash,1,1,1,1")
+    write_lines(tmp_path / "in/c.csv", BOX_HEADER, f"g,oak,away,1,2,{COUNTS}")
+    for layout in (ROSTER_FILES, MATCHUP_FILES, BOX_SCORE_FILES):
+        assert load_files(spark, str(tmp_path / "in"), layout, str(tmp_path)).count() == 1
+        assert Table(spark, f"{tmp_path}/files/{layout.kind}").read().count() == 3
+
+
 def test_loaded_matchups_feed_the_jobs_in_file_order(spark, tmp_path):
     write_lines(tmp_path / "in/b.csv", MATCHUP_HEADER, "third")
     write_lines(tmp_path / "in/a.csv", f"seed_home,{MATCHUP_HEADER}", "4,first", "x,second")
