@@ -14,6 +14,7 @@ from courtcast.operators.ordering import SLICE, SlicedWindow
 from courtcast.schemas import PROB, SEED
 
 RESAMPLES = 400
+SLICE_ROWS = 50_000
 
 _SUMS = ("positives", "negatives", "correct", "squared_error", "ordered_pairs")
 _ROWS_PER_STEP = 1024
@@ -25,6 +26,7 @@ def confidence_intervals(
     resamples: int = RESAMPLES,
     level: float = 0.95,
     seed: int = SEED,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Per group with both classes and per metric: the exact `estimate`, `ci_low` and `ci_high`.
 
@@ -32,7 +34,8 @@ def confidence_intervals(
     draws depend only on the seed and the cases, and no case is ever copied: each slice of the
     distinct probabilities returns one row of sums per resample.
     """
-    sums = _resample_slices(class_counts(cases, by), by, resamples, seed)
+    sliced = SlicedWindow(by, [PROB]).slice(class_counts(cases, by), slice_rows)
+    sums = _resample_slices(sliced, by, resamples, seed)
     upwards = Window.partitionBy(*by, "resample").orderBy(SLICE)
     lower_slices = upwards.rowsBetween(Window.unboundedPreceding, -1)
     drawn = F.sum("positives") + F.sum("negatives")
@@ -64,7 +67,7 @@ def confidence_intervals(
     )
 
 
-def _resample_slices(counts: DataFrame, by: Sequence[str], resamples: int, seed: int) -> DataFrame:
+def _resample_slices(sliced: DataFrame, by: Sequence[str], resamples: int, seed: int) -> DataFrame:
     """The `_SUMS` within each slice and resample. Resample 0 holds the cases as they are."""
     keys = [*by, SLICE]
 
@@ -93,6 +96,5 @@ def _resample_slices(counts: DataFrame, by: Sequence[str], resamples: int, seed:
         f"{name}_seed": F.xxhash64(F.lit(seed), F.lit(name), *by, PROB)
         for name in ("positives", "negatives")
     }
-    sliced = SlicedWindow(by, [PROB]).slice(counts)
     schema = sliced.selectExpr(*keys, "0 AS resample", *(f"0D AS {name}" for name in _SUMS)).schema
     return sliced.withColumns(seeds).groupBy(*keys).applyInPandas(sum_slice, schema)

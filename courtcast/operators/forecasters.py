@@ -7,7 +7,7 @@ from courtcast.functions.numbers import flag
 from courtcast.functions.probability import predicted_class, squared_error
 from courtcast.operators.curves import quality
 from courtcast.operators.games import side_rows
-from courtcast.operators.joins import skew_join, tiled_self_join
+from courtcast.operators.joins import prefix_columns, skew_join
 from courtcast.operators.metrics import case_scores
 from courtcast.operators.ordering import top_per_group
 from courtcast.schemas import LABEL, MARGIN, PROB
@@ -73,9 +73,11 @@ def compare_forecasters(cases: DataFrame) -> DataFrame:
             predicted_class(F.col(PROB)).alias("pick"),
         )
     )
+    # A game now has at most one row per forecaster, so no game is crowded.
+    first, second = (prefix_columns(calls, name, ["game_id"]) for name in ("a", "b"))
     spread = F.stddev_samp(F.col("a_error") - F.col("b_error"))
     return (
-        tiled_self_join(calls, ["game_id"], "forecaster", ["a", "b"])
+        first.join(second, "game_id")
         .withColumnsRenamed({"a_forecaster": "forecaster_a", "b_forecaster": "forecaster_b"})
         .where("forecaster_a < forecaster_b")
         .groupBy("forecaster_a", "forecaster_b")

@@ -5,6 +5,7 @@ similar size, windows run inside each slice, and a small table carries totals ac
 """
 
 import functools
+import math
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -25,12 +26,19 @@ class SlicedWindow:
     groups: Sequence[str]
     order: Sequence[Column | str]
 
-    def slice(self, df: DataFrame) -> DataFrame:
+    def slice(self, df: DataFrame, slice_rows: int | None = None) -> DataFrame:
         """Add `SLICE`, which never falls along the order.
 
+        Slices are as many as the session's shuffles have partitions. A caller that holds a slice in
+        memory gives `slice_rows` instead, and gets as many slices of about that size as it takes.
         The borders come from a sample, so the result is stored to fix them for all later steps.
         """
-        ranged = df.repartitionByRange(*self.groups, *self.order)
+        if slice_rows is None:
+            ranged = df.repartitionByRange(*self.groups, *self.order)
+        else:
+            stored = materialize(df)
+            slices = max(1, math.ceil(stored.count() / slice_rows))
+            ranged = stored.repartitionByRange(slices, *self.groups, *self.order)
         return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
 
     def running_sums(self, sliced: DataFrame, **amounts: Column) -> DataFrame:

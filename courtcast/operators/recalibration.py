@@ -13,10 +13,14 @@ from courtcast.schemas import LABEL, PROB
 from courtcast.sources.scratch import materialize
 
 SLICES_PER_MERGE = 32
+SLICE_ROWS = 200_000
 
 
 def isotonic_calibration(
-    cases: DataFrame, by: Sequence[str] = (), slices_per_merge: int = SLICES_PER_MERGE
+    cases: DataFrame,
+    by: Sequence[str] = (),
+    slices_per_merge: int = SLICES_PER_MERGE,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Each distinct probability with its `cases`, `home_wins` and `calibrated_prob`.
 
@@ -27,7 +31,7 @@ def isotonic_calibration(
     points = cases.groupBy(*by, PROB).agg(
         F.count("*").alias("cases"), F.sum(LABEL).alias("home_wins")
     )
-    sliced = SlicedWindow(by, [PROB]).slice(points)
+    sliced = SlicedWindow(by, [PROB]).slice(points, slice_rows)
     last_slice = sliced.agg(F.max(SLICE)).first()[0] or 0
     return _calibrate(sliced, by, last_slice, slices_per_merge).drop(SLICE)
 

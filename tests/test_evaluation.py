@@ -97,7 +97,7 @@ def test_recalibration_is_the_isotonic_fit_however_slices_are_merged(spark, odd_
         expected += [(*point, float(value)) for point, value in zip(own, fit, strict=True)]
 
     assert_same_rows(forecasts.recalibrate_forecasts(spark, odd_dir).collect(), expected)
-    pairwise = isotonic_calibration(published, ["forecaster"], slices_per_merge=2)
+    pairwise = isotonic_calibration(published, ["forecaster"], slices_per_merge=2, slice_rows=50)
     assert_same_rows(pairwise.collect(), expected)
 
 
@@ -129,7 +129,7 @@ def test_intervals_agree_with_a_plain_bootstrap_and_repeat(spark):
         return [np.mean((p >= 0.5) == y), np.mean((p - y) ** 2), pairwise_auc(p, y)]
 
     resampled = np.array([measure(probs[i], won[i]) for i in rng.integers(300, size=(2000, 300))])
-    intervals = by_key(confidence_intervals(cases(spark, probs, won)), "metric")
+    intervals = by_key(confidence_intervals(cases(spark, probs, won), slice_rows=10), "metric")
     names = ("accuracy", "brier", "roc_auc")
     for name, exact, values in zip(names, measure(probs, won), resampled.T, strict=True):
         row = intervals[name]

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from courtcast.operators import games, profiles
 from courtcast.operators.joins import TILE, shared_links, skew_join, tile_sides, tiled_self_join
 from courtcast.operators.ordering import SLICE, SlicedWindow, top_per_group
+from courtcast.operators.sampling import assign_samples
 from tests.support import assert_same_rows, box_scores, by_key, final_plan, frame, game, settings
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -99,3 +101,36 @@ def test_a_much_repeated_game_is_counted_without_pairing_its_copies(spark):
     )
     assert by_key(profiles.team_profiles(repeated), "team")["oak"].team_sos == 1.0
     assert by_key(games.meetings(games.decided_games(repeated)), "team")["ash"].wins == copies**2
+
+
+@pytest.mark.parametrize("teams", [1, 2000], ids=["copies", "different teams"])
+def test_the_pairs_of_a_crowded_game_are_made_by_many_tasks(spark, teams):
+    copy = F.explode(F.sequence(F.lit(1), F.when(F.col("game_id") == "hot", 2000).otherwise(1)))
+    rows = (
+        box_scores(spark, game("hot", "ash", "oak", 2, 1), game("calm", "elm", "fir", 1, 2))
+        .withColumn("copy", copy)
+        .withColumn("team", F.concat("team", F.col("copy") % teams))
+    )
+    usual = {"spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    with settings(spark, usual | {"spark.sql.shuffle.partitions": "32"}):
+        pairs = games.pair_sides(rows).withColumn("task", F.spark_partition_id())
+        made = pairs.groupBy("task", "home_team").count().toPandas()
+    per_task, per_team = (made.groupby(name)["count"].sum() for name in ("task", "home_team"))
+    assert len(per_task) >= 8 and per_task.max() < per_task.sum() / 4
+    assert Counter(per_team) == {2000**2 // teams: teams, 1: 1}
+
+
+def test_counted_games_are_split_like_the_games_that_they_stand_for(spark):
+    home, away = game("hot", "ash", "oak", 2, 1)
+    others = (game(f"g{number}", "elm", "fir", number % 3, 1) for number in range(30))
+    rows = box_scores(spark, [home] * 1500, [away] * 3, [away | {"team": None}], *others)
+    counted, plain = (games.labelled_games(rows, counted=flag) for flag in (True, False))
+    assert (counted.count(), plain.count()) == (2 + 30, 1500 * 4 + 30)
+    assert_same_rows(assign_samples(counted).collect(), assign_samples(plain).collect())
+
+
+def test_slices_can_be_sized_by_rows_whatever_the_shuffle_setting(spark, skewed):
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        sliced = SlicedWindow(["key"], ["id"]).slice(skewed, slice_rows=1000)
+    sizes = [row["count"] for row in sliced.groupBy(SLICE).count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 1500
