@@ -19,9 +19,6 @@ from courtcast.sources.scratch import materialize
 # The regions of a published leaderboard, in order.
 LEADERBOARD_REGIONS = ("West", "East", "North", "South")
 
-# From about this many entrants, stand-ins cost less than fixtures.
-LARGE_ROSTER = 2000
-
 _TIE_DECIMALS = 9
 
 
@@ -66,27 +63,19 @@ def round_robin(teams: DataFrame, both_venues: bool = False) -> DataFrame:
     return pairs.where(home != away if both_venues else home < away)
 
 
-def expected_wins(
-    field: DataFrame, scorer: Scorer, both_venues: bool = False, large_roster: int = LARGE_ROSTER
-) -> DataFrame:
-    """Each entrant's `games` and `expected_wins` in the round robin, at zero rest and travel.
+def scored_fixtures(field: DataFrame, scorer: Scorer, both_venues: bool = False) -> DataFrame:
+    """The `round_robin` with each fixture's home-win probability, at zero rest and travel."""
+    rested = dict.fromkeys(CONTEXT_FEATURES, F.lit(0.0))
+    return scorer(round_robin(field, both_venues).withColumns(rested))
 
-    The home side earns its win probability and the away side the remainder; nothing is drawn at
-    random. A trained model has to score every fixture, tile by tile. The baseline formula allows
-    the same sums to be had without fixtures, which is done above `large_roster` entrants.
-    """
-    large = field.groupBy("roster_id").count().where(F.col("count") > large_roster)
-    if scorer is not formula_scorer or large.isEmpty():
-        return _score_fixtures(field, scorer, both_venues)
-    few, many = (skew_join(field, large, ["roster_id"], how) for how in ("anti", "semi"))
-    return _score_fixtures(few, scorer, both_venues).unionByName(
-        formula_expected_wins(many, both_venues)
-    )
 
+def expected_wins(field: DataFrame, scorer: Scorer, both_venues: bool = False) -> DataFrame:
+    """Each entrant's `games` and `expected_wins`, summed over all its fixtures, tile by tile.
 
-def _score_fixtures(field: DataFrame, scorer: Scorer, both_venues: bool) -> DataFrame:
-    rested = dict.fromkeys(CONTEXT_FEATURES, F.lit(0.0))
-    scored = scorer(round_robin(field, both_venues).withColumns(rested))
+    The home side earns its win probability and the away side the remainder; nothing is drawn at
+    random.
+    """
+    scored = scored_fixtures(field, scorer, both_venues)
     earned = F.when(F.col("side") == "home", F.col(PROB)).otherwise(1.0 - F.col(PROB))
     return (
         from_both_sides(scored.select("roster_id", "home_team", "away_team", PROB))
@@ -117,13 +106,22 @@ def rank_regions(table: DataFrame, order_free: bool = False) -> DataFrame:
     return SlicedWindow(["roster_id", "region"], order).number(table, "region_rank")
 
 
-def rank_entrants(field: DataFrame, scorer: Scorer, both_venues: bool = False) -> DataFrame:
+def rank_entrants(
+    field: DataFrame, scorer: Scorer, both_venues: bool = False, interpolate: bool = False
+) -> DataFrame:
     """Rank `entrants` within their regions, after a round robin across all regions of a roster.
 
     A single round robin favours teams listed early, which play at home more often. With
-    `both_venues` the order of the roster has no effect.
+    `both_venues` the order of the roster has no effect. To `interpolate` the baseline formula takes
+    linear time and gives the same sums to about 12 digits, but may order tied teams differently.
     """
-    table = standings(field, expected_wins(field, scorer, both_venues))
+    if not interpolate:
+        earnings = expected_wins(field, scorer, both_venues)
+    elif scorer is formula_scorer:
+        earnings = formula_expected_wins(field, both_venues)
+    else:
+        raise ValueError("Only the baseline formula can be interpolated")
+    table = standings(field, earnings)
     return rank_regions(table, order_free=both_venues).drop("roster_pos")
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtcast.operators import brackets, ranking
+from courtcast.operators import brackets, ranking, titles
 from courtcast.operators.scoring import formula_scorer
 from courtcast.plans.rank import RANKING_COLUMNS, RANKING_ORDER, rank, rank_by_formula
 from courtcast.queries import sql_parts as sql
@@ -163,3 +163,8 @@ def bracket_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seeded team's chance of getting through every stage of its region's knockout."""
     field = _entrants(spark, data_dir)
     return brackets.bracket_odds(ranking.rank_entrants(field, formula_scorer), field)
+
+
+def region_title_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entrant's chance of winning its region's round robin, and of a place in its top four."""
+    return titles.region_title_odds(_entrants(spark, data_dir), formula_scorer)

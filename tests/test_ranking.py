@@ -1,3 +1,4 @@
+import itertools
 import math
 import random
 from collections import defaultdict
@@ -9,6 +10,7 @@ from courtcast.operators import ranking
 from courtcast.operators.brackets import bracket_odds
 from courtcast.operators.profiles import PROFILE
 from courtcast.operators.scoring import formula_scorer
+from courtcast.operators.titles import region_title_odds
 from courtcast.queries import rankings
 from courtcast.schemas import PROB, ROSTERS
 from tests.support import assert_same_rows, by_key, frame
@@ -64,12 +66,10 @@ def test_stand_ins_give_the_sums_of_all_fixtures(spark, both_venues):
     rates += [(rng.random(), rng.choice([None, rng.random(), rng.random()])) for _ in range(300)]
     types = {**ROSTERS, "team_win_pct": "double", "team_sos": "double"}
     teams = [(n, n // 300, f"team {n}", "West", *rate) for n, rate in enumerate(rates)]
+    entered = frame(spark, types, teams)
     by_fixtures, by_stand_ins = (
-        by_key(
-            ranking.expected_wins(frame(spark, types, teams), formula_scorer, both_venues, large),
-            "team",
-        )
-        for large in (1000, 10)
+        by_key(ranking.rank_entrants(entered, formula_scorer, both_venues, interpolate), "team")
+        for interpolate in (False, True)
     )
     assert by_stand_ins.keys() == by_fixtures.keys()
     for team, row in by_fixtures.items():
@@ -143,3 +143,30 @@ def test_each_bracket_stage_halves_the_field(spark, odd_dir):
     assert totals
     for stage in totals:
         assert stage.left == pytest.approx(stage.teams / 2**stage.round_no)
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("block_teams", [2, 128])
+def test_title_odds_match_the_sum_over_all_seasons(spark, block_teams):
+    rates, regions = [0.3, 0.6, 0.5, 0.9, 0.5, 0.7], "NNNSNN"
+    types = {**ROSTERS, "team_win_pct": "double", "team_sos": "double"}
+    teams = [(10 * n, 1, str(n), regions[n], rate, None) for n, rate in enumerate(rates)]
+    entered = frame(spark, types, [*teams, (99, 2, "alone", "N", 0.1, None)])
+
+    fixtures, exact = list(itertools.combinations(range(6), 2)), defaultdict(lambda: [0, 0])
+    chances = [1 / (1 + math.exp(-0.5 - 5 * (rates[h] - rates[a]))) for h, a in fixtures]
+    for upsets in itertools.product((0, 1), repeat=len(fixtures)):
+        chance = math.prod(abs(upset - p) for upset, p in zip(upsets, chances))
+        winners = [pair[upset] for pair, upset in zip(fixtures, upsets)]
+        for place, team in enumerate(sorted([0, 1, 2, 4, 5], key=lambda t: -winners.count(t))[:4]):
+            exact[str(team)][0] += chance * (place == 0)
+            exact[str(team)][1] += chance
+
+    odds, reordered = (
+        by_key(region_title_odds(rows, formula_scorer, block_teams=block_teams), "team")
+        for rows in (entered, entered.repartition(3))
+    )
+    assert odds == reordered and odds["3"][3:] == odds["alone"][3:] == (1, 1)
+    for team, true in exact.items():
+        assert odds[team][3:] == pytest.approx(true, abs=0.035)
+    assert [sum(odds[team][n] for team in exact) for n in (3, 4)] == pytest.approx([1, 4])
