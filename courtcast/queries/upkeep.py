@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtcast.operators import audits
+from courtcast.operators import audits, names
 from courtcast.plans.ingest import audit_box_scores
 from courtcast.plans.maintain import merge_updates, refresh_profiles
 from courtcast.queries import sql_parts as sql
@@ -26,6 +26,12 @@ SELECT * FROM (
 """
 
 
+def resolve_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The team names that look misspelt, each with the team that was probably meant."""
+    tables = ("team_games", "matchups", "team_regions")
+    return names.resolve_team_names(*(read_dataset(spark, data_dir, name) for name in tables))
+
+
 def game_pairing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games that pairing would drop, multiply or mislabel."""
     return audits.pairing_faults(read_dataset(spark, data_dir, "team_games"))
