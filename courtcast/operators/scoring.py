@@ -39,6 +39,11 @@ def matchup_games(matchups: DataFrame, profiles: DataFrame) -> DataFrame:
     return attach_profiles(matchups.selectExpr("struct(*) AS matchup", *renamed), profiles)
 
 
+def both_teams_known() -> Column:
+    """Whether both sides of a game with attached profiles have one."""
+    return F.col("home_team_win_pct").isNotNull() & F.col("away_team_win_pct").isNotNull()
+
+
 def predict_matchups(
     matchups: DataFrame, profiles: DataFrame, scorer: Scorer, threshold: float = THRESHOLD
 ) -> DataFrame:
@@ -46,13 +51,12 @@ def predict_matchups(
 
     Both are null if either team has no profile. Earlier predictions in the input are replaced.
     """
-    both_known = F.col("home_team_win_pct").isNotNull() & F.col("away_team_win_pct").isNotNull()
     prob = F.col(PREDICTED_PROB)
     home, away = F.col("team_home"), F.col("team_away")
     winner = F.when(prob >= threshold, home).when(prob < threshold, away)
     return (
         scorer(matchup_games(matchups.drop(PREDICTED_PROB, PREDICTED_WINNER), profiles))
-        .select("matchup.*", F.when(both_known, F.col(PROB)).alias(PREDICTED_PROB))
+        .select("matchup.*", F.when(both_teams_known(), F.col(PROB)).alias(PREDICTED_PROB))
         .withColumn(PREDICTED_WINNER, winner)
     )
 

@@ -2,24 +2,25 @@
 
 from fractions import Fraction
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.learning.training_data import VECTOR, with_vector
-from courtcast.operators import features, games, joins, leakage
+from courtcast.operators import drift, features, games, joins, leakage
 from courtcast.operators.features import FeatureSet
 from courtcast.operators.games import GAME
 from courtcast.operators.sampling import FOLDS, assign_samples
-from courtcast.operators.scoring import formula_scorer, matchup_games
+from courtcast.operators.scoring import both_teams_known, formula_scorer, matchup_games
 from courtcast.queries import sql_parts as sql
 from courtcast.queries.common import stored_profiles
 from courtcast.queries.profiles import PREGAME_PROFILES_SQL
-from courtcast.schemas import LABEL, MARGIN, STATS, STRENGTHS
+from courtcast.schemas import BOX_SCORES, LABEL, MARGIN, SIDES, STATS, STRENGTHS
 from courtcast.sources.datasets import read_dataset
 
 _NAMED, _POSITIONAL = FeatureSet("named"), FeatureSet("positional")
 _GAME_AND_LABEL = "game_id, home_team, away_team, home_team_won"
 _BASE = ", ".join(_NAMED.base)
+_IDENTIFYING = ("game_id", "game_date", "team", "home_away")
+_MEASURED = [name for name in BOX_SCORES if name not in _IDENTIFYING]
 
 
 def _comparisons(lefts: list[str], rights: list[str]) -> str:
@@ -36,15 +37,21 @@ _POSITIONAL_COMPARISONS = _comparisons(_NAMED.base[0:15], _NAMED.base[15:30])
 
 
 def prefix_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The home box scores with their statistics named by side, ready for pairing."""
-    home = games.side_rows(read_dataset(spark, data_dir, "team_games"), ["home"])
-    return joins.prefix_columns(home.select("game_id", "team", *STATS), "home", keep=["game_id"])
+    """The box scores of both sides with their values named by side; the other side's are null."""
+    rows = read_dataset(spark, data_dir, "team_games").select(*_IDENTIFYING, *_MEASURED)
+    home, away = (
+        joins.prefix_columns(games.side_rows(rows, [side]), side, _IDENTIFYING) for side in SIDES
+    )
+    return home.unionByName(away, allowMissingColumns=True)
 
 
-PREFIX_COLUMNS_SQL = f"""
-SELECT game_id, {", ".join(f"{name} AS home_{name}" for name in ("team", *STATS))}
-FROM team_games WHERE home_away = 'home'
-"""
+PREFIX_COLUMNS_SQL = "UNION ALL BY NAME".join(
+    f"""
+    SELECT {", ".join(_IDENTIFYING)}, {", ".join(f"{n} AS {side}_{n}" for n in _MEASURED)}
+    FROM team_games WHERE home_away = '{side}'
+    """
+    for side in SIDES
+)
 
 
 def home_win_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,16 +83,22 @@ SELECT game_id, home_team, away_team, COLUMNS('_avg_|_win_pct$|_sos$') FROM prof
 
 
 def training_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each game with both scores, its label and margin, and the profiles of both teams."""
-    pairs = games.pair_sides(read_dataset(spark, data_dir, "team_games"), ["team_score"])
-    return features.attach_profiles(games.with_outcome(pairs), stored_profiles(spark, data_dir))
+    """Each game with its date, both whole box scores, label and margin, and both profiles."""
+    whole = games.whole_games(read_dataset(spark, data_dir, "team_games"))
+    return features.attach_profiles(whole, stored_profiles(spark, data_dir))
 
 
 TRAINING_GAMES_SQL = f"""
-WITH {sql.PROFILED_GAMES}
-SELECT game_id, home_team, home_score AS home_team_score, away_team, away_score AS away_team_score,
-    home_team_won, point_diff, COLUMNS('_avg_|_win_pct$|_sos$')
-FROM profiled
+WITH {sql.PROFILES}
+SELECT game_id,
+    h.team AS home_team, h.game_date, {", ".join(f"h.{n} AS home_{n}" for n in _MEASURED)},
+    a.team AS away_team, {", ".join(f"a.{n} AS away_{n}" for n in _MEASURED)},
+    coalesce(h.team_score > a.team_score, false)::INT AS home_team_won,
+    h.team_score - a.team_score AS point_diff, {sql.BOTH_PROFILES}
+FROM team_games h JOIN team_games a USING (game_id)
+LEFT JOIN profiles home ON home.team = h.team
+LEFT JOIN profiles away ON away.team = a.team
+WHERE h.home_away = 'home' AND a.home_away = 'away'
 """
 
 
@@ -134,9 +147,8 @@ def feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 64 slots that the learners see for each game, stand-ins for missing values included."""
     labelled = games.labelled_games(read_dataset(spark, data_dir, "team_games"))
     profiled = features.attach_profiles(labelled, stored_profiles(spark, data_dir))
-    slots = (f"slots[{slot}] AS {name}" for slot, name in enumerate(_NAMED.names))
-    vectors = with_vector(profiled, _NAMED).withColumn("slots", vector_to_array(VECTOR))
-    return vectors.selectExpr(*GAME, LABEL, *slots)
+    slots = (f"{VECTOR}[{slot}] AS {name}" for slot, name in enumerate(_NAMED.names))
+    return with_vector(profiled, _NAMED).selectExpr(*GAME, LABEL, *slots)
 
 
 FEATURE_VECTOR_SQL = f"""
@@ -199,13 +211,21 @@ FEATURE_SUMMARY_SQL = f"WITH features AS MATERIALIZED ({TRAINING_FEATURES_SQL})"
 )
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the matchups departs from that of the played games."""
+    rows, matchups = (read_dataset(spark, data_dir, name) for name in ("team_games", "matchups"))
+    profiles = stored_profiles(spark, data_dir)
+    ahead = _NAMED.add_to(matchup_games(matchups, profiles).where(both_teams_known()))
+    return drift.feature_drift(features.training_features(rows, profiles), ahead)
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's place in the repeatable 80/20 split with exact class shares."""
-    labelled = games.labelled_games(read_dataset(spark, data_dir, "team_games"))
+    labelled = games.labelled_games(read_dataset(spark, data_dir, "team_games"), counted=True)
     return assign_samples(labelled).select(*GAME, LABEL, "split")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's class-balanced search and stacking fold, with no game held out."""
-    labelled = games.labelled_games(read_dataset(spark, data_dir, "team_games"))
+    labelled = games.labelled_games(read_dataset(spark, data_dir, "team_games"), counted=True)
     return assign_samples(labelled, test_share=Fraction(0)).select(*GAME, LABEL, *FOLDS)
