@@ -9,17 +9,18 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from courtcast.functions.probability import THRESHOLD
+from courtcast.learning.fitting import SHARD_ROWS
+from courtcast.learning.stacking import LEARNER_SIZES
 from courtcast.learning.store import saved_model
 from courtcast.operators.features import PAIRINGS, FeatureSet
-from courtcast.operators.profiles import team_profiles
 from courtcast.operators.scoring import formula_scorer
 from courtcast.plans import evaluate, ingest, maintain, predict, rank, season, train
 from courtcast.queries.catalog import QUERIES
 from courtcast.session import cluster_session, local_session
 from courtcast.sources.datasets import stream_parquet
 from courtcast.sources.deliveries import LAYOUTS
-from courtcast.sources.inputs import read_box_scores
-from courtcast.sources.scratch import materialize
+from courtcast.sources.inputs import read_box_scores, read_profiles
 from courtcast.sources.tables import write_table
 from courtcast.streaming.box_scores import apply_update_feed, keep_profiles, pair_games
 from courtcast.streaming.forecasts import monitor_forecasters, settle_forecasts
@@ -29,7 +30,7 @@ _SWITCH = argparse.BooleanOptionalAction
 _HOME_AND_AWAY = {"nargs": 2, "metavar": ("HOME", "AWAY")}
 
 _OPTIONS: dict[str, dict[str, Any]] = {
-    "box_scores": {"help": "box scores, one row per team per game"},
+    "box_scores": {"help": "one row per team per game; to score, stored profiles will do"},
     "matchups": {"help": "games to predict"},
     "rosters": {"help": "teams to rank, with their regions"},
     "rankings": {"help": "rankings that a ranking job has published"},
@@ -45,8 +46,12 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "model_path": {"help": "folder of the saved model"},
     "output": {"help": "folder to publish in"},
     "search": {"action": _SWITCH, "help": "tune both learners by random search"},
+    "sizes": {"choices": list(LEARNER_SIZES), "help": "the learners to fit without a search"},
     "strict": {"action": _SWITCH, "help": "fail on unusable rows instead of setting them aside"},
     "both_venues": {"action": _SWITCH, "help": "let every two teams meet at both homes"},
+    "interpolate": {"action": _SWITCH, "help": "rank huge rosters in linear time, to 12 digits"},
+    "shard_rows": {"type": int, "help": "games on which the splits of each tree are chosen"},
+    "percentages": {"type": int, "nargs": "+", "help": "thresholds in percent"},
     "threshold": {"type": float, "help": "probability from which the home team is the pick"},
     "pairing": {"choices": PAIRINGS, "help": "which columns the differences and ratios compare"},
     "seasons": {"type": int, "nargs": "+", "help": "rebuild only these seasons"},
@@ -60,15 +65,20 @@ def _train(
     model_path: str,
     search: bool = True,
     pairing: str = "named",
+    sizes: str = "shallow",
+    shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """Tune, train and save the stacked model, and show its hold-out metrics."""
-    options = train.TrainingOptions(FeatureSet(pairing))
+    features, learners = FeatureSet(pairing), LEARNER_SIZES[sizes]
+    options = train.TrainingOptions(features, learners, shard_rows=shard_rows)
     return train.train(spark, box_scores, model_path, search, options).metrics
 
 
-def _evaluate(spark: SparkSession, box_scores: str, model_path: str, output: str) -> DataFrame:
+def _evaluate(
+    spark: SparkSession, box_scores: str, model_path: str, output: str, threshold: float = THRESHOLD
+) -> DataFrame:
     """Publish every diagnostic table of a saved model, and show the summary."""
-    return evaluate.evaluate(spark, box_scores, model_path, output)["summary"]
+    return evaluate.evaluate(spark, box_scores, model_path, output, threshold)["summary"]
 
 
 def _load(spark: SparkSession, delivery: str, kind: str, output: str) -> DataFrame:
@@ -114,7 +124,7 @@ def _stream_predictions(
 ) -> StreamingQuery:
     """Score arriving Parquet matchups with a saved model, or else with the baseline formula."""
     scorer = saved_model(spark, model_path).load().score if model_path else formula_scorer
-    profiles = materialize(team_profiles(read_box_scores(spark, box_scores)))
+    profiles = read_profiles(spark, box_scores)
     submissions = stream_parquet(spark, matchups, "matchups")
     return predict_submissions(submissions, profiles, scorer, output, interval)
 
@@ -137,14 +147,17 @@ def _stream_settlement(
 
 
 COMMANDS: dict[str, Callable[..., DataFrame | StreamingQuery]] = {
+    "profile": maintain.store_profiles,
     "train": _train,
     "predict": predict.predict,
     "predict-game": predict.predict_game,
     "rank": rank.rank,
     "leaderboard": rank.publish_leaderboard,
     "evaluate": _evaluate,
+    "operating-points": evaluate.operating_points,
     "refresh-season": season.refresh_season,
     "explain": evaluate.explain,
+    "explain-predictions": predict.explain_predictions,
     "backtest": evaluate.backtest,
     "predict-by-formula": predict.predict_by_formula,
     "rank-by-formula": rank.rank_by_formula,

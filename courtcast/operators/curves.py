@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.functions.numbers import correlation, flag, varies
-from courtcast.functions.probability import predicted_class
+from courtcast.functions.probability import THRESHOLD, predicted_class
 from courtcast.operators.joins import skew_join
 from courtcast.operators.metrics import CELLS, case_scores
 from courtcast.operators.ordering import SlicedWindow
@@ -30,7 +30,7 @@ def _descending(by: Sequence[str]) -> SlicedWindow:
     return SlicedWindow(by, [F.desc(PROB)])
 
 
-def quality(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def quality(cases: DataFrame, by: Sequence[str] = (), threshold: float = THRESHOLD) -> DataFrame:
     """Every headline measure in one row; an undefined one is null.
 
     Columns: `cases`, `positives`, `negatives`, `tn`, `fp`, `fn`, `tp`, `accuracy`, `brier`,
@@ -40,10 +40,10 @@ def quality(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     of_class = {0: negatives, 1: positives}
     counts = {"cases": positives + negatives, "positives": positives, "negatives": negatives}
     for cell, (true, predicted) in CELLS.items():
-        counts[cell] = F.when(predicted_class(prob) == predicted, of_class[true])
+        counts[cell] = F.when(predicted_class(prob, threshold) == predicted, of_class[true])
     measures = {name: F.zeroifnull(F.sum(count)) for name, count in counts.items()}
 
-    if_lost, if_won = (case_scores(prob, F.lit(outcome)) for outcome in of_class)
+    if_lost, if_won = (case_scores(prob, F.lit(outcome), threshold) for outcome in of_class)
     for name in if_won:
         total = F.sum(negatives * if_lost[name] + positives * if_won[name])
         measures[name] = F.try_divide(total, measures["cases"])

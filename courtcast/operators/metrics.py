@@ -27,10 +27,10 @@ HISTOGRAM_BINS = 20
 SWEEP_PERCENTAGES = range(0, 101, 5)
 
 
-def case_scores(prob: Column, outcome: Column) -> dict[str, Column]:
+def case_scores(prob: Column, outcome: Column, threshold: float = THRESHOLD) -> dict[str, Column]:
     """What one case contributes to each measure that is a mean over cases."""
     return {
-        "accuracy": (predicted_class(prob) == outcome).cast("double"),
+        "accuracy": (predicted_class(prob, threshold) == outcome).cast("double"),
         "brier": squared_error(prob, outcome),
         "log_loss": log_loss(prob, outcome),
     }
@@ -121,6 +121,25 @@ def threshold_sweep(
     )
 
 
+def operating_points(cases: DataFrame, percentages: Sequence[int]) -> DataFrame:
+    """The confusion counts, accuracy, and both classes' precision and recall at each threshold."""
+    tn, fp, fn, tp = map(F.col, CELLS)
+    games = tn + fp + fn + tp
+    shares = {
+        "accuracy": (tn + tp, games),
+        "home_precision": (tp, tp + fp),
+        "home_recall": (tp, tp + fn),
+        "away_precision": (tn, tn + fn),
+        "away_recall": (tn, tn + fp),
+    }
+    return threshold_sweep(cases, (), percentages).select(
+        "threshold_pct",
+        games.alias("test_games"),
+        *CELLS,
+        *(share_or_zero(*terms).alias(name) for name, terms in shares.items()),
+    )
+
+
 def calibration_bins(
     cases: DataFrame, by: Sequence[str] = (), bins: int = CALIBRATION_BINS
 ) -> DataFrame:

@@ -1,10 +1,14 @@
 """The evaluation jobs: how good a saved model, the baseline formula or a walk forward is."""
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast.concurrency import map_concurrently
 from courtcast.functions.numbers import correlation
+from courtcast.functions.probability import THRESHOLD
 from courtcast.learning.backtest import walk_forward_scores
 from courtcast.learning.importance import permutation_importance
 from courtcast.learning.learners import Learner, RandomForest
@@ -12,70 +16,111 @@ from courtcast.learning.store import SavedModel, saved_model
 from courtcast.operators import curves, metrics
 from courtcast.operators.features import attach_profiles
 from courtcast.operators.games import GAME, labelled_games
+from courtcast.operators.joins import union_all
 from courtcast.operators.profiles import team_profiles
 from courtcast.operators.scoring import formula_scorer
 from courtcast.schemas import LABEL, MARGIN, PROB
-from courtcast.sources.inputs import Source, read_box_scores
+from courtcast.sources.inputs import Source, read_box_scores, read_profiles
 from courtcast.sources.scratch import materialize
 from courtcast.sources.tables import write_table
 
 SCORED_GAME = (*GAME, LABEL, PROB, MARGIN)
 MEASURES = (*metrics.CELLS, "accuracy", "brier", "log_loss", "roc_auc")
+OPERATING_PERCENTAGES = (30, 40, 50, 60, 70)
+
+# Computes one published table from the scored hold-out.
+Diagnostic = Callable[[DataFrame], DataFrame]
 
 
-def holdout_summary(scored: DataFrame) -> DataFrame:
+def holdout_summary(scored: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row: `test_games`, the `MEASURES`, and the correlation of probability and margin."""
     (margin_corr,) = scored.dropna(subset=[MARGIN]).agg(correlation(PROB, MARGIN)).first()
-    return curves.quality(scored).select(
+    return curves.quality(scored, threshold=threshold).select(
         F.col("cases").alias("test_games"),
         *MEASURES,
         F.lit(margin_corr).cast("double").alias("margin_corr"),
     )
 
 
-# The tables that an evaluation publishes, each computed from the scored hold-out.
-DIAGNOSTICS = {
-    "summary": holdout_summary,
-    "confusion_matrix": metrics.confusion_matrix,
-    "classification_report": metrics.classification_report,
-    "calibration_bins": metrics.calibration_bins,
-    "probability_histogram": metrics.probability_histogram,
-    "roc_curve": curves.roc_curve,
-    "precision_recall_curve": curves.precision_recall_curve,
-}
-
-
 def evaluate(
-    spark: SparkSession, box_scores: Source, model_path: str, output: str
+    spark: SparkSession,
+    box_scores: Source,
+    model_path: str,
+    output: str,
+    threshold: float = THRESHOLD,
 ) -> dict[str, DataFrame]:
     """Score the hold-out of the model at `model_path`; see `publish_diagnostics`."""
     saved = saved_model(spark, model_path)
-    profiles = materialize(team_profiles(read_box_scores(spark, box_scores)))
-    return publish_diagnostics(saved, profiles, output)
+    return publish_diagnostics(saved, read_profiles(spark, box_scores), output, threshold)
 
 
 def publish_diagnostics(
-    saved: SavedModel, profiles: DataFrame, output: str
+    saved: SavedModel, profiles: DataFrame, output: str, threshold: float = THRESHOLD
 ) -> dict[str, DataFrame]:
-    """Publish `scored_holdout` and every table of `DIAGNOSTICS` under `output`, and return them.
+    """Publish `scored_holdout` and every diagnostic table under `output`, and return them.
 
     The hold-out games are those saved with the model, with features rebuilt from `profiles`. They
     stay unseen even if the box scores have grown since training.
     """
+    diagnostics = {
+        "summary": partial(holdout_summary, threshold=threshold),
+        "confusion_matrix": partial(metrics.confusion_matrix, threshold=threshold),
+        "classification_report": partial(metrics.classification_report, threshold=threshold),
+        "calibration_bins": metrics.calibration_bins,
+        "probability_histogram": metrics.probability_histogram,
+        "roc_curve": curves.roc_curve,
+        "precision_recall_curve": curves.precision_recall_curve,
+    }
+    return _publish(saved, profiles, output, diagnostics)
+
+
+def operating_points(
+    spark: SparkSession,
+    box_scores: Source,
+    model_path: str,
+    output: str,
+    percentages: Sequence[int] = OPERATING_PERCENTAGES,
+) -> DataFrame:
+    """Judge a saved model's hold-out at several thresholds, given in percent.
+
+    Publishes the result as `<output>/operating_points`, and each threshold's rows of
+    `confusion_matrices` and `classification_reports` beside it.
+    """
+    saved, percentages = saved_model(spark, model_path), sorted(set(percentages))
+    if not percentages or not 0 <= percentages[0] <= percentages[-1] <= 100:
+        raise ValueError("Give one or more thresholds between 0 and 100 percent")
+
+    def at_each(table: Callable[..., DataFrame]) -> Diagnostic:
+        return lambda scored: union_all(
+            table(scored, threshold=pct / 100).select(F.lit(pct).alias("threshold_pct"), "*")
+            for pct in percentages
+        )
+
+    diagnostics = {
+        "operating_points": partial(metrics.operating_points, percentages=percentages),
+        "confusion_matrices": at_each(metrics.confusion_matrix),
+        "classification_reports": at_each(metrics.classification_report),
+    }
+    profiles = read_profiles(spark, box_scores)
+    return _publish(saved, profiles, output, diagnostics)["operating_points"]
+
+
+def _publish(
+    saved: SavedModel, profiles: DataFrame, output: str, diagnostics: dict[str, Diagnostic]
+) -> dict[str, DataFrame]:
     holdout = saved.load().score(attach_profiles(saved.table("holdout"), profiles))
     scored = write_table(holdout.select(*SCORED_GAME), f"{output}/scored_holdout")
 
     def publish(name: str) -> tuple[str, DataFrame]:
-        return name, write_table(DIAGNOSTICS[name](scored), f"{output}/{name}")
+        return name, write_table(diagnostics[name](scored), f"{output}/{name}")
 
-    return {"scored_holdout": scored, **dict(map_concurrently(saved.spark, publish, DIAGNOSTICS))}
+    return {"scored_holdout": scored, **dict(map_concurrently(saved.spark, publish, diagnostics))}
 
 
 def explain(spark: SparkSession, box_scores: Source, model_path: str, output: str) -> DataFrame:
     """Publish each feature's importance to a saved model as `<output>/feature_importance`."""
     saved = saved_model(spark, model_path)
-    profiles = materialize(team_profiles(read_box_scores(spark, box_scores)))
-    holdout = attach_profiles(saved.table("holdout"), profiles)
+    holdout = attach_profiles(saved.table("holdout"), read_profiles(spark, box_scores))
     importance = permutation_importance(saved.load(), holdout)
     return write_table(importance, f"{output}/feature_importance")
 

@@ -5,8 +5,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.learning import stacking
+from courtcast.learning.fitting import fit_and_score
+from courtcast.learning.growth import growth_curves
 from courtcast.learning.importance import permutation_importance
-from courtcast.learning.learners import BoostedTrees, RandomForest, fit_and_score
 from courtcast.learning.margins import predict_margins
 from courtcast.learning.search import BOOSTED_SPACE, FOREST_SPACE
 from courtcast.learning.store import saved_model
@@ -25,18 +26,25 @@ _SCORED = (*GAME, LABEL, "split", PROB)
 
 
 def _sampled(spark: SparkSession, data_dir: str, test_share: Fraction = TEST_SHARE) -> DataFrame:
-    games = labelled_games(read_dataset(spark, data_dir, "team_games"))
+    games = labelled_games(read_dataset(spark, data_dir, "team_games"), counted=True)
     return sampled_games(games, stored_profiles(spark, data_dir), test_share)
 
 
 def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game scored by boosted trees that were fitted on the train games."""
-    return fit_and_score(_sampled(spark, data_dir), BoostedTrees()).select(*_SCORED)
+    learner = stacking.DEFAULT_LEARNERS[stacking.BOOSTED_PROB]
+    return fit_and_score(_sampled(spark, data_dir), learner).select(*_SCORED)
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game scored by a random forest that was fitted on the train games."""
-    return fit_and_score(_sampled(spark, data_dir), RandomForest()).select(*_SCORED)
+    learner = stacking.DEFAULT_LEARNERS[stacking.FOREST_PROB]
+    return fit_and_score(_sampled(spark, data_dir), learner).select(*_SCORED)
+
+
+def ensemble_growth_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of every tree of both base learners, and their quality up to that tree."""
+    return growth_curves(_sampled(spark, data_dir))
 
 
 def search_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +109,12 @@ def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.evaluate(spark, rows, untuned_model_path(spark, data_dir), output)["summary"]
 
 
+def model_operating_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A freshly trained and saved model's hits and misses at five decision thresholds."""
+    rows, output = read_dataset(spark, data_dir, "team_games"), scratch_path(spark, "thresholds")
+    return evaluate.operating_points(spark, rows, untuned_model_path(spark, data_dir), output)
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature contributes to the hold-out quality of a freshly trained model."""
     sampled = _sampled(spark, data_dir)

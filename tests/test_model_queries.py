@@ -6,8 +6,11 @@ from collections import Counter
 import pytest
 
 from courtcast.concurrency import map_concurrently
+from courtcast.plans import predict, rank
 from courtcast.queries.catalog import QUERIES
+from courtcast.queries.common import untuned_model_path
 from courtcast.queries.features import HOME_WIN_LABEL_SQL
+from courtcast.queries.profiles import TEAM_WIN_PCT_SQL
 from tests.support import assert_same_rows, pairwise_auc, run_sql
 
 PER_GAME = ("train_model_untuned", "model_save_load", "score_batch", "out_of_fold_scores")
@@ -15,7 +18,7 @@ PER_GAME = ("train_model_untuned", "model_save_load", "score_batch", "out_of_fol
 
 @pytest.fixture(scope="module")
 def results(spark, small_dir) -> dict[str, list]:
-    names = (*PER_GAME, "evaluate_model")
+    names = (*PER_GAME, "evaluate_model", "model_operating_points")
     rows = map_concurrently(spark, lambda name: QUERIES[name](spark, small_dir).collect(), names)
     return dict(zip(names, rows, strict=True))
 
@@ -41,3 +44,42 @@ def test_evaluation_counts_the_held_out_games(results):
     cells = Counter((g.home_team_won, g.home_win_prob >= 0.5) for g in games if g.split == "test")
     assert summary.test_games == math.ceil(len(games) / 5)
     assert [summary.tn, summary.fp, summary.fn, summary.tp] == [cells[key] for key in sorted(cells)]
+    (even,) = (row for row in results["model_operating_points"] if row.threshold_pct == 50)
+    assert even[1:6] == summary[:5]
+
+
+@pytest.fixture(scope="module")
+def run_with_model(spark, medium_dir, tmp_path_factory):
+    model_path = untuned_model_path(spark, medium_dir)
+
+    def run(job, table):
+        inputs = (f"{medium_dir}/{name}.parquet" for name in ("team_games", table))
+        return job(spark, *inputs, model_path, str(tmp_path_factory.mktemp("output"))).toPandas()
+
+    return run
+
+
+@pytest.fixture(scope="module")
+def win_rates(medium_dir):
+    return dict(run_sql(medium_dir, f"SELECT team, team_win_pct FROM ({TEAM_WIN_PCT_SQL})")[1])
+
+
+def test_predictions_follow_the_lead_in_win_rate_and_are_explained_by_it(run_with_model, win_rates):
+    games = run_with_model(predict.predict, "matchups").set_index("matchup_pos")
+    lead = games.team_home.map(win_rates) - games.team_away.map(win_rates)
+    probs = games.predicted_home_win_prob
+    assert (probs.isna() == lead.isna()).all()
+    assert probs.corr(lead) > 0.85
+
+    explained = run_with_model(predict.explain_predictions, "matchups").set_index("matchup_pos")
+    assert explained.predicted_home_win_prob.to_dict() == probs.dropna().to_dict()
+    effects = explained.filter(like="_effect")
+    assert (effects.sum(axis=1) + explained.base_prob - probs).abs().max() < 1e-9
+    assert explained.base_prob.nunique() == 1 and effects.record_effect.corr(lead) > 0.85
+    assert effects.abs().mean().idxmax() == "record_effect"
+
+
+def test_rankings_follow_the_win_rate(run_with_model, win_rates):
+    ranked = run_with_model(rank.rank, "team_regions")
+    large = ranked[ranked.groupby("roster_id").team.transform("size") >= 20]
+    assert large.win_percentage.corr(large.team.map(win_rates)) > 0.8
