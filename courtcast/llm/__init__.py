@@ -4,10 +4,3 @@ Unless an operator says otherwise, documents have the columns `doc_id` and `text
 an empty one, and an empty table gives an empty result. Where an operator adds columns to its input,
 they replace columns of the same name, and all others pass through untouched.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they run, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

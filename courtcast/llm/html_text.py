@@ -24,7 +24,7 @@ from courtcast.llm.words import AT_PUNCTUATION
 
 
 class Label(Enum):
-    """The verdict of the first pass. Only `GOOD` and `BAD` are final."""
+    """What the first pass makes of a block. Only `GOOD` and `BAD` are final."""
 
     BAD = 0
     DOUBTFUL = 1

@@ -91,7 +91,10 @@ class LineIndex:
         ids = docs.select("doc_id").distinct()
         touched = self.references.join(ids, "doc_id", "semi").select("key").distinct()
         remaining = materialize(self.references.join(ids, "doc_id", "anti"))
-        return self._revised(remaining, _counted(skew_join(touched, remaining, ["key"], "left")))
+        holders = skew_join(remaining, touched, ["key"], "semi")
+        # The bare keys give a count of 0 to those that no document holds any more.
+        recounted = _counted(holders.unionByName(touched, allowMissingColumns=True))
+        return self._revised(remaining, recounted)
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """Like `dedup_lines`, but judged by the documents of the index."""
