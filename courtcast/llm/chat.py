@@ -32,19 +32,21 @@ _CONTROL_OPENER = "|".join(
 
 def escape(text: Column) -> Column:
     """Break up every control string in a text."""
-    return F.regexp_replace(text, rf"(?=[<\[])({_CONTROL_OPENER})", r"$1\\")
+    escaped = F.regexp_replace(text, f"({_CONTROL_OPENER})", r"$1\\")
+    return F.when(text.contains("<") | text.contains("["), escaped).otherwise(text)
 
 
 def unescape(text: Column) -> Column:
     """Undo `escape`."""
-    return F.regexp_replace(text, rf"(?=[<\[])({_CONTROL_OPENER})\\", "$1")
+    restored = F.regexp_replace(text, rf"({_CONTROL_OPENER})\\", "$1")
+    return F.when(text.contains("\\"), restored).otherwise(text)
 
 
 def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Format rows (`conv_id`, `turn`, `role`, `text`) as training examples.
 
     Returns `conv_id`, `part`, `formatted`, `n_messages` and `loss_spans`. Adjacent turns of one
-    role are merged into one message. The spans (`start` from 0, `length`, in code points) cover the
+    role are merged into one message. The spans (`start` from 0, `length`, in UTF-8 bytes) cover the
     assistant's texts and no marker. A conversation is one row with part 0, unless its turn numbers
     reach `turns_per_part`: each such stretch is an example of its own, so that no task has to hold
     an endless conversation.
@@ -88,9 +90,13 @@ def read_turns(formatted: Column) -> Column:
 
 def loss_texts(formatted: Column, loss_spans: Column) -> Column:
     """The texts under the loss mask, unescaped."""
-    return F.transform(
-        loss_spans, lambda span: unescape(F.substring(formatted, span.start + 1, span.length))
-    )
+
+    def cut(data: Column) -> Column:
+        pieces = F.transform(loss_spans, lambda at: F.substring(data, at.start + 1, at.length))
+        return F.transform(pieces, lambda piece: unescape(piece.cast("string")))
+
+    # The one-element array makes Spark encode the example once instead of once per span.
+    return F.flatten(F.transform(F.array(formatted.cast("binary")), cut))
 
 
 def _turn(role: Column, text: Column) -> Column:
@@ -110,12 +116,12 @@ def _with_turn(draft: Column, turn: Column) -> Column:
     texts = F.when(continues, F.array_append(last.texts, turn.text)).otherwise(F.array(turn.text))
     message = F.struct(turn.role.alias("role"), texts.alias("texts"))
 
-    heading = len(START) + F.length(turn.role) + len(SEPARATOR)
+    heading = len(START) + F.octet_length(turn.role) + len(SEPARATOR)
     start = draft.length + F.when(continues, len(NEXT) - len(END)).otherwise(heading)
-    span = F.struct(start.alias("start"), F.length(turn.text).alias("length"))
+    span = F.struct(start.alias("start"), F.octet_length(turn.text).alias("length"))
     return _draft(
         F.concat(earlier, F.array(message)),
-        start + F.length(turn.text) + len(END),
+        start + F.octet_length(turn.text) + len(END),
         F.when(turn.role == LOSS_ROLE, F.concat(draft.spans, F.array(span))).otherwise(draft.spans),
     )
 

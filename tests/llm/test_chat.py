@@ -28,7 +28,8 @@ def test_adjacent_turns_of_a_role_are_merged(spark):
         "<|im_start|>assistant<|im_sep|>😀<|im_next|>Yes?<|im_end|></s>"
     )
     assert example.n_messages == 2
-    assert [example.formatted[at : at + n] for at, n in example.loss_spans] == ["😀", "Yes?"]
+    data = example.formatted.encode()
+    assert [data[at : at + n].decode() for at, n in example.loss_spans] == ["😀", "Yes?"]
 
 
 def test_hostile_texts_and_roles_round_trip(spark):
