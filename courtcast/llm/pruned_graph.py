@@ -65,14 +65,14 @@ def beam_search(
     trail, trail_scores = [], []
     while True:
         # Of the places where a new node was reached, only the one whose mark stays counts.
-        cells = rows * len(points) + reached
-        marks = np.broadcast_to(np.arange(1, reached.shape[1] + 1, dtype=np.uint16), cells.shape)
-        fresh = seen_at[cells] == 0
+        cells = (rows * len(points) + reached).ravel()
+        places = np.flatnonzero(seen_at.take(cells) == 0)
+        cells, marks = cells[places], (places % reached.shape[1] + 1).astype(np.uint16)
         seen_at[cells] = marks
-        fresh &= seen_at[cells] == marks
-        products = (points.take(reached * fresh, axis=0) @ queries[:, :, None])[..., 0]
+        products = _products(points, queries, reached, places[seen_at.take(cells) == marks])
+        fresh = products > -np.inf
 
-        scores = np.hstack([scores, np.where(fresh, products, -np.inf)])
+        scores = np.hstack([scores, products])
         best = np.argpartition(scores, -width, axis=1)[:, -width:]
         scores = scores[rows, best]
         beam = np.hstack([beam, reached])[rows, best]
@@ -100,26 +100,45 @@ def robust_prune(
     rows = np.arange(len(nodes))
     products = (points[proposed] @ points[nodes, :, None])[..., 0]
     proposed = proposed[rows[:, None], np.argsort(-products, axis=1)]
-    directions = _directions(points[proposed])
-    distances = _squared_distances(directions, _directions(points[nodes, None]))[..., 0]
-    between = _squared_distances(directions, directions)
+    directions = _directions(points, proposed)
+    distances = _squared_distances(np.vecdot(directions, _directions(points, nodes[:, None])))
+    cosines = directions @ directions.mT
     occlusion = np.where(proposed == nodes[:, None], np.inf, 0.0)
     kept = np.empty((len(nodes), shape.degree), np.int32)
     for place in range(shape.degree):
         dropped = occlusion >= shape.relaxation**2
         pick = np.add(occlusion >= 1, dropped, dtype=np.int8).argmin(axis=1)
         kept[:, place] = np.where(dropped[rows, pick], nodes, proposed[rows, pick])
-        np.maximum(occlusion, distances / between[rows, pick], out=occlusion)
+        np.maximum(occlusion, distances / _squared_distances(cosines[rows, pick]), out=occlusion)
         occlusion[rows, pick] = np.inf
     return kept
 
 
-def _directions(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.sqrt(np.einsum("...i,...i", vectors, vectors))[..., None]
+def _products(
+    points: np.ndarray, queries: np.ndarray, reached: np.ndarray, places: np.ndarray
+) -> np.ndarray:
+    """Each query's products with its row of nodes at these flat places, else minus infinity.
+
+    Query by query, the vectors that are gathered stay in the processor's cache.
+    """
+    nodes, found = reached.ravel()[places], np.empty(len(places))
+    bounds = np.searchsorted(places, np.arange(len(queries) + 1) * reached.shape[1]).tolist()
+    for query, start, stop in zip(queries, bounds, bounds[1:], strict=False):
+        if start < stop:
+            points.take(nodes[start:stop], axis=0).dot(query, out=found[start:stop])
+    products = np.full(reached.size, -np.inf)
+    products[places] = found
+    return products.reshape(reached.shape)
+
+
+def _directions(points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    vectors = points.take(nodes, axis=0)
+    vectors *= np.vecdot(vectors, vectors)[..., None] ** -0.5
+    return vectors
 
 
-def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.maximum(2 - 2 * (left @ right.mT), 1e-18)
+def _squared_distances(cosines: np.ndarray) -> np.ndarray:
+    return np.maximum(2 - 2 * cosines, 1e-18)
 
 
 def _add_reverse_edges(
