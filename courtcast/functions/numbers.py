@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,6 +30,11 @@ def share_or_zero(part: Column | str, whole: Column | str) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def copies_of(rows: DataFrame) -> Column:
+    """How many equal rows each row stands for: its `copies`, or 1 if they are not counted."""
+    return F.col("copies") if "copies" in rows.columns else F.lit(1).cast("long")
+
+
 def weighted_mean(value: Column, weight: Column) -> Column:
     """Aggregate: the weighted mean of the non-null values, null without any."""
     return F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))

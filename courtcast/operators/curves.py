@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.functions.numbers import correlation, flag, varies
+from courtcast.functions.numbers import copies_of, correlation, flag, varies
 from courtcast.functions.probability import THRESHOLD, predicted_class
 from courtcast.operators.joins import skew_join
 from courtcast.operators.metrics import CELLS, case_scores
@@ -19,10 +19,10 @@ from courtcast.sources.scratch import materialize
 
 
 def class_counts(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The `positives` (home wins) and `negatives` at each distinct probability."""
+    """The `positives` (home wins) and `negatives` at each distinct probability, with copies."""
     return cases.groupBy(*by, PROB).agg(
-        F.count_if(F.col(LABEL) == 1).alias("positives"),
-        F.count_if(F.col(LABEL) == 0).alias("negatives"),
+        F.sum(flag(F.col(LABEL) == 1) * copies_of(cases)).alias("positives"),
+        F.sum(flag(F.col(LABEL) == 0) * copies_of(cases)).alias("negatives"),
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtcast.functions.numbers import copies_of, flag
 from courtcast.operators.features import FeatureSet
 from courtcast.operators.joins import union_all
 from courtcast.operators.ordering import SlicedWindow
@@ -25,11 +26,11 @@ def feature_drift(
     """
     values = F.posexplode(F.array(*(F.round(name, _DECIMALS) for name in features.names)))
     marked = union_all(
-        df.select(F.lit(name).alias("set"), values.alias("slot", "value"))
+        df.select(F.lit(name), copies_of(df), values).toDF("set", "copies", "slot", "value")
         for name, df in zip(_SETS, (train, matchups), strict=True)
     )
     counts = marked.groupBy("slot", "value").agg(
-        *(F.count_if(F.col("set") == name).alias(name) for name in _SETS)
+        *(F.sum(flag(F.col("set") == name) * F.col("copies")).alias(name) for name in _SETS)
     )
     known = F.col("value").isNotNull()
     running = SlicedWindow(["slot"], ["value"]).accumulate(

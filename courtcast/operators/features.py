@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtcast.functions.numbers import correlation, finite
+from courtcast.functions.numbers import copies_of, finite, weighted_mean
 from courtcast.operators.games import GAME, labelled_games
 from courtcast.operators.joins import prefix_columns, skew_join
 from courtcast.operators.profiles import PROFILE
@@ -99,31 +99,50 @@ def training_features(
     profiles: DataFrame,
     features: FeatureSet = FeatureSet(),
     label: str = LABEL,
+    counted: bool = False,
 ) -> DataFrame:
     """One row per played game: its id, both teams, the `label` (or `point_diff`) and the features.
 
     Profiles built from the same box scores include each game's own result. Pass profiles of
-    earlier games to avoid that.
+    earlier games to avoid that. With `counted`, a row stands for `copies` equal games.
     """
-    games = attach_profiles(labelled_games(box_scores), profiles)
-    return features.add_to(games).selectExpr(*GAME, label, *features.names)
+    games = attach_profiles(labelled_games(box_scores, counted=counted), profiles)
+    counts = ["copies"] if counted else []
+    return features.add_to(games).selectExpr(*GAME, label, *features.names, *counts)
 
 
 def feature_summary(games: DataFrame, features: FeatureSet = FeatureSet()) -> DataFrame:
     """One row per feature: missing values, range, spread and correlation with the label."""
     names = features.names
+    values = games.select(
+        LABEL, copies_of(games).alias("each"), F.posexplode(F.array(*names)).alias("slot", "value")
+    )
+    # Rows of one label and weight are measured by Spark's own aggregates, and then pooled.
+    parts = values.groupBy("slot", LABEL, "each").agg(
+        (F.count("value") * F.col("each")).alias("size"),
+        (F.count_if(F.col("value").isNull()) * F.col("each")).alias("nulls"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.avg("value").alias("mean"),
+        F.var_pop("value").alias("variance"),
+    )
+    size, mean, feature = F.col("size"), F.col("mean"), Window.partitionBy("slot")
+    overall = F.try_divide(F.sum(mean * size).over(feature), F.sum(size).over(feature))
+    offset, rate = F.col("offset"), weighted_mean(F.col(LABEL), size)
+    spread = F.sqrt(weighted_mean(F.col("variance") + offset * offset, size))
+    covariance = weighted_mean(offset * F.col(LABEL), size)
+    label_corr = F.try_divide(covariance, spread * F.sqrt(rate * (1 - rate)))
     measured = (
-        games.select(LABEL, F.posexplode(F.array(*names)).alias("slot", "value"))
-        .withColumn(LABEL, F.when(F.col("value").isNotNull(), F.col(LABEL)))
+        parts.withColumn("offset", mean - overall)
         .groupBy("slot")
         .agg(
-            F.count("value").alias("known"),
-            F.count_if(F.col("value").isNull()).alias("missing"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.avg("value").alias("mean_value"),
-            F.stddev_pop("value").alias("std_value"),
-            correlation("value", LABEL).alias("label_corr"),
+            F.sum(size).alias("known"),
+            F.sum("nulls").alias("missing"),
+            F.min("low").alias("min_value"),
+            F.max("high").alias("max_value"),
+            weighted_mean(mean, size).alias("mean_value"),
+            spread.alias("std_value"),
+            F.when(F.min("low") < F.max("high"), label_corr).alias("label_corr"),
         )
     )
     slots = games.sparkSession.range(1).select(F.posexplode(F.lit(names)).alias("slot", "feature"))

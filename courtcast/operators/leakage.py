@@ -14,9 +14,9 @@ from courtcast.schemas import LABEL, PROB
 from courtcast.sources.scratch import materialize
 
 
-def pregame_games(box_scores: DataFrame) -> DataFrame:
+def pregame_games(box_scores: DataFrame, counted: bool = False) -> DataFrame:
     """The labelled games with valid dates, with each side's profile as of the eve of its row."""
-    games = labelled_games(dated_rows(box_scores), ["game_date"])
+    games = labelled_games(dated_rows(box_scores), ["game_date"], counted)
     return attach_profiles(games, materialize(pregame_profiles(box_scores)), by=["game_date"])
 
 
@@ -25,13 +25,13 @@ def leakage_report(box_scores: DataFrame, scorer: Scorer) -> DataFrame:
 
     Only the second row is what the scorer can achieve on games that are still to be played.
     """
-    games = labelled_games(dated_rows(box_scores))
+    games = labelled_games(dated_rows(box_scores), counted=True)
     views = {
         "whole_table": attach_profiles(games, materialize(team_profiles(box_scores))),
-        "pregame": pregame_games(box_scores),
+        "pregame": pregame_games(box_scores, counted=True),
     }
     cases = union_all(
-        scorer(profiled).select(F.lit(name).alias("profiles"), PROB, LABEL)
+        scorer(profiled).select(F.lit(name).alias("profiles"), PROB, LABEL, "copies")
         for name, profiled in views.items()
     )
     return quality(cases, ["profiles"]).selectExpr(

@@ -6,6 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtcast.functions.numbers import copies_of
 from courtcast.operators.ordering import SlicedWindow
 from courtcast.schemas import LABEL, SEED
 from courtcast.session import shuffle_partitions
@@ -41,9 +42,8 @@ def assign_samples(
     for that many games, and is returned that often.
     """
     columns = games.drop("copies").columns
-    copies = F.sum("copies") if "copies" in games.columns else F.count("*")
     line = SlicedWindow([LABEL], ["_draw", *sorted(columns)])
-    counted = games.groupBy(*columns).agg(copies.alias("_copies"))
+    counted = games.groupBy(*columns).agg(F.sum(copies_of(games)).alias("_copies"))
     sliced = line.slice(counted.withColumn("_draw", F.xxhash64(F.lit(seed), "game_id")))
     classes = sliced.groupBy(LABEL).agg(F.sum("_copies"), F.max("_copies")).collect()
     class_sizes = {label: size for label, size, _ in classes}

@@ -196,7 +196,8 @@ def leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, range, spread and label correlation of each feature."""
-    return features.feature_summary(training_features(spark, data_dir))
+    rows, profiles = read_dataset(spark, data_dir, "team_games"), stored_profiles(spark, data_dir)
+    return features.feature_summary(features.training_features(rows, profiles, counted=True))
 
 
 FEATURE_SUMMARY_SQL = f"WITH features AS MATERIALIZED ({TRAINING_FEATURES_SQL})" + "UNION ALL".join(
@@ -216,7 +217,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, matchups = (read_dataset(spark, data_dir, name) for name in ("team_games", "matchups"))
     profiles = stored_profiles(spark, data_dir)
     ahead = _NAMED.add_to(matchup_games(matchups, profiles).where(both_teams_known()))
-    return drift.feature_drift(features.training_features(rows, profiles), ahead)
+    return drift.feature_drift(features.training_features(rows, profiles, counted=True), ahead)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

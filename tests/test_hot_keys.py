@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from courtcast.operators import games, profiles
+from courtcast.operators import features, games, profiles
 from courtcast.operators.joins import TILE, shared_links, skew_join, tile_sides, tiled_self_join
+from courtcast.operators.leakage import leakage_report
 from courtcast.operators.ordering import SLICE, SlicedWindow, top_per_group
 from courtcast.operators.sampling import assign_samples
+from courtcast.operators.scoring import formula_scorer
 from tests.support import assert_same_rows, box_scores, by_key, final_plan, frame, game, settings
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -129,6 +131,16 @@ def test_counted_games_are_split_like_the_games_that_they_stand_for(spark):
     assert_same_rows(assign_samples(counted).collect(), assign_samples(plain).collect())
 
 
+def test_summaries_weigh_the_copies_of_a_game_without_making_them(spark):
+    copy = F.explode(F.sequence(F.lit(1), F.expr("if(game_id = 'won', 100000, 200000)")))
+    won, lost = game("won", "a", "b", 2, 1, rest_days=6), game("lost", "a", "b", 1, 2, rest_days=1)
+    rows = box_scores(spark, won, lost).withColumn("copy", copy)
+    counted = features.training_features(rows, profiles.team_profiles(rows), counted=True)
+    rest = by_key(features.feature_summary(counted), "feature")["home_rest_days"]
+    assert rest[2:] == pytest.approx((5e10, 0, 1, 6, 2, 2, 1))
+    assert [row.games for row in leakage_report(rows, formula_scorer).collect()] == [5e10] * 2
+
+
 def test_slices_can_be_sized_by_rows_whatever_the_shuffle_setting(spark, skewed):
     with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
         sliced = SlicedWindow(["key"], ["id"]).slice(skewed, slice_rows=1000)
