@@ -9,7 +9,7 @@ import itertools
 import warnings
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from courtcast.llm.columns import or_empty, unused_name
@@ -126,20 +126,27 @@ def _rake(
 
     gaps = dict.fromkeys(targets, 1.0)
     for key in itertools.islice(itertools.cycle(targets), max_sweeps * len(targets)):
-        margins = cells.select(key, "weight").unionByName(goals[key], allowMissingColumns=True)
-        factor = F.coalesce(F.try_divide(F.sum("goal"), F.sum("weight")), F.lit(1.0))
-        factors = materialize(margins.groupBy(key).agg(factor.alias("factor")))
-        gaps[key] = factors.select(F.max(F.abs(F.col("factor") - 1))).first()[0]
-        if gaps[key] > TOLERANCE:
-            joined = skew_join(cells, factors, [key], "inner")
-            scaled = joined.withColumn("weight", F.col("weight") * F.col("factor"))
-            cells = materialize(scaled.drop("factor"))
-        elif max(gaps.values()) <= TOLERANCE:
+        cells, gaps[key] = _scaled_to(cells, key, goals[key])
+        if max(gaps.values()) <= TOLERANCE:
             return cells
     warnings.warn(f"The targets are still up to {max(gaps.values()):.2%} apart", stacklevel=3)
     return cells
 
 
+def _scaled_to(cells: DataFrame, key: str, goals: DataFrame) -> tuple[DataFrame, float]:
+    """The cells with weights that meet one dimension's goals, and the largest relative change."""
+    margins = cells.select(key, "weight").unionByName(goals, allowMissingColumns=True)
+    factor = F.coalesce(F.try_divide(F.sum("goal"), F.sum("weight")), F.lit(1.0))
+    change = Observation()
+    scaled = materialize(
+        skew_join(cells, margins.groupBy(key).agg(factor.alias("factor")), [key], "inner")
+        .observe(change, F.max(F.abs(F.col("factor") - 1)).alias("largest"))
+        .withColumn("weight", F.col("weight") * F.col("factor"))
+        .drop("factor")
+    )
+    return scaled, change.get["largest"]
+
+
 def _goals(cells: DataFrame, key: str, target: Target, total: int, token_share: float) -> DataFrame:
     """The tokens that the sample should have of each value of one dimension."""
     weight = target(F.col(key)[0], F.sum("tokens") / total)
