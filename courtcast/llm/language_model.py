@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from courtcast.llm.columns import utf8
 from courtcast.llm.log_bilinear import END, LogBilinear, Trainer
-from courtcast.llm.vocabulary import Units, count_tokens, frequent_tokens
-from courtcast.llm.words import AT_WHITE_SPACE, Words, offsets, text_groups
+from courtcast.llm.vocabulary import Units, count_tokens, frequent_tokens, word_groups
+from courtcast.llm.words import Words, offsets
 from courtcast.operators.joins import skew_join
 from courtcast.sources.scratch import materialize
 
@@ -88,8 +88,7 @@ class LanguageModel:
 
         @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in _TEXT_SUMS.items()))
         def score_tokens(texts: pa.Array) -> pa.Array:
-            groups = (Words(group, AT_WHITE_SPACE) for group in text_groups(texts))
-            sums = [_sums(words, units, network, shared.value) for words in groups]
+            sums = [_sums(words, units, network, shared.value) for words in word_groups(texts)]
             return pa.concat_arrays(sums)
 
         return score_tokens(utf8("text")).alias("sums")
@@ -121,8 +120,7 @@ def _train_stage(
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer = Trainer(start, rate, [*seed, TaskContext.get().partitionId()])
         for batch in batches:
-            for group in text_groups(batch["text"]):
-                words = Words(group, AT_WHITE_SPACE)
+            for words in word_groups(batch["text"]):
                 coded = words.words.dictionary_encode()
                 numbers = units.number(coded.dictionary)[coded.indices.to_numpy()]
                 trainer.learn(*start.sequence(numbers, words.bounds))

@@ -5,6 +5,9 @@ vector. A unit's logit is its own vector's product with that prediction, plus it
 Teh, "A fast and simple algorithm for training neural probabilistic language models" (2012).
 """
 
+import functools
+import math
+import operator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +18,11 @@ END = 0
 _STRIP = 16
 _STRIPS_PER_STEP = 64
 _NOISE_SAMPLES = 16
-_ROWS_PER_PRODUCT = 512
+_PLACES_AT_ONCE = 2048
+_PLACES_PER_PRODUCT = 32
+_PRODUCTS_IN_CACHE = 8
+_CACHE_LINE_BYTES = 64
+_SAFE_EXPONENT = 40
 
 
 @dataclass(frozen=True)
@@ -54,19 +61,21 @@ class LogBilinear:
     def log_probabilities(self, padded: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The natural log-probability of the unit at each place, normalised over all units."""
         vectors, matrices, offsets = self._parts()
-        outputs = np.vstack([vectors.T, offsets + np.log(self.unigram)]).astype(np.float32)
-        histories = sliding_window_view(padded, self.context)
-        ones = np.ones(len(vectors), np.float32)
-        result = np.empty(len(places))
-        for start in range(0, len(places), _ROWS_PER_PRODUCT):
-            at = places[start : start + _ROWS_PER_PRODUCT]
-            predicted = np.ones((len(at), self.dimensions + 1), np.float32)
-            history = vectors.take(histories[at - self.context], axis=0)
-            predicted[:, :-1] = history.reshape(len(at), -1) @ matrices
-            logits = predicted @ outputs
-            logits -= logits.max(axis=1, keepdims=True)
-            own = logits[np.arange(len(at)), padded[at]]
-            result[start : start + len(at)] = own - np.log(np.exp(logits, out=logits) @ ones)
+        biases = offsets + np.log(self.unigram)
+        # What each unit adds to the prediction from each position, the nearest last.
+        additions = vectors @ matrices.reshape(self.context, self.dimensions, self.dimensions)
+        result = biases[padded[places]]
+        for start in range(0, len(places), _PLACES_AT_ONCE):
+            at = places[start : start + _PLACES_AT_ONCE]
+            terms = (additions[i].take(padded[at + i], axis=0) for i in range(-self.context, 0))
+            predicted = functools.reduce(operator.iadd, terms)
+            normalisers = _log_normalisers(predicted, vectors, biases)
+            # Training keeps them near 0, so the slow, safe way is hardly ever needed.
+            if not np.abs(normalisers).max() < _SAFE_EXPONENT:
+                predicted = predicted.astype(np.float64)
+                normalisers = np.logaddexp.reduce(predicted @ vectors.T + biases, axis=1)
+            own = np.vecdot(predicted, vectors.take(padded[at], axis=0))
+            result[start : start + len(at)] += own - normalisers
         return result
 
     def gradient(self, strips: np.ndarray, counted: np.ndarray, noise: np.ndarray) -> np.ndarray:
@@ -77,32 +86,35 @@ class LogBilinear:
         """
         vectors, matrices, offsets = self._parts()
         context, length = self.context, counted.shape[1]
-        units = np.hstack([strips, noise])
+        # Arrays run by place, then strip, so that the histories are overlapping views.
+        units, counted = np.vstack([strips.T, noise.T]), counted.T
         embedded = vectors.take(units, axis=0)
         real, fake = slice(context, context + length), slice(context + length, None)
-        history = np.concatenate([embedded[:, i : i + length] for i in range(context)], axis=2)
-        predicted = history @ matrices
+        stacked = embedded[: context + length - 1].mT.reshape(-1, len(strips))
+        histories = sliding_window_view(stacked, len(matrices), axis=0)[:: self.dimensions]
+        predicted = histories @ matrices
 
         # The noise has the frequencies that the biases start from, so they cancel in the odds.
-        shifts = offsets[units] - np.float32(np.log(noise.shape[1]))
-        real_odds = np.einsum("std,std->st", predicted, embedded[:, real]) + shifts[:, real]
-        fake_odds = predicted @ embedded[:, fake].mT + shifts[:, None, fake]
+        shifts = offsets[units] - math.log(noise.shape[1])
+        by_strip, fakes = predicted.swapaxes(0, 1), embedded[fake].swapaxes(0, 1)
+        real_odds = np.vecdot(predicted, embedded[real]) + shifts[real]
+        fake_odds = by_strip @ fakes.mT.copy() + shifts[fake].T[:, None]
         d_real = (_sigmoid(real_odds) - 1) * counted
-        d_fake = _sigmoid(fake_odds) * counted[..., None]
+        d_fake = _sigmoid(fake_odds) * counted.T[..., None]
 
-        d_predicted = d_real[..., None] * embedded[:, real] + d_fake @ embedded[:, fake]
+        d_predicted = d_real[..., None] * embedded[real]
+        d_predicted += (d_fake @ fakes).swapaxes(0, 1)
         d_embedded = np.zeros_like(embedded)
-        d_embedded[:, real] = d_real[..., None] * predicted
-        d_embedded[:, fake] = d_fake.mT @ predicted
-        for i, matrix in enumerate(np.split(matrices, context)):
-            d_embedded[:, i : i + length] += d_predicted @ matrix.T
-
-        cells = units[..., None] * self.dimensions + np.arange(self.dimensions)
-        d_vectors = np.bincount(cells.ravel(), d_embedded.ravel(), vectors.size)
-        d_matrices = history.reshape(counted.size, -1).T @ d_predicted.reshape(counted.size, -1)
-        d_odds = np.hstack([d_real, d_fake.sum(axis=1)])
-        d_offsets = np.bincount(units[:, context:].ravel(), d_odds.ravel(), len(offsets))
-        return np.concatenate([d_vectors, d_matrices.ravel(), d_offsets], dtype=vectors.dtype)
+        np.multiply(d_real[..., None], predicted, out=d_embedded[real])
+        np.matmul(d_fake.mT, by_strip, out=d_embedded[fake].swapaxes(0, 1))
+        for i, transposed in enumerate(matrices.reshape(context, -1, self.dimensions).mT.copy()):
+            d_embedded[i : i + length] += d_predicted @ transposed
+
+        d_vectors = _sum_by_unit(d_embedded, units, len(vectors))
+        d_matrices = (histories.mT @ d_predicted).sum(axis=0).ravel()
+        d_odds = np.vstack([d_real, (np.ones(length, d_fake.dtype) @ d_fake).T])
+        d_offsets = np.bincount(units[context:].ravel(), d_odds.ravel(), len(offsets))
+        return np.concatenate([d_vectors, d_matrices, d_offsets], dtype=vectors.dtype)
 
     def _parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         units = len(self.unigram)
@@ -129,7 +141,9 @@ class Trainer:
         counted[places] = 1
         counted = counted[context:].reshape(-1, _STRIP)
         strips = sliding_window_view(padded, context + _STRIP)[::_STRIP]
-        noise = self._random.choice(len(unigram), (len(strips), _NOISE_SAMPLES), p=unigram)
+        draws = self._random.multinomial(len(strips) * _NOISE_SAMPLES, unigram)
+        noise = self._random.permutation(np.repeat(np.arange(len(unigram), dtype=np.int32), draws))
+        noise = noise.reshape(len(strips), -1)
         order = self._random.permutation(len(strips))
         for batch in np.array_split(order, max(1, len(order) // _STRIPS_PER_STEP)):
             self._step(self.model.gradient(strips[batch], counted[batch], noise[batch]))
@@ -143,5 +157,37 @@ class Trainer:
         self.model.parameters[:] -= rate * self._mean / (np.sqrt(self._square) + 0.01)
 
 
+def _log_normalisers(predicted: np.ndarray, vectors: np.ndarray, biases: np.ndarray) -> np.ndarray:
+    """For each predicted vector, the logarithm of the sum of exp(logit) over all units.
+
+    This is most of the cost of scoring. So the logits are made in small products that stay in the
+    processor's cache, in base 2, whose exponential is cheapest, and with the biases as factors.
+    """
+    shape = (_PRODUCTS_IN_CACHE, _PLACES_PER_PRODUCT, vectors.shape[1])
+    rows = np.resize(predicted, (math.ceil(predicted.size / math.prod(shape)), *shape))
+    batches = np.divide(rows.mT, math.log(2), out=_aligned(rows.mT.shape))
+    logits = _aligned((_PRODUCTS_IN_CACHE, len(vectors), _PLACES_PER_PRODUCT))
+    with np.errstate(all="ignore"):
+        factors = np.exp(biases, dtype=np.float32)
+        sums = [factors @ np.exp2(np.matmul(vectors, b, out=logits), out=logits) for b in batches]
+        return np.log(np.ravel(sums)[: len(predicted)])
+
+
+def _aligned(shape: tuple[int, ...]) -> np.ndarray:
+    """An empty array of floats that starts on a cache line, which vector instructions favour."""
+    size = 4 * math.prod(shape)
+    room = np.empty(size + _CACHE_LINE_BYTES, np.uint8)
+    return room[-room.ctypes.data % _CACHE_LINE_BYTES :][:size].view(np.float32).reshape(shape)
+
+
+def _sum_by_unit(vectors: np.ndarray, units: np.ndarray, count: int) -> np.ndarray:
+    """The sum of each unit's vectors, laid end to end. As complex numbers, two add up at once."""
+    packed = vectors if vectors.shape[-1] % 2 else vectors.view(np.result_type(vectors, 1j))
+    sums = np.zeros(count * packed.shape[-1], packed.dtype)
+    cells = np.arange(len(sums)).reshape(count, -1).take(units, axis=0)
+    np.add.at(sums, cells.ravel(), packed.ravel())
+    return sums.view(vectors.dtype)
+
+
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)

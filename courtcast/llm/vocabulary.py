@@ -11,27 +11,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.llm.columns import utf8
-from courtcast.llm.words import AT_WHITE_SPACE, GROUP_BYTES, Words, text_groups
+from courtcast.llm.words import AT_WHITE_SPACE, Words, text_groups
 
 # The token that ends every text. No word can be white space.
 END_TOKEN = " "
 
+_GROUP_BYTES = 2 << 20
 _ENDING_LENGTH = 2
 _LONGEST_COLLECTED_WORD = 64
 
 
+def word_groups(texts: pa.Array) -> Iterator[Words]:
+    """The words of a batch of texts, in runs so small that their working arrays are reused."""
+    return (Words(group, AT_WHITE_SPACE) for group in text_groups(texts, _GROUP_BYTES))
+
+
 def count_tokens(docs: DataFrame) -> DataFrame:
     """The `count` of every `token`: words between white space, with A-Z lower-cased, and ends."""
 
-    def count_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"token": [END_TOKEN], "count": [batch.num_rows]})
-            for texts in text_groups(batch["text"], 2 * GROUP_BYTES):
-                tokens, counts = Words(texts, AT_WHITE_SPACE).words.value_counts().flatten()
-                yield pa.record_batch({"token": tokens.cast(pa.string()), "count": counts})
+            words = pa.chunked_array([group.words for group in word_groups(batch["text"])])
+            tokens, counts = words.value_counts().flatten()
+            yield pa.record_batch({"token": tokens.cast(pa.string()), "count": counts})
 
     texts = docs.select(utf8("text").alias("text"))
-    partial = texts.mapInArrow(count_groups, "token string, count long")
+    partial = texts.mapInArrow(count_batches, "token string, count long")
     return partial.groupBy("token").agg(F.sum("count").alias("count"))
 
 

@@ -2,6 +2,7 @@ import math
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -61,7 +62,8 @@ def test_unseen_texts_beat_the_base_and_their_own_reversal(spark, model):
     assert [row.score for row in copies] == pytest.approx([forward.score] * 2)
 
 
-def test_probabilities_of_all_tokens_sum_to_one(model):
+@pytest.mark.parametrize("scale", [1, 6], ids=["as trained", "overflowing logits"])
+def test_probabilities_of_all_tokens_sum_to_one(model, scale):
     counts = model.counts.where("token <> ' '").toArrow()
     units = model.units.number(counts["token"].combine_chunks())
     masses = np.bincount(units, counts["count"].to_numpy() + 1, len(model.units.masses))
@@ -71,30 +73,33 @@ def test_probabilities_of_all_tokens_sum_to_one(model):
 
     history = [3, 1, 4, 1, 5]
     padded = np.concatenate([[*history, unit] for unit in range(len(masses))])
-    log_probabilities = model.network.log_probabilities(padded, np.arange(5, len(padded), 6))
+    network = replace(model.network, parameters=scale * model.network.parameters)
+    log_probabilities = network.log_probabilities(padded, np.arange(5, len(padded), 6))
     assert np.exp(log_probabilities).sum() == pytest.approx(1, abs=1e-5)
 
 
-def test_gradient_is_that_of_the_noise_contrastive_loss():
+@pytest.mark.parametrize("dimensions", [3, 4])
+def test_gradient_is_that_of_the_noise_contrastive_loss(dimensions):
     draw = np.random.default_rng(0)
-    unigram, parameters = np.array([0.4, 0.3, 0.2, 0.1]), draw.normal(0, 0.5, 4 * 3 + 2 * 3 * 3 + 4)
+    unigram = np.array([0.4, 0.3, 0.2, 0.1])
+    parameters = draw.normal(0, 0.5, (4 + 2 * dimensions) * dimensions + 4)
     strips, noise = draw.integers(4, size=(3, 6)), draw.integers(4, size=(3, 5))
     counted = draw.integers(2, size=(3, 4)).astype(float)
 
     def loss(values):
-        vectors, matrices = values[:12].reshape(4, 3), values[12:30].reshape(2, 3, 3)
+        vectors, *matrices = np.split(values[:-4].reshape(-1, dimensions), [4, 4 + dimensions])
         total = 0
         for strip, place in np.argwhere(counted):
             first, second, real = strips[strip, place : place + 3]
             predicted = vectors[first] @ matrices[0] + vectors[second] @ matrices[1]
-            model = np.exp(vectors @ predicted + values[30:]) * unigram
+            model = np.exp(vectors @ predicted + values[-4:]) * unigram
             is_real = model / (model + 5 * unigram)
             total -= np.log(is_real[real]) + np.log(1 - is_real[noise[strip]]).sum()
         return total
 
     steps = np.eye(len(parameters)) * 1e-6
     numeric = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in steps]
-    gradient = LogBilinear(unigram, 2, 3, parameters).gradient(strips, counted, noise)
+    gradient = LogBilinear(unigram, 2, dimensions, parameters).gradient(strips, counted, noise)
     assert gradient == pytest.approx(numeric, abs=1e-5)
 
 
