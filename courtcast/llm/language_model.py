@@ -147,20 +147,20 @@ def _sums(words: Words, units: Units, network: LogBilinear, frequent: pa.Table)
     coded = words.words.dictionary_encode()
     codes = coded.indices.to_numpy()
     listed = pc.index_in(coded.dictionary, frequent["token"].cast(coded.dictionary.type))
-    counts = frequent["count"].take(listed).fill_null(0).to_numpy()[codes]
-    rare = np.flatnonzero(counts == 0)
-    counts = np.insert(counts, words.bounds[1:], units.masses[END] - 1)
-
-    padded, places = network.sequence(units.number(coded.dictionary)[codes], words.bounds)
-    log_units = network.log_probabilities(padded, places) - np.log(units.masses)[padded[places]]
+    counts = frequent["count"].take(listed).fill_null(0).to_numpy()
+    rare = np.flatnonzero((counts == 0).take(codes))
+    rare_bounds = np.searchsorted(rare, words.bounds)
+    log_counts = np.log10(np.append(counts + 1, units.masses[END]))
+
+    padded, places = network.sequence(units.number(coded.dictionary).take(codes), words.bounds)
+    log_units = network.log_probabilities(padded, places)
+    log_units -= np.log(units.masses).take(padded.take(places))
     firsts = offsets(words.counts + 1)[:-1]
     columns = [
         words.counts + 1,
-        np.add.reduceat(counts > 0, firsts, dtype=np.int64),
-        np.add.reduceat(np.log10(counts + 1), firsts),
+        words.counts - np.diff(rare_bounds) + (units.masses[END] > 1),
+        np.add.reduceat(log_counts.take(np.insert(codes, words.bounds[1:], len(counts))), firsts),
         np.add.reduceat(log_units, firsts) / math.log(10),
-        pa.ListArray.from_arrays(
-            np.searchsorted(rare, words.bounds), words.words.take(rare).cast(pa.string())
-        ),
+        pa.ListArray.from_arrays(rare_bounds, words.words.take(rare).cast(pa.string())),
     ]
     return pa.StructArray.from_arrays(columns, list(_TEXT_SUMS))

@@ -164,7 +164,8 @@ def _log_normalisers(predicted: np.ndarray, vectors: np.ndarray, biases: np.ndar
     processor's cache, in base 2, whose exponential is cheapest, and with the biases as factors.
     """
     shape = (_PRODUCTS_IN_CACHE, _PLACES_PER_PRODUCT, vectors.shape[1])
-    rows = np.resize(predicted, (math.ceil(predicted.size / math.prod(shape)), *shape))
+    missing = -len(predicted) % (_PRODUCTS_IN_CACHE * _PLACES_PER_PRODUCT)
+    rows = (np.pad(predicted, [(0, missing), (0, 0)]) if missing else predicted).reshape(-1, *shape)
     batches = np.divide(rows.mT, math.log(2), out=_aligned(rows.mT.shape))
     logits = _aligned((_PRODUCTS_IN_CACHE, len(vectors), _PLACES_PER_PRODUCT))
     with np.errstate(all="ignore"):

@@ -1,5 +1,6 @@
 """Exact token counts of a corpus, and the bounded set of units that a neural model predicts."""
 
+import itertools
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ from courtcast.llm.words import AT_WHITE_SPACE, Words, text_groups
 END_TOKEN = " "
 
 _GROUP_BYTES = 2 << 20
+_GROUPS_COUNTED_AT_ONCE = 4
 _ENDING_LENGTH = 2
 _LONGEST_COLLECTED_WORD = 64
 
@@ -32,9 +34,10 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"token": [END_TOKEN], "count": [batch.num_rows]})
-            words = pa.chunked_array([group.words for group in word_groups(batch["text"])])
-            tokens, counts = words.value_counts().flatten()
-            yield pa.record_batch({"token": tokens.cast(pa.string()), "count": counts})
+            runs = (group.words for group in word_groups(batch["text"]))
+            while some := list(itertools.islice(runs, _GROUPS_COUNTED_AT_ONCE)):
+                tokens, counts = pa.chunked_array(some).value_counts().flatten()
+                yield pa.record_batch({"token": tokens.cast(pa.string()), "count": counts})
 
     texts = docs.select(utf8("text").alias("text"))
     partial = texts.mapInArrow(count_batches, "token string, count long")
