@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from courtcast.llm.columns import utf8
 from courtcast.llm.log_bilinear import END, LogBilinear, Trainer
-from courtcast.llm.vocabulary import Units, count_tokens, frequent_tokens, word_groups
-from courtcast.llm.words import Words, offsets
+from courtcast.llm.vocabulary import Units, count_tokens, frequent_tokens, in_bundles, word_groups
+from courtcast.llm.words import offsets
 from courtcast.operators.joins import skew_join
 from courtcast.sources.scratch import materialize
 
@@ -83,13 +83,12 @@ class LanguageModel:
         )
 
     def _text_sums(self, frequent: pa.Table) -> Column:
-        shared = self.counts.sparkSession.sparkContext.broadcast(frequent)
-        units, network = self.units, self.network
+        scorer = _Scorer(self.units, self.network, frequent)
+        shared = self.counts.sparkSession.sparkContext.broadcast(scorer)
 
         @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in _TEXT_SUMS.items()))
         def score_tokens(texts: pa.Array) -> pa.Array:
-            sums = [_sums(words, units, network, shared.value) for words in word_groups(texts)]
-            return pa.concat_arrays(sums)
+            return pa.concat_arrays(list(shared.value.sums(texts)))
 
         return score_tokens(utf8("text")).alias("sums")
 
@@ -121,9 +120,7 @@ def _train_stage(
         trainer = Trainer(start, rate, [*seed, TaskContext.get().partitionId()])
         for batch in batches:
             for words in word_groups(batch["text"]):
-                coded = words.words.dictionary_encode()
-                numbers = units.number(coded.dictionary)[coded.indices.to_numpy()]
-                trainer.learn(*start.sequence(numbers, words.bounds))
+                trainer.learn(*start.sequence(units.number(words.words), words.bounds))
         if trainer.tokens:
             yield pa.record_batch({"copy": [trainer.model.parameters], "tokens": [trainer.tokens]})
 
@@ -139,28 +136,47 @@ def _train_stage(
     return replace(start, parameters=parameters)
 
 
-def _sums(words: Words, units: Units, network: LogBilinear, frequent: pa.Table) -> pa.StructArray:
-    """Each text's sums of log10(count + 1) and of log10(unit probability / unit mass).
+class _Scorer:
+    """What a task needs to score texts: the neural model, and the counts of the frequent tokens."""
 
-    Words outside `frequent` add nothing to the first sum, and are listed as `rare`.
-    """
-    coded = words.words.dictionary_encode()
-    codes = coded.indices.to_numpy()
-    listed = pc.index_in(coded.dictionary, frequent["token"].cast(coded.dictionary.type))
-    counts = frequent["count"].take(listed).fill_null(0).to_numpy()
-    rare = np.flatnonzero((counts == 0).take(codes))
-    rare_bounds = np.searchsorted(rare, words.bounds)
-    log_counts = np.log10(np.append(counts + 1, units.masses[END]))
-
-    padded, places = network.sequence(units.number(coded.dictionary).take(codes), words.bounds)
-    log_units = network.log_probabilities(padded, places)
-    log_units -= np.log(units.masses).take(padded.take(places))
-    firsts = offsets(words.counts + 1)[:-1]
-    columns = [
-        words.counts + 1,
-        words.counts - np.diff(rare_bounds) + (units.masses[END] > 1),
-        np.add.reduceat(log_counts.take(np.insert(codes, words.bounds[1:], len(counts))), firsts),
-        np.add.reduceat(log_units, firsts) / math.log(10),
-        pa.ListArray.from_arrays(rare_bounds, words.words.take(rare).cast(pa.string())),
-    ]
-    return pa.StructArray.from_arrays(columns, list(_TEXT_SUMS))
+    def __init__(self, units: Units, network: LogBilinear, frequent: pa.Table):
+        self._units, self._network = units, network
+        self._tokens = frequent["token"].combine_chunks().cast(pa.large_string())
+        # A last entry stands for all other words.
+        self._numbers = np.append(units.number(self._tokens), END)
+        self._log_counts = np.log10(np.append(frequent["count"], 0) + 1)
+
+    def sums(self, texts: pa.Array) -> Iterator[pa.StructArray]:
+        """Each text's sums of log10(count + 1) and of log10(unit probability / unit mass).
+
+        Words that are not frequent add nothing to the first sum, and are listed as `rare`.
+        """
+        for bundle in in_bundles((group.words, group.bounds) for group in word_groups(texts)):
+            runs = [words for words, _ in bundle]
+            found = pc.index_in(pa.chunked_array(runs), self._tokens).fill_null(-1).to_numpy()
+            cuts = offsets([len(run) for run in runs])[1:-1]
+            for (words, bounds), entries in zip(bundle, np.split(found, cuts)):
+                yield self._group_sums(words, bounds, entries)
+
+    def _group_sums(
+        self, words: pa.Array, bounds: np.ndarray, entries: np.ndarray
+    ) -> pa.StructArray:
+        masses, lengths = self._units.masses, np.diff(bounds)
+        rare = np.flatnonzero(entries < 0)
+        rare_words, rare_bounds = words.take(rare), np.searchsorted(rare, bounds)
+        numbers = self._numbers.take(entries)
+        numbers[rare] = self._units.number(rare_words)
+        log_counts = np.insert(self._log_counts.take(entries), bounds[1:], math.log10(masses[END]))
+
+        padded, places = self._network.sequence(numbers, bounds)
+        log_units = self._network.log_probabilities(padded, places)
+        log_units -= np.log(masses).take(padded.take(places))
+        firsts = offsets(lengths + 1)[:-1]
+        columns = [
+            lengths + 1,
+            lengths - np.diff(rare_bounds) + (masses[END] > 1),
+            np.add.reduceat(log_counts, firsts),
+            np.add.reduceat(log_units, firsts) / math.log(10),
+            pa.ListArray.from_arrays(rare_bounds, rare_words.cast(pa.string())),
+        ]
+        return pa.StructArray.from_arrays(columns, list(_TEXT_SUMS))

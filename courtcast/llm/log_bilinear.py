@@ -18,9 +18,12 @@ END = 0
 _STRIP = 16
 _STRIPS_PER_STEP = 64
 _NOISE_SAMPLES = 16
+_MOMENTUM = 0.9
+_SQUARES_MOMENTUM = 0.99
+_SMALLEST_SCALE = 0.01
 _PLACES_AT_ONCE = 2048
 _PLACES_PER_PRODUCT = 32
-_PRODUCTS_IN_CACHE = 8
+_PRODUCTS_IN_CACHE = 4
 _CACHE_LINE_BYTES = 64
 _SAFE_EXPONENT = 40
 
@@ -98,21 +101,26 @@ class LogBilinear:
         shifts = offsets[units] - math.log(noise.shape[1])
         by_strip, fakes = predicted.swapaxes(0, 1), embedded[fake].swapaxes(0, 1)
         real_odds = np.vecdot(predicted, embedded[real]) + shifts[real]
-        fake_odds = by_strip @ fakes.mT.copy() + shifts[fake].T[:, None]
+        fake_odds = np.empty((length, *noise.shape), vectors.dtype)
+        np.matmul(by_strip, fakes.mT.copy(), out=fake_odds.swapaxes(0, 1))
+        fake_odds += shifts[fake].T.copy()
         d_real = (_sigmoid(real_odds) - 1) * counted
-        d_fake = _sigmoid(fake_odds) * counted.T[..., None]
-
-        d_predicted = d_real[..., None] * embedded[real]
-        d_predicted += (d_fake @ fakes).swapaxes(0, 1)
-        d_embedded = np.zeros_like(embedded)
-        np.multiply(d_real[..., None], predicted, out=d_embedded[real])
-        np.matmul(d_fake.mT, by_strip, out=d_embedded[fake].swapaxes(0, 1))
+        d_fake = _sigmoid(fake_odds)
+        d_fake[counted == 0] = 0
+
+        pulls = np.repeat(d_real, self.dimensions).reshape(predicted.shape)
+        d_predicted, d_embedded = np.empty_like(predicted), np.empty_like(embedded)
+        np.matmul(d_fake.swapaxes(0, 1), fakes, out=d_predicted.swapaxes(0, 1))
+        d_embedded[:context] = 0
+        np.multiply(pulls, predicted, out=d_embedded[real])
+        np.matmul(d_fake.transpose(1, 2, 0), by_strip, out=d_embedded[fake].swapaxes(0, 1))
+        d_predicted += np.multiply(pulls, embedded[real], out=pulls)
         for i, transposed in enumerate(matrices.reshape(context, -1, self.dimensions).mT.copy()):
             d_embedded[i : i + length] += d_predicted @ transposed
 
         d_vectors = _sum_by_unit(d_embedded, units, len(vectors))
         d_matrices = (histories.mT @ d_predicted).sum(axis=0).ravel()
-        d_odds = np.vstack([d_real, (np.ones(length, d_fake.dtype) @ d_fake).T])
+        d_odds = np.vstack([d_real, d_fake.sum(axis=0).T])
         d_offsets = np.bincount(units[context:].ravel(), d_odds.ravel(), len(offsets))
         return np.concatenate([d_vectors, d_matrices, d_offsets], dtype=vectors.dtype)
 
@@ -130,7 +138,7 @@ class Trainer:
         self.tokens = 0
         self._learning_rate = learning_rate
         self._random = np.random.default_rng(seed)
-        self._mean, self._square = np.zeros((2, len(start.parameters)), np.float32)
+        self._sum, self._squares = np.zeros((2, len(start.parameters)), np.float32)
         self._steps = 0
 
     def learn(self, padded: np.ndarray, places: np.ndarray) -> None:
@@ -151,10 +159,19 @@ class Trainer:
 
     def _step(self, gradient: np.ndarray) -> None:
         self._steps += 1
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (gradient * gradient - self._square)
-        rate = self._learning_rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        self.model.parameters[:] -= rate * self._mean / (np.sqrt(self._square) + 0.01)
+        self._sum *= _MOMENTUM
+        self._sum += gradient
+        self._squares *= _SQUARES_MOMENTUM
+        self._squares += np.square(gradient, out=gradient)
+        # Both are fading sums. Their total weights make them means.
+        weight, squares_weight = (
+            (1 - fading**self._steps) / (1 - fading) for fading in (_MOMENTUM, _SQUARES_MOMENTUM)
+        )
+        change = np.sqrt(self._squares, out=gradient)
+        change += _SMALLEST_SCALE * squares_weight**0.5
+        np.divide(self._sum, change, out=change)
+        change *= self._learning_rate * squares_weight**0.5 / weight
+        np.subtract(self.model.parameters, change, out=self.model.parameters)
 
 
 def _log_normalisers(predicted: np.ndarray, vectors: np.ndarray, biases: np.ndarray) -> np.ndarray:
@@ -191,4 +208,9 @@ def _sum_by_unit(vectors: np.ndarray, units: np.ndarray, count: int) -> np.ndarr
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
+    """The probabilities, which take the place of the log-odds."""
+    log_odds *= 0.5
+    probabilities = np.tanh(log_odds, out=log_odds)
+    probabilities += 1
+    probabilities *= 0.5
+    return probabilities

@@ -18,7 +18,7 @@ from courtcast.llm.words import AT_WHITE_SPACE, Words, text_groups
 END_TOKEN = " "
 
 _GROUP_BYTES = 2 << 20
-_GROUPS_COUNTED_AT_ONCE = 4
+_GROUPS_PER_HASH_TABLE = 4
 _ENDING_LENGTH = 2
 _LONGEST_COLLECTED_WORD = 64
 
@@ -28,15 +28,20 @@ def word_groups(texts: pa.Array) -> Iterator[Words]:
     return (Words(group, AT_WHITE_SPACE) for group in text_groups(texts, _GROUP_BYTES))
 
 
+def in_bundles(groups: Iterator) -> Iterator[list]:
+    """A few `word_groups` at a time, so that they share the cost of building a hash table."""
+    while bundle := list(itertools.islice(groups, _GROUPS_PER_HASH_TABLE)):
+        yield bundle
+
+
 def count_tokens(docs: DataFrame) -> DataFrame:
     """The `count` of every `token`: words between white space, with A-Z lower-cased, and ends."""
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"token": [END_TOKEN], "count": [batch.num_rows]})
-            runs = (group.words for group in word_groups(batch["text"]))
-            while some := list(itertools.islice(runs, _GROUPS_COUNTED_AT_ONCE)):
-                tokens, counts = pa.chunked_array(some).value_counts().flatten()
+            for bundle in in_bundles(group.words for group in word_groups(batch["text"])):
+                tokens, counts = pa.chunked_array(bundle).value_counts().flatten()
                 yield pa.record_batch({"token": tokens.cast(pa.string()), "count": counts})
 
     texts = docs.select(utf8("text").alias("text"))

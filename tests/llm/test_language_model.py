@@ -62,6 +62,16 @@ def test_unseen_texts_beat_the_base_and_their_own_reversal(spark, model):
     assert [row.score for row in copies] == pytest.approx([forward.score] * 2)
 
 
+def test_a_text_scores_alike_wherever_it_lies_in_a_large_batch(spark, model):
+    texts = [" ".join([chain_text(seed), f"unseen{seed}"] * 900) for seed in range(3)]
+    alone = by_key(model.score(documents(spark, enumerate(texts)), 30), "doc_id")
+    batch = documents(spark, list(enumerate(texts)) * 8).coalesce(1)
+    together = model.score(batch, 30).collect()
+    assert len(together) == 24
+    for row in together:
+        assert tuple(row) == pytest.approx(tuple(alone[row.doc_id]))
+
+
 @pytest.mark.parametrize("scale", [1, 6], ids=["as trained", "overflowing logits"])
 def test_probabilities_of_all_tokens_sum_to_one(model, scale):
     counts = model.counts.where("token <> ' '").toArrow()
