@@ -6,6 +6,7 @@ is the Gini rule of a random forest.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,9 @@ BINS = 32
 
 _LEAST_LEAF_WEIGHT = 1.0
 _ROUNDING_GAIN = 1e-9
+_GRID = 2.0**-32
 _STEPS_BETWEEN_CHECKS = 3
+_CELLS_IN_CACHE = 16_384
 
 
 @dataclass(frozen=True)
@@ -35,13 +38,16 @@ class TreeRules:
         """The values with the least penalised loss, for leaves with these sums."""
         return -self._shrunk(gradients) / np.maximum(weights + self.l2_penalty, _ROUNDING_GAIN)
 
-    def merit(self, sums: np.ndarray) -> np.ndarray:
-        """What leaves gain by those values. Gradients are the real parts, weights the imaginary."""
-        weights = np.maximum(sums.imag, _LEAST_LEAF_WEIGHT) + self.l2_penalty
-        return np.square(self._shrunk(sums.real)) / weights
+    def merit(self, gradients: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What leaves with these sums gain by those values."""
+        penalised = np.maximum(weights, _LEAST_LEAF_WEIGHT)
+        penalised += self.l2_penalty
+        return np.divide(np.square(self._shrunk(gradients)), penalised, out=penalised)
 
     def _shrunk(self, gradients: np.ndarray) -> np.ndarray:
-        return gradients - np.clip(gradients, -self.l1_penalty, self.l1_penalty)
+        if not self.l1_penalty:
+            return gradients
+        return gradients - gradients.clip(-self.l1_penalty, self.l1_penalty)
 
 
 def quantile_bins(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,12 +69,22 @@ def grow_tree(
     """Choose the splits of a tree, a whole level at a time. Its values are left at 0."""
     usable = np.sort(random.permutation(len(cuts))[: rules.tree_features])
     drawn = np.flatnonzero(weights)
-    # As complex numbers, both sums are taken in one sweep.
-    bins, terms = bins[drawn].take(usable, axis=1), (gradients + 1j * weights)[drawn]
-    node_of, levels = np.zeros(len(drawn), np.intp), [_leaves(0, 1)]
+    # As complex numbers, both sums are taken in one sweep. On a binary grid they are exact, so
+    # equally good splits tie whether their sums were added up or found by subtraction.
+    terms = np.round((gradients + 1j * weights)[drawn] / _GRID) * _GRID
+    bins = bins[drawn].take(usable, axis=1)
+    node_of, levels, parents = np.zeros(len(drawn), np.intp), [_leaves(0, 1)], None
     while len(terms) and len(levels) <= (rules.max_depth or math.inf):
         level = levels[-1]
-        column, last_bin, gain = _best_splits(bins, terms, node_of, len(level), rules, random)
+        if rules.split_features < len(usable):
+            tried = random.random((len(level), len(usable))).argsort()[:, : rules.split_features]
+            own = np.take_along_axis(bins, tried[node_of], axis=1)
+            sums = _running_sums(own, terms, node_of, len(level))
+            choice, last_bin, gain = _best_splits(sums, rules)
+            column = tried[np.arange(len(level)), choice]
+        else:
+            sums = _level_sums(bins, terms, node_of, parents)
+            column, last_bin, gain = _best_splits(sums, rules)
         splits = gain > rules.min_gain + _ROUNDING_GAIN
         first_child, children = sum(map(len, levels)), 2 * (np.cumsum(splits) - 1)
         level["feature"][splits] = usable[column][splits]
@@ -79,7 +95,7 @@ def grow_tree(
         going_on = np.flatnonzero(splits[node_of])
         bins, terms, node_of = bins.take(going_on, axis=0), terms[going_on], node_of[going_on]
         goes_right = bins[np.arange(len(bins)), column[node_of]] > last_bin[node_of]
-        node_of = children[node_of] + goes_right
+        node_of, parents = children[node_of] + goes_right, sums[splits]
     return np.concatenate(levels)
 
 
@@ -121,28 +137,51 @@ def _leaves(first: int, count: int) -> np.ndarray:
     return level
 
 
-def _best_splits(
-    bins: np.ndarray,
-    terms: np.ndarray,
-    node_of: np.ndarray,
-    count: int,
-    rules: TreeRules,
-    random: np.random.Generator,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each of `count` nodes: the column to split on, the last bin to the left, and the gain."""
-    width = rules.split_features
-    tried = np.broadcast_to(np.arange(width), (count, width))
-    if width < bins.shape[1]:
-        tried = random.random((count, bins.shape[1])).argsort(axis=1)[:, :width]
-        bins = np.take_along_axis(bins, tried[node_of], axis=1)
-    cells = (node_of * (width * BINS))[:, None] + np.arange(width) * BINS + bins
-    histogram = np.zeros(count * width * BINS, complex)
-    np.add.at(histogram, cells.ravel(), np.repeat(terms, width))
-
-    left = histogram.reshape(count, width, BINS).cumsum(axis=2).reshape(count, -1)
-    whole = left[:, -1]
-    right = whole[:, None] - left
-    allowed = np.minimum(left.imag, right.imag) >= _LEAST_LEAF_WEIGHT
-    merits = (rules.merit(left) + rules.merit(right)) * allowed
-    nodes, best = np.arange(count), merits.argmax(axis=1)
-    return tried[nodes, best // BINS], best % BINS, merits[nodes, best] - rules.merit(whole)
+def _level_sums(
+    bins: np.ndarray, terms: np.ndarray, node_of: np.ndarray, parents: np.ndarray | None
+) -> np.ndarray:
+    """`_running_sums` of a level. Of two siblings, the larger has what its parent's sums leave."""
+    if parents is None:
+        return _running_sums(bins, terms, node_of, 1)
+    pairs = np.arange(len(parents))
+    smaller = np.bincount(node_of, minlength=2 * len(pairs)).reshape(-1, 2).argmin(axis=1)
+    rows = np.flatnonzero(node_of & 1 == smaller[node_of >> 1])
+    added = _running_sums(bins.take(rows, axis=0), terms[rows], node_of[rows] >> 1, len(pairs))
+    sums = np.empty((len(pairs), 2, *parents.shape[1:]), complex)
+    sums[pairs, smaller] = added
+    sums[pairs, 1 - smaller] = np.subtract(parents, added, out=added)
+    return sums.reshape(-1, *parents.shape[1:])
+
+
+def _running_sums(
+    bins: np.ndarray, terms: np.ndarray, node_of: np.ndarray, count: int
+) -> np.ndarray:
+    """For each of `count` nodes, column and bin: the sum of the terms in that bin and below."""
+    width = bins.shape[1]
+    sums, columns = np.zeros((count, width, BINS), complex), np.arange(width) * BINS
+    for rows in _cached_runs(len(bins), width):
+        cells = bins[rows] + columns
+        cells += node_of[rows, None] * (width * BINS)
+        np.add.at(sums.ravel(), cells.ravel(), terms[rows].repeat(width))
+    return sums.cumsum(axis=2, out=sums)
+
+
+def _best_splits(sums: np.ndarray, rules: TreeRules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each node's `_running_sums`: the best column, the last bin to the left, and the gain."""
+    sums = sums.reshape(len(sums), -1)
+    best, gains = np.empty(len(sums), np.intp), -rules.merit(sums[:, -1].real, sums[:, -1].imag)
+    for nodes in _cached_runs(*sums.shape):
+        left = sums[nodes].real.copy(), sums[nodes].imag.copy()
+        right = [part[:, -1:] - part for part in left]
+        merits = rules.merit(*left)
+        merits += rules.merit(*right)
+        merits *= np.minimum(left[1], right[1]) >= _LEAST_LEAF_WEIGHT
+        best[nodes] = merits.argmax(axis=1)
+        gains[nodes] += merits.max(axis=1)
+    return best // BINS, best % BINS, gains
+
+
+def _cached_runs(rows: int, width: int) -> Iterator[slice]:
+    """Runs of rows whose working arrays stay in the processor's cache."""
+    step = max(1, _CELLS_IN_CACHE // width)
+    return (slice(start, start + step) for start in range(0, rows, step))
