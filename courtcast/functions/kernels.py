@@ -3,6 +3,7 @@
 import numpy as np
 
 _ROUNDING_SLACK = 1e-6
+_UNPOOLED_SHARE = 0.9
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -33,16 +34,25 @@ def border_distances(points: np.ndarray, pivots: np.ndarray, cells: np.ndarray)
 def pool_starts(weights: np.ndarray, sums: np.ndarray) -> np.ndarray:
     """Pool adjacent violators: for each point in order, the index where its pool starts.
 
-    Neighbours are pooled until the means `sums / weights` rise from pool to pool.
+    Neighbours are pooled until the means `sums / weights` rise from pool to pool. Whole runs that
+    do not rise are pooled at once while that pays, so few pools are left to visit one by one.
     """
+    count, firsts = len(weights), np.arange(len(weights))
+    while True:
+        rising = np.flatnonzero(np.diff(sums / weights, prepend=-np.inf) > 0)
+        if len(rising) >= _UNPOOLED_SHARE * len(firsts):
+            break
+        firsts = firsts[rising]
+        weights, sums = np.add.reduceat(weights, rising), np.add.reduceat(sums, rising)
+
     pools: list[tuple[int, int, int]] = []
-    for start, (weight, total) in enumerate(zip(weights.tolist(), sums.tolist(), strict=True)):
+    for start, weight, total in zip(firsts.tolist(), weights.tolist(), sums.tolist(), strict=True):
         while pools and pools[-1][2] * weight >= total * pools[-1][1]:
             start, earlier_weight, earlier_total = pools.pop()
             weight, total = weight + earlier_weight, total + earlier_total
         pools.append((start, weight, total))
     starts = np.array([pool[0] for pool in pools])
-    return np.repeat(starts, np.diff(starts, append=len(weights)))
+    return np.repeat(starts, np.diff(starts, append=count))
 
 
 def poisson_draws(means: np.ndarray, seeds: np.ndarray, draws: int) -> np.ndarray:
