@@ -39,6 +39,8 @@ _DESCRIBING_WORDS = frozenset("category has layout no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+_LEAST_WRAPPED_PROSE = 200
+
 
 class Region(Enum):
     """What the markup declares a part of the page to be."""
@@ -65,27 +67,48 @@ class _Element(NamedTuple):
     tag: str
     region: Region
     container: int
+    number: int
+    prose_before: int
 
 
 def split_blocks(html: str) -> list[Block]:
-    """The visible, non-empty blocks in page order. Markup may be broken in any way."""
-    splitter = _Splitter()
-    splitter.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-    splitter.close()
-    return splitter.blocks
+    """The visible, non-empty blocks in page order. Markup may be broken in any way.
+
+    An element that holds a top headline and most of the page's prose is no furniture, whatever it
+    is called: a form around the whole page, a "content-sidebar" layout, or a menu left unclosed.
+    """
+    page = _Splitter().read(html)
+    wrappers = page.wrappers()
+    return (_Splitter(wrappers).read(html) if wrappers else page).blocks
 
 
 class _Splitter(HTMLParser):
-    def __init__(self):
+    def __init__(self, wrappers: frozenset[int] = frozenset()):
         super().__init__()
         self.blocks: list[Block] = []
-        self._open = [_Element("", Region.UNMARKED, 0)]
+        self._wrappers = wrappers
+        self._open = [_Element("", Region.UNMARKED, 0, 0, 0)]
         self._open_tags = Counter()
-        self._containers = 0
+        self._elements = self._last_headline = self._prose = 0
+        self._headlined_furniture: dict[int, int] = {}
         self._pieces: list[str] = []
         self._linked = 0
         self._in_link = self._in_heading = self._after_break = False
 
+    def read(self, html: str) -> "_Splitter":
+        """Go through a whole page, and close what it leaves open."""
+        self.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+        self.close()
+        self._end_block()
+        while len(self._open) > 1:
+            self._close_innermost()
+        return self
+
+    def wrappers(self) -> frozenset[int]:
+        """The numbers of the elements that were taken for furniture but hold the article."""
+        least = max(self._prose / 2, _LEAST_WRAPPED_PROSE)
+        return frozenset(n for n, prose in self._headlined_furniture.items() if prose > least)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS or (tag == "br" and self._after_break):
             self._end_block()
@@ -104,9 +127,12 @@ class _Splitter(HTMLParser):
             self._close("a")
             self._in_link = any(name == "href" for name, _ in attrs)
         parent = self._open[-1]
-        self._containers += 1
-        container = self._containers if tag in _CONTAINERS else parent.container
-        self._open.append(_Element(tag, _region(tag, dict(attrs), parent.region), container))
+        number = self._elements = self._elements + 1
+        if tag == "h1":
+            self._last_headline = number
+        container = number if tag in _CONTAINERS else parent.container
+        region = _region(tag, dict(attrs), parent.region, number in self._wrappers)
+        self._open.append(_Element(tag, region, container, number, self._prose))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -126,26 +152,29 @@ class _Splitter(HTMLParser):
         """Treat `<![...]>` as a comment, as browsers do; the base class rejects unknown ones."""
         return self.parse_bogus_comment(i, report)
 
-    def close(self) -> None:
-        super().close()
-        self._end_block()
-
     def _close(self, tag: str) -> None:
         """Close the innermost open element with this tag, if any, and all that it contains."""
         remaining = self._open_tags[tag] - 1
         while self._open_tags[tag] > remaining >= 0:
-            self._open_tags[self._open.pop().tag] -= 1
+            self._close_innermost()
         self._in_link = self._in_link and self._open_tags["a"] > 0
 
+    def _close_innermost(self) -> None:
+        tag, region, _, number, prose_before = self._open.pop()
+        self._open_tags[tag] -= 1
+        if number < self._last_headline and region is Region.FURNITURE:
+            self._headlined_furniture[number] = self._prose - prose_before
+
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            _, region, container = self._open[-1]
+            _, region, container, *_ = self._open[-1]
             block = Block(text, self._linked / len(text), region, container, self._in_heading)
             self.blocks.append(block)
+            self._prose += 0 if self._in_heading else len(text) - self._linked
         self._pieces, self._linked = [], 0
 
 
-def _region(tag: str, attributes: dict[str, str | None], outer: Region) -> Region:
+def _region(tag: str, attributes: dict[str, str | None], outer: Region, is_wrapper: bool) -> Region:
     """The region inside an element. Furniture within a line of text is left out of that line."""
     hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
     if outer is Region.UNSEEN or tag in _UNSEEN or hidden:
@@ -155,6 +184,8 @@ def _region(tag: str, attributes: dict[str, str | None], outer: Region) -> Regio
         return Region.MAIN
     if outer is Region.FURNITURE or tag in ("html", "body"):
         return outer
+    if is_wrapper:
+        return Region.ARTICLE if tag == "article" else outer
     is_page_header = tag == "header" and outer is not Region.ARTICLE
     if is_page_header or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES:
         return Region.FURNITURE if tag in _BLOCKS else Region.UNSEEN

@@ -64,6 +64,34 @@ def test_main_text(html, blocks):
     assert main_text(html) == "\n\n".join(blocks)
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<form id=page><nav>Home</nav><article>{article}</article>{aside}</form>",
+        "<form id=page><nav>Home</nav><div>{article}</div>{aside}</form>",
+        "<form><div class=content-sidebar-wrap><article>{article}</article>{aside}</div></form>",
+        "<article class='post comments-open'>{article}</article>{aside}",
+        "<nav><a href=/>Home</a><article>{article}</article>{aside}",
+    ],
+)
+def test_an_article_is_found_inside_a_wrapper_that_looks_like_furniture(layout):
+    article, aside = f"<h1>Title</h1><p>{FIRST}<p>{SECOND}", f"<div class=sidebar>{OTHER}</div>"
+    assert main_text(layout.format(article=article, aside=aside)) == f"Title\n\n{FIRST}\n\n{SECOND}"
+
+
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        f"<div class=comments><h2>Comments</h2>{f'<article>{OTHER}</article>' * 9}</div>",
+        f"<header><h1>Site</h1><p>{OTHER}</header>",
+    ],
+    ids=["most of the prose", "a top headline"],
+)
+def test_one_sign_of_an_article_does_not_rescue_furniture(furniture):
+    html = f"<div><h1>Title</h1><p>{FIRST}<p>{SECOND}</div>{furniture}"
+    assert main_text(html) == f"Title\n\n{FIRST}\n\n{SECOND}"
+
+
 @given(st.lists(st.sampled_from([*"<>/!-[]&#;=\"' x", "<p>", "</p>", "<a href>", "<script>"])))
 def test_any_markup_is_accepted(pieces):
     text = main_text("".join(pieces))
