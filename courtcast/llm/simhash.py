@@ -75,9 +75,13 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
 ) -> DataFrame:
-    """Keep the document with the smallest id of each group, once. Rows without an id stay, once."""
+    """Keep the document with the smallest id of each group, once. Rows without an id stay, once.
+
+    Different texts with the same id are one document, which stays if it is the first of any group.
+    """
     groups = near_duplicate_groups(docs, shingle_words, radius)
-    copies = materialize(groups.where("doc_id <> component_id").select("doc_id"))
+    by_id = groups.groupBy("doc_id").agg(F.expr("every(doc_id <> component_id)").alias("is_copy"))
+    copies = materialize(by_id.where("is_copy").select("doc_id"))
     kept = docs.join(copies, docs["doc_id"] == copies["doc_id"], "anti")
     return kept.dropDuplicates(["doc_id", "text"])
 

@@ -76,7 +76,8 @@ def test_main_text(html, blocks):
 )
 def test_an_article_is_found_inside_a_wrapper_that_looks_like_furniture(layout):
     article, aside = f"<h1>Title</h1><p>{FIRST}<p>{SECOND}", f"<div class=sidebar>{OTHER}</div>"
-    assert main_text(layout.format(article=article, aside=aside)) == f"Title\n\n{FIRST}\n\n{SECOND}"
+    html = layout.format(article=article, aside=aside)
+    assert main_text(html) == f"Title\n\n{FIRST}\n\n{SECOND}"
 
 
 @pytest.mark.parametrize(

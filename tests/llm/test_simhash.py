@@ -72,5 +72,11 @@ def test_one_document_of_each_group_stays(spark):
     assert [row.doc_id for row in result] == [None, 2, 4, 5] and keeps_clashing_columns(result)
 
 
+def test_no_group_is_lost_when_different_texts_share_an_id(spark):
+    rows = [(1, prose(1)), (2, prose(1)), (2, prose(2)), (3, prose(2)), (3, prose(1))]
+    kept = simhash.drop_near_duplicates(documents(spark, rows))
+    assert_same_rows(kept.select("doc_id", "text").collect(), rows[:3])
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []
