@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from courtcast.functions.probability import THRESHOLD
-from courtcast.learning.fitting import SHARD_ROWS
 from courtcast.learning.stacking import LEARNER_SIZES
 from courtcast.learning.store import saved_model
+from courtcast.learning.trials import SHARD_ROWS
 from courtcast.operators.features import PAIRINGS, FeatureSet
 from courtcast.operators.scoring import formula_scorer
 from courtcast.plans import evaluate, ingest, maintain, predict, rank, season, train
@@ -50,7 +50,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "strict": {"action": _SWITCH, "help": "fail on unusable rows instead of setting them aside"},
     "both_venues": {"action": _SWITCH, "help": "let every two teams meet at both homes"},
     "interpolate": {"action": _SWITCH, "help": "rank huge rosters in linear time, to 12 digits"},
-    "shard_rows": {"type": int, "help": "games on which the splits of each tree are chosen"},
+    "shard_rows": {"type": int, "help": "games that the trials of a search learn from; 0 for all"},
     "percentages": {"type": int, "nargs": "+", "help": "thresholds in percent"},
     "threshold": {"type": float, "help": "probability from which the home team is the pick"},
     "pairing": {"choices": PAIRINGS, "help": "which columns the differences and ratios compare"},
@@ -70,7 +70,7 @@ def _train(
 ) -> DataFrame:
     """Tune, train and save the stacked model, and show its hold-out metrics."""
     features, learners = FeatureSet(pairing), LEARNER_SIZES[sizes]
-    options = train.TrainingOptions(features, learners, shard_rows=shard_rows)
+    options = train.TrainingOptions(features, learners, shard_rows=shard_rows or None)
     return train.train(spark, box_scores, model_path, search, options).metrics
 
 

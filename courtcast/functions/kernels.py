@@ -64,15 +64,24 @@ def poisson_draws(means: np.ndarray, seeds: np.ndarray, draws: int) -> np.ndarra
         values = np.arange(max(0, int(mean - tail)), int(mean + tail))
         log_mass = np.cumsum(np.log(mean / np.maximum(values, 1)))
         cumulative = np.cumsum(np.exp(log_mass - log_mass.max()))
-        chosen = np.searchsorted(cumulative / cumulative[-1], _uniform_draws(seeds[rows], draws))
-        result[rows] = values[chosen]
+        uniform = as_fractions(random_bits(seeds[rows], draws))
+        result[rows] = values[np.searchsorted(cumulative / cumulative[-1], uniform)]
     return result
 
 
-def _uniform_draws(seeds: np.ndarray, draws: int) -> np.ndarray:
-    """The first outputs of one SplitMix64 generator per seed, scaled to [0, 1)."""
-    steps = np.arange(1, draws + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    bits = seeds.astype(np.uint64)[:, None] + steps
+def scrambled(bits: np.ndarray) -> np.ndarray:
+    """SplitMix64's output function: unsigned 64-bit numbers that look unrelated to the input."""
     bits = (bits ^ (bits >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     bits = (bits ^ (bits >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return ((bits ^ (bits >> np.uint64(31))) >> np.uint64(11)) * 2.0**-53
+    return bits ^ (bits >> np.uint64(31))
+
+
+def random_bits(seeds: np.ndarray, draws: int) -> np.ndarray:
+    """The first outputs of one SplitMix64 generator per seed."""
+    steps = np.arange(1, draws + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return scrambled(seeds.astype(np.uint64)[:, None] + steps)
+
+
+def as_fractions(bits: np.ndarray) -> np.ndarray:
+    """Random 64-bit numbers scaled to [0, 1)."""
+    return (bits >> np.uint64(11)).view(np.int64) * 2.0**-53

@@ -1,240 +1,166 @@
-"""Fitting many tree ensembles at once, in a few passes that they all share.
+"""Fitting many tree ensembles on all games, in passes that they share.
 
-One Spark job per tree level would make tens of thousands of jobs for a search. Here the games are
-dealt into random shards, and a pass adds up to `TREES_PER_PASS` trees to every fit, in two jobs:
+Every split and every leaf comes from sums over all games that its fit sees. A pass adds a level to
+all growing trees at once (`levels`), and deep forests are finished branch by branch (`branches`).
+Draws are hashes of the game, tree and node, so partitioning and retried tasks do not affect them.
 
-1. Tasks choose the splits of the new trees on one shard, a different one in each pass.
-2. Every shard sends its games through those trees, and Spark sums gradients and weights by fit,
-   tree and leaf. The sums give the leaves their values, so all games count in every tree.
-
-`shard_rows` is thus the number of labelled games that a tree's splits are chosen on. It bounds the
-memory of a task and the size of an unpruned tree.
+A forest's trees all start in the first pass. Boosted trees are staggered: the next ones start while
+the last are still gaining their lower levels, and each level learns from the earlier trees as they
+stand by then. That takes at most one pass per tree, where one tree at a time takes one per level.
 """
 
+import itertools
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any, NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.learning.learners import (
-    Learner,
-    TreeModel,
-    feature_matrix,
-    single_precision_vector,
-    with_probability,
-)
+from courtcast.learning.binning import Fit, bin_games, quantile_cuts
+from courtcast.learning.branches import grafted, grow_branches
+from courtcast.learning.learners import Learner
+from courtcast.learning.levels import Ensemble, add_to_totals, choose_splits, partial_sums
 from courtcast.learning.training_data import training_set, with_vector
-from courtcast.learning.trees import NODE, grow_tree, leaf_of, quantile_bins, tree_values
+from courtcast.learning.tree_model import TreeModel, with_probability
+from courtcast.learning.trees import finished, seedling, with_splits
 from courtcast.operators.features import FeatureSet
-from courtcast.operators.sampling import STACK_FOLD
-from courtcast.schemas import LABEL, SEED
-from courtcast.sources.scratch import materialize
-
-SHARD_ROWS = 20_000
-TREES_PER_PASS = 50
-
-_INDEPENDENT_TREES_PER_RUN = 10
-
+from courtcast.schemas import SEED
+from courtcast.sources.scratch import checkpoint, materialize
 
-class Fit(NamedTuple):
-    """A learner, and the fold of games that it must not see, if any."""
-
-    learner: Learner
-    left_out: int | None = None
+# Boosted trees with a small learning rate start together, as long as their rates add up to this.
+_RATE_PER_PASS = 0.2
+_PASSES_BETWEEN_CHECKPOINTS = 10
+_DEEPEST_WITHOUT_BRANCHES = 8
+_GAMES_WORTH_A_TASK = 1800
 
 
 @dataclass(frozen=True)
-class _Run:
-    """Consecutive trees of one fit, which a task works through in order."""
+class GrowthLimits:
+    """Bounds on memory, and on how far boosted trees overlap. Only the last affects the model.
+
+    A task sums about `task_rows` games, or grows a branch from at most `branch_rows`. The branches
+    of all fits come to the driver if they take at most `driver_bytes`, and else stay in a table.
+    Up to `open_trees` boosted trees of a fit grow at a time; 1 is the textbook algorithm.
+    """
 
-    fit_no: int
-    fit: Fit
-    tree_nos: range
-    seed: int
+    task_rows: int = 250_000
+    branch_rows: int = 250_000
+    driver_bytes: int = 256 << 20
+    open_trees: int = 64
 
 
 def fit_models(
-    train: DataFrame,
-    fits: Sequence[Fit],
-    folds: str = STACK_FOLD,
-    seed: int = SEED,
-    shard_rows: int = SHARD_ROWS,
+    train: DataFrame, fits: Sequence[Fit], seed: int = SEED, limits: GrowthLimits = GrowthLimits()
 ) -> list[TreeModel]:
-    """One model per fit, from a `training_set` whose column `folds` holds each game's fold."""
-    shard_count = math.ceil(train.count() / shard_rows)
-    shards = _pack_shards(train, folds, shard_count)
-    features = shards.select("features").first()[0]
-    trees: list[list[np.ndarray]] = [[] for _ in fits]
-    for pass_no, first in enumerate(range(0, max(f.learner.trees for f in fits), TREES_PER_PASS)):
-        runs = list(_runs(fits, first, seed))
-        needed = {r.fit_no for r in runs if r.fit.learner.builds_on_earlier_trees}
-        with _shared(shards, {fit_no: trees[fit_no] for fit_no in needed}) as earlier:
-            turn = shards.where(F.col("shard") == pass_no % shard_count)
-            shapes = _choose_splits(turn, runs, earlier)
-            sums = _sum_by_leaf(shards, shard_count, runs, earlier, shapes)
-        for (fit_no, _), tree in shapes.items():
-            learner = fits[fit_no].learner
-            tree["value"] = learner.learning_rate * learner.rules(features).leaf_values(*next(sums))
-            trees[fit_no].append(tree)
-    return [TreeModel(fit.learner, own) for fit, own in zip(fits, trees, strict=True)]
-
-
-def fit_model(train: DataFrame, learner: Learner, seed: int = SEED) -> TreeModel:
+    """One model per fit, from the games of a `training_set` that its condition picks."""
+    count, cuts = train.count(), quantile_cuts(train)
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    tasks = max(2, math.ceil(count / limits.task_rows), min(cores, count // _GAMES_WORTH_A_TASK))
+    games = checkpoint(bin_games(train, cuts, fits, seed).repartition(tasks, "key"))
+
+    branch_rows = min(limits.branch_rows, math.ceil(count / 4))
+    ensembles = {
+        fit_no: Ensemble(learner, learner.rules(len(cuts)), branch_rows * _has_branches(learner))
+        for fit_no, (learner, _) in enumerate(fits)
+    }
+    grown = _grow_in_passes(games, tasks, ensembles, seed, limits.open_trees)
+    models = [
+        TreeModel(fit.learner, [finished(tree, cuts) for tree in trees])
+        for fit, trees in zip(fits, grown, strict=True)
+    ]
+
+    if deep := {fit_no: own for fit_no, own in ensembles.items() if own.branch_rows}:
+        branches = materialize(grow_branches(games, deep, cuts))
+        size = branches.select(F.sum(F.octet_length("nodes"))).first()[0] or 0
+        for fit_no in deep:
+            learner, trunks = models[fit_no].learner, models[fit_no].trees
+            own = branches.where(F.col("fit_no") == fit_no).drop("fit_no")
+            if size <= limits.driver_bytes:
+                models[fit_no] = TreeModel(learner, grafted(trunks, own))
+            else:
+                models[fit_no] = TreeModel(learner, trunks, own)
+    return models
+
+
+def fit_model(
+    train: DataFrame, learner: Learner, seed: int = SEED, limits: GrowthLimits = GrowthLimits()
+) -> TreeModel:
     """Fit one learner on a whole `training_set`."""
-    return fit_models(train, [Fit(learner)], seed=seed)[0]
+    return fit_models(train, [Fit(learner)], seed, limits)[0]
 
 
 def fit_and_score(
-    sampled: DataFrame, learner: Learner, features: FeatureSet = FeatureSet(), seed: int = SEED
+    sampled: DataFrame,
+    learner: Learner,
+    features: FeatureSet = FeatureSet(),
+    seed: int = SEED,
+    limits: GrowthLimits = GrowthLimits(),
 ) -> DataFrame:
     """Fit one learner on the train rows of `sampled_games`, and score all of them."""
-    model = fit_model(training_set(sampled, features), learner, seed)
+    model = fit_model(training_set(sampled, features), learner, seed, limits)
     return with_probability(with_vector(sampled, features), model)
 
 
-def _pack_shards(train: DataFrame, folds: str, count: int) -> DataFrame:
-    """One row per shard, with its games in a fixed order as flat arrays."""
-
-    def pack(shard: tuple[pa.Scalar, ...], games: pa.Table) -> pa.Table:
-        games = games.sort_by("game_no")
-        values = feature_matrix(games["values"].combine_chunks())
-        marks = {name: games[name].to_numpy().tobytes() for name in ("labels", "folds")}
-        row = {"shard": shard[0].as_py(), "features": values.shape[1], "values": values.tobytes()}
-        return pa.Table.from_pylist([row | marks])
-
-    # Half of `game_no` is a game's place in the random line of its label.
-    games = train.select(
-        F.expr(f"(game_no DIV 2) % {count} AS shard"),
-        "game_no",
-        single_precision_vector().alias("values"),
-        F.col(LABEL).cast("byte").alias("labels"),
-        F.col(folds).cast("byte").alias("folds"),
-    )
-    packed = "shard long, features long, values binary, labels binary, folds binary"
-    return materialize(games.groupBy("shard").applyInArrow(pack, packed))
-
-
-def _runs(fits: Sequence[Fit], first: int, seed: int) -> Iterator[_Run]:
-    for fit_no, fit in enumerate(fits):
-        tree_nos = range(first, min(first + TREES_PER_PASS, fit.learner.trees))
-        size = TREES_PER_PASS if fit.learner.builds_on_earlier_trees else _INDEPENDENT_TREES_PER_RUN
-        for start in range(0, len(tree_nos), size):
-            yield _Run(fit_no, fit, tree_nos[start : start + size], seed)
-
-
-@contextmanager
-def _shared(df: DataFrame, value: Any) -> Iterator[Broadcast]:
-    """Broadcast trees for one pass. Their number and `shard_rows` bound their size."""
-    broadcast = df.sparkSession.sparkContext.broadcast(value)
-    try:
-        yield broadcast
-    finally:
-        broadcast.destroy()
-
-
-def _choose_splits(
-    shard: DataFrame, runs: Sequence[_Run], earlier: Broadcast
-) -> dict[tuple[int, int], np.ndarray]:
-    """The new trees without their values, in order of fit and tree number."""
-
-    def grow(packed: dict, run: _Run) -> pa.RecordBatch:
-        games = _ShardGames(packed, run, earlier.value)
-        bins, cuts = quantile_bins(games.values)
-        grown = []
-        for tree_no in run.tree_nos:
-            gradients, weights, random = games.targets(tree_no)
-            tree = grow_tree(bins, cuts, gradients, weights, games.rules, random)
-            if games.learner.builds_on_earlier_trees:
-                games.pass_through(tree, gradients, weights)
-            grown.append({"fit_no": run.fit_no, "tree_no": tree_no, "nodes": tree.tobytes()})
-        return pa.RecordBatch.from_pylist(grown)
-
-    found = _map_runs(shard, 1, runs, grow, "fit_no long, tree_no long, nodes binary").collect()
-    return {(fit, tree): np.frombuffer(nodes, NODE).copy() for fit, tree, nodes in sorted(found)}
-
-
-def _sum_by_leaf(
-    shards: DataFrame,
-    shard_count: int,
-    runs: Sequence[_Run],
-    earlier: Broadcast,
-    shapes: dict[tuple[int, int], np.ndarray],
-) -> Iterator[np.ndarray]:
-    """For each of the new trees, the gradients and the weights of all games, summed by node."""
-    *firsts, node_count = np.cumsum([0, *map(len, shapes.values())])
-    numbered = dict(zip(shapes, zip(firsts, shapes.values(), strict=True), strict=True))
-
-    def sum_shard(packed: dict, run: _Run) -> pa.RecordBatch:
-        games, parts = _ShardGames(packed, run, earlier.value), []
-        for tree_no in run.tree_nos:
-            first, tree = new_trees.value[run.fit_no, tree_no]
-            gradients, weights = games.pass_through(tree, *games.targets(tree_no)[:2])
-            reached = np.flatnonzero(weights)
-            parts.append((first + reached, gradients[reached], weights[reached]))
-        columns = [np.concatenate(column) for column in zip(*parts, strict=True)]
-        return pa.record_batch(columns, ["node", "gradient", "weight"])
-
-    with _shared(shards, numbered) as new_trees:
-        schema = "node long, gradient double, weight double"
-        partial = _map_runs(shards, shard_count, runs, sum_shard, schema)
-        nodes, *totals = partial.groupBy("node").sum("gradient", "weight").toArrow().columns
-    sums = np.zeros((2, node_count))
-    sums[:, nodes.to_numpy()] = [column.to_numpy() for column in totals]
-    return iter(np.split(sums, firsts[1:], axis=1))
-
-
-def _map_runs(
-    shards: DataFrame,
-    shard_count: int,
-    runs: Sequence[_Run],
-    step: Callable[[dict, _Run], pa.RecordBatch],
-    schema: str,
+def first_passes(learner: Learner, open_trees: int) -> list[int]:
+    """For each tree of a learner, the pass in which its root is split."""
+    if not learner.builds_on_earlier_trees:
+        return [0] * learner.trees
+    together = max(1, math.floor(_RATE_PER_PASS / learner.learning_rate))
+    at_a_time = min(together * learner.max_depth, open_trees)
+    return [tree_no * learner.max_depth // at_a_time for tree_no in range(learner.trees)]
+
+
+def _has_branches(learner: Learner) -> bool:
+    is_deep = (learner.max_depth or math.inf) > _DEEPEST_WITHOUT_BRANCHES
+    return is_deep and not learner.builds_on_earlier_trees
+
+
+def _grow_in_passes(
+    games: DataFrame, tasks: int, ensembles: dict[int, Ensemble], seed: int, open_trees: int
+) -> list[list[np.ndarray]]:
+    """Plant all trees, and split their nodes until none is waiting. Returns them fit by fit."""
+    starts = {fit_no: first_passes(own.learner, open_trees) for fit_no, own in ensembles.items()}
+    settled = {fit_no: [] for fit_no in ensembles}
+    for pass_no in itertools.count():
+        for fit_no, ensemble in ensembles.items():
+            due = (tree_no for tree_no, start in enumerate(starts[fit_no]) if start == pass_no)
+            ensemble.trees |= {tree_no: seedling(tree_no, seed) for tree_no in due}
+        growing = {
+            fit_no: ensemble
+            for fit_no, ensemble in ensembles.items()
+            if any(ensemble.waiting(tree).any() for tree in ensemble.trees.values())
+        }
+        if growing:
+            if pass_no % _PASSES_BETWEEN_CHECKPOINTS == 0:
+                games = _settle_finished_trees(games, growing, settled)
+            _add_level(games, tasks, growing)
+        elif all(pass_no >= own[-1] for own in starts.values()):
+            break
+    return [[*settled[fit_no], *own.trees.values()] for fit_no, own in ensembles.items()]
+
+
+def _add_level(games: DataFrame, tasks: int, ensembles: dict[int, Ensemble]) -> None:
+    rules = {fit_no: ensemble.rules for fit_no, ensemble in ensembles.items()}
+    splits = choose_splits(partial_sums(games, ensembles), tasks, rules)
+    for fit_no, ensemble in ensembles.items():
+        for tree_no, tree in ensemble.trees.items():
+            # A node that no game reached gets no answer, and stays a leaf.
+            tree["is_open"][ensemble.waiting(tree)] = False
+            if (fit_no, tree_no) in splits:
+                ensemble.trees[tree_no] = with_splits(tree, splits[fit_no, tree_no], ensemble.rules)
+
+
+def _settle_finished_trees(
+    games: DataFrame, ensembles: dict[int, Ensemble], settled: dict[int, list[np.ndarray]]
 ) -> DataFrame:
-    """Apply a step to every shard and run. Shards are copied only as far as cores would be idle."""
-    cores = shards.sparkSession.sparkContext.defaultParallelism
-    copies = min(len(runs), math.ceil(cores / shard_count))
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed in batch.to_pylist():
-                yield from (step(packed, run) for run in runs[packed["copy"] :: copies])
-
-    copied = shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    task = (F.col("shard") * copies + F.col("copy")).cast("int")
-    return copied.repartitionById(shard_count * copies, task).mapInArrow(apply, schema)
-
-
-class _ShardGames:
-    """The games of a shard that one fit may see, with the sum of its trees' values so far."""
-
-    def __init__(self, packed: dict, run: _Run, earlier: dict[int, list[np.ndarray]]):
-        labels, folds = (np.frombuffer(packed[name], np.int8) for name in ("labels", "folds"))
-        values = np.frombuffer(packed["values"], np.float32).reshape(len(labels), -1)
-        seen = folds != run.fit.left_out
-        self.learner, self.values, self._labels = run.fit.learner, values[seen], labels[seen]
-        self.rules = self.learner.rules(packed["features"])
-        self._seed = [run.seed, packed["shard"]]
-        self._totals = np.zeros(len(self.values))
-        for tree in earlier.get(run.fit_no, ()):
-            self._totals += tree_values(tree, self.values)
-
-    def targets(self, tree_no: int) -> tuple[np.ndarray, np.ndarray, np.random.Generator]:
-        """Gradients and weights for a tree, the same in both jobs, and its further randomness."""
-        random = np.random.default_rng([*self._seed, tree_no])
-        return *self.learner.targets(self._totals, self._labels, random), random
-
-    def pass_through(
-        self, tree: np.ndarray, gradients: np.ndarray, weights: np.ndarray
-    ) -> list[np.ndarray]:
-        """Sum by node. Until the pass ends, this shard's own sums stand in for those of all."""
-        leaves = leaf_of(tree, self.values)
-        sums = [np.bincount(leaves, terms, len(tree)) for terms in (gradients, weights)]
-        self._totals += self.learner.learning_rate * self.rules.leaf_values(*sums)[leaves]
-        return sums
+    """Store what the finished boosted trees say of each game, so that passes need not repeat it."""
+    done = {}
+    for fit_no, ensemble in ensembles.items():
+        for tree_no, tree in list(ensemble.trees.items()):
+            if tree["is_open"].any() or not ensemble.learner.builds_on_earlier_trees:
+                break
+            done.setdefault(fit_no, []).append(tree)
+            settled[fit_no].append(ensemble.trees.pop(tree_no))
+    return checkpoint(add_to_totals(games, done)) if done else games

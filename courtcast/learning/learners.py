@@ -1,21 +1,21 @@
-"""The two base learners: their settings, what their trees learn from, and the fitted models."""
+"""The two base learners: their settings, and what their trees learn from."""
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from courtcast.learning.training_data import VECTOR
-from courtcast.learning.trees import TreeRules, tree_values
-from courtcast.schemas import PROB
+from courtcast.learning.trees import TreeRules
 
 _FEATURES_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2, "all": float}
 
+# Evenly spaced quantiles of the Poisson distribution with mean 1.
+_BOOTSTRAP_COUNTS = np.searchsorted(
+    np.cumsum([1 / (math.e * math.factorial(count)) for count in range(12)]),
+    (np.arange(1 << 14) + 0.5) / (1 << 14),
+).astype(np.float64)
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -36,14 +36,13 @@ class BoostedTrees:
         """The rules of each tree, for that many features."""
         tried = max(1, int(self.feature_share * features))
         penalties = self.min_split_loss, self.l2_penalty, self.l1_penalty
-        return TreeRules(self.max_depth, tried, tried, *penalties)
+        return TreeRules(self.max_depth, features, tried, *penalties, self.learning_rate)
 
     def targets(
-        self, totals: np.ndarray, labels: np.ndarray, random: np.random.Generator
+        self, totals: np.ndarray, labels: np.ndarray, draws: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The gradient and the weight of each row for the next tree; 0 if the row is left out."""
-        prob = self.probability(totals, self.trees)
-        drawn = random.random(len(labels)) < self.row_share
+        """The gradient and the weight of each row; 0 if its draw from [0, 1) leaves it out."""
+        prob, drawn = self.probability(totals, self.trees), draws < self.row_share
         return (prob - labels) * drawn, prob * (1 - prob) * drawn
 
     def probability(self, totals: np.ndarray, trees: int | np.ndarray) -> np.ndarray:
@@ -59,20 +58,22 @@ class RandomForest:
     max_depth: int | None = None
     features_per_split: str = "sqrt"
 
-    learning_rate: ClassVar[float] = 1.0
     builds_on_earlier_trees: ClassVar[bool] = False
 
     def rules(self, features: int) -> TreeRules:
         """The rules of each tree, for that many features."""
         tried = max(1, int(_FEATURES_PER_SPLIT[self.features_per_split](features)))
-        return TreeRules(self.max_depth, features, tried)
+        return TreeRules(self.max_depth, features, tried, in_forest=True)
 
     def targets(
-        self, totals: np.ndarray, labels: np.ndarray, random: np.random.Generator
+        self, totals: np.ndarray, labels: np.ndarray, draws: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The gradient and the weight of each row, which is how often the bootstrap draws it."""
-        draws = np.bincount(random.choice(len(labels), len(labels)), minlength=len(labels))
-        return -1.0 * draws * labels, 1.0 * draws
+        """The gradient and the weight of each row, which is how often the bootstrap takes it.
+
+        The counts are Poisson variates, so no row needs to know what became of the others.
+        """
+        counts = _BOOTSTRAP_COUNTS.take((draws * len(_BOOTSTRAP_COUNTS)).astype(np.intp))
+        return -counts * labels, counts
 
     def probability(self, totals: np.ndarray, trees: int | np.ndarray) -> np.ndarray:
         """The values of that many trees are home-win rates, and are averaged."""
@@ -80,48 +81,3 @@ class RandomForest:
 
 
 Learner = BoostedTrees | RandomForest
-
-
-@dataclass(frozen=True, eq=False)
-class TreeModel:
-    """A learner's settings with the trees that were fitted under them."""
-
-    learner: Learner
-    trees: Sequence[np.ndarray]
-
-    def probability(self) -> Column:
-        """The home-win probability of rows that have the feature vector."""
-
-        @F.arrow_udf("double")
-        def tree_probability(vectors: pa.Array) -> pa.Array:
-            values = feature_matrix(vectors)
-            totals = sum(tree_values(tree, values) for tree in self.trees)
-            return pa.array(self.learner.probability(totals, len(self.trees)))
-
-        return tree_probability(single_precision_vector())
-
-    def staged_probabilities(self) -> Column:
-        """An array of the probabilities by the first tree, by the first two, and so on."""
-
-        @F.arrow_udf("array<double>")
-        def staged(vectors: pa.Array) -> pa.Array:
-            values = feature_matrix(vectors)
-            totals = np.cumsum([tree_values(tree, values) for tree in self.trees], axis=0).T
-            return pa.array(list(self.learner.probability(totals, np.arange(len(self.trees)) + 1)))
-
-        return staged(single_precision_vector())
-
-
-def with_probability(rows: DataFrame, model: TreeModel, name: str = PROB) -> DataFrame:
-    """Add a model's home-win probability to rows that have the feature vector."""
-    return rows.withColumn(name, model.probability())
-
-
-def single_precision_vector() -> Column:
-    """The feature vector as trees see it, in fitting and in scoring alike."""
-    return F.col(VECTOR).cast("array<float>")
-
-
-def feature_matrix(vectors: pa.ListArray) -> np.ndarray:
-    """A batch of feature vectors as the rows of a matrix."""
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)

@@ -7,16 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtcast.concurrency import map_concurrently
+from courtcast.learning.binning import Fit
 from courtcast.learning.blending import Blender, fit_blender
-from courtcast.learning.fitting import SHARD_ROWS, Fit, fit_models
-from courtcast.learning.learners import (
-    BoostedTrees,
-    Learner,
-    RandomForest,
-    TreeModel,
-    with_probability,
-)
+from courtcast.learning.fitting import GrowthLimits, fit_models
+from courtcast.learning.learners import BoostedTrees, Learner, RandomForest
 from courtcast.learning.training_data import VECTOR, with_vector
+from courtcast.learning.tree_model import TreeModel, with_probability
 from courtcast.operators.features import FeatureSet
 from courtcast.operators.joins import union_all
 from courtcast.operators.sampling import FOLDS, STACK_FOLD
@@ -40,6 +37,9 @@ DEFAULT_LEARNERS = LEARNER_SIZES["shallow"]
 
 _FOLDS = range(FOLDS[STACK_FOLD])
 
+# Models by name, for each fold that was left out; None leaves out nothing.
+_FoldModels = dict[int | None, dict[str, TreeModel]]
+
 
 @dataclass(frozen=True)
 class StackedModel:
@@ -60,10 +60,14 @@ class StackedModel:
 
 
 def out_of_fold_scores(
-    train: DataFrame, learners: Mapping[str, Learner] = DEFAULT_LEARNERS, seed: int = SEED
+    train: DataFrame,
+    learners: Mapping[str, Learner] = DEFAULT_LEARNERS,
+    seed: int = SEED,
+    limits: GrowthLimits = GrowthLimits(),
 ) -> DataFrame:
-    """Score each row of a `training_set` with learners fitted on the other folds only."""
-    return materialize(_score_folds(train, _fit_without(train, learners, _FOLDS, seed)))
+    """Score each row of a `training_set` with learners fitted on all games of the other folds."""
+    (models,) = _fit_without(train, ["true"], learners, _FOLDS, seed, limits)
+    return materialize(_score_folds(train, models))
 
 
 def fit_stack(
@@ -71,35 +75,56 @@ def fit_stack(
     features: FeatureSet = FeatureSet(),
     learners: Mapping[str, Learner] = DEFAULT_LEARNERS,
     seed: int = SEED,
-    shard_rows: int = SHARD_ROWS,
+    limits: GrowthLimits = GrowthLimits(),
 ) -> StackedModel:
     """Fit the learners on a whole `training_set`, and the blender on their out-of-fold scores.
 
     In-sample scores would look too good, and teach the blender to trust the learner that overfits.
+    The final fits and those of the folds share each pass over the games.
     """
-    models = _fit_without(train, learners, [None, *_FOLDS], seed, shard_rows)
-    unseen = materialize(_score_folds(train, models).select(LABEL, *learners))
-    return StackedModel(features, models[None], fit_blender(unseen, list(learners)))
+    return fit_stacks(train, ["true"], features, learners, seed, limits)[0]
+
+
+def fit_stacks(
+    train: DataFrame,
+    subsets: Sequence[str],
+    features: FeatureSet = FeatureSet(),
+    learners: Mapping[str, Learner] = DEFAULT_LEARNERS,
+    seed: int = SEED,
+    limits: GrowthLimits = GrowthLimits(),
+) -> list[StackedModel]:
+    """`fit_stack` for several subsets of the games, given as SQL conditions, in shared passes."""
+
+    def stack(subset: str, models: _FoldModels) -> StackedModel:
+        unseen = materialize(_score_folds(train.where(subset), models).select(LABEL, *learners))
+        return StackedModel(features, models[None], fit_blender(unseen, list(learners)))
+
+    fitted = _fit_without(train, subsets, learners, [None, *_FOLDS], seed, limits)
+    pairs = zip(subsets, fitted, strict=True)
+    return map_concurrently(train.sparkSession, lambda pair: stack(*pair), pairs)
 
 
 def _fit_without(
     train: DataFrame,
+    subsets: Sequence[str],
     learners: Mapping[str, Learner],
     folds: Sequence[int | None],
     seed: int,
-    shard_rows: int = SHARD_ROWS,
-) -> dict[int | None, dict[str, TreeModel]]:
-    """Fit every learner once per fold that is left out; None leaves out nothing."""
+    limits: GrowthLimits,
+) -> list[_FoldModels]:
+    """On each subset, fit every learner once per fold that is left out."""
     if train.where(F.col(STACK_FOLD) > 0).isEmpty():
         raise ValueError("Stacking needs at least two games with the same outcome")
 
-    jobs = list(itertools.product(learners, folds))
-    fits = [Fit(learners[name], fold) for name, fold in jobs]
-    fitted = dict(zip(jobs, fit_models(train, fits, STACK_FOLD, seed, shard_rows), strict=True))
-    return {fold: {name: fitted[name, fold] for name in learners} for fold in folds}
+    fits = [
+        Fit(learner, subset if fold is None else f"({subset}) AND {STACK_FOLD} <> {fold}")
+        for subset, fold, learner in itertools.product(subsets, folds, learners.values())
+    ]
+    fitted = iter(fit_models(train, fits, seed, limits))
+    return [{fold: {name: next(fitted) for name in learners} for fold in folds} for _ in subsets]
 
 
-def _score_folds(train: DataFrame, models: dict[int | None, dict[str, TreeModel]]) -> DataFrame:
+def _score_folds(train: DataFrame, models: _FoldModels) -> DataFrame:
     return union_all(
         _with_probabilities(train.where(F.col(STACK_FOLD) == fold), models[fold]) for fold in _FOLDS
     ).drop(VECTOR)

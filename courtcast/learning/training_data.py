@@ -3,7 +3,9 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.operators.features import FeatureSet, attach_profiles
@@ -37,6 +39,17 @@ def with_vector(games: DataFrame, features: FeatureSet) -> DataFrame:
     return features.add_to(games).withColumn(VECTOR, vector).drop(*features.derived)
 
 
+def single_precision_vector() -> Column:
+    """The feature vector as trees see it, in fitting and in scoring alike."""
+    return F.col(VECTOR).cast("array<float>")
+
+
+def as_matrix(vectors: pa.ListArray) -> np.ndarray:
+    """A batch of equally long arrays as the rows of a matrix, stored column by column."""
+    flat = vectors.flatten().to_numpy(zero_copy_only=False)
+    return np.asfortranarray(flat.reshape(len(vectors), -1))
+
+
 def fitting_tasks(rows: int) -> int:
     """How many partitions to fit on.
 

@@ -1,128 +1,226 @@
-"""One decision tree as an array of nodes, and the arithmetic on it that runs inside tasks.
+"""One decision tree as an array of nodes, and the steps by which it gains a level.
 
 Splits and leaves follow from sums of gradients and weights, as in Chen and Guestrin, "XGBoost: A
 Scalable Tree Boosting System" (2016). With the gradients of squared error and no penalties, that
-is the Gini rule of a random forest.
+is the Gini rule of a random forest. A game's *term* holds both as one complex number, so that one
+sweep takes both sums.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
+from courtcast.functions.kernels import random_bits
+
+BINS = 32
+
 # A row goes to `left` or, if its `feature` exceeds the `threshold`, to the node after that. A leaf
-# leads to itself. Nodes are listed level by level.
+# leads to itself.
 NODE = np.dtype([("feature", "i4"), ("threshold", "f4"), ("left", "i4"), ("value", "f4")])
-BINS = 32
+# While a tree grows, thresholds are bin numbers and open leaves may still be split. A node's `key`
+# seeds its draw of features, so the draw is the same in whichever task it is made.
+GROWING_NODE = np.dtype(
+    [*NODE.descr, ("key", "u8"), ("weight", "f8"), ("depth", "i4"), ("is_open", "?")], align=True
+)
+# The best split of a node: which of its drawn features, the last bin to the left, and summed terms.
+SPLIT = np.dtype(
+    [("node", int), ("drawn", int), ("bin", int), ("gain", float), ("left", "c16"), ("all", "c16")]
+)
 
 _LEAST_LEAF_WEIGHT = 1.0
 _ROUNDING_GAIN = 1e-9
-_GRID = 2.0**-32
-_STEPS_BETWEEN_CHECKS = 3
+_HISTOGRAMS_PER_SLICE = 4096
 _CELLS_IN_CACHE = 16_384
 
 
 @dataclass(frozen=True)
 class TreeRules:
-    """How deep a tree may grow, how many features it and each split may try, and its penalties."""
+    """How deep a tree may grow, how many of the features a split tries, and its penalties.
+
+    In a forest each split draws its own features, and a leaf with one outcome is final. Otherwise
+    the whole tree shares one draw.
+    """
 
     max_depth: int | None
-    tree_features: int
-    split_features: int
+    features: int
+    tried_features: int
     min_gain: float = 0.0
     l2_penalty: float = 0.0
     l1_penalty: float = 0.0
+    learning_rate: float = 1.0
+    in_forest: bool = False
+
+    def draw_features(self, keys: np.ndarray) -> np.ndarray:
+        """The features that nodes with these keys try."""
+        return random_bits(keys, self.features).argsort()[:, : self.tried_features]
 
-    def leaf_values(self, gradients: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The values with the least penalised loss, for leaves with these sums."""
-        return -self._shrunk(gradients) / np.maximum(weights + self.l2_penalty, _ROUNDING_GAIN)
+    def leaf_values(self, sums: np.ndarray) -> np.ndarray:
+        """The step towards the least penalised loss, for leaves with these summed terms."""
+        penalised = np.maximum(sums.imag + self.l2_penalty, _ROUNDING_GAIN)
+        return -self.learning_rate * self._shrunk(sums.real) / penalised
 
     def merit(self, gradients: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """What leaves with these sums gain by those values."""
+        """What leaves with these sums gain by their best values."""
         penalised = np.maximum(weights, _LEAST_LEAF_WEIGHT)
         penalised += self.l2_penalty
         return np.divide(np.square(self._shrunk(gradients)), penalised, out=penalised)
 
+    def may_split(self, sums: np.ndarray, depths: np.ndarray) -> np.ndarray:
+        """Whether leaves with these summed terms and depths stay open."""
+        is_final = self.in_forest & ((sums.real == 0) | (sums.real == -sums.imag))
+        has_room = (sums.imag >= 2 * _LEAST_LEAF_WEIGHT) & (depths < (self.max_depth or math.inf))
+        return has_room & ~is_final
+
     def _shrunk(self, gradients: np.ndarray) -> np.ndarray:
         if not self.l1_penalty:
             return gradients
         return gradients - gradients.clip(-self.l1_penalty, self.l1_penalty)
 
 
-def quantile_bins(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bin of each value, and for each feature the upper edges of its bins."""
-    cuts = np.full((values.shape[1], BINS), np.inf, np.float32)
-    if len(values):
-        cuts[:, :-1] = np.sort(values.T)[:, np.arange(1, BINS) * len(values) // BINS]
-    return np.column_stack(list(map(np.searchsorted, cuts, values.T))).astype(np.uint8), cuts
+class Slice(NamedTuple):
+    """A bounded number of a tree's open `nodes`, and games that have reached them.
 
+    Game `g` is at `nodes[slots[g]]`, and `bins[:, g]` are its bins of the features drawn there.
+    """
 
-def grow_tree(
+    nodes: np.ndarray
+    slots: np.ndarray
+    bins: np.ndarray
+    terms: np.ndarray
+
+    def histograms(self) -> np.ndarray:
+        """The terms summed by node, drawn feature and bin."""
+        sums = np.zeros((len(self.nodes), len(self.bins), BINS), complex)
+        flat, cells = sums.ravel(), self.slots.astype(np.intp) * (len(self.bins) * BINS)
+        for drawn, bins in enumerate(self.bins):
+            np.add.at(flat[drawn * BINS :], cells + bins, self.terms)
+        return sums
+
+
+def seedling(tree_no: int, seed: int) -> np.ndarray:
+    """A growing tree of one open leaf, whose weight is not yet known."""
+    root = _leaves(0, 1)
+    root["key"] = np.random.SeedSequence([seed, tree_no]).generate_state(1, np.uint64)
+    root["weight"], root["is_open"] = np.inf, True
+    return root
+
+
+def slices(
+    tree: np.ndarray,
+    wanted: np.ndarray,
+    leaves: np.ndarray,
     bins: np.ndarray,
-    cuts: np.ndarray,
-    gradients: np.ndarray,
-    weights: np.ndarray,
+    terms: np.ndarray,
     rules: TreeRules,
-    random: np.random.Generator,
-) -> np.ndarray:
-    """Choose the splits of a tree, a whole level at a time. Its values are left at 0."""
-    usable = np.sort(random.permutation(len(cuts))[: rules.tree_features])
-    drawn = np.flatnonzero(weights)
-    # As complex numbers, both sums are taken in one sweep. On a binary grid they are exact, so
-    # equally good splits tie whether their sums were added up or found by subtraction.
-    terms = np.round((gradients + 1j * weights)[drawn] / _GRID) * _GRID
-    bins = bins[drawn].take(usable, axis=1)
-    node_of, levels, parents = np.zeros(len(drawn), np.intp), [_leaves(0, 1)], None
-    while len(terms) and len(levels) <= (rules.max_depth or math.inf):
-        level = levels[-1]
-        if rules.split_features < len(usable):
-            tried = random.random((len(level), len(usable))).argsort()[:, : rules.split_features]
-            own = np.take_along_axis(bins, tried[node_of], axis=1)
-            sums = _running_sums(own, terms, node_of, len(level))
-            choice, last_bin, gain = _best_splits(sums, rules)
-            column = tried[np.arange(len(level)), choice]
+) -> Iterator[Slice]:
+    """Cut the `wanted` nodes into slices, and give each the games whose leaves it holds."""
+    nodes, size = np.flatnonzero(wanted), max(1, _HISTOGRAMS_PER_SLICE // rules.tried_features)
+    games = np.flatnonzero(wanted[leaves] & (terms != 0))
+    places = (np.cumsum(wanted) - 1)[leaves[games]]
+    fits_one_slice = len(nodes) <= size and len(games)
+    for number, members in [(0, slice(None))] if fits_one_slice else grouped(places // size):
+        own, rows = nodes[number * size :][:size], games[members]
+        slots, keys = places[members] - number * size, tree["key"][own]
+        if (keys == keys[0]).all():
+            found = bins.T[rules.draw_features(keys[:1])[0]].take(rows, axis=1)
         else:
-            sums = _level_sums(bins, terms, node_of, parents)
-            column, last_bin, gain = _best_splits(sums, rules)
-        splits = gain > rules.min_gain + _ROUNDING_GAIN
-        first_child, children = sum(map(len, levels)), 2 * (np.cumsum(splits) - 1)
-        level["feature"][splits] = usable[column][splits]
-        level["threshold"][splits] = cuts[usable[column], last_bin][splits]
-        level["left"][splits] = first_child + children[splits]
-        levels.append(_leaves(first_child, 2 * splits.sum()))
-
-        going_on = np.flatnonzero(splits[node_of])
-        bins, terms, node_of = bins.take(going_on, axis=0), terms[going_on], node_of[going_on]
-        goes_right = bins[np.arange(len(bins)), column[node_of]] > last_bin[node_of]
-        node_of, parents = children[node_of] + goes_right, sums[splits]
-    return np.concatenate(levels)
+            starts = rules.draw_features(keys).T * len(bins)
+            found = bins.ravel("F").take(starts.take(slots, axis=1) + rows)
+        yield Slice(own, slots.astype(np.int16), found, terms[rows])
+
+
+def best_splits(nodes: np.ndarray, histograms: np.ndarray, rules: TreeRules) -> np.ndarray:
+    """The `SPLIT` of each node that gains most; the first drawn feature and bin among equals."""
+    splits, step = np.zeros(len(nodes), SPLIT), max(1, _CELLS_IN_CACHE // histograms[0].size)
+    splits["node"], splits["all"] = nodes, histograms[:, 0].sum(axis=1)
+    for first in range(0, len(nodes), step):
+        some = splits[first : first + step]
+        sums = histograms[first : first + step].cumsum(axis=2).reshape(len(some), -1)
+        left = sums.real.copy(), sums.imag.copy()
+        right = [part[:, -1:] - part for part in left]
+        merits = rules.merit(*left)
+        merits += rules.merit(*right)
+        merits *= np.minimum(left[1], right[1]) >= _LEAST_LEAF_WEIGHT
+        best = np.arange(len(some)), merits.argmax(axis=1)
+        some["drawn"], some["bin"] = np.divmod(best[1], BINS)
+        some["gain"], some["left"] = merits[best], sums[best]
+    splits["gain"] -= rules.merit(splits["all"].real, splits["all"].imag)
+    return splits
+
+
+def with_splits(tree: np.ndarray, splits: np.ndarray, rules: TreeRules) -> np.ndarray:
+    """The tree with the splits that gain enough. Where one does not, its node becomes a leaf."""
+    made = splits[splits["gain"] > rules.min_gain + _ROUNDING_GAIN]
+    parents, keys = made["node"], tree["key"][made["node"]]
+    sums = np.column_stack([made["left"], made["all"] - made["left"]]).ravel()
+    children = _leaves(len(tree), len(sums))
+    draws_anew = rules.in_forest and rules.tried_features < rules.features
+    children["key"] = random_bits(~keys, 2).ravel() if draws_anew else keys.repeat(2)
+    children["depth"] = tree["depth"][parents].repeat(2) + 1
+    children["value"], children["weight"] = rules.leaf_values(sums), sums.imag
+    children["is_open"] = rules.may_split(sums, children["depth"])
+
+    tree = np.concatenate([tree, children], dtype=GROWING_NODE)
+    tree["is_open"][splits["node"]] = False
+    tree["value"][splits["node"]] = rules.leaf_values(splits["all"])
+    tree["feature"][parents] = rules.draw_features(keys)[np.arange(len(made)), made["drawn"]]
+    tree["threshold"][parents], tree["left"][parents] = made["bin"], children["left"][::2]
+    return tree
+
+
+def grow_out(bud: np.ndarray, bins: np.ndarray, terms: np.ndarray, rules: TreeRules) -> np.ndarray:
+    """All levels below one open node, from the games that reach it."""
+    tree, leaves = bud.copy(), np.zeros(len(terms), np.intp)
+    tree["left"] = 0
+    while level := [
+        best_splits(part.nodes, part.histograms(), rules)
+        for part in slices(tree, tree["is_open"], leaves, bins, terms, rules)
+    ]:
+        rows = np.flatnonzero(tree["is_open"][leaves])
+        tree, nodes = with_splits(tree, np.concatenate(level, dtype=SPLIT), rules), leaves[rows]
+        goes_right = bins[rows, tree["feature"][nodes]] > tree["threshold"][nodes]
+        leaves[rows] = tree["left"][nodes] + goes_right
+    return tree
+
+
+def finished(tree: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """A grown tree as plain `NODE`s, with the upper edges of its bins as thresholds."""
+    nodes = tree[list(NODE.names)].astype(NODE)
+    inner = nodes[nodes["threshold"] < BINS]
+    edges = cuts[inner["feature"], inner["threshold"].astype(np.intp)]
+    nodes["threshold"][nodes["threshold"] < BINS] = edges
+    return nodes
 
 
 def leaf_of(tree: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The leaf that each row of a matrix of features reaches."""
-    features, lefts = tree["feature"].astype(np.intp), tree["left"].astype(np.intp)
-    thresholds, flat = tree["threshold"].copy(), values.ravel()
-    leaves, rows = np.zeros(len(values), np.intp), np.arange(len(values))
-    while len(rows):
-        nodes, starts = leaves[rows], rows * values.shape[1]
-        for _ in range(_STEPS_BETWEEN_CHECKS):
-            nodes = lefts[nodes] + (flat[starts + features[nodes]] > thresholds[nodes])
+    """The leaf that each row of a matrix of features reaches. Column-major storage is fastest."""
+    starts, lefts = tree["feature"].astype(np.intp) * len(values), tree["left"].astype(np.intp)
+    thresholds, flat = tree["threshold"].copy(), values.ravel("F")
+    leaves = nodes = lefts[0] + (values[:, tree["feature"][0]] > thresholds[0])
+    rows = np.arange(len(values))
+    while len(tree) > 3 and len(rows):
+        for _ in range(2):
+            found = flat.take(starts.take(nodes) + rows)
+            nodes = lefts.take(nodes) + (found > thresholds.take(nodes))
         leaves[rows] = nodes
-        rows = rows[lefts[nodes] != nodes]
+        moving = np.flatnonzero(lefts.take(nodes) != nodes)
+        rows, nodes = rows.take(moving), nodes.take(moving)
     return leaves
 
 
 def tree_values(tree: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The value of the leaf that each row reaches."""
-    return tree["value"].astype(np.float64)[leaf_of(tree, values)]
+    return tree["value"].astype(np.float64).take(leaf_of(tree, values))
 
 
 def tree_depth(tree: np.ndarray) -> int:
     """The number of splits above the deepest leaf."""
-    depth, last = 0, 0
-    while last < len(tree) - 1:
-        depth, last = depth + 1, tree["left"][: last + 1].max() + 1
+    depth, level = 0, np.zeros(1, np.intp)
+    while len(lefts := tree["left"][level[tree["left"][level] != level]]):
+        depth, level = depth + 1, np.concatenate([lefts, lefts + 1])
     return depth
 
 
@@ -131,57 +229,14 @@ def leaf_count(tree: np.ndarray) -> int:
     return (len(tree) + 1) // 2
 
 
+def grouped(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct key in ascending order, with the positions that hold it."""
+    order = np.argsort(keys, kind="stable")
+    groups = np.split(order, np.flatnonzero(np.diff(keys[order])) + 1)
+    return ((int(keys[members[0]]), members) for members in groups if len(members))
+
+
 def _leaves(first: int, count: int) -> np.ndarray:
-    level = np.zeros(count, NODE)
+    level = np.zeros(count, GROWING_NODE)
     level["threshold"], level["left"] = np.inf, np.arange(first, first + count)
     return level
-
-
-def _level_sums(
-    bins: np.ndarray, terms: np.ndarray, node_of: np.ndarray, parents: np.ndarray | None
-) -> np.ndarray:
-    """`_running_sums` of a level. Of two siblings, the larger has what its parent's sums leave."""
-    if parents is None:
-        return _running_sums(bins, terms, node_of, 1)
-    pairs = np.arange(len(parents))
-    smaller = np.bincount(node_of, minlength=2 * len(pairs)).reshape(-1, 2).argmin(axis=1)
-    rows = np.flatnonzero(node_of & 1 == smaller[node_of >> 1])
-    added = _running_sums(bins.take(rows, axis=0), terms[rows], node_of[rows] >> 1, len(pairs))
-    sums = np.empty((len(pairs), 2, *parents.shape[1:]), complex)
-    sums[pairs, smaller] = added
-    sums[pairs, 1 - smaller] = np.subtract(parents, added, out=added)
-    return sums.reshape(-1, *parents.shape[1:])
-
-
-def _running_sums(
-    bins: np.ndarray, terms: np.ndarray, node_of: np.ndarray, count: int
-) -> np.ndarray:
-    """For each of `count` nodes, column and bin: the sum of the terms in that bin and below."""
-    width = bins.shape[1]
-    sums, columns = np.zeros((count, width, BINS), complex), np.arange(width) * BINS
-    for rows in _cached_runs(len(bins), width):
-        cells = bins[rows] + columns
-        cells += node_of[rows, None] * (width * BINS)
-        np.add.at(sums.ravel(), cells.ravel(), terms[rows].repeat(width))
-    return sums.cumsum(axis=2, out=sums)
-
-
-def _best_splits(sums: np.ndarray, rules: TreeRules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each node's `_running_sums`: the best column, the last bin to the left, and the gain."""
-    sums = sums.reshape(len(sums), -1)
-    best, gains = np.empty(len(sums), np.intp), -rules.merit(sums[:, -1].real, sums[:, -1].imag)
-    for nodes in _cached_runs(*sums.shape):
-        left = sums[nodes].real.copy(), sums[nodes].imag.copy()
-        right = [part[:, -1:] - part for part in left]
-        merits = rules.merit(*left)
-        merits += rules.merit(*right)
-        merits *= np.minimum(left[1], right[1]) >= _LEAST_LEAF_WEIGHT
-        best[nodes] = merits.argmax(axis=1)
-        gains[nodes] += merits.max(axis=1)
-    return best // BINS, best % BINS, gains
-
-
-def _cached_runs(rows: int, width: int) -> Iterator[slice]:
-    """Runs of rows whose working arrays stay in the processor's cache."""
-    step = max(1, _CELLS_IN_CACHE // width)
-    return (slice(start, start + step) for start in range(0, rows, step))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast.learning import search as tuning
-from courtcast.learning.fitting import SHARD_ROWS, fit_model
+from courtcast.learning.fitting import GrowthLimits, fit_model
 from courtcast.learning.learners import Learner
 from courtcast.learning.stacking import (
     BOOSTED_PROB,
@@ -17,8 +17,9 @@ from courtcast.learning.stacking import (
     StackedModel,
     fit_stack,
 )
-from courtcast.learning.store import describe_trees, has_model, save_model, saved_model, tree_table
+from courtcast.learning.store import describe_trees, has_model, save_model, saved_model, tree_tables
 from courtcast.learning.training_data import sampled_games, training_set
+from courtcast.learning.trials import SHARD_ROWS
 from courtcast.operators.curves import quality
 from courtcast.operators.features import FeatureSet
 from courtcast.operators.games import labelled_games
@@ -37,14 +38,16 @@ DEFAULT_SPACES = {BOOSTED_PROB: tuning.BOOSTED_SPACE, FOREST_PROB: tuning.FOREST
 class TrainingOptions:
     """What to fit. A search draws each named learner from `spaces`; otherwise `learners` apply.
 
-    The splits of each tree are chosen on about `shard_rows` games, and its leaves fitted on all.
+    The trials of a search learn from about `shard_rows` games, or with None from all. The model
+    itself always learns from all train games.
     """
 
     features: FeatureSet = FeatureSet()
     learners: Mapping[str, Learner] = field(default_factory=DEFAULT_LEARNERS.copy)
     spaces: Mapping[str, tuning.SearchSpace] = field(default_factory=DEFAULT_SPACES.copy)
     seed: int = SEED
-    shard_rows: int = SHARD_ROWS
+    shard_rows: int | None = SHARD_ROWS
+    limits: GrowthLimits = GrowthLimits()
 
 
 @dataclass(frozen=True)
@@ -89,12 +92,12 @@ def train_on_profiles(
     rows = training_set(sampled, options.features)
     if search:
         spaces = list(options.spaces.values())
-        results = tuning.search(rows, spaces, options.seed, options.shard_rows)
+        results = tuning.search(rows, spaces, options.seed, options.shard_rows, options.limits)
         for name, result in zip(options.spaces, results, strict=True):
             logger.info("Best settings for %s: %s", name, result.best)
             learners[name] = result.best
             tables[f"{name}_trials"] = result.table(spark)
-    model = fit_stack(rows, options.features, learners, options.seed, options.shard_rows)
+    model = fit_stack(rows, options.features, learners, options.seed, options.limits)
 
     holdout = sampled.where(F.col("split") == "test")
     tables["holdout"] = holdout.select(*games.drop("copies").columns, "game_no")
@@ -130,18 +133,22 @@ def tune(
     output: str,
     features: FeatureSet = FeatureSet(),
     seed: int = SEED,
+    shard_rows: int | None = SHARD_ROWS,
+    limits: GrowthLimits = GrowthLimits(),
 ) -> DataFrame:
     """Search one learner's settings on the train games, and return the trials.
 
-    The trials and the best setting, refitted on all train games, are published at `output`.
+    Trials learn from about `shard_rows` games, or with None from all. They are published at
+    `output` together with the best setting, which is refitted on all train games.
     """
     rows = read_box_scores(spark, box_scores)
     profiles = materialize(team_profiles(rows))
     sampled = sampled_games(labelled_games(rows, counted=True), profiles, seed=seed)
     games = training_set(sampled, features)
-    (result,) = tuning.search(games, [space], seed)
-    model = fit_model(games, result.best, seed)
+    (result,) = tuning.search(games, [space], seed, shard_rows, limits)
+    model = fit_model(games, result.best, seed, limits)
+    tables = tree_tables(spark, model, "model") | {"trials": result.table(spark)}
     with publishing(spark, output, **describe_trees(model), **asdict(features)) as folder:
-        tree_table(spark, model).write.parquet(f"{folder}/model")
-        result.table(spark).write.parquet(f"{folder}/trials")
+        for name, table in tables.items():
+            table.write.parquet(f"{folder}/{name}")
     return spark.read.parquet(f"{folder}/trials")

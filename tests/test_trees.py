@@ -4,9 +4,9 @@ import pytest
 from courtcast.learning import trees
 
 
-def grow(values, gradients, weights, rules):
-    random = np.random.default_rng(0)
-    return trees.grow_tree(*trees.quantile_bins(values), gradients, weights, rules, random)
+def grow(bins, gradients, weights, rules):
+    terms = gradients + 1j * weights
+    return trees.grow_out(trees.seedling(0, 0), bins.astype(np.uint8), terms, rules)
 
 
 @pytest.mark.parametrize("penalties", [(0.0, 0.0, 0.0), (3.0, 2.0, 0.5)])
@@ -37,8 +37,8 @@ def test_splits_match_an_exhaustive_search(penalties):
 
 def test_an_unpruned_tree_separates_all_labels():
     random = np.random.default_rng(4)
-    values, labels = random.normal(size=(500, 9)).astype(np.float32), random.integers(2, size=500)
-    tree = grow(values, -labels, np.ones(500), trees.TreeRules(None, 9, 4))
+    values, labels = random.integers(trees.BINS, size=(500, 9)), random.integers(2, size=500)
+    tree = grow(values, -labels, np.ones(500), trees.TreeRules(None, 9, 4, in_forest=True))
     reached = trees.leaf_of(tree, values)
     assert all(len(set(labels[reached == leaf])) == 1 for leaf in set(reached))
 
