@@ -1,6 +1,5 @@
-"""CSV files in and out, with the order of their rows kept."""
+"""Reading CSV files, with the order of their rows kept."""
 
-from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +9,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from courtcast.operators.joins import skew_join, union_all
 from courtcast.operators.ordering import SlicedWindow
 from courtcast.sources.filesystem import require_path
+from courtcast.sources.listing import Listing
 from courtcast.sources.scratch import materialize
-from courtcast.sources.versions import publishing
 
 # Where a row was read: its file, the block of that file, and a number that rises within the block.
 ORIGIN = {
@@ -23,8 +22,8 @@ ORIGIN = {
 _RAGGED = "_ragged_line"
 
 
-def read_csv(spark: SparkSession, path: str, free_text: bool = True, **options: Any) -> DataFrame:
-    """A CSV file, or a folder of files with one header, as text columns named by that header.
+def read_csv(files: Listing, free_text: bool = True, **options: Any) -> DataFrame:
+    """CSV files with one header, in folders of any depth, as text columns named by that header.
 
     Callers cast by name, so a reordered file is never mislabelled. A file with another header is an
     error, and so is a line with too many fields; a short line lacks its last values. The text is
@@ -33,23 +32,20 @@ def read_csv(spark: SparkSession, path: str, free_text: bool = True, **options:
     Fields of `free_text` may hold line breaks. Spark cannot split such a file among tasks, so only
     the files that really have some are read whole.
     """
-    return read_csv_with_origin(spark, path, free_text, **options).drop(*ORIGIN)
+    return read_csv_with_origin(files, free_text, **options).drop(*ORIGIN)
 
 
-def read_csv_with_origin(
-    spark: SparkSession, path: str, free_text: bool = True, **options: Any
-) -> DataFrame:
+def read_csv_with_origin(files: Listing, free_text: bool = True, **options: Any) -> DataFrame:
     """`read_csv` with the columns of `ORIGIN`."""
-    require_path(spark, path)
     options |= {"header": True, "enforceSchema": False, "escape": '"'}
-    unsplittable = _files_with_multiline_records(spark, path) if free_text else []
-    header = spark.read.csv(path, multiLine=bool(unsplittable), recursiveFileLookup=True, **options)
+    unsplittable = _files_with_multiline_records(files) if free_text else []
+    header = files.without_partitions().read("csv", multiLine=bool(unsplittable), **options)
     schema = StructType([StructField(name, StringType()) for name in (*header.columns, _RAGGED)])
 
     def scan(whole: bool) -> DataFrame:
-        reader = spark.read.options(multiLine=whole, columnNameOfCorruptRecord=_RAGGED, **options)
+        own = {"multiLine": whole, "columnNameOfCorruptRecord": _RAGGED, **options}
         listed = F.col(ORIGIN["_file"]).isin(unsplittable)
-        return _with_origin(reader.csv(path, schema).where(listed if whole else ~listed))
+        return _with_origin(files.read("csv", schema, **own).where(listed if whole else ~listed))
 
     rows = union_all(map(scan, (False, True) if unsplittable else (False,)))
     commas = F.regexp_count(F.regexp_replace(_RAGGED, '"[^"]*"', ""), F.lit(","))
@@ -58,10 +54,10 @@ def read_csv_with_origin(
     return materialize(rows.where(fits).drop(_RAGGED))
 
 
-def _files_with_multiline_records(spark: SparkSession, path: str) -> list[str]:
+def _files_with_multiline_records(files: Listing) -> list[str]:
     """The files in which a line ends inside a quoted field."""
     quotes = F.regexp_count("value", F.lit('"'))
-    open_ended = spark.read.text(path).where(quotes.bitwiseAND(1) == 1)
+    open_ended = files.read("text").where(quotes.bitwiseAND(1) == 1)
     return [file for (file,) in open_ended.select(ORIGIN["_file"]).distinct().collect()]
 
 
@@ -93,19 +89,3 @@ def number_file_rows(rows: DataFrame, name: str, per_file: bool = False) -> Data
         .withColumn(name, F.col("_serial") + F.col("_shift"))
         .drop("_offset", "_serial", "_shift")
     )
-
-
-def write_csv(df: DataFrame, path: str, order: Sequence[str], omit: Sequence[str] = ()) -> str:
-    """Publish sorted CSV with a header as the current version at `path`, and return its folder.
-
-    The part files continue each other in the order of their names. Text is written untrimmed.
-    """
-    with publishing(df.sparkSession, path) as folder:
-        df.orderBy(*order).drop(*omit).write.csv(
-            folder,
-            header=True,
-            escape='"',
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-        )
-    return folder

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -30,6 +30,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(target)
 
 
+def path_depth(spark: SparkSession, path: str) -> int:
+    """How many parts the path has, counted from the root of its file system."""
+    filesystem, target = _resolve(spark, path)
+    return filesystem.makeQualified(target).depth()
+
+
+def input_files(scan: DataFrame) -> frozenset[str]:
+    """`DataFrame.inputFiles` in one call to Java instead of one per file."""
+    joined = scan.sparkSession._jvm.java.lang.String.join("\n", scan._jdf.inputFiles())
+    return frozenset(filter(None, joined.split("\n")))
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of all files under the path."""
     filesystem, target = _resolve(spark, path)
@@ -70,6 +82,14 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not create {path}")
 
 
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Move a file to a path that is free, making folders as needed."""
+    filesystem, target = _resolve(spark, destination)
+    filesystem.mkdirs(target.getParent())
+    if filesystem.exists(target) or not filesystem.rename(_resolve(spark, source)[1], target):
+        raise OSError(f"Could not move {source} to {destination}")
+
+
 def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder under `parent` that goes when the application ends."""
     path = f"{parent.rstrip('/')}/courtcast-{uuid.uuid4().hex}"

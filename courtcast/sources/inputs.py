@@ -1,7 +1,8 @@
 """The inputs of jobs: a DataFrame, or the path of CSV, of Parquet or of a stored table.
 
-These readers are strict: a missing path, a missing column, a line with too many fields or an
-unreadable number is an error. Deliveries of mixed quality go through `courtcast.plans.ingest`
+A folder is read with all its subfolders, in the order of the files' paths. These readers are
+strict: a missing path, mixed formats or headers, a missing column, a line with too many fields or
+an unreadable number is an error. Deliveries of mixed quality go through `courtcast.plans.ingest`
 first, whose tables they accept.
 """
 
@@ -16,7 +17,9 @@ from courtcast.operators.ordering import SlicedWindow
 from courtcast.operators.profiles import PROFILE, team_profiles
 from courtcast.sources.csv_files import ORIGIN, number_file_rows, read_csv, read_csv_with_origin
 from courtcast.sources.deliveries import BOX_SCORE_FILES, MATCHUP_FILES, ROSTER_FILES
-from courtcast.sources.filesystem import entry_names, is_file, require_path
+from courtcast.sources.filesystem import entry_names, require_path
+from courtcast.sources.listing import Listing
+from courtcast.sources.reports import require_whole_report
 from courtcast.sources.scratch import materialize
 from courtcast.sources.tables import Table
 from courtcast.sources.versions import current
@@ -31,21 +34,17 @@ _MISSING_MARKS = ("", "NA", "N/A", "#N/A", "NaN", "nan", "NULL", "null", "None")
 
 
 def read_source(
-    spark: SparkSession,
-    source: Source,
-    csv_reader: Callable[[SparkSession, str], DataFrame] = read_csv,
+    spark: SparkSession, source: Source, csv_reader: Callable[[Listing], DataFrame] = read_csv
 ) -> DataFrame:
     """Read any source. Plain files are CSV unless their names end in ".parquet"."""
     if isinstance(source, DataFrame):
         return source
     require_path(spark, source)
-    name = _first_data_file(spark, source)
-    if name.endswith(".parquet"):
-        return spark.read.parquet(source)
-    published = None if ".csv" in name else current(spark, source)
-    if published and "schema" in published.notes:
+    if _is_stored_table(spark, source):
         return Table(spark, source).read()
-    return csv_reader(spark, published.path if published else source)
+    require_whole_report(spark, source)
+    files = Listing.of(spark, source)
+    return files.read("parquet") if files.is_parquet() else csv_reader(files)
 
 
 def read_box_scores(spark: SparkSession, source: Source) -> DataFrame:
@@ -125,26 +124,26 @@ def cast_text(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return df.withColumns(casts)
 
 
-def _first_data_file(spark: SparkSession, path: str) -> str:
-    """The first entry, below any partition folders. It tells the format without a long listing."""
+def _is_stored_table(spark: SparkSession, path: str) -> bool:
+    """A first entry that is a data file settles it without a long listing."""
     name = next((name for name in entry_names(spark, path) if name[0] not in "._"), "")
-    is_partition = "=" in name and not is_file(spark, path) and not is_file(spark, f"{path}/{name}")
-    return _first_data_file(spark, f"{path}/{name}") if is_partition else name
+    published = None if ".csv" in name or name.endswith(".parquet") else current(spark, path)
+    return published is not None and "schema" in published.notes
 
 
-def _box_score_csv(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv(spark, path, free_text=False, ignoreLeadingWhiteSpace=True)
+def _box_score_csv(files: Listing) -> DataFrame:
+    return read_csv(files, free_text=False, ignoreLeadingWhiteSpace=True)
 
 
-def _matchup_csv(spark: SparkSession, path: str) -> DataFrame:
-    rows = read_csv_with_origin(spark, path)
+def _matchup_csv(files: Listing) -> DataFrame:
+    rows = read_csv_with_origin(files)
     if "matchup_pos" in rows.columns:
         return rows.drop(*ORIGIN)
     return number_file_rows(rows, "matchup_pos").drop("_file").withMetadata("matchup_pos", _ADDED)
 
 
-def _roster_csv(spark: SparkSession, path: str) -> DataFrame:
-    rows = number_file_rows(read_csv_with_origin(spark, path), "team_order")
+def _roster_csv(files: Listing) -> DataFrame:
+    rows = number_file_rows(read_csv_with_origin(files), "team_order")
     return rows.withColumn("file_name", F.col("_file"))
 
 

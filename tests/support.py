@@ -151,10 +151,10 @@ def write_lines(path: Path, *lines: str) -> str:
     return str(path)
 
 
-def published_csv(spark: SparkSession, root: Path | str) -> list[dict[str, str]]:
-    """The records of the current version, in the order of its part files."""
+def published_csv(folder: Path) -> list[dict[str, str]]:
+    """The records that an outside tool finds at a path, in the order of the files' names."""
     records = []
-    for part in sorted(Path(versions.current(spark, str(root)).path).glob("*.csv")):
+    for part in sorted(folder.rglob("*.csv")):
         with part.open(newline="") as file:
             records += csv.DictReader(file)
     return records

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from courtcast.operators.profiles import team_averages
 from courtcast.plans.ingest import audit_box_scores, load_files
 from courtcast.sources import inputs
-from courtcast.sources.csv_files import read_csv_with_origin, read_lines, write_csv
+from courtcast.sources.csv_files import read_csv_with_origin, read_lines
 from courtcast.sources.datasets import read_dataset
 from courtcast.sources.deliveries import BOX_SCORE_FILES, MATCHUP_FILES, ROSTER_FILES
+from courtcast.sources.listing import Listing
+from courtcast.sources.reports import write_csv
 from courtcast.sources.tables import Table
 from tests.odd_tables import BOX_HEADER, COUNTS, MATCHUP_HEADER
 from tests.support import assert_same_rows, frame, settings, stop_before_commit, write_lines
@@ -70,12 +72,63 @@ def test_the_format_goes_by_the_files_whatever_their_folders_are_called(spark, t
     assert inputs.read_source(spark, str(tmp_path / "parquet")).first() == ("oak", "North", 2025)
 
 
+LAYOUTS = {
+    "nested": ["2024/a.csv", "2025/a.csv", "2025/late/b.csv"],
+    "mixed": ["a.csv", "season=2025/b.csv", "sub dir/c.csv"],
+}
+
+
+@pytest.mark.parametrize("names", LAYOUTS.values(), ids=LAYOUTS)
+def test_box_scores_are_read_from_all_subfolders(spark, tmp_path, names):
+    for name in names:
+        write_lines(tmp_path / name, BOX_HEADER, f"{name},ash,home,2,1,{COUNTS}")
+    rows = inputs.read_box_scores(spark, str(tmp_path)).collect()
+    assert sorted(row.game_id for row in rows) == names
+
+
+@pytest.mark.parametrize("names", LAYOUTS.values(), ids=LAYOUTS)
+def test_matchups_are_read_from_all_subfolders_in_order(spark, tmp_path, names):
+    for name in names:
+        write_lines(tmp_path / name, MATCHUP_HEADER, f'{name},"z\nz"', f"{name},a")
+    rows = inputs.read_matchups(spark, str(tmp_path)).orderBy("matchup_pos")
+    expected = [(name, text) for name in names for text in ("z\nz", "a")]
+    assert rows.select("game_id", "description").collect() == expected
+
+
+@pytest.mark.parametrize("names", LAYOUTS.values(), ids=LAYOUTS)
+def test_each_file_in_any_subfolder_is_a_roster(spark, tmp_path, names):
+    for name in names:
+        write_lines(tmp_path / name, "team,region", f"oak,{name}", f"ash,{name}")
+    rows = inputs.read_rosters(spark, str(tmp_path)).orderBy("roster_pos").drop("roster_pos")
+    expected = [(n, team, name) for n, name in enumerate(names, 1) for team in ("oak", "ash")]
+    assert rows.collect() == expected
+
+
+def test_nested_parquet_is_read_whole_and_mixed_formats_are_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no data files"):
+        inputs.read_source(spark, str(tmp_path))
+    for folder in ("2024", "2025/late"):
+        spark.range(2).write.parquet(str(tmp_path / folder))
+    assert inputs.read_source(spark, str(tmp_path)).count() == 4
+    write_lines(tmp_path / "2023/a.csv", "id", "7")
+    with pytest.raises(ValueError, match="2023/a.csv"):
+        inputs.read_source(spark, str(tmp_path))
+
+
+def test_a_file_that_arrives_during_a_read_is_not_read_unchecked(spark, tmp_path):
+    write_lines(tmp_path / "a.csv", "team,region")
+    files = Listing.of(spark, str(tmp_path))
+    write_lines(tmp_path / "b.csv", "team,region")
+    with pytest.raises(ValueError, match="b.csv came or went"):
+        read_csv_with_origin(files)
+
+
 def test_only_a_file_with_line_breaks_in_a_field_is_read_whole(spark, tmp_path, many_partitions):
     lines = [f"team {number},North" for number in range(600)]
     write_lines(tmp_path / "a b.csv", "team,region", '"two\nlines",East', *lines)
     write_lines(tmp_path / "c.csv", "team,region", *lines)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2048"}):
-        read = read_csv_with_origin(spark, str(tmp_path)).toPandas()
+        read = read_csv_with_origin(Listing.of(spark, str(tmp_path))).toPandas()
         rosters = inputs.read_rosters(spark, str(tmp_path)).orderBy("roster_pos").collect()
     assert list(read.groupby("_file")["_offset"].nunique()) == [1, 5]
     assert [f"{row.team},{row.region}" for row in rosters] == ["two\nlines,East", *lines, *lines]
@@ -83,7 +136,7 @@ def test_only_a_file_with_line_breaks_in_a_field_is_read_whole(spark, tmp_path,
 
 def test_box_scores_survive_a_round_trip(spark, small_dir, tmp_path):
     rows = read_dataset(spark, small_dir, "team_games")
-    back = inputs.read_box_scores(spark, write_csv(rows, str(tmp_path), ["game_id"]))
+    back = inputs.read_box_scores(spark, write_csv(rows, f"{tmp_path}/games", ["game_id"]))
     assert back.dtypes == rows.dtypes
     # The reader drops the spaces that some files have after each comma.
     texts = {name: F.ltrim(name) for name, kind in rows.dtypes if kind == "string"}
@@ -100,7 +153,7 @@ def test_an_unreadable_number_is_an_error(spark, tmp_path, ansi):
 def test_awkward_text_survives_a_round_trip_in_order(spark, odd_dir, tmp_path, many_partitions):
     columns = ["matchup_pos", *MATCHUP_FILES.required]
     matchups = read_dataset(spark, odd_dir, "matchups").select(columns)
-    folder = write_csv(matchups, str(tmp_path), ["matchup_pos"], omit=["matchup_pos"])
+    folder = write_csv(matchups, f"{tmp_path}/matchups", ["matchup_pos"], omit=["matchup_pos"])
     back = inputs.read_matchups(spark, folder).select(matchups.columns)
     # In CSV an empty field means a missing value.
     written = sorted(matchups.replace("", None).collect())
