@@ -105,7 +105,9 @@ class Table:
         with publishing(self.spark, self.path, builds_on=below, **layout, **notes) as folder:
             rows.write.parquet(f"{folder}/rows", partitionBy=list(self.partition_by))
             if keys is not None:
-                keys.write.parquet(f"{folder}/keys")
+                # Spark cannot partition a table by all its columns.
+                alike = self.partition_by if set(self.partition_by) < set(keys.columns) else ()
+                keys.write.parquet(f"{folder}/keys", partitionBy=list(alike))
 
 
 def _layers(version: Version) -> list[str]:

@@ -3,6 +3,8 @@
 Rows count however late they come, so there are no watermarks and state is kept for good.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,10 +31,31 @@ from courtcast.streaming.repeats import first_arrivals
 from courtcast.streaming.triggers import start
 
 SIDE_SALTS = 3
+BUCKETS = 16
+
+
+@dataclass(frozen=True)
+class History:
+    """A table that is partitioned by a hash of one column, so that a lookup reads only its part."""
+
+    table: Table
+    column: str
+    buckets: int
+
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        """Rows as the table stores them."""
+        bucket = F.pmod(F.xxhash64(self.column), F.lit(self.buckets))
+        return rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that agree with a row of `keys` in all its columns."""
+        touched = self.with_bucket(keys).select("bucket").distinct().collect()
+        rows = self.table.read().where(F.col("bucket").isin([bucket for (bucket,) in touched]))
+        return skew_join(rows.drop("bucket"), keys, keys.columns, "semi")
 
 
 def keep_profiles(
-    box_scores: DataFrame, output: str, interval: str | None = None
+    box_scores: DataFrame, output: str, interval: str | None = None, buckets: int = BUCKETS
 ) -> StreamingQuery:
     """Keep `<output>/profiles` equal to the profiles of all box scores received so far.
 
@@ -40,20 +63,25 @@ def keep_profiles(
     can express. So the state is three tables: `totals`, the additive sums per team; `opponents`,
     how often each two teams have met; and `sides`, in which a late row finds the rest of its game.
     A batch pairs only its own games, and rewrites the profiles of its teams and their opponents.
+    Of the last two tables it reads only the `buckets` that it touches, so choose more of them than
+    a batch has games, and keep their number for an output.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
-            _add_to_profiles(batch, batch_id, output)
+            _add_to_profiles(batch, batch_id, output, buckets)
 
     return start(box_scores.writeStream.foreachBatch(apply_batch), output, interval)
 
 
-def _add_to_profiles(batch: DataFrame, batch_id: int, output: str) -> None:
-    totals, opponents, sides, profiles = (
-        Table(batch.sparkSession, f"{output}/{name}")
-        for name in ("totals", "opponents", "sides", "profiles")
-    )
+def _add_to_profiles(batch: DataFrame, batch_id: int, output: str, buckets: int) -> None:
+    spark, notes = batch.sparkSession, {"batch": batch_id, "buckets": buckets}
+    totals, profiles = (Table(spark, f"{output}/{name}") for name in ("totals", "profiles"))
+    opponents = History(Table(spark, f"{output}/opponents", ["bucket"]), "team", buckets)
+    sides = History(Table(spark, f"{output}/sides", ["bucket"]), "game_id", buckets)
+    if sides.table.note("buckets") not in (None, buckets):
+        raise ValueError(f"{output} was begun with {sides.table.note('buckets')} buckets")
+
     sums = materialize(team_totals(batch))
     teams = sums.select("team")
     if totals.exists():
@@ -62,24 +90,23 @@ def _add_to_profiles(batch: DataFrame, batch_id: int, output: str) -> None:
 
     met = materialize(_new_meetings(batch, batch_id, sides))
     pairs = met.select("team", "opponent")
-    if opponents.exists():
-        met = met.unionByName(opponents.read().join(pairs, pairs.columns, "semi"))
+    if opponents.table.exists():
+        met = met.unionByName(opponents.matching(pairs))
         met = met.groupBy(pairs.columns).agg(F.sum("games").alias("games"))
-    opponents.upsert(met, pairs, batch=batch_id)
+    opponents.table.upsert(opponents.with_bucket(met), opponents.with_bucket(pairs), **notes)
 
-    averages, schedules = totals_to_averages(totals.read()), opponents.read()
-    their_opponents = skew_join(schedules, teams, ["team"], "semi").select("opponent")
-    affected = materialize(teams.union(their_opponents).distinct())
-    strengths = strength_of_opponents(skew_join(schedules, affected, ["team"], "semi"), averages)
+    averages = totals_to_averages(totals.read())
+    affected = materialize(teams.union(opponents.matching(teams).select("opponent")).distinct())
+    strengths = strength_of_opponents(opponents.matching(affected), averages)
     revised = averages.join(affected, "team", "semi").join(strengths, "team", "left")
     profiles.upsert(revised, affected, batch=batch_id)
 
 
-def _new_meetings(batch: DataFrame, batch_id: int, sides: Table) -> DataFrame:
+def _new_meetings(batch: DataFrame, batch_id: int, sides: History) -> DataFrame:
     """Store the batch's sides, and count the `games` that they add between each two teams."""
     new = side_rows(batch).select("game_id", "home_away", "team", F.lit(batch_id).alias("batch"))
-    sides.append(new.dropna(), batch=batch_id)
-    rows = skew_join(sides.read(), new.select("game_id").distinct(), ["game_id"], "semi")
+    sides.table.append(sides.with_bucket(new.dropna()), batch=batch_id, buckets=sides.buckets)
+    rows = sides.matching(new.select("game_id").distinct())
     marked = materialize(rows.withColumn("is_new", F.col("batch") == batch_id).drop("batch"))
     games = pair_distinct_sides(marked, ["is_new"]).where("home_is_new OR away_is_new")
     return from_both_sides(games).groupBy("team", "opponent").agg(F.sum("copies").alias("games"))

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from courtcast import schemas
 from courtcast.operators.scoring import formula_scorer
 from courtcast.queries import streams
 from courtcast.queries.common import stored_profiles
@@ -15,7 +16,15 @@ from courtcast.sources.tables import Table
 from courtcast.streaming.box_scores import apply_update_feed, keep_profiles, pair_games
 from courtcast.streaming.forecasts import monitor_forecasters, settle_forecasts
 from courtcast.streaming.matchups import predict_submissions
-from tests.support import assert_same_rows, deliver, run_sql, stop_before_commit
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    by_key,
+    deliver,
+    game,
+    run_sql,
+    stop_before_commit,
+)
 
 
 @pytest.fixture
@@ -65,6 +74,26 @@ def test_profiles(spark, odd_dir, output, run_in_pieces):
     assert_matches(profiles, odd_dir, streams.STREAM_TEAM_PROFILES_SQL)
 
 
+def test_a_small_batch_reads_only_its_buckets_of_the_history(spark, tmp_path, output):
+    def catch_up(rows: list[dict]) -> None:
+        deliver(arrow_table(schemas.BOX_SCORES, rows), tmp_path / "in")
+        arrivals = stream_parquet(spark, str(tmp_path / "in"), "team_games")
+        keep_profiles(arrivals, str(output)).awaitTermination()
+
+    home, late = game("rematch", "h7", "a7", 0, 1)
+    catch_up([home, *(row for n in range(200) for row in game(f"g{n}", f"h{n}", f"a{n}", 1, 0))])
+    buckets = spark.sql("SELECT transform(array('rematch', 'h7', 'a7'), k -> xxhash64(k) & 15)")
+    touched = {f"bucket={bucket}" for bucket in buckets.first()[0]}
+    others = [file for file in output.rglob("bucket=*/*.parquet") if file.parent.name not in touched]
+    # Damage that is made up for the test: reading any of these files would fail the batch.
+    for file in others:
+        file.write_text("not Parquet")
+    catch_up([late])
+    profiles = by_key(Table(spark, f"{output}/profiles").read(), "team")
+    assert len(others) > 24 and len(profiles) == 400
+    assert [profiles[team].team_sos for team in ("h7", "a7", "h8")] == [0.5, 0.5, 0.0]
+
+
 def test_game_pairs(spark, odd_dir, output, run_in_pieces):
     run_in_pieces(pair_games, "team_games")
     assert_matches(spark.read.parquet(f"{output}/games"), odd_dir, streams.STREAM_GAME_PAIRS_SQL)
