@@ -15,14 +15,14 @@ from courtcast.learning.store import saved_model
 from courtcast.learning.trials import SHARD_ROWS
 from courtcast.operators.features import PAIRINGS, FeatureSet
 from courtcast.operators.scoring import formula_scorer
-from courtcast.plans import evaluate, ingest, maintain, predict, rank, season, train
+from courtcast.plans import evaluate, ingest, maintain, predict, rank, republish, season, train
 from courtcast.queries.catalog import QUERIES
 from courtcast.session import cluster_session, local_session
 from courtcast.sources.datasets import stream_parquet
 from courtcast.sources.deliveries import LAYOUTS
 from courtcast.sources.inputs import read_box_scores, read_profiles
 from courtcast.sources.tables import write_table
-from courtcast.streaming.box_scores import apply_update_feed, keep_profiles, pair_games
+from courtcast.streaming.box_scores import BUCKETS, apply_update_feed, keep_profiles, pair_games
 from courtcast.streaming.forecasts import monitor_forecasters, settle_forecasts
 from courtcast.streaming.matchups import predict_submissions
 
@@ -45,12 +45,16 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "a query from the list below"},
     "model_path": {"help": "folder of the saved model"},
     "output": {"help": "folder to publish in"},
+    "prediction_output": {"help": "folder to publish predictions in"},
+    "ranking_output": {"help": "folder to publish rankings in"},
     "search": {"action": _SWITCH, "help": "tune both learners by random search"},
     "sizes": {"choices": list(LEARNER_SIZES), "help": "the learners to fit without a search"},
     "strict": {"action": _SWITCH, "help": "fail on unusable rows instead of setting them aside"},
     "both_venues": {"action": _SWITCH, "help": "let every two teams meet at both homes"},
     "interpolate": {"action": _SWITCH, "help": "rank huge rosters in linear time, to 12 digits"},
     "shard_rows": {"type": int, "help": "games that the trials of a search learn from; 0 for all"},
+    "shares": {"type": int, "nargs": "+", "help": "shares of the train games, in percent"},
+    "buckets": {"type": int, "help": "parts of the stored history; fixed for an output"},
     "percentages": {"type": int, "nargs": "+", "help": "thresholds in percent"},
     "threshold": {"type": float, "help": "probability from which the home team is the pick"},
     "pairing": {"choices": PAIRINGS, "help": "which columns the differences and ratios compare"},
@@ -93,10 +97,14 @@ def _query(spark: SparkSession, name: str, data_dir: str, output: str | None = N
 
 
 def _stream_profiles(
-    spark: SparkSession, box_scores: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    box_scores: str,
+    output: str,
+    interval: str | None = None,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Keep team profiles current from a folder that receives Parquet box scores."""
-    return keep_profiles(stream_parquet(spark, box_scores, "team_games"), output, interval)
+    return keep_profiles(stream_parquet(spark, box_scores, "team_games"), output, interval, buckets)
 
 
 def _stream_games(
@@ -156,9 +164,12 @@ COMMANDS: dict[str, Callable[..., DataFrame | StreamingQuery]] = {
     "evaluate": _evaluate,
     "operating-points": evaluate.operating_points,
     "refresh-season": season.refresh_season,
+    "republish": republish.republish,
     "explain": evaluate.explain,
     "explain-predictions": predict.explain_predictions,
     "backtest": evaluate.backtest,
+    "backtest-rankings": evaluate.backtest_rankings,
+    "learning-curve": evaluate.measure_learning,
     "predict-by-formula": predict.predict_by_formula,
     "rank-by-formula": rank.rank_by_formula,
     "evaluate-formula": evaluate.evaluate_formula,

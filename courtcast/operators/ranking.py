@@ -19,7 +19,8 @@ from courtcast.sources.scratch import materialize
 # The regions of a published leaderboard, in order.
 LEADERBOARD_REGIONS = ("West", "East", "North", "South")
 
-_TIE_DECIMALS = 9
+# Win shares that agree to this many decimals differ only by rounding.
+TIE_DECIMALS = 9
 
 
 def distinct_teams(rosters: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def rank_regions(table: DataFrame, order_free: bool = False) -> DataFrame:
     An `order_free` ranking ignores rounding noise and breaks ties by name instead.
     """
     if order_free:
-        order = [F.round("win_percentage", _TIE_DECIMALS).desc(), "team"]
+        order = [F.round("win_percentage", TIE_DECIMALS).desc(), "team"]
     else:
         order = [F.desc("win_percentage"), "roster_pos"]
     return SlicedWindow(["roster_id", "region"], order).number(table, "region_rank")

@@ -12,15 +12,17 @@ from courtcast.functions.probability import THRESHOLD
 from courtcast.learning.backtest import walk_forward_scores
 from courtcast.learning.importance import permutation_importance
 from courtcast.learning.learners import Learner, RandomForest
+from courtcast.learning.learning_curve import SHARES, learning_curve
 from courtcast.learning.store import SavedModel, saved_model
-from courtcast.operators import curves, metrics
+from courtcast.learning.training_data import sampled_games
+from courtcast.operators import curves, metrics, ranking_backtest
 from courtcast.operators.features import attach_profiles
 from courtcast.operators.games import GAME, labelled_games
 from courtcast.operators.joins import union_all
 from courtcast.operators.profiles import team_profiles
 from courtcast.operators.scoring import formula_scorer
 from courtcast.schemas import LABEL, MARGIN, PROB
-from courtcast.sources.inputs import Source, read_box_scores, read_profiles
+from courtcast.sources.inputs import Source, read_box_scores, read_profiles, read_rosters
 from courtcast.sources.scratch import materialize
 from courtcast.sources.tables import write_table
 
@@ -133,6 +135,24 @@ def evaluate_formula(spark: SparkSession, box_scores: Source, output: str) -> Da
     return curves.quality(scored).select(F.col("cases").alias("games"), *MEASURES)
 
 
+def measure_learning(
+    spark: SparkSession, box_scores: Source, output: str, shares: Sequence[int] = SHARES
+) -> DataFrame:
+    """Fit the stack on growing shares of the games, and publish `<output>/learning_curve`."""
+    rows = read_box_scores(spark, box_scores)
+    sampled = sampled_games(labelled_games(rows, counted=True), read_profiles(spark, rows))
+    return write_table(learning_curve(sampled, shares), f"{output}/learning_curve")
+
+
+def backtest_rankings(
+    spark: SparkSession, box_scores: Source, rosters: Source, output: str
+) -> DataFrame:
+    """Test each season's baseline rankings on the next, and publish `<output>/ranking_backtest`."""
+    rows, teams = read_box_scores(spark, box_scores), read_rosters(spark, rosters)
+    regions = ranking_backtest.backtest_rankings(rows, teams)
+    return write_table(regions, f"{output}/ranking_backtest")
+
+
 def backtest(
     spark: SparkSession, box_scores: Source, output: str, learner: Learner = RandomForest()
 ) -> DataFrame:

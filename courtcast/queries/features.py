@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.learning.training_data import VECTOR, with_vector
-from courtcast.operators import drift, features, games, joins, leakage
+from courtcast.operators import correlations, drift, features, games, joins, leakage
 from courtcast.operators.features import FeatureSet
 from courtcast.operators.games import GAME
 from courtcast.operators.sampling import FOLDS, assign_samples
@@ -212,6 +212,28 @@ FEATURE_SUMMARY_SQL = f"WITH features AS MATERIALIZED ({TRAINING_FEATURES_SQL})"
 )
 
 
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation of every two features, over the games in which both are known."""
+    rows, profiles = read_dataset(spark, data_dir, "team_games"), stored_profiles(spark, data_dir)
+    prepared = features.training_features(rows, profiles, counted=True)
+    return correlations.pairwise_correlations(prepared, _NAMED.names)
+
+
+FEATURE_CORRELATIONS_SQL = f"""
+WITH pairs AS (
+    SELECT a, b, {_NAMED.names}[a] AS feature_a, {_NAMED.names}[b] AS feature_b
+    FROM range(1, 65) first(a), range(1, 65) second(b) WHERE a < b
+), known AS (
+    SELECT a, b, vector[a] AS x, vector[b] AS y
+    FROM (SELECT [{", ".join(_NAMED.names)}] AS vector FROM ({TRAINING_FEATURES_SQL})), pairs
+    WHERE x IS NOT NULL AND y IS NOT NULL
+)
+SELECT feature_a, feature_b, count(x) AS games,
+    CASE WHEN least(max(x) - min(x), max(y) - min(y)) >= 1e-9 THEN corr(x, y) END AS correlation
+FROM pairs LEFT JOIN known USING (a, b) GROUP BY ALL
+"""
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature of the matchups departs from that of the played games."""
     rows, matchups = (read_dataset(spark, data_dir, name) for name in ("team_games", "matchups"))

@@ -15,7 +15,7 @@ from courtcast.learning.training_data import sampled_games, training_set
 from courtcast.operators.features import training_features
 from courtcast.operators.games import GAME, labelled_games
 from courtcast.operators.sampling import STACK_FOLD, TEST_SHARE
-from courtcast.plans import evaluate, season, train
+from courtcast.plans import evaluate, republish, season, train
 from courtcast.queries import sql_parts as sql
 from courtcast.queries.common import stored_profiles, untuned_model_path
 from courtcast.schemas import LABEL, MARGIN, PROB
@@ -47,6 +47,12 @@ def ensemble_growth_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth_curves(_sampled(spark, data_dir))
 
 
+def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and quality of the stack and its learners on 5, 25 and 100 percent of the games."""
+    rows = read_dataset(spark, data_dir, "team_games")
+    return evaluate.measure_learning(spark, rows, scratch_path(spark, "learning"))
+
+
 def search_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten cross-validated trials of the search for boosted-tree settings."""
     rows = read_dataset(spark, data_dir, "team_games")
@@ -141,6 +147,14 @@ def season_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return season.refresh_season(spark, *tables, scratch_path(spark, "season"))
 
 
+def republish_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every prediction and ranking of one saved model, before and after the corrections."""
+    names = ("team_games", "box_score_updates", "matchups", "team_regions")
+    tables = (read_dataset(spark, data_dir, name) for name in names)
+    outputs = (scratch_path(spark, purpose) for purpose in ("prediction", "ranking"))
+    return republish.republish(spark, *tables, untuned_model_path(spark, data_dir), *outputs)
+
+
 def evaluate_formula(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of the baseline formula over all played games."""
     rows = read_dataset(spark, data_dir, "team_games")

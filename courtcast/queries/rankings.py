@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.operators import brackets, ranking, titles
 from courtcast.operators.scoring import formula_scorer
+from courtcast.plans import evaluate
 from courtcast.plans.rank import RANKING_COLUMNS, RANKING_ORDER, rank, rank_by_formula
 from courtcast.queries import sql_parts as sql
 from courtcast.queries.common import published_csv, untuned_model_path
@@ -116,6 +117,58 @@ def rank_teams_by_formula(spark: SparkSession, data_dir: str) -> DataFrame:
 RANK_TEAMS_BY_FORMULA_SQL = f"WITH {_ranked()} SELECT * FROM ranked"
 
 
+def backtest_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each season's regional order foretold the next season's games and win rates."""
+    rows, rosters = (read_dataset(spark, data_dir, name) for name in ("team_games", "team_regions"))
+    return evaluate.backtest_rankings(spark, rows, rosters, scratch_path(spark, "backtest"))
+
+
+BACKTEST_RANKINGS_SQL = f"""
+WITH {sql.DATED}, {_LISTED},
+rates AS (
+    SELECT season, team, avg({sql.WIN}) AS team_win_pct FROM dated WHERE team NOTNULL GROUP BY ALL
+), played AS (
+    SELECT season, own.team, other.team AS opponent, own.team_score > other.team_score AS won
+    FROM dated own JOIN dated other USING (season, game_id)
+    WHERE (own.home_away, other.home_away) IN (('home', 'away'), ('away', 'home'))
+), schedules AS (
+    SELECT played.season, played.team, avg(team_win_pct) AS team_sos
+    FROM played JOIN rates ON rates.season = played.season AND rates.team = opponent GROUP BY ALL
+), entrants AS (
+    SELECT * REPLACE (season + 1 AS season)
+    FROM listed JOIN rates USING (team) LEFT JOIN schedules USING (season, team)
+    WHERE region IS NOT NULL AND season + 1 IN (SELECT season FROM rates)
+), standings AS (
+    SELECT season, roster_id, own.region, own.team, own.roster_pos, coalesce(avg(CASE
+        WHEN own.roster_pos < other.roster_pos THEN {sql.formula("own.", "other.")}
+        WHEN own.roster_pos > other.roster_pos THEN 1 - {sql.formula("other.", "own.")}
+        END), 0) AS win_percentage
+    FROM entrants own JOIN entrants other USING (season, roster_id) GROUP BY ALL
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY season, roster_id, region
+        ORDER BY round(win_percentage, 9) DESC, roster_pos) AS place
+    FROM standings LEFT JOIN rates USING (season, team)
+), results AS (
+    SELECT winner.season, winner.roster_id, winner.region, count(*) AS decided_games,
+        count(*) FILTER (winner.place < loser.place) AS favourite_wins
+    FROM ranked winner JOIN ranked loser USING (season, roster_id, region)
+    JOIN played ON played.season = winner.season AND played.team = winner.team
+        AND opponent = loser.team
+    WHERE won AND winner.team <> loser.team GROUP BY ALL
+), pairs AS (
+    SELECT season, roster_id, region, count(DISTINCT a.team) AS entrants,
+        count(*) FILTER (a.place < b.place AND a.team_win_pct > b.team_win_pct) AS concordant,
+        count(*) FILTER (a.place < b.place AND a.team_win_pct < b.team_win_pct) AS discordant,
+        count(*) FILTER (a.place < b.place AND a.team_win_pct = b.team_win_pct) AS tied
+    FROM ranked a JOIN ranked b USING (season, roster_id, region) GROUP BY ALL
+)
+SELECT season, roster_id, region, entrants, coalesce(decided_games, 0) AS decided_games,
+    coalesce(favourite_wins, 0) AS favourite_wins, concordant, discordant, tied,
+    (concordant - discordant) / nullif(concordant + discordant + tied, 0) AS rank_agreement
+FROM pairs LEFT JOIN results USING (season, roster_id, region)
+"""
+
+
 def write_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline rankings as a reader of the published CSV gets them."""
     rows, rosters = (read_dataset(spark, data_dir, name) for name in ("team_games", "team_regions"))
