@@ -1,9 +1,10 @@
 """Splitting many texts into words at once, inside a task."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 GROUP_BYTES = 4 << 20
 
@@ -30,6 +31,16 @@ def text_groups(texts: pa.Array, group_bytes: int = GROUP_BYTES) -> Iterator[lis
         yield group
 
 
+def batch_runs(
+    batches: Iterable[pa.RecordBatch], text: str, run_bytes: int = GROUP_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows with about that many bytes in the column `text`."""
+    for batch in batches:
+        run_nos = offsets(pc.binary_length(batch[text]).to_numpy())[:-1] // run_bytes
+        _, firsts, sizes = np.unique(run_nos, return_index=True, return_counts=True)
+        yield from map(batch.slice, firsts, sizes)
+
+
 def offsets(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of a row of pieces starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

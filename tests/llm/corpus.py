@@ -14,7 +14,9 @@ _SYLLABLES = "ka lo mi ren tus bel ä ño ver dan si po".split()
 # Names that the operators use for their own columns.
 _CLASHING_NAMES = (
     "row positions split found key key0 _other_row _other_key0 code shard lowered fingerprint "
-    "statistics score token count content payload original part draft turns dims vector weight"
+    "statistics score token count content payload original part draft turns dims vector weight "
+    "doc place listed phrase start source_doc words terms length rank tree kept digest position "
+    "size block _slice"
 ).split()
 
 
