@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtcast.llm import mixing, quality, warc
-from courtcast.llm.columns import in_fold
+from courtcast.llm import lexical_search, manifest, mixing, quality, warc
+from courtcast.llm.columns import in_fold, or_empty
 from courtcast.llm.decontamination import find_contamination
 from courtcast.llm.html_text import extract_main_text
 from courtcast.llm.language_model import train_language_model
 from courtcast.llm.line_dedup import dedup_lines
 from courtcast.llm.neighbours import build_index, search_index
 from courtcast.llm.simhash import near_duplicate_groups
+from courtcast.llm.substring_dedup import remove_repeated_passages
 from courtcast.sources.scratch import materialize, scratch_path
 
 # Half of the tokens, with flatter sources and topics and less English than a crawl has.
@@ -159,3 +160,74 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash in hexadecimal, and the smallest id among its near copies."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses as repeats, and a digest of the words that it keeps."""
+    kept = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    words = F.trim(F.regexp_replace(or_empty("text"), r"\s{2,}|[\x09-\x0D]", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+DEDUPLICATED_PASSAGES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n, generate_subscripts(words, 1) AS position, unnest(words) AS word
+    FROM split
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS run
+    FROM placed
+), repeats AS (
+    SELECT *, position + 19 <= n
+        AND row_number() OVER (PARTITION BY run ORDER BY doc_id, position) > 1 AS is_repeat
+    FROM windows
+), judged AS (
+    SELECT *, bool_or(is_repeat) OVER (
+        PARTITION BY doc_id ORDER BY position ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS removed
+    FROM repeats
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY position) FILTER (NOT removed), ''))
+           AS kept_sha256
+FROM split LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match its terms best."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return lexical_search.search(docs, benchmark, count=10)
+
+
+BEST_MATCHES_SQL = f"""
+WITH counts AS (
+    SELECT doc_id, term, count(*) AS tf, sum(tf) OVER (PARTITION BY doc_id) AS n,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM (SELECT doc_id, unnest({_WORDS_SQL}) AS term FROM documents) GROUP BY doc_id, term
+), worths AS (
+    SELECT doc_id, term, floor(1000 * ln((2 * docs + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 8 * (25 + 75 * n * docs // terms))) AS worth
+    FROM counts, (SELECT count(DISTINCT doc_id) AS docs, sum(tf) AS terms FROM counts)
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY sum(worth) DESC, doc_id)::INT
+           AS rank, doc_id, sum(worth)::BIGINT AS score
+FROM (SELECT item_id, unnest({_WORDS_SQL}) AS term FROM benchmark) JOIN worths USING (term)
+GROUP BY item_id, doc_id HAVING score > 0 QUALIFY rank <= 10
+"""
+
+
+def verified_copies(docs: DataFrame) -> DataFrame:
+    """Put documents in a manifest, and verify against it the `copy_text` held of each."""
+    copy_leaf = manifest.leaf_digest([*manifest.LEAF_FIELDS[:-1], "copy_text"])
+    listed = manifest.Manifest.of(docs.withColumn("copy_leaf", copy_leaf), keep=["copy_leaf"])
+    siblings = F.transform("witness", lambda step: F.concat(step.before, step.after))
+    return (
+        listed.witnesses()
+        .withColumn("proof_sha256", F.sha2(F.array_join(siblings, ""), 256))
+        .withColumn("folded_root", manifest.folded_root(F.col("copy_leaf"), F.col("witness")))
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
+        .drop("copy_leaf", "witness")
+    )

@@ -19,6 +19,8 @@ def table(data_dir, name):
     [
         pytest.param(queries.deduplicated_lines, queries.DEDUPLICATED_LINES_SQL, id="lines"),
         pytest.param(queries.benchmark_overlap, queries.BENCHMARK_OVERLAP_SQL, id="overlap"),
+        pytest.param(queries.deduplicated_passages, queries.DEDUPLICATED_PASSAGES_SQL, id="runs"),
+        pytest.param(queries.best_matches, queries.BEST_MATCHES_SQL, id="search"),
     ],
 )
 def test_query_matches_its_sql(spark, small_dir, query, statement):
