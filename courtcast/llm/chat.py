@@ -15,7 +15,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.llm.columns import or_empty
+from courtcast.llm.columns import let, or_empty
+from courtcast.operators.ordering import SlicedWindow
 
 OPEN, CLOSE = "<s>", "</s>"
 START, SEPARATOR, NEXT, END = "<|im_start|>", "<|im_sep|>", "<|im_next|>", "<|im_end|>"
@@ -23,7 +24,6 @@ START, SEPARATOR, NEXT, END = "<|im_start|>", "<|im_sep|>", "<|im_next|>", "<|im
 CONTROL_STRINGS = (OPEN, CLOSE, START, SEPARATOR, NEXT, END, "[INST]", "[/INST]")
 
 LOSS_ROLE = "assistant"
-TURNS_PER_PART = 1024
 
 _CONTROL_OPENER = "|".join(
     rf"{re.escape(control[0])}(?=\\*+{re.escape(control[1:])})" for control in CONTROL_STRINGS
@@ -42,38 +42,28 @@ def unescape(text: Column) -> Column:
     return F.when(text.contains("\\"), restored).otherwise(text)
 
 
-def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """Format rows (`conv_id`, `turn`, `role`, `text`) as training examples.
+def format_conversations(turns: DataFrame, turns_per_part: int | None = None) -> DataFrame:
+    """Format rows (`conv_id`, `turn`, `role`, `text`) as training examples, one per conversation.
 
     Returns `conv_id`, `part`, `formatted`, `n_messages` and `loss_spans`. Adjacent turns of one
     role are merged into one message. The spans (`start` from 0, `length`, in UTF-8 bytes) cover the
-    assistant's texts and no marker. A conversation is one row with part 0, unless its turn numbers
-    reach `turns_per_part`: each such stretch is an example of its own, so that no task has to hold
-    an endless conversation.
+    assistant's texts and no marker. Turn numbers only give the order, and `part` is 0.
 
-    Null roles and texts are empty. A null turn comes first in part 0, equal turns are ordered by
-    role and text, and a repeated row is a repeated turn. Rows without `conv_id` belong together.
+    An example is one row, however long. A caller whose conversations may not fit a task names
+    `turns_per_part`, and gets an example for every that many turns.
+
+    Null roles and texts are empty. A null turn comes first, equal turns are ordered by role and
+    text, and a repeated row is a repeated turn. Rows without `conv_id` belong together.
     """
     turn = F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    part = F.zeroifnull(F.expr(f"bigint(turn) div {int(turns_per_part)}")).alias("part")
-    in_order = F.sort_array(F.collect_list(turn)).alias("turns")
-    collected = turns.groupBy("conv_id", part).agg(in_order)
-
+    rows, part = turns.select("conv_id", turn.alias("turn")), F.lit(0).cast("long")
+    if turns_per_part is not None:
+        rows = SlicedWindow(["conv_id"], ["turn"]).number(rows, "place")
+        part = F.expr(f"(place - 1) DIV {int(turns_per_part)}")
+    in_order = F.sort_array(F.collect_list("turn")).alias("turns")
+    collected = rows.groupBy("conv_id", part.alias("part")).agg(in_order)
     escaped = F.transform("turns", lambda turn: _turn(escape(turn.role), escape(turn.text)))
-    nothing = _draft(
-        F.array().cast("array<struct<role: string, texts: array<string>>>"),
-        F.lit(len(OPEN)),
-        F.array().cast("array<struct<start: int, length: int>>"),
-    )
-    drafts = collected.withColumn("draft", F.aggregate(escaped, nothing, _with_turn))
-    messages = F.array_join(F.transform("draft.messages", _rendered), "")
-    return drafts.select(
-        "conv_id",
-        "part",
-        F.concat(F.lit(OPEN), messages, F.lit(CLOSE)).alias("formatted"),
-        F.size("draft.messages").alias("n_messages"),
-        F.col("draft.spans").alias("loss_spans"),
-    )
+    return collected.select("conv_id", "part", F.inline(F.transform(F.array(escaped), _example)))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -95,37 +85,50 @@ def loss_texts(formatted: Column, loss_spans: Column) -> Column:
         pieces = F.transform(loss_spans, lambda at: F.substring(data, at.start + 1, at.length))
         return F.transform(pieces, lambda piece: unescape(piece.cast("string")))
 
-    # The one-element array makes Spark encode the example once instead of once per span.
-    return F.flatten(F.transform(F.array(formatted.cast("binary")), cut))
+    return let(formatted.cast("binary"), cut)
 
 
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
 
 
-def _draft(messages: Column, length: Column, spans: Column) -> Column:
-    """The messages so far, how long the example is with them, and their loss spans."""
-    return F.struct(messages.alias("messages"), length.alias("length"), spans.alias("spans"))
+def _example(turns: Column) -> Column:
+    """The example of an array of escaped turns. A message opens wherever the role changes."""
 
+    def opens(place: Column) -> Column:
+        return ~F.get(turns, place).role.eqNullSafe(F.get(turns, place - 1).role)
 
-def _with_turn(draft: Column, turn: Column) -> Column:
-    """Add a turn to the last message if that has its role, and else as a new message."""
-    last = F.try_element_at(draft.messages, F.lit(-1))
-    continues = last.role.eqNullSafe(turn.role)
-    earlier = F.slice(draft.messages, 1, F.size(draft.messages) - continues.cast("int"))
-    texts = F.when(continues, F.array_append(last.texts, turn.text)).otherwise(F.array(turn.text))
-    message = F.struct(turn.role.alias("role"), texts.alias("texts"))
+    def message(first: Column, last: Column) -> Column:
+        body = F.array_join(F.slice(turns, first + 1, last - first + 1).text, NEXT)
+        return F.concat(F.lit(START), F.get(turns, first).role, F.lit(SEPARATOR), body, F.lit(END))
 
-    heading = len(START) + F.octet_length(turn.role) + len(SEPARATOR)
-    start = draft.length + F.when(continues, len(NEXT) - len(END)).otherwise(heading)
-    span = F.struct(start.alias("start"), F.octet_length(turn.text).alias("length"))
-    return _draft(
-        F.concat(earlier, F.array(message)),
-        start + F.octet_length(turn.text) + len(END),
-        F.when(turn.role == LOSS_ROLE, F.concat(draft.spans, F.array(span))).otherwise(draft.spans),
+    def advance(turn: Column, place: Column) -> Column:
+        """The bytes from the end of the text before to the end of this one."""
+        closing = F.when(place == 0, len(OPEN)).otherwise(len(END))
+        heading = closing + len(START) + F.octet_length(turn.role) + len(SEPARATOR)
+        return F.when(opens(place), heading).otherwise(len(NEXT)) + F.octet_length(turn.text)
+
+    def span(turn: Column, end: Column) -> Column:
+        length = F.octet_length(turn.text)
+        fields = (end - length).alias("start"), length.alias("length")
+        return F.when(turn.role == LOSS_ROLE, F.struct(*fields))
+
+    places = F.sequence(F.lit(0), F.size(turns) - 1)
+    firsts, lasts = F.filter(places, opens), F.filter(places, lambda place: opens(place + 1))
+    messages = F.array_join(F.zip_with(firsts, lasts, message), "")
+    spans = F.zip_with(turns, _running_sums(F.transform(turns, advance), F.size(turns)), span)
+    return F.struct(
+        F.concat(F.lit(OPEN), messages, F.lit(CLOSE)).alias("formatted"),
+        F.size(firsts).alias("n_messages"),
+        F.filter(spans, lambda span: span.isNotNull()).alias("loss_spans"),
     )
 
 
-def _rendered(message: Column) -> Column:
-    body = F.array_join(message.texts, NEXT)
-    return F.concat(F.lit(START), message.role, F.lit(SEPARATOR), body, F.lit(END))
+def _running_sums(values: Column, count: Column) -> Column:
+    """Prefix sums by doubling strides, since appending to an array would copy it every time."""
+
+    def widened(sums: Column, stride: Column) -> Column:
+        return F.transform(sums, lambda own, at: F.coalesce(own + F.get(sums, at - stride), own))
+
+    doublings = F.sequence(F.lit(0), F.log2(count).cast("int"))
+    return F.aggregate(F.transform(doublings, lambda n: F.pow(2, n).cast("int")), values, widened)

@@ -1,5 +1,7 @@
 """Column helpers that the text operators share."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,20 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def sparing(
+    df: DataFrame, names: Sequence[str], step: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a step and drop the columns that it adds as `names`. Those of `df` itself stay."""
+    aside = {name: unused_name(df, f"own_{name}") for name in df.columns if name.lower() in names}
+    result = step(df.withColumnsRenamed(aside)).drop(*names)
+    return result.withColumnsRenamed({hidden: name for name, hidden in aside.items()})
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once even if each element of an array uses it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of `doc_id`, written as text, leaves that remainder. False for null."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
