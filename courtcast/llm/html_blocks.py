@@ -1,11 +1,12 @@
 """Cutting a web page into blocks of text, each with what the markup says about it."""
 
-import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 from html.parser import HTMLParser
-from typing import NamedTuple
+
+from courtcast.llm import html_hints as hints
+from courtcast.llm.html_hints import Hint
 
 # Tags by what they mean for the text inside them.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -24,23 +25,6 @@ _UNSEEN = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-# Tags, ARIA roles and words of class names or ids that mark a page's furniture.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies share sharing sidebar social sponsor sponsored subscribe".split()
-)
-# A name that starts like this describes a layout or a subject, as in "has-sidebar" or "tag-ads".
-_DESCRIBING_WORDS = frozenset("category has layout no tag with without".split())
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-_LEAST_WRAPPED_PROSE = 200
-
 
 class Region(Enum):
     """What the markup declares a part of the page to be."""
@@ -48,8 +32,7 @@ class Region(Enum):
     UNMARKED = 0
     MAIN = 1
     ARTICLE = 2
-    FURNITURE = 3
-    UNSEEN = 4
+    UNSEEN = 3
 
 
 @dataclass(frozen=True)
@@ -59,55 +42,44 @@ class Block:
     text: str
     link_density: float
     region: Region
+    hint: Hint | None
     container: int
     is_heading: bool
 
 
-class _Element(NamedTuple):
+@dataclass
+class _Element:
     tag: str
     region: Region
+    hint: Hint | None
     container: int
-    number: int
-    prose_before: int
+    # The heading, if any, under which the comments of readers have begun in this element.
+    comments_under: str = ""
 
 
 def split_blocks(html: str) -> list[Block]:
-    """The visible, non-empty blocks in page order. Markup may be broken in any way.
-
-    An element that holds a top headline and most of the page's prose is no furniture, whatever it
-    is called: a form around the whole page, a "content-sidebar" layout, or a menu left unclosed.
-    """
-    page = _Splitter().read(html)
-    wrappers = page.wrappers()
-    return (_Splitter(wrappers).read(html) if wrappers else page).blocks
+    """All visible, non-empty blocks in page order. Markup may be broken in any way."""
+    return _Splitter().read(html)
 
 
 class _Splitter(HTMLParser):
-    def __init__(self, wrappers: frozenset[int] = frozenset()):
+    def __init__(self):
         super().__init__()
-        self.blocks: list[Block] = []
-        self._wrappers = wrappers
-        self._open = [_Element("", Region.UNMARKED, 0, 0, 0)]
+        self._blocks: list[Block] = []
+        self._open = [_Element("", Region.UNMARKED, None, 0)]
         self._open_tags = Counter()
-        self._elements = self._last_headline = self._prose = 0
-        self._headlined_furniture: dict[int, int] = {}
+        self._elements = self._linked = 0
         self._pieces: list[str] = []
-        self._linked = 0
-        self._in_link = self._in_heading = self._after_break = False
+        self._hints: set[Hint | None] = set()
+        self._heading = ""
+        self._in_link = self._after_break = False
 
-    def read(self, html: str) -> "_Splitter":
-        """Go through a whole page, and close what it leaves open."""
+    def read(self, html: str) -> list[Block]:
+        """Go through a whole page."""
         self.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
         self.close()
         self._end_block()
-        while len(self._open) > 1:
-            self._close_innermost()
-        return self
-
-    def wrappers(self) -> frozenset[int]:
-        """The numbers of the elements that were taken for furniture but hold the article."""
-        least = max(self._prose / 2, _LEAST_WRAPPED_PROSE)
-        return frozenset(n for n, prose in self._headlined_furniture.items() if prose > least)
+        return self._blocks
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS or (tag == "br" and self._after_break):
@@ -122,29 +94,36 @@ class _Splitter(HTMLParser):
             self._close("p")
             if self._open[-1].tag == tag and tag in ("li", "dd", "dt", "td", "th"):
                 self._close(tag)
-            self._in_heading = tag in _HEADINGS
+            self._heading = tag if tag in _HEADINGS else ""
         elif tag == "a":
             self._close("a")
             self._in_link = any(name == "href" for name, _ in attrs)
-        parent = self._open[-1]
-        number = self._elements = self._elements + 1
-        if tag == "h1":
-            self._last_headline = number
-        container = number if tag in _CONTAINERS else parent.container
-        region = _region(tag, dict(attrs), parent.region, number in self._wrappers)
-        self._open.append(_Element(tag, region, container, number, self._prose))
+        parent, attributes = self._open[-1], dict(attrs)
+        if tag in _HEADINGS and tag <= parent.comments_under:
+            parent.hint, parent.comments_under = parent.hint.outer, ""
+        self._elements += 1
+        container = self._elements if tag in _CONTAINERS else parent.container
+        in_code = self._open_tags["pre"] or self._open_tags["code"]
+        hint = parent.hint if in_code and tag not in _BLOCKS else _hint(tag, attributes, parent)
+        self._open.append(_Element(tag, _region(tag, attributes, parent.region), hint, container))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        text = ""
         if tag in _BLOCKS:
-            self._end_block()
-            self._in_heading = False
+            text, self._heading = self._end_block(), ""
         self._close(tag)
+        if tag in _HEADINGS - {"h1"} and hints.COMMENTS_HEADING.fullmatch(text):
+            holder = self._open[-2 if self._open[-1].tag == "header" else -1]
+            holder.hint, holder.comments_under = Hint(hints.INSERT, holder.hint), tag
+            self._blocks[-1] = replace(self._blocks[-1], hint=holder.hint)
 
     def handle_data(self, data: str) -> None:
         if self._open[-1].region is not Region.UNSEEN:
             self._pieces.append(data)
-            self._after_break &= data.isspace()
+            if not data.isspace():
+                self._hints.add(self._open[-1].hint)
+                self._after_break = False
             if self._in_link:
                 self._linked += len(" ".join(data.split()))
 
@@ -156,48 +135,41 @@ class _Splitter(HTMLParser):
         """Close the innermost open element with this tag, if any, and all that it contains."""
         remaining = self._open_tags[tag] - 1
         while self._open_tags[tag] > remaining >= 0:
-            self._close_innermost()
+            self._open_tags[self._open.pop().tag] -= 1
         self._in_link = self._in_link and self._open_tags["a"] > 0
 
-    def _close_innermost(self) -> None:
-        tag, region, _, number, prose_before = self._open.pop()
-        self._open_tags[tag] -= 1
-        if number < self._last_headline and region is Region.FURNITURE:
-            self._headlined_furniture[number] = self._prose - prose_before
-
-    def _end_block(self) -> None:
-        if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            _, region, container, *_ = self._open[-1]
-            block = Block(text, self._linked / len(text), region, container, self._in_heading)
-            self.blocks.append(block)
-            self._prose += 0 if self._in_heading else len(text) - self._linked
-        self._pieces, self._linked = [], 0
-
-
-def _region(tag: str, attributes: dict[str, str | None], outer: Region, is_wrapper: bool) -> Region:
-    """The region inside an element. Furniture within a line of text is left out of that line."""
-    hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-    if outer is Region.UNSEEN or tag in _UNSEEN or hidden:
+    def _end_block(self) -> str:
+        """Finish the block and return its text. A hint counts only if it covers all of it."""
+        if text := " ".join("".join(self._pieces).split()):
+            hint = None if None in self._hints else min(self._hints, key=lambda own: own.weight)
+            marks = self._open[-1].region, hint, self._open[-1].container, bool(self._heading)
+            self._blocks.append(Block(text, self._linked / len(text), *marks))
+        self._pieces, self._hints, self._linked = [], set(), 0
+        return text
+
+
+def _region(tag: str, attributes: dict[str, str | None], outer: Region) -> Region:
+    """The region inside an element. An advert within a line of text is left out of that line."""
+    is_inline_advert = tag not in _BLOCKS and hints.names_advert(attributes)
+    if outer is Region.UNSEEN or tag in _UNSEEN or is_inline_advert or hints.is_hidden(attributes):
         return Region.UNSEEN
-    role = attributes.get("role")
-    if tag == "main" or role == "main":
+    if "main" in (tag, attributes.get("role")):
         return Region.MAIN
-    if outer is Region.FURNITURE or tag in ("html", "body"):
-        return outer
-    if is_wrapper:
-        return Region.ARTICLE if tag == "article" else outer
-    is_page_header = tag == "header" and outer is not Region.ARTICLE
-    if is_page_header or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES:
-        return Region.FURNITURE if tag in _BLOCKS else Region.UNSEEN
-    for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
-        words = [word.lower() for word in _NAME_WORD.findall(name)]
-        if tag not in _HEADINGS and _names_furniture(words, outer):
-            return Region.FURNITURE if tag in _BLOCKS else Region.UNSEEN
     return Region.ARTICLE if tag == "article" else outer
 
 
-def _names_furniture(words: list[str], outer: Region) -> bool:
-    if not _DESCRIBING_WORDS.isdisjoint(words[:1]):
-        return False
-    is_page_header = outer is Region.UNMARKED and words in (["header"], ["site", "header"])
-    return is_page_header or not _FURNITURE_WORDS.isdisjoint(words)
+def _hint(tag: str, attributes: dict[str, str | None], parent: _Element) -> Hint | None:
+    """The hint for an element's text, from its own markup or else from where it stands."""
+    if tag in ("html", "body") or "main" in (tag, attributes.get("role")):
+        return None
+    if tag in _HEADINGS:
+        return parent.hint
+    if (own := hints.hint_of(tag, attributes, parent.hint)) is not parent.hint:
+        return own
+    if parent.region is Region.ARTICLE:
+        # HTML marks comments as articles within the article, and real sections have headings.
+        weight = {"article": hints.SURROUND, "section": hints.FAINT}.get(tag)
+    else:
+        is_named = parent.region is Region.UNMARKED and hints.names_page_header(attributes)
+        weight = hints.SURROUND if tag == "header" or is_named else None
+    return Hint(weight, parent.hint, may_wrap_article=True) if weight else parent.hint

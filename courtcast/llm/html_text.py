@@ -4,14 +4,16 @@ The first pass judges each block on its own, by link density, length and stop-wo
 second lets the blocks that stay in doubt follow their nearest decided neighbours. See Pomikálek,
 "Removing Boilerplate and Duplicate Content from Web Corpora" (2011).
 
-Adverts and comments can read just like an article, so markup counts too: declared furniture is set
-aside first, and so is everything outside the article if the page declares one.
+Adverts and comments can read just like an article, so the first pass also lowers a block's label by
+what the markup hints. Every visible block goes through both passes, and the text can overrule a
+hint: a form or a "content-sidebar" that holds the page's prose is no furniture.
 """
 
 import itertools
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from enum import Enum
+from enum import IntEnum
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,11 +21,15 @@ from pyspark.sql import functions as F
 
 from courtcast.llm.columns import utf8
 from courtcast.llm.html_blocks import Block, Region, split_blocks
+from courtcast.llm.html_hints import FAINT, SURROUND, Hint
 from courtcast.llm.stop_words import STOP_WORDS
 from courtcast.llm.words import AT_PUNCTUATION
 
+# One part of a page dwarfs another if it has this many times the prose.
+_DWARFING = 4
 
-class Label(Enum):
+
+class Label(IntEnum):
     """What the first pass makes of a block. Only `GOOD` and `BAD` are final."""
 
     BAD = 0
@@ -43,7 +49,7 @@ class BlockRules:
     high_stop_density: float = 0.16
 
     def label(self, block: Block) -> Label:
-        """Judge a block without looking at its neighbours."""
+        """Judge a block by its text alone."""
         if block.link_density > self.max_link_density:
             return Label.DOUBTFUL if block.is_heading else Label.BAD
         if len(block.text) < self.short_length:
@@ -73,60 +79,128 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    blocks = _candidates(split_blocks(html))
-    labels = [rules.label(block) for block in blocks]
-    declared = any(block.region is not Region.UNMARKED for block in blocks)
-    undecided = [place for place, label in enumerate(labels) if label is not Label.BAD]
-    if undecided and not declared and Label.GOOD not in labels:
+    blocks = split_blocks(html)
+    by_text = [rules.label(block) for block in blocks]
+    doubts = _hinted_doubts(blocks, _overruled_hints(blocks, by_text, rules))
+    declared = _in_declared_article(blocks, doubts)
+    if any(declared):
+        doubts = [doubt + SURROUND * (not own) for doubt, own in zip(doubts, declared, strict=True)]
+    labels = list(map(_lowered, by_text, doubts))
+
+    trusted = [place for place, doubt in enumerate(doubts) if not doubt]
+    undecided = [place for place in trusted if labels[place] is not Label.BAD]
+    if undecided and Label.GOOD not in labels:
         # A brief article, or one in a language without stop words, starts from its longest block.
         longest = max(undecided, key=lambda place: len(blocks[place].text))
-        if len(blocks[longest].text) >= rules.short_length or len(undecided) == len(blocks):
+        if len(blocks[longest].text) >= rules.short_length or undecided == trusted:
             labels[longest] = Label.GOOD
-    kept = itertools.compress(blocks, _settle(blocks, labels, declared))
+    kept = itertools.compress(blocks, _settle(blocks, labels, doubts, declared))
     return "\n\n".join(block.text for block in kept)
 
 
-def _candidates(blocks: Sequence[Block]) -> list[Block]:
-    """The blocks of the articles, else of the main region, else all that are not furniture.
-
-    Articles that make up a small part of the main region are teasers within it.
-    """
+def _lowered(label: Label, doubt: int) -> Label:
+    """A label with the hints against it. A faint one alone condemns no block."""
+    floor = min(label, Label.DOUBTFUL) if doubt == FAINT else Label.BAD
+    return Label(max(label - doubt, floor))
 
-    def within(*regions: Region) -> list[Block]:
-        return [block for block in blocks if block.region in regions]
 
-    def prose(some: Iterable[Block]) -> float:
-        return sum(len(block.text) * (1 - block.link_density) for block in some)
+def _prose(blocks: Iterable[Block]) -> float:
+    return sum(len(block.text) * (1 - block.link_density) for block in blocks)
 
-    articles, main = within(Region.ARTICLE), within(Region.ARTICLE, Region.MAIN)
-    if not prose(main):
-        return within(Region.UNMARKED)
-    return articles if 4 * prose(articles) >= prose(main) else main
 
+def _overruled_hints(
+    blocks: Sequence[Block], labels: Sequence[Label], rules: BlockRules
+) -> set[Hint]:
+    """The hints that the text under them contradicts.
 
-def _settle(blocks: Sequence[Block], labels: Sequence[Label], declared: bool) -> list[bool]:
+    A faint one yields to a good block or an opening heading, and on a page without other good text.
+    One that may wrap the article yields if it holds one and the rest of the page does not. For that
+    it needs more prose than the rest, and must dwarf it if the rest has a heading too.
+    """
+    under, good = defaultdict(list), Counter()
+    for block, label in zip(blocks, labels, strict=True):
+        under[block.hint].append(block)
+        good[block.hint] += label is Label.GOOD
+
+    def is_like_article(hint: Hint | None) -> bool:
+        signs = (block.is_heading or block.region is Region.ARTICLE for block in under[hint])
+        return good[hint] > 1 or any(signs)
+
+    def is_plainly_text(hint: Hint) -> bool:
+        first = under[hint][0]
+        if hint.weight == FAINT:
+            return good[hint] > 0 or first.is_heading or not good[None]
+        return first.is_heading and hint.is_anchor_of(first.text)
+
+    hinted, overruled = [hint for hint in under if hint], set()
+    for hint in filter(is_plainly_text, hinted):
+        overruled.add(hint)
+        while (hint := hint.outer) and hint.weight == FAINT and hint not in overruled:
+            overruled.add(hint)
+    rest = [block for hint in (None, *overruled) for block in under[hint]]
+    wrappers = (hint for hint in hinted if hint.may_wrap_article and is_like_article(hint))
+    wrapper = max(wrappers, key=lambda hint: _prose(under[hint]), default=None)
+    needed = max(_prose(rest) * (_DWARFING if is_like_article(None) else 1), rules.short_length)
+    has_rival = is_like_article(None) and good[None] > 0
+    while wrapper and not has_rival and _prose(under[wrapper]) >= needed:
+        overruled.add(wrapper)
+        wrapper, needed = wrapper.outer, 0
+    return overruled
+
+
+def _hinted_doubts(blocks: Sequence[Block], overruled: set[Hint]) -> list[int]:
+    """For each block, the summed weights of the hints around it that still stand."""
+    sums: dict[Hint | None, int] = {None: 0}
+    for block in blocks:
+        hint, unknown = block.hint, []
+        while hint not in sums:
+            unknown.append(hint)
+            hint = hint.outer
+        for hint in reversed(unknown):
+            sums[hint] = sums[hint.outer] + hint.weight * (hint not in overruled)
+    return [sums[block.hint] for block in blocks]
+
+
+def _in_declared_article(blocks: Sequence[Block], doubts: Sequence[int]) -> list[bool]:
+    """Which blocks lie in the page's articles, or in its main region if those are mere teasers."""
+    trusted = [block for block, doubt in zip(blocks, doubts, strict=True) if not doubt]
+    articles, main = (
+        _prose(block for block in trusted if block.region in regions)
+        for regions in ([Region.ARTICLE], [Region.ARTICLE, Region.MAIN])
+    )
+    regions = [Region.ARTICLE] if _DWARFING * articles >= main else [Region.ARTICLE, Region.MAIN]
+    return [main > 0 and block.region in regions for block in blocks]
+
+
+def _settle(
+    blocks: Sequence[Block], labels: Sequence[Label], doubts: Sequence[int], declared: list[bool]
+) -> list[bool]:
     """Whether to keep each block, given the nearest decided block before and after it.
 
-    A doubtful block needs good ones on both sides, or a good sibling on one. A heading needs only
-    a good one after it, and a nearly good block one on either side. Within a declared article one
-    side is always enough, and the article's edges count as good.
+    A doubtful block needs good ones on both sides; without a hint against it, a good sibling or,
+    for a heading, a good one after it will do. A nearly good block needs one on either side. A
+    declared article loses an unhinted block only between two of its own lists of links, and a
+    faintly hinted one only if no good block follows.
     """
     places = range(len(blocks))
     before, after = _nearest_decided(labels, places), _nearest_decided(labels, places[::-1])[::-1]
 
-    def is_good(place: int | None) -> bool:
-        return declared if place is None else labels[place] is Label.GOOD
-
-    def keep(block: Block, label: Label, *sides: int | None) -> bool:
+    def keep(place: int) -> bool:
+        block, label = blocks[place], labels[place]
         if label in (Label.GOOD, Label.BAD):
             return label is Label.GOOD
-        good = [side for side in sides if is_good(side)]
-        if declared or label is Label.NEARLY_GOOD:
-            return bool(good)
+        sides = [side for side in (before[place], after[place]) if side is not None]
+        good = [side for side in sides if labels[side] is Label.GOOD]
+        if len(good) >= (1 if label is Label.NEARLY_GOOD else 2):
+            return True
+        if doubts[place]:
+            return doubts[place] == FAINT and declared[place] and after[place] in good
+        if declared[place]:
+            return sum(side not in good and not doubts[side] for side in sides) < 2
         has_good_sibling = any(blocks[side].container == block.container for side in good)
-        return len(good) == 2 or has_good_sibling or (block.is_heading and is_good(sides[1]))
+        return has_good_sibling or (block.is_heading and after[place] in good)
 
-    return list(map(keep, blocks, labels, before, after))
+    return list(map(keep, places))
 
 
 def _nearest_decided(labels: Sequence[Label], places: Iterable[int]) -> list[int | None]:

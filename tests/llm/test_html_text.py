@@ -1,8 +1,11 @@
+import re
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from courtcast.llm.html_text import extract_main_text, main_text
+from courtcast.llm.stop_words import STOP_WORDS
 from tests.llm.corpus import keeps_clashing_columns, prose, with_clashing_columns
 from tests.support import frame
 
@@ -56,6 +59,11 @@ KEYWORDS = "cheap flights hotels deals discount tickets holidays rental cars cru
             ["a&amp; <b> é 1 < 2", "next"],
             id="references, breaks and broken markup",
         ),
+        pytest.param(
+            "<article><h1>Title</h1><section>One.</section><section>Two.</section></article>",
+            ["Title", "One.", "Two."],
+            id="brief sections without headings",
+        ),
         pytest.param(f"<nav>{OTHER}</nav><ul>{LINKS}</ul><p>Log in", [], id="no article"),
         pytest.param(f"<ul>{LINKS}</ul><p>{'日本語' * 30}", ["日本語" * 30], id="unknown language"),
     ],
@@ -72,11 +80,13 @@ def test_main_text(html, blocks):
         "<form><div class=content-sidebar-wrap><article>{article}</article>{aside}</div></form>",
         "<article class='post comments-open'>{article}</article>{aside}",
         "<nav><a href=/>Home</a><article>{article}</article>{aside}",
+        "<div class=content-sidebar-wrap><div>{article}</div>{aside}</div>",
     ],
 )
-def test_an_article_is_found_inside_a_wrapper_that_looks_like_furniture(layout):
-    article, aside = f"<h1>Title</h1><p>{FIRST}<p>{SECOND}", f"<div class=sidebar>{OTHER}</div>"
-    html = layout.format(article=article, aside=aside)
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+def test_an_article_is_found_inside_a_wrapper_that_looks_like_furniture(layout, heading):
+    article = f"<{heading}>Title</{heading}><p>{FIRST}<p>{SECOND}"
+    html = layout.format(article=article, aside=f"<div class=sidebar>{OTHER}</div>")
     assert main_text(html) == f"Title\n\n{FIRST}\n\n{SECOND}"
 
 
@@ -93,6 +103,61 @@ def test_one_sign_of_an_article_does_not_rescue_furniture(furniture):
     assert main_text(html) == f"Title\n\n{FIRST}\n\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    ("part", "blocks"),
+    [
+        ("<section id=related-work><h2>Related work</h2><p>None.", ["Related work", "None."]),
+        (f"<div class=social-impact><p>{SECOND}<p>Short.</div>", [SECOND, "Short."]),
+        ("<p>The <span class=share-price>42 dollars</span> quote.", ["The 42 dollars quote."]),
+        ("<pre>x = 1 <span class='token comment'># one</span></pre>", ["x = 1 # one"]),
+        (f"<div class=ad>{OTHER}</div><p>Between.<aside>{OTHER}</aside>", ["Between."]),
+        (f"<h2>Comments</h2><h3>Ann</h3><p>{OTHER}<h2>Notes</h2><p>None.", ["Notes", "None."]),
+        ("<section id=ad-hoc-rules><h2>Ad hoc rules</h2><p>None.", ["Ad hoc rules", "None."]),
+        ("<section><section><h2>Responses</h2><p>None.", ["Responses", "None."]),
+        (f"<section><p>Short.</section><p>{SECOND}", ["Short.", SECOND]),
+        ("<pre><span class=hljs-comment># one</span></pre>", ["# one"]),
+        (f"<section><h3>2 comments</h3><p>{OTHER}<div><p>Thanks!</div></section>", []),
+        (f"<section><article>{OTHER}</article><article>Thanks!</article></section>", []),
+        (f"<section><p>Thanks!<p>{OTHER[:120]}</section>", []),
+        (f"<div class=related-posts><h2>More</h2><p>{OTHER}</div>", []),
+        (f"<div class=comments-thread><h2>Talk</h2>{f'<p>{OTHER}' * 9}</div>", []),
+    ],
+    ids=lambda value: value[:30] if isinstance(value, str) else "",
+)
+def test_names_are_weighed_against_the_text_inside_an_article(part, blocks):
+    html = f"<article><h1>Title</h1><p>{FIRST}</p>{part}</article>"
+    assert main_text(html).split("\n\n") == ["Title", FIRST, *blocks]
+
+
+def plain_label(text, is_link):
+    words = re.findall(r"\w+", text.lower())
+    density = sum(word.encode() in STOP_WORDS for word in words) / len(words)
+    if is_link:
+        return "bad"
+    if len(text) >= 200 and density >= 0.16:
+        return "good"
+    return "nearly" if len(text) >= 70 and density >= 0.08 else "doubtful"
+
+
+@given(
+    st.lists(
+        st.tuples(
+            st.builds(prose, st.integers(0, 9), st.integers(1, 60)) | st.just(KEYWORDS * 3),
+            st.booleans(),
+        )
+    ).flatmap(lambda blocks: st.permutations([*blocks, (FIRST, False)]))
+)
+def test_pages_without_hints_follow_a_plain_version_of_both_passes(blocks):
+    labels, expected = [plain_label(*block) for block in blocks], []
+    for place, (text, _) in enumerate(blocks):
+        sides = labels[place::-1], labels[place:]
+        nearest = [next((own for own in side if own in ("good", "bad")), "bad") for side in sides]
+        if nearest.count("good") >= (1 if labels[place] == "nearly" else 2):
+            expected.append(text)
+    html = "".join(f"<div><a {'href=/' * is_link}>{text}</a></div>" for text, is_link in blocks)
+    assert main_text(html) == "\n\n".join(expected)
+
+
 @given(st.lists(st.sampled_from([*"<>/!-[]&#;=\"' x", "<p>", "</p>", "<a href>", "<script>"])))
 def test_any_markup_is_accepted(pieces):
     text = main_text("".join(pieces))
