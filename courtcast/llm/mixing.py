@@ -7,12 +7,13 @@ targets in turn. Everything is a DataFrame expression, and the cells never leave
 
 import itertools
 import warnings
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from courtcast.llm.columns import or_empty, unused_name
+from courtcast.llm.topics import TOPICS, TopicModel, term_profile
 from courtcast.operators.joins import skew_join
 from courtcast.sources.scratch import materialize
 
@@ -23,14 +24,6 @@ Target = Callable[[Column, Column], Column]
 TOLERANCE = 1e-4
 MAX_SWEEPS = 30
 
-# Cues of a few broad topics, for corpora that carry no topic of their own.
-TOPIC_CUES = {
-    "legal": ("copyright", "license", "rights reserved", "privacy policy"),
-    "computing": ("password", "api_key", "token", "software"),
-    "contact": ("@", "phone", "contact"),
-    "science": ("theorem", "experiment", "hypothesis"),
-}
-
 
 def shares(wanted: Mapping[str, float]) -> Target:
     """Give the listed values these shares, and any other value the share that it has."""
@@ -51,26 +44,21 @@ def tempered(exponent: float, rare_share: float = 0.001) -> Target:
 
 
 def with_tokens_and_topic(
-    docs: DataFrame, cues: Mapping[str, Sequence[str]] = TOPIC_CUES
+    docs: DataFrame, topics: int = TOPICS, keep_text: bool = True
 ) -> DataFrame:
-    """Add `n_tokens`, the words between white space, and the `topic` with the most cues in `text`.
+    """Add `n_tokens`, the words between white space, and a learnt `topic` unless there is one.
 
-    The topic listed first wins a tie, and a text without cues is "general".
+    Texts count whole, however long. Without `keep_text` they are dropped, and read only once.
     """
-    lowered = unused_name(docs, "lowered")
-    votes = [
-        F.struct(
-            sum((F.col(lowered).contains(cue).cast("int") for cue in own), F.lit(0)).alias("cues"),
-            F.lit(-place).alias("precedence"),
-            F.lit(topic).alias("topic"),
-        )
-        for place, (topic, own) in enumerate({"general": (), **cues}.items())
-    ]
-    described = {
-        "n_tokens": F.regexp_count(or_empty("text"), F.lit(r"\S+")).cast("long"),
-        "topic": F.array_max(F.array(*votes)).topic,
-    }
-    return docs.withColumn(lowered, F.lower(or_empty("text"))).withColumns(described).drop(lowered)
+    words, profile = unused_name(docs, "words"), unused_name(docs, "profile")
+    split = F.regexp_extract_all(F.lower(or_empty("text")), F.lit(r"\S+"), 0)
+    counted = docs.withColumn(words, split).withColumn("n_tokens", F.size(words).cast("long"))
+    if "topic" in map(str.lower, docs.columns):
+        return counted.drop(words) if keep_text else counted.drop(words, "text")
+
+    profiled = counted.withColumn(profile, term_profile(F.col(words))).drop(words)
+    stored = materialize(profiled.select("lang", profile) if keep_text else profiled.drop("text"))
+    return TopicModel.fit(stored, profile, topics).label(profiled if keep_text else stored, profile)
 
 
 def calibrate(
@@ -89,14 +77,15 @@ def calibrate(
     draw alike.
 
     Null is a value like any other, and null tokens count as 0. Cells without tokens have rate 0.
-    Targets that contradict each other cannot be met: after `max_sweeps` a warning gives the
-    remaining gap, and the last dimension is the one that holds exactly.
+    Every row also gets `target_gap`, the largest relative change that the last sweep made. If the
+    targets contradict each other, it is still above `TOLERANCE` after `max_sweeps`, there is a
+    warning, and only the last dimension holds exactly.
     """
     # Values are wrapped in arrays, which are equal in joins even if they hold null.
     keys = {unused_name(docs, f"key{i}"): name for i, name in enumerate(targets)}
     keyed = docs.withColumns({key: F.array(F.col(keys[key]).cast("string")) for key in keys})
     cells = keyed.groupBy(*keys).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0")
-    fitted = _rake(cells, {key: targets[keys[key]] for key in keys}, token_share, max_sweeps)
+    fitted, gap = _rake(cells, {key: targets[keys[key]] for key in keys}, token_share, max_sweeps)
 
     rates = fitted.select(*keys, (F.col("weight") / F.col("tokens")).alias("rate"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / float(1 << 53)
@@ -105,6 +94,7 @@ def calibrate(
         .drop(*keys)
         .withColumn("rate", F.coalesce("rate", F.lit(0.0)))
         .withColumn("copies", F.floor(F.col("rate") + draw))
+        .withColumn("target_gap", F.lit(gap))
     )
 
 
@@ -116,21 +106,22 @@ def draw_copies(calibrated: DataFrame) -> DataFrame:
 
 def _rake(
     cells: DataFrame, targets: Mapping[str, Target], token_share: float, max_sweeps: int
-) -> DataFrame:
-    """Give each cell the `weight`, in tokens, that it should have in the sample."""
+) -> tuple[DataFrame, float]:
+    """The cells with the `weight`, in tokens, that each should have, and the remaining gap."""
     cells = materialize(cells.withColumn("weight", F.col("tokens") * float(token_share)))
     total = cells.select(F.sum("tokens")).first()[0]
     if not total:
-        return cells
+        return cells, 0.0
     goals = {key: _goals(cells, key, targets[key], total, token_share) for key in targets}
 
     gaps = dict.fromkeys(targets, 1.0)
     for key in itertools.islice(itertools.cycle(targets), max_sweeps * len(targets)):
         cells, gaps[key] = _scaled_to(cells, key, goals[key])
         if max(gaps.values()) <= TOLERANCE:
-            return cells
-    warnings.warn(f"The targets are still up to {max(gaps.values()):.2%} apart", stacklevel=3)
-    return cells
+            break
+    else:
+        warnings.warn(f"The targets are still up to {max(gaps.values()):.2%} apart", stacklevel=3)
+    return cells, max(gaps.values())
 
 
 def _scaled_to(cells: DataFrame, key: str, goals: DataFrame) -> tuple[DataFrame, float]:

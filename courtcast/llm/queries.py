@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtcast.llm import lexical_search, manifest, mixing, quality, warc
+from courtcast.llm import chat, lexical_search, manifest, mixing, quality, warc
 from courtcast.llm.columns import in_fold, or_empty
 from courtcast.llm.decontamination import find_contamination
 from courtcast.llm.html_text import extract_main_text
@@ -69,11 +69,52 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Digests of each conversation's turns and loss text, as read back from its example."""
+    formatted, newline = F.col("formatted"), F.lit("\n")
+    read_back = chat.format_conversations(turns).select(
+        "conv_id",
+        chat.read_turns(formatted).alias("turns"),
+        F.array_join(chat.loss_texts(formatted, F.col("loss_spans")), "").alias("loss"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, newline, turn.text, newline))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+# The numbers are the lengths of the template's markers.
+CONVERSATION_DIGESTS_SQL = r"""
+WITH filled AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), ordered AS (
+    SELECT *, row_number() OVER talk AS place, role = lag(role) OVER talk AS continues,
+           CASE role WHEN 'assistant' THEN text ELSE '' END AS loss,
+           len(regexp_extract_all(
+               text, '<\\*(/?s>|\|im_(start|sep|next|end)\|>)|\[\\*/?INST\]')) AS escapes
+    FROM filled WINDOW talk AS (PARTITION BY conv_id ORDER BY turn NULLS FIRST, role, text)
+)
+SELECT conv_id, count(*) AS n_turns,
+       sha256(string_agg(role || chr(10) || text || chr(10), '' ORDER BY place)) AS turns_sha256,
+       sum(length(loss))::BIGINT AS loss_chars,
+       sha256(string_agg(loss, '' ORDER BY place)) AS loss_sha256,
+       7 + sum(length(text) + escapes + if(continues, 11, 32 + length(role)))::BIGINT
+           AS formatted_chars
+FROM ordered GROUP BY conv_id
+"""
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's sampling rate for the target mix, and the copies that are drawn of it."""
-    described = mixing.with_tokens_and_topic(read_table(spark, data_dir, "documents"))
-    docs = materialize(described.select("doc_id", "source", "lang", "topic", "n_tokens"))
-    return mixing.calibrate(docs, MIX_TARGETS, MIX_TOKEN_SHARE)
+    docs = mixing.with_tokens_and_topic(read_table(spark, data_dir, "documents"), keep_text=False)
+    described = materialize(docs.select("doc_id", "source", "lang", "topic", "n_tokens"))
+    return mixing.calibrate(described, MIX_TARGETS, MIX_TOKEN_SHARE)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
+import hashlib
+import itertools
 import random
 
 from pyspark.sql import functions as F
 
 from courtcast.llm import chat
+from courtcast.llm.queries import conversation_digests
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
-from tests.support import by_key, frame, physical_plan
+from tests.support import assert_same_rows, by_key, frame, physical_plan
 
 # All conversations in this file are made up for the tests.
 
@@ -62,9 +65,33 @@ def test_null_tied_and_repeated_turns_have_a_fixed_order(spark):
     assert [turn.text for turn in example.turns] == ["z", "a", "a", "b"]
 
 
-def test_an_endless_conversation_is_cut_into_parts(spark):
-    rows = [(1, n, ("user", "assistant")[n % 2], str(n)) for n in range(2500)]
-    parts = read_back(chat.format_conversations(turns(spark, rows))).orderBy("part").collect()
+def digests_by_hand(talk):
+    lines = "".join(f"{role}\n{text}\n" for _, role, text in talk)
+    loss = "".join(text for _, role, text in talk if role == "assistant")
+    messages = (
+        f"<|im_start|>{role}<|im_sep|>{'<|im_next|>'.join(turn[2] for turn in run)}<|im_end|>"
+        for role, run in itertools.groupby(talk, lambda turn: turn[1])
+    )
+    lines, digest = (hashlib.sha256(text.encode()).hexdigest() for text in (lines, loss))
+    return len(talk), lines, len(loss), digest, len(f"<s>{''.join(messages)}</s>")
+
+
+def test_a_conversation_is_one_example_however_it_is_numbered_and_however_long(spark):
+    roles = random.Random(1).choices(["user", "assistant"], k=20_000)
+    talks = [
+        [(1000, "user", "Why?"), (2000, "assistant", "Därum.")],
+        [(1022, "user", "a"), (1023, "assistant", "b"), (1024, "assistant", "c")],
+        [(number, role, f"é{number}") for number, role in enumerate(roles)],
+        *([(n, "assistant", "x") for n in range(size)] for size in (1, 2, 7, 8, 9)),
+    ]
+    rows = [(conv_id, *turn) for conv_id, talk in enumerate(talks) for turn in talk]
+    expected = [(conv_id, *digests_by_hand(talk)) for conv_id, talk in enumerate(talks)]
+    assert_same_rows(conversation_digests(turns(spark, rows)).collect(), expected)
+
+
+def test_a_caller_can_have_endless_conversations_cut_into_parts(spark):
+    rows = [(1, 7 * n, ("user", "assistant")[n % 2], str(n)) for n in range(2500)]
+    parts = read_back(chat.format_conversations(turns(spark, rows), 1024)).orderBy("part").collect()
     assert [len(part.turns) for part in parts] == [1024, 1024, 452]
     assert [turn.text for part in parts for turn in part.turns] == [row[3] for row in rows]
 

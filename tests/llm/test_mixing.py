@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from courtcast.llm import mixing
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashing_columns, with_clashing_columns
@@ -65,15 +66,31 @@ def test_contradicting_targets_warn_and_odd_rows_have_rates(spark):
     with pytest.warns(UserWarning, match="apart"):
         result = mixing.calibrate(described(spark, rows), targets, 1.0, max_sweeps=2).collect()
     assert sorted((row.source, row.copies) for row in result) == list(zip("aabc", (1, 1, 1, 0)))
+    assert [row.target_gap for row in result] == pytest.approx([4.0] * 4)
 
 
-def test_tokens_and_topics(spark):
-    texts = [*ODD_TEXTS, "A THEOREM and an experiment, by phone", "software license"]
-    docs = with_clashing_columns(documents(spark, enumerate(texts)))
-    result = mixing.with_tokens_and_topic(docs).orderBy("doc_id").collect()
-    assert [row.n_tokens for row in result] == [len((t or "").encode().split()) for t in texts]
-    assert [row.topic for row in result] == ["general"] * len(ODD_TEXTS) + ["science", "legal"]
-    assert keeps_clashing_columns(result)
+def test_every_text_gets_tokens_and_a_topic_and_a_given_topic_stays(spark):
+    docs = with_clashing_columns(documents(spark, enumerate(ODD_TEXTS)))
+    learnt = mixing.with_tokens_and_topic(docs.withColumn("lang", F.lit(None).cast("string")))
+    given = mixing.with_tokens_and_topic(docs.withColumn("topic", F.lit("sport")))
+    assert "Python" not in physical_plan(learnt)
+    for described_docs, name in ((learnt, "topic "), (given, "sport")):
+        rows = described_docs.orderBy("doc_id").collect()
+        assert [r.n_tokens for r in rows] == [len((t or "").encode().split()) for t in ODD_TEXTS]
+        assert all(row.topic.startswith(name) for row in rows) and keeps_clashing_columns(rows)
+
+
+def test_learnt_topics_follow_the_subject_and_not_the_language(spark):
+    draw = random.Random(0)
+
+    def text(*vocabularies):
+        return " ".join(f"{draw.choice(vocabularies)}{draw.randrange(12)}" for _ in range(150))
+
+    kinds = [(lang, subject) for lang in ("english", "german") for subject in ("goal", "atom")]
+    rows = [(lang, subject, text(lang, lang, subject)) for lang, subject in kinds * 40]
+    docs = frame(spark, dict.fromkeys(["lang", "subject", "text"], "string"), rows)
+    found = mixing.with_tokens_and_topic(docs, topics=2).select("subject", "topic").distinct()
+    assert sorted(row.topic for row in found.collect()) == ["topic 1", "topic 2"]
 
 
 def test_empty_table(spark):

@@ -5,8 +5,10 @@ import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from courtcast.llm import queries
+from courtcast.llm.html_text import main_text
 from tests.support import assert_same_rows, by_key
 
 
@@ -14,6 +16,10 @@ def table(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def conversation_digests(spark, data_dir):
+    return queries.conversation_digests(queries.read_table(spark, data_dir, "conversations"))
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
@@ -21,11 +27,12 @@ def table(data_dir, name):
         pytest.param(queries.benchmark_overlap, queries.BENCHMARK_OVERLAP_SQL, id="overlap"),
         pytest.param(queries.deduplicated_passages, queries.DEDUPLICATED_PASSAGES_SQL, id="runs"),
         pytest.param(queries.best_matches, queries.BEST_MATCHES_SQL, id="search"),
+        pytest.param(conversation_digests, queries.CONVERSATION_DIGESTS_SQL, id="chat"),
     ],
 )
 def test_query_matches_its_sql(spark, small_dir, query, statement):
     with duckdb.connect() as database:
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "benchmark", "conversations"):
             database.execute(f"CREATE VIEW {name} AS FROM '{small_dir}/{name}.parquet'")
         assert_same_rows(query(spark, small_dir).collect(), database.execute(statement).fetchall())
 
@@ -64,4 +71,35 @@ def test_page_texts_are_the_articles(spark, medium_dir):
     for page in table(medium_dir, "pages"):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         blocks = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article))
-        assert texts[page["page_id"]].text == "\n\n".join(filter(None, blocks))
+        undeclared = main_text(page["html"].replace("article>", "div>"))
+        assert texts[page["page_id"]].text == undeclared == "\n\n".join(filter(None, blocks))
+
+
+def test_mixing_rates_match_a_plain_raking(spark, medium_dir):
+    docs = queries.mixed_documents(spark, medium_dir).toPandas()
+    tokens, goals = docs.n_tokens, {}
+    for name, exponent in (("topic", 0.9), ("lang", 1), ("source", 0.5)):
+        goals[name] = (tokens.groupby(docs[name]).sum() / tokens.sum()) ** exponent
+    goals["lang"].update({"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14})
+    weights = tokens / 2
+    for name, goal in [*goals.items()] * 100:
+        wanted = docs[name].map(goal / goal.sum() * tokens.sum() / 2)
+        weights *= wanted / weights.groupby(docs[name]).transform("sum")
+    assert list(docs.rate * tokens) == pytest.approx(list(weights), rel=1e-3)
+    assert docs.target_gap.max() <= 1e-4 and docs.topic.value_counts(normalize=True).max() < 0.5
+
+
+def test_simhash_groups_match_brute_force(spark, small_dir):
+    prints = {}
+    for row in table(small_dir, "documents"):
+        words = row["text"].encode().lower().split()
+        runs = (b" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words))))
+        hashes = [xxhash.xxh64_intdigest(run, 42) for run in runs]
+        votes = (2 * sum(own >> bit & 1 for own in hashes) > len(hashes) for bit in range(64))
+        prints[row["doc_id"]] = sum(vote << bit for bit, vote in enumerate(votes))
+    links = [(a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= 2]
+    groups = {doc_id: doc_id for doc_id in prints}
+    for a, b in links * len(prints):
+        groups[a] = min(groups[a], groups[b])
+    expected = [(doc_id, f"{prints[doc_id]:016x}", groups[doc_id]) for doc_id in prints]
+    assert_same_rows(queries.simhash_groups(spark, small_dir).collect(), expected)
