@@ -6,7 +6,7 @@ word is *hit* if it lies inside an occurrence of any window.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from courtcast.llm.columns import unused_name, utf8
 from courtcast.llm.window_set import WindowSet
 from courtcast.llm.words import AT_PUNCTUATION, Words, offsets, text_groups
+from courtcast.operators.joins import skew_join, union_all
 from courtcast.sources.scratch import materialize
 
 WINDOW = 10
@@ -31,32 +32,29 @@ def find_contamination(
     window: int = WINDOW,
     bytes_per_pass: int = BENCHMARK_BYTES_PER_PASS,
 ) -> DataFrame:
-    """Add `n_words`, `n_hit`, `item_ids` and `spans` to every row of `docs`, without a shuffle.
+    """Add `n_words`, `n_hit`, `item_ids` and `spans` to every row of `docs`.
 
     `item_ids` are the items of `benchmark` (`item_id`, `text`) that have an occurring window, as
     sorted strings. `spans` are the runs of hit words, counted from 0 both in words (`first_word`,
     `words`) and in code points (`start`, `stop`).
 
-    The benchmark is measured before it is broadcast. If it exceeds `bytes_per_pass`, it is dealt
-    into parts of about that size, and the documents are scanned once per part.
+    The benchmark is measured before it is broadcast, and the documents are not shuffled. If it
+    exceeds `bytes_per_pass`, it is dealt into parts of about that size. The documents are then
+    scanned once per part, and only the hits are stored and joined back.
 
-    Null and empty texts have no words, on either side. Benchmark rows with the same id are one
-    item; one without an id hits words but is not listed. Each row of `docs` is judged on its own.
+    Null and empty texts have no words, on either side, and a text of any length is scanned whole.
+    Benchmark rows with the same id are one item; one without an id hits words but is not listed.
+    Each row of `docs` is judged on its own.
     """
+    *earlier, last = _parts(benchmark, bytes_per_pass)
     found = unused_name(docs, "found")
-    marked = docs.withColumns(
-        {"item_ids": F.array().cast("array<string>"), "spans": F.array().cast(_SPANS)}
-    )
-    for number, items in enumerate(_parts(benchmark, bytes_per_pass)):
-        earlier = materialize(marked) if number else marked
-        ids = F.array_union("item_ids", F.array_compact(F.col(found).item_ids))
-        results = {
-            "n_words": F.col(found).n_words,
-            "item_ids": F.sort_array(ids),
-            "spans": F.col(found).spans,
-        }
-        scanned = earlier.withColumn(found, _scan(docs, WindowSet.of(items, window)))
-        marked = scanned.withColumns(results).drop(found)
+    results = {
+        "n_words": F.col(found).n_words,
+        "item_ids": F.sort_array(F.array_compact(F.array_union("item_ids", F.col(found).item_ids))),
+        "spans": F.col(found).spans,
+    }
+    scanned = _with_hits(docs, earlier, window).withColumn(found, _scan(last, window))
+    marked = scanned.withColumns(results).drop(found)
     hit_words = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.words)
     return marked.withColumn("n_hit", hit_words)
 
@@ -92,20 +90,38 @@ def _packed(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), "text")
 
 
-def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
+def _parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
     """The distinct items, in one or more parts of about `part_bytes`."""
     items = benchmark.select(
         F.col("item_id").cast("string").alias("item_id"), utf8("text").alias("text")
     ).distinct()
     size = F.octet_length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0))
     parts = math.ceil((items.select(F.sum(size)).first()[0] or 1) / part_bytes)
-    for part in range(parts):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    return [items.where(part == number) for number in range(parts)]
+
+
+def _with_hits(docs: DataFrame, parts: Sequence[DataFrame], window: int) -> DataFrame:
+    """Add the `item_ids` and the unmerged `spans` of these parts, stored by digest of the text."""
+    none = {"item_ids": F.array().cast("array<string>"), "spans": F.array().cast(_SPANS)}
+    if not parts:
+        return docs.withColumns(none)
+    key, digest = unused_name(docs, "digest"), F.unhex(F.sha2(utf8("text"), 256))
+
+    def hits_of(items: DataFrame) -> DataFrame:
+        scanned = docs.select("text").withColumns(none).withColumn("found", _scan(items, window))
+        hit = scanned.where("size(found.spans) > 0").select(digest.alias(key), "found.*")
+        return materialize(hit.drop("n_words").distinct())
+
+    joined = (F.flatten(F.collect_list(name)).alias(name) for name in none)
+    hits = materialize(union_all(map(hits_of, parts)).groupBy(key).agg(*joined))
+    marked = skew_join(docs.drop(*none).withColumn(key, digest), hits, [key], "left").drop(key)
+    return marked.withColumns({name: F.coalesce(name, empty) for name, empty in none.items()})
 
 
-def _scan(docs: DataFrame, windows: WindowSet) -> Column:
-    """What one set of windows finds in `text`, with its hits merged into the earlier `spans`."""
-    shared = docs.sparkSession.sparkContext.broadcast(vars(windows))
+def _scan(items: DataFrame, window: int) -> Column:
+    """What a measured part finds in `text`, with its hits merged into the earlier `spans`."""
+    shared = items.sparkSession.sparkContext.broadcast(vars(WindowSet.of(items.toArrow(), window)))
 
     @F.arrow_udf(f"struct<n_words: bigint, item_ids: array<string>, spans: {_SPANS}>")
     def scan_windows(texts: pa.Array, spans: pa.Array) -> pa.Array:

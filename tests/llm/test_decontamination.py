@@ -1,5 +1,6 @@
 import random
 import re
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +42,9 @@ def brute_force(text, items, window):
 
 
 @pytest.mark.parametrize("bytes_per_pass", [1 << 20, 200])
-def test_hits_match_brute_force(spark, bytes_per_pass):
-    draw = random.Random(0)
+def test_hits_match_brute_force_and_no_text_is_stored(spark, bytes_per_pass, monkeypatch):
+    draw, store = random.Random(0), mock.Mock(wraps=decontamination.materialize)
+    monkeypatch.setattr(decontamination, "materialize", store)
 
     def text(words):
         return "".join(draw.choice("abABé7") + draw.choice(" ,_\n") for _ in range(words))
@@ -58,6 +60,9 @@ def test_hits_match_brute_force(spark, bytes_per_pass):
         found.select("doc_id", "n_words", "n_hit", "item_ids").collect(),
         [(doc_id, *brute_force(text, items, 5)) for doc_id, text in rows],
     )
+    stored = [call.args[0].columns for call in store.call_args_list]
+    assert stored == [["digest", "item_ids", "spans"]] * len(stored)
+    assert (len(stored) > 2) == (bytes_per_pass == 200)
 
 
 def test_spans_or_documents_are_removed(spark):
