@@ -5,6 +5,7 @@ is null, empty, zero, or holds a null or non-finite component. Only vectors of o
 other, and of those with the same id, only the first in order of their components counts.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +20,13 @@ from courtcast.session import shuffle_partitions
 from courtcast.sources.scratch import materialize
 
 SHARD_SIZE = 16_384
-SEARCH_WIDTH = 128
+QUERY_BLOCK_SIZE = 65_536
+LEAST_WIDTH = 128
+RECALL = 0.95
+
+_PROBES = 64
+_WIDENING = 1.5
+_ROUNDING = 1e-9
 
 _NODES = "node int, ids array<long>, vector array<double>, edges array<int>"
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -59,20 +66,22 @@ def search_index(
     index: DataFrame,
     queries: DataFrame,
     count: int,
-    width: int = SEARCH_WIDTH,
-    block_size: int = SHARD_SIZE,
+    width: int = LEAST_WIDTH,
+    block_size: int = QUERY_BLOCK_SIZE,
+    recall: float = RECALL,
 ) -> DataFrame:
     """The `count` nearest rows found for each query, other than the row with its own id.
 
     Returns `query_id`, `rank` from 1, `vec_id` and `score`, the inner product in double precision.
-    Ties go to the smaller id. A task searches one shard for one block of queries, with a beam of
-    `width` nodes; a shard that fits in the beam is searched exactly.
+    Ties go to the smaller id. A task searches one shard for one block of queries. It first holds
+    a few of them against an exact search, and widens the beam from `width` until they reach the
+    `recall`. A shard that fits in the beam is searched exactly.
     """
 
     def search_shard(nodes: pa.Table, block: pa.Table) -> pa.Table:
         if not (nodes.num_rows and block.num_rows):
             return _FOUND.empty_table()
-        found = _search(nodes.sort_by("node"), *_by_id(block), count, max(width, count + 1))
+        found = _search(nodes.sort_by("node"), *_by_id(block), count, max(width, count + 1), recall)
         return pa.Table.from_batches(found, _FOUND)
 
     vectors = _usable(queries)
@@ -121,18 +130,26 @@ def _grouped(rows: DataFrame, *key: str) -> GroupedData:
 
 
 def _search(
-    nodes: pa.Table, query_ids: np.ndarray, queries: np.ndarray, count: int, width: int
+    nodes: pa.Table,
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    count: int,
+    width: int,
+    recall: float,
 ) -> Iterator[pa.RecordBatch]:
     vectors, edges = _as_matrix(nodes["vector"]), _as_matrix(nodes["edges"])
     members = nodes["ids"].combine_chunks()
     ids, bounds = members.flatten().to_numpy(), offsets(members.value_lengths())
+    probes = queries[:: math.ceil(len(queries) / _PROBES)]
+    while width < len(vectors) and _measured_recall(vectors, edges, probes, count, width) < recall:
+        width = math.ceil(_WIDENING * width)
     for start in range(0, len(queries), BATCH):
         own_ids, batch = query_ids[start : start + BATCH], queries[start : start + BATCH]
         trail, rough = beam_search(vectors, edges, batch, width)
+        query, place = np.nonzero((rough >= _cut_off(rough, count + 1)) & (rough > -np.inf))
         # Adding the terms strictly in order gives equal vectors equal scores in every shard.
-        exact = (vectors[trail] * batch[:, None]).cumsum(axis=2)[..., -1]
-        query, place = np.nonzero(rough > -np.inf)
-        node, score = trail[query, place], exact[query, place]
+        node = trail[query, place]
+        score = (vectors[node] * batch[query]).cumsum(axis=1)[:, -1]
 
         # One more node, and one more id of each, make up for the query's own row.
         best = _best(query, score, ids[bounds[node]], count + 1)
@@ -144,6 +161,22 @@ def _search(
         yield pa.record_batch([asker[best], answer[best], score[best]], schema=_FOUND)
 
 
+def _measured_recall(
+    vectors: np.ndarray, edges: np.ndarray, probes: np.ndarray, count: int, width: int
+) -> float:
+    """The share of their true nearest nodes that a beam of this width finds for the probes."""
+    _, found = beam_search(vectors, edges, probes, width)
+    hits = (found >= _cut_off(probes @ vectors.T, count)).sum(axis=1)
+    return np.minimum(hits, count).mean() / count
+
+
+def _cut_off(scores: np.ndarray, count: int) -> np.ndarray:
+    """A column with a bound just under the `count` highest scores of each row."""
+    last = -min(count, scores.shape[1])
+    least = np.partition(scores, last, axis=1)[:, [last]]
+    return least - _ROUNDING * np.abs(least)
+
+
 def _best(groups: np.ndarray, scores: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
     """The positions of each group's highest scores, with ties going to the smaller id."""
     order = np.lexsort((ids, -scores, groups))

@@ -47,6 +47,22 @@ def test_recall_against_brute_force(spark, make):
     assert all(row.score == pytest.approx(products[row.query_id, row.vec_id]) for row in found)
 
 
+@pytest.mark.parametrize("dims", [64, 256])
+def test_the_beam_widens_until_recall_holds_over_several_shards(spark, dims):
+    vectors = np.random.default_rng(3).normal(size=(9000, dims))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    index, queries = build_index(table, 3000, GraphShape(8, 16)), table.where("vec_id % 20 = 0")
+    nearest = np.argsort(-vectors[::20] @ vectors.T, axis=1)[:, 1:21]
+    true = {(20 * query, other) for query, own in enumerate(nearest) for other in own}
+
+    def recall(**options):
+        found = search_index(index, queries, 20, **options).select("query_id", "vec_id")
+        return len(true.intersection(found.collect())) / len(true)
+
+    assert recall(width=32, recall=0) < 0.8 and recall(width=32) >= 0.93
+
+
 def test_ties_odd_vectors_and_many_shards_match_brute_force(spark):
     draw = np.random.default_rng(2)
     usable = {i: draw.integers(1, 4, size=3).astype(float).tolist() for i in range(-10, 120)}
