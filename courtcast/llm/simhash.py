@@ -65,8 +65,9 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Each row's `doc_id`, `fingerprint` and `component_id`, the smallest id that links reach.
 
-    Null and empty texts have the fingerprint 0 and link like any other. Repeated rows are each
-    returned. A row without an id links too, but never names a group.
+    Null and empty texts have the fingerprint 0 and link like any other, and every shingle of a very
+    long text counts. Repeated rows are each returned. A row without an id links too, but never
+    names a group.
     """
     prints = docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint"))
     return fingerprint_groups(materialize(prints), radius)
@@ -80,10 +81,17 @@ def drop_near_duplicates(
     Different texts with the same id are one document, which stays if it is the first of any group.
     """
     groups = near_duplicate_groups(docs, shingle_words, radius)
-    by_id = groups.groupBy("doc_id").agg(F.expr("every(doc_id <> component_id)").alias("is_copy"))
-    copies = materialize(by_id.where("is_copy").select("doc_id"))
-    kept = docs.join(copies, docs["doc_id"] == copies["doc_id"], "anti")
-    return kept.dropDuplicates(["doc_id", "text"])
+    marks = F.expr("every(doc_id <> component_id) IS TRUE AS is_copy"), F.count("*").alias("rows")
+    unusual = materialize(groups.groupBy("doc_id").agg(*marks).where("is_copy OR rows > 1"))
+
+    def rows_of(ids: DataFrame, how: str) -> DataFrame:
+        return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), how)
+
+    # Only the texts of ids that occur more than once need comparing, and so shuffling.
+    kept, repeated = rows_of(unusual, "anti"), unusual.where("NOT is_copy")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(rows_of(repeated, "semi").dropDuplicates(["doc_id", "text"]))
 
 
 def fingerprint_groups(
