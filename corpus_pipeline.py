@@ -1,48 +1,82 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate and sample.
 
 Each stage takes the documents that the one before it kept, and the folder that also holds the
-tables `labels` and `benchmark`. All but the last return the columns that they were given. Nulls,
-repeated rows and empty tables have the results that the operators describe.
+tables `labels` and `benchmark`. All but the last return the columns that they were given, whatever
+these are called. Every stage reads texts whole, however long, and takes a null text as empty. An
+empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast.llm import mixing, quality
+from courtcast.llm.columns import sparing
 from courtcast.llm.decontamination import drop_contaminated
 from courtcast.llm.line_dedup import dedup_lines
 from courtcast.llm.queries import MIX_TARGETS, MIX_TOKEN_SHARE, read_table, training_labels
 from courtcast.llm.simhash import drop_near_duplicates
 from courtcast.sources.scratch import materialize
 
+# The quality classifier learns from at most this many labels, drawn at random.
+QUALITY_EXAMPLES = 50_000
 
-def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents, and drop those that the classifier rejects."""
-    measured = quality.measure_documents(docs)
-    model = quality.fit_quality_model(measured, training_labels(spark, sf_dir))
+# A line that is long enough for line dedup to judge.
+_JUDGED_LINE = r"\S[^\n]{8,}\S"
+
+
+def filter_quality(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, examples: int = QUALITY_EXAMPLES
+) -> DataFrame:
+    """Learn from up to `examples` labelled documents, and drop all that the classifier rejects.
+
+    Each row is judged by its text alone, also if it is repeated or has no id.
+    """
+    labels = training_labels(spark, sf_dir).select("doc_id", "quality").dropna()
+    drawn = materialize(labels.orderBy(F.xxhash64("doc_id"), "quality").limit(examples))
+    labelled = docs.join(F.broadcast(drawn), "doc_id", "semi")
+    model = quality.fit_quality_model(quality.measure_documents(labelled), drawn)
     return quality.keep_good_documents(docs, model)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each shared line in its first document only. A document may become empty."""
-    kept = dedup_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
-    return kept.drop(*(set(kept.columns) - set(docs.columns)))
+    """Leave each shared line in the smallest id that holds it, and drop the stubs of copies.
+
+    A stub has lost every line that was long enough to be judged. SimHash could no longer tell that
+    it was a copy. Rows with one id are one document, and never take lines from each other.
+    """
+
+    def trim(rows: DataFrame) -> DataFrame:
+        is_stub = (F.col("n_dropped") > 0) & ~F.col("text").rlike(_JUDGED_LINE)
+        kept = dedup_lines(rows).where(~is_stub)
+        return kept.withColumn("n_chars", F.length("text").cast("long"))
+
+    return sparing(docs, ["n_lines", "n_dropped"], trim)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of linked SimHash fingerprints."""
+    """Keep the smallest id of each group of linked SimHash fingerprints.
+
+    A repeated row stays once, and so does a row without an id.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the rows that hold a passage of the benchmark, whatever their ids and repeats."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the target mix. Adds each document's `topic`, sampling `rate` and `copy` number."""
-    calibrated = mixing.calibrate(mixing.with_tokens_and_topic(docs), MIX_TARGETS, MIX_TOKEN_SHARE)
-    return mixing.draw_copies(calibrated).drop("n_tokens")
+    """Draw the target mix. Adds `rate`, `target_gap`, `copy`, and a `topic` unless there is one.
+
+    The draw is a hash of the id, so repeated rows draw alike, as do all rows without an id.
+    """
+
+    def draw(rows: DataFrame) -> DataFrame:
+        described = mixing.with_tokens_and_topic(rows)
+        return mixing.draw_copies(mixing.calibrate(described, MIX_TARGETS, MIX_TOKEN_SHARE))
+
+    return sparing(docs, ["n_tokens", "copies"], draw)
 
 
 STAGES = [
