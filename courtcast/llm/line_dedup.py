@@ -192,7 +192,7 @@ def dedup_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     Every row is returned, with `n_lines` before dropping and `n_dropped`. A null or empty text is
     one empty line, and a text that loses all lines becomes empty. Rows with the same `doc_id`
     count as one document; rows without one count as none and keep their lines. A line that repeats
-    within its owner stays each time.
+    within its owner stays each time. Texts and lines of any length are treated whole.
     """
     lines = materialize(_keyed_lines(docs, rule))
     index = LineIndex.empty(docs.sparkSession, lines.count(), rule)

@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from courtcast.llm.language_model import Training, train_language_model
@@ -50,6 +51,23 @@ def test_counts_and_base_score_match_brute_force(spark, model, broadcast_tokens)
         assert -math.inf < row.score < 0
 
 
+def test_the_score_matches_a_softmax_taken_token_by_token(spark, model):
+    text, network = f"{chain_text(7)} never-seen {prose(3, 30)}", model.network
+    counts = Counter(token for own in TRAINING for token in tokens(own))
+    size, context = len(network.unigram), network.context
+    weights, biases = np.split(network.parameters.astype(float), [-size])
+    vectors, matrices = np.split(weights.reshape(-1, network.dimensions), [size])
+    units = [*[0] * context, *model.units.number(pa.array(tokens(text)[:-1])), 0]
+    expected = 0
+    for place, token in enumerate(tokens(text)):
+        *history, unit = units[place : place + context + 1]
+        odds = np.exp(vectors @ (vectors[history].ravel() @ matrices) + biases) * network.unigram
+        share_of_unit = (counts[token] + 1) / model.units.masses[unit]
+        expected += math.log10(odds[unit] / odds.sum() * share_of_unit)
+    score = model.score(documents(spark, [(1, text)])).first().score
+    assert score == pytest.approx(expected, rel=1e-5)
+
+
 def test_unseen_texts_beat_the_base_and_their_own_reversal(spark, model):
     text = chain_text(1000)
     rows = [(1, text), (2, " ".join(reversed(text.split()))), (None, text), (None, text)]

@@ -59,7 +59,8 @@ def test_heaps_keep_the_best_of_all_blocks_with_ties_to_the_smaller_id():
     ids, scores, heaps = draw.permutation(300), draw.integers(4, size=(300, 6)), ItemHeaps(6, 5)
     for block in np.array_split(np.arange(300), 17):
         heaps.offer(ids[block], scores[block])
-    best = [(n, ids[d], scores[d, n]) for n in range(6) for d in np.lexsort((ids, -scores[:, n]))[:5]]
+    orders = (np.lexsort((ids, -column)) for column in scores.T)
+    best = [(item, ids[d], scores[d, item]) for item, order in enumerate(orders) for d in order[:5]]
     assert sorted(map(tuple, heaps.entries().T)) == sorted(best)
 
 

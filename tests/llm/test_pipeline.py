@@ -1,10 +1,11 @@
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from courtcast.sources.scratch import materialize
 from tests.llm.corpus import keeps_clashing_columns, prose, with_clashing_columns
-from tests.support import arrow_table, by_key
+from tests.support import arrow_table, assert_same_rows, by_key, frame
 
 DOCUMENTS = {
     "doc_id": "bigint",
@@ -59,5 +60,25 @@ def test_each_stage_removes_what_it_is_for(spark, planted_dir):
     assert all(row.text == clean[row.doc_id].text for row in mixed)
 
 
+def test_odd_rows_and_columns_pass_every_stage_and_copies_leave_no_stubs(spark, planted_dir):
+    given = spark.read.parquet(f"{planted_dir}/documents.parquet").where("doc_id < 60")
+    original, long = f"{prose(70)}\nThe end\n{prose(71)}\n\nOK", prose(72, 60_000)
+    odd = [(70, original), (71, original), (72, long), (None, prose(73))]
+    odd += [(74, prose(74)), (74, prose(74)), (75, prose(75)), (75, prose(76))]
+    rows = frame(spark, DOCUMENTS, [(*row, None, "web", len(row[1])) for row in odd])
+    own = {name: F.lit("mine") for name in ("topic", "n_tokens", "copies", "n_lines", "N_Dropped")}
+    docs, kept = given.union(rows).withColumns(own), []
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, planted_dir))
+        assert docs.select(*own).distinct().collect() == [("mine",) * len(own)]
+        kept.append(docs.where("doc_id >= 70 OR doc_id IS NULL").select("doc_id", "text").collect())
+
+    assert_same_rows(kept[0], odd)
+    assert_same_rows(kept[1], [row for row in odd if row[0] != 71])
+    assert_same_rows(kept[2], set(kept[1]))
+    assert_same_rows(kept[3], kept[2])
+    assert set(kept[4]) <= set(kept[3])
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, {})).collect() == []

@@ -61,6 +61,21 @@ def test_densities_match_the_textbook_formula(docs, first_half):
         assert fitted.log_density(points) == pytest.approx(expected, rel=1e-5)
 
 
+def test_scores_are_the_posterior_of_the_two_classes(docs, first_half):
+    measured = quality.measure_documents(docs).orderBy("doc_id").collect()
+    points = np.array([row.statistics for row in measured])
+    classes, priors = [points[:200:4], np.delete(points[:200], np.s_[::4], axis=0)], [51, 151]
+    own = [np.cov(members.T, bias=True) for members in classes]
+    ridge, log_odds = np.diag(0.01 * points[:200].var(axis=0) + 1e-4), 0
+    for sign, members, covariance, prior in zip((-1, 1), classes, own, priors, strict=True):
+        shrunk = 0.99 * (covariance + 0.25 * own[0] + 0.75 * own[1]) / 2 + ridge
+        gaps = points - members.mean(axis=0)
+        distances = (gaps @ np.linalg.inv(shrunk) * gaps).sum(axis=1)
+        log_odds += sign * (np.log(prior) - (distances + np.linalg.slogdet(shrunk)[1]) / 2)
+    scores = [row.score for row in sorted(quality.score_quality(docs, first_half).collect())]
+    assert scores == pytest.approx(np.exp(-np.logaddexp(0, -log_odds)), rel=1e-4, abs=1e-300)
+
+
 def test_odd_and_repeated_texts_get_scores(spark, first_half):
     odd = [*enumerate(ODD_TEXTS, 1000), (None, "one"), (2000, "one")]
     rows = [*((i, text_of(i)) for i in range(200)), *odd]
