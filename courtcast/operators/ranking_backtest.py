@@ -22,8 +22,8 @@ def backtest_rankings(
     """One row per tested `season`, roster and region that the season before gives `entrants`.
 
     Of the `decided_games` between two entrants, the better ranked won `favourite_wins`. Pairs of
-    entrants are `concordant`, `discordant` or `tied` as the better ranked went on to a higher, lower
-    or equal win rate; `rank_agreement` is Kendall's tau-a over them, and null without pairs.
+    entrants are `concordant`, `discordant` or `tied` as the better ranked went on to a higher,
+    lower or equal win rate; `rank_agreement` is Kendall's tau-a over them, and null without pairs.
     """
     dated = dated_team_rows(box_scores)
     profiles = materialize(season_profiles(dated))

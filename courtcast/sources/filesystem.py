@@ -38,8 +38,8 @@ def path_depth(spark: SparkSession, path: str) -> int:
 
 def input_files(scan: DataFrame) -> frozenset[str]:
     """`DataFrame.inputFiles` in one call to Java instead of one per file."""
-    joined = scan.sparkSession._jvm.java.lang.String.join("\n", scan._jdf.inputFiles())
-    return frozenset(filter(None, joined.split("\n")))
+    names = scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles())
+    return frozenset(filter(None, names.mkString("\n").split("\n")))
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

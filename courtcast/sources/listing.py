@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, replace
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,12 +28,9 @@ class Listing:
         """List a file or a folder. A missing path is an error."""
         require_path(spark, path)
         files = input_files(spark.read.text(path, recursiveFileLookup=True))
-        # A file's address is scheme://host/ and the parts of its path.
-        above = 3 + path_depth(spark, path)
-        layouts = {
-            tuple(folder.partition("=")[:2] for folder in name.split("/")[above:-1])
-            for name in files
-        }
+        depth = path_depth(spark, path)
+        folders = (urlsplit(name).path.split("/")[1 + depth : -1] for name in files)
+        layouts = {tuple(folder.partition("=")[:2] for folder in own) for own in folders}
         return cls(spark, path, files, len(layouts) == 1 and all(sign for _, sign in layouts.pop()))
 
     def without_partitions(self) -> "Listing":

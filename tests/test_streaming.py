@@ -84,7 +84,8 @@ def test_a_small_batch_reads_only_its_buckets_of_the_history(spark, tmp_path, ou
     catch_up([home, *(row for n in range(200) for row in game(f"g{n}", f"h{n}", f"a{n}", 1, 0))])
     buckets = spark.sql("SELECT transform(array('rematch', 'h7', 'a7'), k -> xxhash64(k) & 15)")
     touched = {f"bucket={bucket}" for bucket in buckets.first()[0]}
-    others = [file for file in output.rglob("bucket=*/*.parquet") if file.parent.name not in touched]
+    stored = output.rglob("bucket=*/*.parquet")
+    others = [file for file in stored if file.parent.name not in touched]
     # Damage that is made up for the test: reading any of these files would fail the batch.
     for file in others:
         file.write_text("not Parquet")
