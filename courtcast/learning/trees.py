@@ -40,8 +40,9 @@ _CELLS_IN_CACHE = 16_384
 class TreeRules:
     """How deep a tree may grow, how many of the features a split tries, and its penalties.
 
-    In a forest each split draws its own features, and a leaf with one outcome is final. Otherwise
-    the whole tree shares one draw.
+    In a forest each split draws its own features, and a leaf with one outcome is final. A split of
+    n games moves the value only n / (n + 1) of the way, as in Agarwal et al., "Hierarchical
+    Shrinkage" (2022). Outside a forest the whole tree shares one draw of features.
     """
 
     max_depth: int | None
@@ -133,7 +134,10 @@ def slices(
 
 
 def best_splits(nodes: np.ndarray, histograms: np.ndarray, rules: TreeRules) -> np.ndarray:
-    """The `SPLIT` of each node that gains most; the first drawn feature and bin among equals."""
+    """The `SPLIT` of each node that gains most; that of the first drawn feature among equals.
+
+    Empty bins between its sides are shared out, so that unseen values join the nearer side.
+    """
     splits, step = np.zeros(len(nodes), SPLIT), max(1, _CELLS_IN_CACHE // histograms[0].size)
     splits["node"], splits["all"] = nodes, histograms[:, 0].sum(axis=1)
     for first in range(0, len(nodes), step):
@@ -147,6 +151,8 @@ def best_splits(nodes: np.ndarray, histograms: np.ndarray, rules: TreeRules) ->
         best = np.arange(len(some)), merits.argmax(axis=1)
         some["drawn"], some["bin"] = np.divmod(best[1], BINS)
         some["gain"], some["left"] = merits[best], sums[best]
+        weights = left[1].reshape(len(some), -1, BINS)[best[0], some["drawn"]]
+        some["bin"] += (weights == left[1][best][:, None]).sum(axis=1) // 2
     splits["gain"] -= rules.merit(splits["all"].real, splits["all"].imag)
     return splits
 
@@ -163,9 +169,14 @@ def with_splits(tree: np.ndarray, splits: np.ndarray, rules: TreeRules) -> np.nd
     children["value"], children["weight"] = rules.leaf_values(sums), sums.imag
     children["is_open"] = rules.may_split(sums, children["depth"])
 
-    tree = np.concatenate([tree, children], dtype=GROWING_NODE)
+    first_child, tree = len(tree), np.concatenate([tree, children], dtype=GROWING_NODE)
+    valued = splits[tree["depth"][splits["node"]] == 0] if rules.in_forest else splits
+    tree["value"][valued["node"]] = rules.leaf_values(valued["all"])
+    if rules.in_forest:
+        above = made["all"].repeat(2)
+        moves = (children["value"] - rules.leaf_values(above)) * above.imag / (above.imag + 1)
+        tree["value"][first_child:] = (tree["value"][parents].repeat(2) + moves).clip(0, 1)
     tree["is_open"][splits["node"]] = False
-    tree["value"][splits["node"]] = rules.leaf_values(splits["all"])
     tree["feature"][parents] = rules.draw_features(keys)[np.arange(len(made)), made["drawn"]]
     tree["threshold"][parents], tree["left"][parents] = made["bin"], children["left"][::2]
     return tree

@@ -43,6 +43,11 @@ def test_an_unpruned_tree_separates_all_labels():
     assert all(len(set(labels[reached == leaf])) == 1 for leaf in set(reached))
 
 
+def test_unseen_values_join_the_nearer_side():
+    tree = grow(np.array([[3], [20]]), np.array([0, -1]), np.ones(2), trees.TreeRules(1, 1, 1))
+    assert list(trees.tree_values(tree, np.array([[4], [11], [12], [19]]))) == [0, 0, 1, 1]
+
+
 def test_a_tree_without_rows_is_one_leaf():
     tree = grow(np.empty((0, 3), np.float32), np.empty(0), np.empty(0), trees.TreeRules(3, 3, 3))
     assert (trees.leaf_count(tree), trees.tree_depth(tree)) == (1, 0)
