@@ -24,18 +24,21 @@ _SHORTEST_TERM_BYTES = 4
 
 def term_profile(words: Column) -> Column:
     """The root of the share of a text's terms in each hash bucket. Short words are no terms."""
-    terms = F.filter(words, lambda word: F.octet_length(word) >= _SHORTEST_TERM_BYTES)
     # With one letter per term, a bucket is counted by a search for its letter.
-    letters = F.transform(terms, lambda term: F.char(F.pmod(F.hash(term), F.lit(BUCKETS)) + 1))
+    alphabet = F.split(F.lit("".join(map(chr, range(48, 48 + BUCKETS)))), "")
+
+    def letter(word: Column) -> Column:
+        bucket = F.pmod(F.hash(word), F.lit(BUCKETS))
+        return F.when(F.octet_length(word) >= _SHORTEST_TERM_BYTES, F.get(alphabet, bucket))
 
     def shares(spelt: Column) -> Column:
-        def share(bucket: Column) -> Column:
-            count = F.octet_length(spelt) - F.octet_length(F.replace(spelt, F.char(bucket)))
+        def share(own: Column) -> Column:
+            count = F.octet_length(spelt) - F.octet_length(F.replace(spelt, own))
             return F.sqrt(count / F.greatest(F.octet_length(spelt), F.lit(1))).cast("float")
 
-        return F.transform(F.sequence(F.lit(1), F.lit(BUCKETS)), share)
+        return F.transform(alphabet, share)
 
-    return let(F.array_join(letters, ""), shares)
+    return let(F.concat_ws("", F.transform(words, letter)), shares)
 
 
 @dataclass(frozen=True)
@@ -79,7 +82,7 @@ def _with_departure(docs: DataFrame, profile: str, means: DataFrame) -> tuple[Da
 
 def _mean_vectors(rows: DataFrame) -> DataFrame:
     """The mean `vector` of each `group`, rounded so that the order of the rows does not show."""
-    means = ", ".join(f"round(avg(vector[{bucket}]), 6)" for bucket in range(BUCKETS))
+    means = ", ".join(f"round(sum(vector[{bucket}]) / count(*), 6)" for bucket in range(BUCKETS))
     return rows.groupBy("group").agg(F.expr(f"array({means}) AS mean"))
 
 
