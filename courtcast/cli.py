@@ -108,10 +108,14 @@ def _stream_profiles(
 
 
 def _stream_games(
-    spark: SparkSession, box_scores: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    box_scores: str,
+    output: str,
+    interval: str | None = None,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Emit labelled games from a folder that receives Parquet box scores."""
-    return pair_games(stream_parquet(spark, box_scores, "team_games"), output, interval)
+    return pair_games(stream_parquet(spark, box_scores, "team_games"), output, interval, buckets)
 
 
 def _stream_updates(

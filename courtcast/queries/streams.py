@@ -32,7 +32,7 @@ def stream_game_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled games, each emitted once from a stream of box scores."""
     output = scratch_path(spark, "game-stream")
     pair_games(stream_dataset(spark, data_dir, "team_games"), output).awaitTermination()
-    return spark.read.parquet(f"{output}/games")
+    return Table(spark, f"{output}/games").read()
 
 
 STREAM_GAME_PAIRS_SQL = f"""

@@ -3,7 +3,7 @@
 Rows count however late they come, so there are no watermarks and state is kept for good.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,41 +17,22 @@ from courtcast.operators.games import (
     side_rows,
     with_outcome,
 )
-from courtcast.operators.joins import prefix_columns, skew_join
+from courtcast.operators.pairing import crowded_games, pair_rows
 from courtcast.operators.profiles import (
     add_totals,
     strength_of_opponents,
     team_totals,
     totals_to_averages,
 )
-from courtcast.schemas import LABEL, SIDES
+from courtcast.schemas import LABEL
 from courtcast.sources.scratch import cached, materialize, scratch_scope
 from courtcast.sources.tables import Table
-from courtcast.streaming.repeats import first_arrivals
+from courtcast.streaming.history import History
 from courtcast.streaming.triggers import start
 
-SIDE_SALTS = 3
 BUCKETS = 16
 
-
-@dataclass(frozen=True)
-class History:
-    """A table that is partitioned by a hash of one column, so that a lookup reads only its part."""
-
-    table: Table
-    column: str
-    buckets: int
-
-    def with_bucket(self, rows: DataFrame) -> DataFrame:
-        """Rows as the table stores them."""
-        bucket = F.pmod(F.xxhash64(self.column), F.lit(self.buckets))
-        return rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
-
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that agree with a row of `keys` in all its columns."""
-        touched = self.with_bucket(keys).select("bucket").distinct().collect()
-        rows = self.table.read().where(F.col("bucket").isin([bucket for (bucket,) in touched]))
-        return skew_join(rows.drop("bucket"), keys, keys.columns, "semi")
+_LANE = "meets_new_home"
 
 
 def keep_profiles(
@@ -63,83 +44,32 @@ def keep_profiles(
     can express. So the state is three tables: `totals`, the additive sums per team; `opponents`,
     how often each two teams have met; and `sides`, in which a late row finds the rest of its game.
     A batch pairs only its own games, and rewrites the profiles of its teams and their opponents.
-    Of the last two tables it reads only the `buckets` that it touches, so choose more of them than
-    a batch has games, and keep their number for an output.
+    Of these tables it reads only the `buckets` that it touches, so choose more of them than a batch
+    has games, and keep their number for an output.
     """
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(batch.sparkSession):
-            _add_to_profiles(batch, batch_id, output, buckets)
-
-    return start(box_scores.writeStream.foreachBatch(apply_batch), output, interval)
-
-
-def _add_to_profiles(batch: DataFrame, batch_id: int, output: str, buckets: int) -> None:
-    spark, notes = batch.sparkSession, {"batch": batch_id, "buckets": buckets}
-    totals, profiles = (Table(spark, f"{output}/{name}") for name in ("totals", "profiles"))
-    opponents = History(Table(spark, f"{output}/opponents", ["bucket"]), "team", buckets)
-    sides = History(Table(spark, f"{output}/sides", ["bucket"]), "game_id", buckets)
-    if sides.table.note("buckets") not in (None, buckets):
-        raise ValueError(f"{output} was begun with {sides.table.note('buckets')} buckets")
-
-    sums = materialize(team_totals(batch))
-    teams = sums.select("team")
-    if totals.exists():
-        sums = add_totals(totals.read().join(teams, "team", "semi"), sums)
-    totals.upsert(sums, teams, batch=batch_id)
-
-    met = materialize(_new_meetings(batch, batch_id, sides))
-    pairs = met.select("team", "opponent")
-    if opponents.table.exists():
-        met = met.unionByName(opponents.matching(pairs))
-        met = met.groupBy(pairs.columns).agg(F.sum("games").alias("games"))
-    opponents.table.upsert(opponents.with_bucket(met), opponents.with_bucket(pairs), **notes)
-
-    averages = totals_to_averages(totals.read())
-    affected = materialize(teams.union(opponents.matching(teams).select("opponent")).distinct())
-    strengths = strength_of_opponents(opponents.matching(affected), averages)
-    revised = averages.join(affected, "team", "semi").join(strengths, "team", "left")
-    profiles.upsert(revised, affected, batch=batch_id)
+    return _start_batches(box_scores, _add_to_profiles, output, interval, buckets)
 
 
-def _new_meetings(batch: DataFrame, batch_id: int, sides: History) -> DataFrame:
-    """Store the batch's sides, and count the `games` that they add between each two teams."""
-    new = side_rows(batch).select("game_id", "home_away", "team", F.lit(batch_id).alias("batch"))
-    sides.table.append(sides.with_bucket(new.dropna()), batch=batch_id, buckets=sides.buckets)
-    rows = sides.matching(new.select("game_id").distinct())
-    marked = materialize(rows.withColumn("is_new", F.col("batch") == batch_id).drop("batch"))
-    games = pair_distinct_sides(marked, ["is_new"]).where("home_is_new OR away_is_new")
-    return from_both_sides(games).groupBy("team", "opponent").agg(F.sum("copies").alias("games"))
-
-
-def distinct_games(box_scores: DataFrame, salts: int = SIDE_SALTS) -> DataFrame:
-    """Labelled games in which repeated box scores count once. Works on streams and tables.
+def pair_games(
+    box_scores: DataFrame, output: str, interval: str | None = None, buckets: int = BUCKETS
+) -> StreamingQuery:
+    """Append each labelled game to the table `<output>/games` once both its rows have arrived.
 
-    Streams have no adaptive execution. So each side of a game is hashed into `salts` blocks that
-    meet all blocks of the other side, which spreads a crowded game over the square of that many
-    join keys, for that many times the state. Keep it fixed for a checkpoint.
+    Repeated box scores count once. The state is the table `sides`, which holds each distinct row
+    once, in `buckets` as for `keep_profiles`. A streaming join would fix in advance how far a game
+    is spread. Here each batch finds the games that have become crowded, and pairs those in tiles.
     """
+    return _start_batches(box_scores, _add_to_games, output, interval, buckets)
 
-    def side_stream(side: str, other: str) -> DataFrame:
-        rows = side_rows(box_scores, [side]).select("game_id", "team", "team_score")
-        salted = first_arrivals(rows.dropna(subset="game_id")).withColumn(
-            "salt", F.pmod(F.hash("team", "team_score"), F.lit(salts))
-        )
-        every_salt = F.explode(F.lit(list(range(salts))))
-        return prefix_columns(salted, side, ["game_id"]).withColumn(f"{other}_salt", every_salt)
 
-    home, away = side_stream(*SIDES), side_stream(*reversed(SIDES))
-    return with_outcome(home.join(away, ["game_id", "home_salt", "away_salt"])).selectExpr(
+def added_games(sides: DataFrame, batch_id: int) -> DataFrame:
+    """The labelled games of which one row at least came in that `batch`."""
+    pairs = pair_rows(_in_lanes(sides, batch_id), ["game_id", _LANE], crowded_games(sides))
+    return with_outcome(pairs).selectExpr(
         *GAME, "home_team_score AS home_score", "away_team_score AS away_score", LABEL
     )
 
 
-def pair_games(box_scores: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Append each game to the Parquet folder `<output>/games` once both its rows have arrived."""
-    writer = distinct_games(box_scores).writeStream.format("parquet")
-    return start(writer.option("path", f"{output}/games"), output, interval)
-
-
 def apply_update_feed(
     updates: DataFrame, box_scores: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -160,3 +90,73 @@ def apply_update_feed(
 
     writer = deciding_updates(updates).writeStream.outputMode("update")
     return start(writer.foreachBatch(merge_batch), output, interval)
+
+
+def _start_batches(
+    box_scores: DataFrame,
+    step: Callable[[DataFrame, int, str, int], None],
+    output: str,
+    interval: str | None,
+    buckets: int,
+) -> StreamingQuery:
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            step(batch, batch_id, output, buckets)
+
+    return start(box_scores.writeStream.foreachBatch(apply_batch), output, interval)
+
+
+def _add_to_profiles(batch: DataFrame, batch_id: int, output: str, buckets: int) -> None:
+    spark = batch.sparkSession
+    totals = History.at(spark, f"{output}/totals", "team", buckets)
+    opponents = History.at(spark, f"{output}/opponents", "team", buckets)
+    sides = History.at(spark, f"{output}/sides", "game_id", buckets)
+
+    sums = materialize(team_totals(batch))
+    teams = sums.select("team")
+    if totals.table.exists():
+        sums = add_totals(totals.matching(teams), sums)
+    totals.upsert(sums, teams, batch_id)
+
+    met = materialize(_new_meetings(batch, batch_id, sides))
+    pairs = met.select("team", "opponent")
+    if opponents.table.exists():
+        met = met.unionByName(opponents.matching(pairs))
+        met = met.groupBy(pairs.columns).agg(F.sum("games").alias("games"))
+    opponents.upsert(met, pairs, batch_id)
+
+    affected = materialize(teams.union(opponents.matching(teams).select("opponent")).distinct())
+    schedules = opponents.matching(affected)
+    averages = totals_to_averages(totals.matching(affected.union(schedules.select("opponent"))))
+    strengths = strength_of_opponents(schedules, averages)
+    revised = averages.join(affected, "team", "semi").join(strengths, "team", "left")
+    Table(spark, f"{output}/profiles").upsert(revised, affected, batch=batch_id)
+
+
+def _new_meetings(batch: DataFrame, batch_id: int, sides: History) -> DataFrame:
+    """Store the batch's sides, and count the `games` that they add between each two teams."""
+    new = side_rows(batch).select("game_id", "home_away", "team", F.lit(batch_id).alias("batch"))
+    sides.append(new.dropna(), batch_id)
+    rows = materialize(sides.matching(new.select("game_id")))
+    games = pair_distinct_sides(_in_lanes(rows, batch_id), within=[_LANE])
+    return from_both_sides(games).groupBy("team", "opponent").agg(F.sum("copies").alias("games"))
+
+
+def _add_to_games(batch: DataFrame, batch_id: int, output: str, buckets: int) -> None:
+    spark, columns = batch.sparkSession, ["game_id", "home_away", "team", "team_score"]
+    sides = History.at(spark, f"{output}/sides", "game_id", buckets)
+    arrived = side_rows(batch).select(columns).dropna(subset="game_id").distinct()
+    rows = materialize(arrived.withColumn("batch", F.lit(batch_id)))
+    if sides.table.exists():
+        rows = rows.unionByName(sides.matching(rows.select("game_id")))
+        # A row belongs to the batch that first brought it, also when that batch is replayed.
+        rows = materialize(rows.groupBy(columns).agg(F.min("batch").alias("batch")))
+    sides.append(rows.where(F.col("batch") == batch_id), batch_id)
+    Table(spark, f"{output}/games").append(added_games(rows, batch_id), batch=batch_id)
+
+
+def _in_lanes(sides: DataFrame, batch_id: int) -> DataFrame:
+    """Add a join key under which new home rows meet all away rows, and older ones only the new."""
+    is_new = F.col("batch") == batch_id
+    lanes = F.when(F.col("home_away") == "home", F.array(is_new)).when(is_new, F.lit([True, False]))
+    return sides.withColumn(_LANE, F.explode(lanes.otherwise(F.lit([True])))).drop("batch")

@@ -13,7 +13,7 @@ from courtcast.queries import streams
 from courtcast.queries.common import stored_profiles
 from courtcast.sources.datasets import read_dataset, stream_parquet
 from courtcast.sources.tables import Table
-from courtcast.streaming.box_scores import apply_update_feed, keep_profiles, pair_games
+from courtcast.streaming.box_scores import added_games, apply_update_feed, keep_profiles, pair_games
 from courtcast.streaming.forecasts import monitor_forecasters, settle_forecasts
 from courtcast.streaming.matchups import predict_submissions
 from tests.support import (
@@ -23,6 +23,7 @@ from tests.support import (
     deliver,
     game,
     run_sql,
+    settings,
     stop_before_commit,
 )
 
@@ -96,8 +97,26 @@ def test_a_small_batch_reads_only_its_buckets_of_the_history(spark, tmp_path, ou
 
 
 def test_game_pairs(spark, odd_dir, output, run_in_pieces):
-    run_in_pieces(pair_games, "team_games")
-    assert_matches(spark.read.parquet(f"{output}/games"), odd_dir, streams.STREAM_GAME_PAIRS_SQL)
+    run_in_pieces(pair_games, "team_games", stop_at="games")
+    assert_matches(Table(spark, f"{output}/games").read(), odd_dir, streams.STREAM_GAME_PAIRS_SQL)
+    sides = Table(spark, f"{output}/sides").read().drop("batch")
+    assert sides.count() == sides.distinct().count()
+
+
+def test_a_game_that_has_become_crowded_adds_only_its_new_pairs_in_many_tasks(spark):
+    sides = spark.range(4000).selectExpr(
+        "'hot' AS game_id",
+        "if(id % 2 = 0, 'home', 'away') AS home_away",
+        "string(id) AS team",
+        "id DIV 2000 AS team_score",
+        "id DIV 2000 AS batch",
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        games = added_games(sides, 1).selectExpr("*", "spark_partition_id() AS task")
+        made = games.groupBy("task", "home_score", "away_score").count().toPandas()
+    by_batches = made.groupby(["home_score", "away_score"])["count"].sum().to_dict()
+    assert by_batches == dict.fromkeys([(0, 1), (1, 0), (1, 1)], 1000**2)
+    assert made.groupby("task")["count"].sum().max() < 1000**2
 
 
 def test_updates(spark, odd_dir, output, run_in_pieces):
