@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.operators.joins import skew_join, union_all
+from courtcast.session import shuffle_partitions
 from courtcast.sources.scratch import materialize
 
 MAX_EDITS = 2
 
-# Only this many leading characters go into the search keys, which bounds the keys per name.
-_KEYED_LENGTH = 32
+# At first this many leading characters go into the search keys, which bounds the keys per name.
+KEYED_LENGTH = 32
 
 
 def resolve_team_names(
@@ -45,24 +46,54 @@ def resolve_team_names(
     )
 
 
-def _nearest(unknown: DataFrame, known: DataFrame, max_edits: int) -> DataFrame:
-    """The best known `spelling` within reach of each unknown plain form.
+def candidate_pairs(
+    names: DataFrame, offers: DataFrame, max_edits: int, length: int = KEYED_LENGTH
+) -> DataFrame:
+    """Pairs of `plain` and `offer` from two columns of distinct texts, with all that are in reach.
 
     Two texts within n edits become equal when up to n characters are deleted from each, and so do
-    their beginnings. So a join on those remnants misses no pair, and the whole names then decide.
+    their beginnings. So a join of the distinct beginnings on those remnants misses no pair. Where
+    many texts on both sides begin alike, they are not paired but keyed again by twice the `length`.
     """
+    sides = {
+        side: texts.toDF(side).withColumn(f"{side}_start", F.left(side, F.lit(length)))
+        for side, texts in (("plain", names), ("offer", offers))
+    }
 
-    def keyed(names: DataFrame) -> DataFrame:
-        remnants = F.array(F.left("plain", F.lit(_KEYED_LENGTH)))
+    def keyed(side: str) -> DataFrame:
+        remnants = F.array(f"{side}_start")
         for _ in range(max_edits):
             remnants = F.array_distinct(F.flatten(F.transform(remnants, _up_to_one_deleted)))
-        return names.withColumn("key", F.explode(remnants)).withColumn("key", F.xxhash64("key"))
+        starts = sides[side].groupBy(f"{side}_start").agg(F.count("*").alias(f"{side}_count"))
+        # Keys far exceed their texts' bytes, so the task count is fixed, not left to size.
+        spread = starts.repartition(shuffle_partitions(names.sparkSession))
+        return spread.withColumn("key", F.explode(remnants)).withColumn("key", F.xxhash64("key"))
 
-    offered = keyed(known).withColumnRenamed("plain", "offer")
-    return (
-        skew_join(keyed(unknown), offered, ["key"], "inner")
+    near = materialize(skew_join(*map(keyed, sides), ["key"], "inner").drop("key").distinct())
+    # The keys of a text grow with the square of the length, and so does the crowd that repays them.
+    is_crowded = F.least("plain_count", "offer_count") > max(1, length**2 // 4)
+    pairs, crowds = near.where(~is_crowded), near.where(is_crowded)
+    for side, texts in sides.items():
+        pairs = skew_join(texts, pairs, [f"{side}_start"], "inner")
+    if crowds.isEmpty():
+        return pairs.select(*sides)
+    crowded = (
+        skew_join(texts, crowds, [f"{side}_start"], "semi").select(side)
+        for side, texts in sides.items()
+    )
+    return pairs.select(*sides).union(candidate_pairs(*crowded, max_edits, 2 * length))
+
+
+def _nearest(unknown: DataFrame, known: DataFrame, max_edits: int) -> DataFrame:
+    """The best known `spelling` within reach of each unknown plain form."""
+    offers = known.withColumnRenamed("plain", "offer")
+    in_reach = (
+        candidate_pairs(unknown, offers.select("offer"), max_edits)
         .withColumn("edits", F.levenshtein("plain", "offer", max_edits))
         .where("edits >= 0")
+    )
+    return (
+        skew_join(in_reach, offers, ["offer"], "inner")
         .groupBy("plain")
         .agg(F.min(F.struct("edits", "spelling")).alias("best"))
         .select("plain", "best.*")

@@ -1,7 +1,7 @@
 import random
 from collections import Counter
 
-from courtcast.operators.names import resolve_team_names
+from courtcast.operators.names import candidate_pairs, resolve_team_names
 from courtcast.schemas import MATCHUPS, ROSTERS
 from tests.support import assert_same_rows, box_scores, frame
 
@@ -48,3 +48,15 @@ def test_suggestions_match_brute_force(spark):
     )
     assert {row[-1] for row in expected} == {None, 0, 1, 2}
     assert_same_rows(resolved.collect(), expected)
+
+
+def test_names_that_begin_alike_are_not_all_paired_and_none_in_reach_is_lost(spark):
+    draw = random.Random(1)
+    teams = {"club_of_" + "".join(draw.choices("abcdefghijkl", k=7)) for _ in range(400)}
+    typos = {team[:at] + "?" + team[at + 1 :] for team in sorted(teams) for at in (1, 6, 12)}
+    names = frame(spark, {"plain": "string"}, zip(typos))
+    offers = frame(spark, {"offer": "string"}, zip(teams))
+    pairs, in_reach = candidate_pairs(names, offers, 2, length=4), "levenshtein(plain, offer) <= 2"
+    assert pairs.count() < len(typos) * len(teams) / 50
+    expected = names.join(offers).where(in_reach)
+    assert_same_rows(pairs.where(in_reach).distinct().collect(), expected.collect())
