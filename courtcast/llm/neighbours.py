@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from courtcast.llm.pruned_graph import BATCH, GraphShape, beam_search, build_graph
+from courtcast.llm.pruned_graph import BATCH, NO_NODE, GraphShape, Points, beam_search, build_graph
 from courtcast.llm.words import offsets, ranges
 from courtcast.operators.joins import skew_join
 from courtcast.session import shuffle_partitions
@@ -140,12 +140,20 @@ def _search(
     vectors, edges = _as_matrix(nodes["vector"]), _as_matrix(nodes["edges"])
     members = nodes["ids"].combine_chunks()
     ids, bounds = members.flatten().to_numpy(), offsets(members.value_lengths())
+    points = Points.of(vectors)
+
+    def explore(batch: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        trail = beam_search(points, edges, Points.of(batch).directions, width)
+        products = [vectors[own] @ query for own, query in zip(trail, batch, strict=True)]
+        return trail, np.where(trail == NO_NODE, -np.inf, products)
+
     probes = queries[:: math.ceil(len(queries) / _PROBES)]
-    while width < len(vectors) and _measured_recall(vectors, edges, probes, count, width) < recall:
+    nearest = _cut_off(probes @ vectors.T, count)
+    while width < len(vectors) and _recall(explore(probes, width)[1] >= nearest, count) < recall:
         width = math.ceil(_WIDENING * width)
     for start in range(0, len(queries), BATCH):
         own_ids, batch = query_ids[start : start + BATCH], queries[start : start + BATCH]
-        trail, rough = beam_search(vectors, edges, batch, width)
+        trail, rough = explore(batch, width)
         query, place = np.nonzero((rough >= _cut_off(rough, count + 1)) & (rough > -np.inf))
         # Adding the terms strictly in order gives equal vectors equal scores in every shard.
         node = trail[query, place]
@@ -161,13 +169,9 @@ def _search(
         yield pa.record_batch([asker[best], answer[best], score[best]], schema=_FOUND)
 
 
-def _measured_recall(
-    vectors: np.ndarray, edges: np.ndarray, probes: np.ndarray, count: int, width: int
-) -> float:
-    """The share of their true nearest nodes that a beam of this width finds for the probes."""
-    _, found = beam_search(vectors, edges, probes, width)
-    hits = (found >= _cut_off(probes @ vectors.T, count)).sum(axis=1)
-    return np.minimum(hits, count).mean() / count
+def _recall(hits: np.ndarray, count: int) -> float:
+    """The share of their `count` true nearest nodes that the rows of `hits` mark as found."""
+    return np.minimum(hits.sum(axis=1), count).mean() / count
 
 
 def _cut_off(scores: np.ndarray, count: int) -> np.ndarray:

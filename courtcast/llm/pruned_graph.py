@@ -2,7 +2,7 @@
 
 See Subramanya et al., "DiskANN: Fast Accurate Billion-point Nearest Neighbor Search on a Single
 Node" (2019). A graph is a matrix with a row of out-edges per node; a node fills the places that it
-does not need with itself.
+does not need with itself. Searches steer in single precision, and callers score what they find.
 """
 
 from dataclasses import dataclass
@@ -10,10 +10,13 @@ from dataclasses import dataclass
 import numpy as np
 
 BATCH = 128
+NO_NODE = -1
 
 _ENTRY_POINTS = 128
-_EXPANDED_AT_ONCE = 4
+_EXPANDED_AT_ONCE = 8
 _RING_EDGES = 4
+_COSINE_ROUNDING = 1e-6
+_VACANT = np.iinfo(np.int64).min
 
 
 @dataclass(frozen=True)
@@ -28,19 +31,36 @@ class GraphShape:
     relaxation: float = 1.2
 
 
-def build_graph(points: np.ndarray, shape: GraphShape) -> np.ndarray:
+@dataclass(frozen=True)
+class Points:
+    """Vectors as unit `directions` and relative `lengths`, so that any scale fits in 32 bits."""
+
+    directions: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: np.ndarray) -> "Points":
+        """The points of a matrix of finite rows, none of which is zero."""
+        largest = np.abs(vectors).max(axis=1)
+        scaled = vectors / largest[:, None]
+        norms = np.linalg.norm(scaled, axis=1)
+        lengths = norms * (largest / largest.max())
+        return cls((scaled / norms[:, None]).astype(np.float32), lengths.astype(np.float32))
+
+
+def build_graph(vectors: np.ndarray, shape: GraphShape) -> np.ndarray:
     """Insert distinct vectors, which must come in random order, in batches of growing size.
 
     Each node also points to the next few, in a ring. So every node can be reached, and a search can
     leave a crowd of near copies that point only at each other.
     """
-    nodes = np.arange(len(points), dtype=np.int32)
+    points, nodes = Points.of(vectors), np.arange(len(vectors), dtype=np.int32)
     edges = np.repeat(nodes[:, None], shape.degree * 3 // 2, axis=1)
     done = 1
     while done < len(nodes):
         new = nodes[done : done + min(BATCH, done // 4 + 1)]
-        proposed, scores = beam_search(points[:done], edges, points[new], shape.build_width)
-        proposed = np.where(scores > -np.inf, proposed, new[:, None])
+        proposed = beam_search(points, edges[:done], points.directions[new], shape.build_width)
+        proposed = np.where(proposed == NO_NODE, new[:, None], proposed)
         edges[new, : shape.degree] = robust_prune(points, new, proposed, shape)
         _add_reverse_edges(points, edges, new, shape)
         done += len(new)
@@ -48,48 +68,43 @@ def build_graph(points: np.ndarray, shape: GraphShape) -> np.ndarray:
     return np.column_stack([edges, *ring])
 
 
-def beam_search(
-    points: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int
-) -> tuple[np.ndarray, np.ndarray]:
+def beam_search(points: Points, edges: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
     """Follow edges greedily until the `width` best nodes seen by each query are all expanded.
 
-    Returns a row per query of the nodes expanded, and one of their inner products with it. Places
-    that a query did not need have minus infinity.
+    Returns a row per query direction of the nodes expanded, best first, filled up with `NO_NODE`.
     """
-    rows = np.arange(len(queries))[:, None]
-    seen_at = np.zeros(len(queries) * len(points), np.uint16)
-    beam = np.zeros((len(queries), width), np.int32)
-    scores = np.full(beam.shape, -np.inf)
-    waiting = np.zeros(beam.shape, bool)
-    reached = np.tile(np.arange(min(_ENTRY_POINTS, len(points)), dtype=np.int32), (len(queries), 1))
-    trail, trail_scores = [], []
-    while True:
-        # Of the places where a new node was reached, only the one whose mark stays counts.
-        cells = (rows * len(points) + reached).ravel()
-        places = np.flatnonzero(seen_at.take(cells) == 0)
-        cells, marks = cells[places], (places % reached.shape[1] + 1).astype(np.uint16)
-        seen_at[cells] = marks
-        products = _products(points, queries, reached, places[seen_at.take(cells) == marks])
-        fresh = products > -np.inf
-
-        scores = np.hstack([scores, products])
-        best = np.argpartition(scores, -width, axis=1)[:, -width:]
-        scores = scores[rows, best]
-        beam = np.hstack([beam, reached])[rows, best]
-        waiting = np.hstack([waiting, fresh])[rows, best]
-        if not waiting.any():
-            return np.hstack(trail), np.hstack(trail_scores)
-
-        promise = np.where(waiting, scores, -np.inf)
-        chosen = np.argsort(promise, axis=1)[:, -_EXPANDED_AT_ONCE:]
-        waiting[rows, chosen] = False
-        trail.append(beam[rows, chosen])
-        trail_scores.append(promise[rows, chosen])
-        reached = edges[trail[-1]].reshape(len(queries), -1)
+    # A cell is one query's view of one node.
+    starts = np.arange(len(queries) + 1) * len(edges)
+    starts = starts.astype(np.promote_types(np.int32, np.min_scalar_type(-starts[-1] - 1)))
+    unseen = np.ones(starts[-1], bool)
+    beam, trail = np.full((len(queries), width), _VACANT), []
+    reached = starts[:-1, None] + np.arange(min(_ENTRY_POINTS, len(edges)), dtype=np.int32)
+    while reached.size:
+        cells = np.sort(np.extract(unseen.take(reached), reached))
+        cells = np.extract(np.diff(cells, prepend=np.int32(-1)) > 0, cells)
+        unseen[cells] = False
+        owners = cells // len(edges)
+        nodes = cells - owners * len(edges)
+        entries = _entries(_products(points, queries, nodes, cells.searchsorted(starts)), nodes)
+        better = np.flatnonzero(entries > beam[:, 0].take(owners))
+        beam = np.hstack([beam, _rows(owners[better], entries[better], len(queries))])
+        beam = np.sort(beam, axis=1)[:, -width:].copy()
+
+        waiting = np.flatnonzero((beam & 1).astype(bool))
+        owners = waiting // width
+        from_last = np.cumsum(np.bincount(owners))[owners] - np.arange(len(owners))
+        chosen = waiting[from_last <= _EXPANDED_AT_ONCE]
+        owners, expanded = chosen // width, beam.take(chosen)
+        beam.put(chosen, expanded - 1)
+        trail.append(_rows(owners, expanded, len(queries)))
+        reached = starts[owners, None] + edges.take(_nodes_of(expanded), axis=0)
+    best_first = np.sort(np.hstack(trail), axis=1)[:, ::-1]
+    used = best_first[:, (best_first != _VACANT).any(axis=0)]
+    return np.where(used == _VACANT, NO_NODE, _nodes_of(used))
 
 
 def robust_prune(
-    points: np.ndarray, nodes: np.ndarray, proposed: np.ndarray, shape: GraphShape
+    points: Points, nodes: np.ndarray, proposed: np.ndarray, shape: GraphShape
 ) -> np.ndarray:
     """Choose diverse out-edges for each node from its row of proposals.
 
@@ -97,52 +112,61 @@ def robust_prune(
     answer most queries. Diversity is judged between directions: proposals to which a kept neighbour
     is nearer than the node wait until no others are left, and those beyond the relaxation go.
     """
-    rows = np.arange(len(nodes))
-    products = (points[proposed] @ points[nodes, :, None])[..., 0]
-    proposed = proposed[rows[:, None], np.argsort(-products, axis=1)]
-    directions = _directions(points, proposed)
-    distances = _squared_distances(np.vecdot(directions, _directions(points, nodes[:, None])))
-    cosines = directions @ directions.mT
-    occlusion = np.where(proposed == nodes[:, None], np.inf, 0.0)
+    rows, directions = np.arange(len(nodes)), points.directions.take(proposed, axis=0)
+    waits_from = (directions @ points.directions[nodes, :, None])[..., 0]
+    goes_from = 1 - (1 - waits_from) / shape.relaxation**2 + _COSINE_ROUNDING
+    cosines = directions @ directions.mT.copy()
+
+    # A proposal's turn is its rank, plus a full row for waiting and a second one for going.
+    by_product = np.argsort(-waits_from * points.lengths[proposed], axis=1)
+    ranks, row = by_product.argsort(axis=1).astype(np.int32), np.int32(proposed.shape[1])
+    turns = np.where(proposed == nodes[:, None], 2 * row, ranks)
     kept = np.empty((len(nodes), shape.degree), np.int32)
     for place in range(shape.degree):
-        dropped = occlusion >= shape.relaxation**2
-        pick = np.add(occlusion >= 1, dropped, dtype=np.int8).argmin(axis=1)
-        kept[:, place] = np.where(dropped[rows, pick], nodes, proposed[rows, pick])
-        np.maximum(occlusion, distances / _squared_distances(cosines[rows, pick]), out=occlusion)
-        occlusion[rows, pick] = np.inf
+        picks = rows * row + turns.argmin(axis=1)
+        kept[:, place] = np.where(turns.take(picks) < 2 * row, proposed.take(picks), nodes)
+        to_pick = cosines.reshape(-1, row).take(picks, axis=0)
+        grades = (to_pick >= waits_from).view(np.int8) + (to_pick >= goes_from).view(np.int8)
+        np.maximum(turns, ranks + row * grades, out=turns)
+        turns.put(picks, 2 * row)
     return kept
 
 
 def _products(
-    points: np.ndarray, queries: np.ndarray, reached: np.ndarray, places: np.ndarray
+    points: Points, queries: np.ndarray, nodes: np.ndarray, bounds: np.ndarray
 ) -> np.ndarray:
-    """Each query's products with its row of nodes at these flat places, else minus infinity.
+    """The products of query `i` with `nodes[bounds[i]:bounds[i + 1]]`, laid end to end.
 
     Query by query, the vectors that are gathered stay in the processor's cache.
     """
-    nodes, found = reached.ravel()[places], np.empty(len(places))
-    bounds = np.searchsorted(places, np.arange(len(queries) + 1) * reached.shape[1]).tolist()
+    products, nodes, bounds = np.empty(len(nodes), np.float32), nodes.astype(int), bounds.tolist()
     for query, start, stop in zip(queries, bounds, bounds[1:], strict=False):
         if start < stop:
-            points.take(nodes[start:stop], axis=0).dot(query, out=found[start:stop])
-    products = np.full(reached.size, -np.inf)
-    products[places] = found
-    return products.reshape(reached.shape)
+            points.directions.take(nodes[start:stop], axis=0).dot(query, out=products[start:stop])
+    return products * points.lengths.take(nodes)
+
+
+def _entries(products: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Integers that sort like the products, hold the node, and are odd until it is expanded."""
+    bits = products.view(np.int32)
+    ordered = bits ^ ((bits >> 31) & 0x7FFFFFFF)
+    return ordered.astype(np.int64) << 32 | (2 * nodes + 1)
 
 
-def _directions(points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    vectors = points.take(nodes, axis=0)
-    vectors *= np.vecdot(vectors, vectors)[..., None] ** -0.5
-    return vectors
+def _nodes_of(entries: np.ndarray) -> np.ndarray:
+    return (entries & 0xFFFFFFFF) >> 1
 
 
-def _squared_distances(cosines: np.ndarray) -> np.ndarray:
-    return np.maximum(2 - 2 * cosines, 1e-18)
+def _rows(owners: np.ndarray, entries: np.ndarray, count: int) -> np.ndarray:
+    """A matrix with each entry in the row of its owner. The owners come in ascending order."""
+    sizes = np.bincount(owners, minlength=count)
+    rows = np.full((count, sizes.max()), _VACANT)
+    rows[np.arange(rows.shape[1]) < sizes[:, None]] = entries
+    return rows
 
 
 def _add_reverse_edges(
-    points: np.ndarray, edges: np.ndarray, new: np.ndarray, shape: GraphShape
+    points: Points, edges: np.ndarray, new: np.ndarray, shape: GraphShape
 ) -> None:
     """Point the neighbours of new nodes back at them, and prune those that run out of places."""
     sources, places = np.nonzero(edges[new] != new[:, None])

@@ -1,10 +1,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from courtcast.llm.neighbours import build_index, search_index
-from courtcast.llm.pruned_graph import GraphShape, robust_prune
+from courtcast.llm.neighbours import SHARD_SIZE, build_index, search_index
+from courtcast.llm.pruned_graph import GraphShape, Points, robust_prune
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_rows, frame
 
@@ -31,7 +32,14 @@ def crowd_of_near_copies(draw):
     return vectors
 
 
-@pytest.mark.parametrize("make", [spread_vectors, uneven_lengths, clusters, crowd_of_near_copies])
+def beyond_single_precision(draw):
+    return uneven_lengths(draw) * 1e100
+
+
+@pytest.mark.parametrize(
+    "make",
+    [spread_vectors, uneven_lengths, clusters, crowd_of_near_copies, beyond_single_precision],
+)
 def test_recall_against_brute_force(spark, make):
     vectors = make(np.random.default_rng(1))
     table = embeddings(spark, enumerate(vectors.tolist()))
@@ -63,6 +71,20 @@ def test_the_beam_widens_until_recall_holds_over_several_shards(spark, dims):
     assert recall(width=32, recall=0) < 0.8 and recall(width=32) >= 0.93
 
 
+@pytest.mark.parametrize("dims", [64, 256])
+def test_recall_holds_over_several_full_shards_with_the_usual_settings(spark, dims):
+    vectors = np.random.default_rng(4).normal(size=(3 * SHARD_SIZE, dims)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame(
+        pa.table({"vec_id": np.arange(len(vectors)), "embedding": pa.array(list(vectors))})
+    )
+    nearest = np.argpartition(-vectors[::200] @ vectors.T, 21, axis=1)[:, :21]
+    true = {(200 * query, other) for query, own in enumerate(nearest) for other in own}
+    found = search_index(build_index(table), table.where("vec_id % 200 = 0"), 20)
+    hits = true.intersection(found.select("query_id", "vec_id").collect())
+    assert len(hits) >= 0.93 * 20 * len(nearest)
+
+
 def test_ties_odd_vectors_and_many_shards_match_brute_force(spark):
     draw = np.random.default_rng(2)
     usable = {i: draw.integers(1, 4, size=3).astype(float).tolist() for i in range(-10, 120)}
@@ -83,7 +105,7 @@ def test_ties_odd_vectors_and_many_shards_match_brute_force(spark):
 
 def test_pruning_drops_a_proposal_that_lies_behind_a_kept_one():
     angles = np.array([0, 0.1, 0.2, -0.3])
-    points = np.column_stack([np.cos(angles), np.sin(angles)])
+    points = Points.of(np.column_stack([np.cos(angles), np.sin(angles)]))
     node, proposed = np.array([0]), np.array([[3, 2, 1]])
     assert robust_prune(points, node, proposed, GraphShape(3)).tolist() == [[1, 3, 0]]
     relaxed = GraphShape(3, relaxation=2.5)
