@@ -35,6 +35,7 @@ FAN_IN = 64
 _SLICE = ("fit_no", "tree_no", "first_node")
 _SLICE_COLUMNS = "fit_no long, tree_no long, first_node long"
 _PIECE_COLUMNS = "nodes binary, slots binary, bins binary, terms binary, sums binary"
+_KIND_BY_BYTES = {2: np.int16, 4: np.int32, 8: np.float64}
 
 
 @dataclass
@@ -69,7 +70,7 @@ def partial_sums(games: DataFrame, ensembles: Mapping[int, Ensemble]) -> DataFra
                     terms = own.terms(ensemble.learner, tree)
                     for part in slices(tree, waiting, leaves, own.bins, terms, ensemble.rules):
                         key = {"fit_no": fit_no, "tree_no": tree_no, "first_node": part.nodes[0]}
-                        yield key | _piece(part)
+                        yield key | _piece(part, ensemble.rules)
                 if ensemble.learner.builds_on_earlier_trees:
                     own.totals += tree["value"].astype(np.float64).take(leaves)
 
@@ -83,7 +84,8 @@ def choose_splits(
     """Add up the pieces from that many tasks, and give the best splits by fit and tree."""
 
     def merge(group: list[Record]) -> Record:
-        return _summed(*_added(group, rules[group[0]["fit_no"]]))
+        own = rules[group[0]["fit_no"]]
+        return _summed(*_added(group, own), own)
 
     def choose(group: list[Record]) -> Record:
         own = rules[group[0]["fit_no"]]
@@ -116,15 +118,20 @@ def add_to_totals(games: DataFrame, trees: Mapping[int, Sequence[np.ndarray]]) -
     return games.mapInArrow(add, games.schema)
 
 
-def _piece(part: Slice) -> dict[str, bytes]:
+def _piece(part: Slice, rules: TreeRules) -> dict[str, bytes]:
     """A task's share of a slice: its sums, or its few games themselves if they take less room."""
-    if sum(array.nbytes for array in part) < part.nodes.size * len(part.bins) * BINS * 16:
+    numbers = 2 * part.nodes.size * len(part.bins) * BINS
+    if sum(array.nbytes for array in part) < numbers * (2 if rules.in_forest else 8):
         return {name: array.tobytes() for name, array in part._asdict().items()}
-    return _summed(part.nodes, part.histograms())
+    return _summed(part.nodes, part.histograms(), rules)
 
 
-def _summed(nodes: np.ndarray, histograms: np.ndarray) -> dict[str, bytes]:
-    return {"nodes": nodes.tobytes(), "sums": histograms.tobytes()}
+def _summed(nodes: np.ndarray, histograms: np.ndarray, rules: TreeRules) -> dict[str, bytes]:
+    """A forest's sums count games, and so travel as the narrowest integers that hold them."""
+    numbers = histograms.view(np.float64)
+    if rules.in_forest and (most := histograms.imag.max()) < 2**31:
+        numbers = numbers.astype(np.int16 if most < 2**15 else np.int32)
+    return {"nodes": nodes.tobytes(), "sums": numbers.tobytes()}
 
 
 def _added(pieces: Sequence[Record], rules: TreeRules) -> tuple[np.ndarray, np.ndarray]:
@@ -140,6 +147,7 @@ def _added(pieces: Sequence[Record], rules: TreeRules) -> tuple[np.ndarray, np.n
         np.concatenate(arrays("terms", complex)),
     )
     histograms = games.histograms()
-    for sums in filter(len, arrays("sums", complex)):
-        histograms += sums.reshape(histograms.shape)
+    numbers = histograms.view(np.float64).ravel()
+    for sums in filter(None, (piece["sums"] for piece in pieces)):
+        numbers += np.frombuffer(sums, _KIND_BY_BYTES[len(sums) // len(numbers)])
     return games.nodes, histograms

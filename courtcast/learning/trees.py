@@ -34,6 +34,8 @@ _LEAST_LEAF_WEIGHT = 1.0
 _ROUNDING_GAIN = 1e-9
 _HISTOGRAMS_PER_SLICE = 4096
 _CELLS_IN_CACHE = 16_384
+_ROWS_WORTH_A_SWEEP = 64
+_ONES = np.ones(BINS, complex)
 
 
 @dataclass(frozen=True)
@@ -93,11 +95,23 @@ class Slice(NamedTuple):
     terms: np.ndarray
 
     def histograms(self) -> np.ndarray:
-        """The terms summed by node, drawn feature and bin."""
+        """The terms summed by node, drawn feature and bin.
+
+        Where games outnumber its cells, one sweep fills a table of two features' bins, and the
+        margins of that table are both their histograms.
+        """
         sums = np.zeros((len(self.nodes), len(self.bins), BINS), complex)
-        flat, cells = sums.ravel(), self.slots.astype(np.intp) * (len(self.bins) * BINS)
-        for drawn, bins in enumerate(self.bins):
-            np.add.at(flat[drawn * BINS :], cells + bins, self.terms)
+        slots, table_cells = self.slots.astype(np.intp), len(self.nodes) * BINS**2
+        paired = len(self.bins) // 2 * 2 if len(slots) > table_cells else 0
+        pairs = self.bins[:paired:2] * np.int16(BINS) + self.bins[1:paired:2]
+        cells = slots * BINS**2
+        for pair_no, both in enumerate(pairs):
+            table = np.zeros((len(self.nodes), BINS, BINS), complex)
+            np.add.at(table.ravel(), cells + both, self.terms)
+            sums[:, 2 * pair_no], sums[:, 2 * pair_no + 1] = table @ _ONES, _ONES @ table
+        flat, cells = sums.ravel(), slots * (len(self.bins) * BINS)
+        for drawn in range(paired, len(self.bins)):
+            np.add.at(flat[drawn * BINS :], cells + self.bins[drawn], self.terms)
         return sums
 
 
@@ -126,7 +140,9 @@ def slices(
         own, rows = nodes[number * size :][:size], games[members]
         slots, keys = places[members] - number * size, tree["key"][own]
         if (keys == keys[0]).all():
-            found = bins.T[rules.draw_features(keys[:1])[0]].take(rows, axis=1)
+            found = bins.T[rules.draw_features(keys[:1])[0]]
+            if len(rows) < len(bins):
+                found = found.take(rows, axis=1)
         else:
             starts = rules.draw_features(keys).T * len(bins)
             found = bins.ravel("F").take(starts.take(slots, axis=1) + rows)
@@ -208,6 +224,8 @@ def finished(tree: np.ndarray, cuts: np.ndarray) -> np.ndarray:
 
 def leaf_of(tree: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The leaf that each row of a matrix of features reaches. Column-major storage is fastest."""
+    if len(tree) <= min(np.iinfo(np.uint8).max, len(values) // _ROWS_WORTH_A_SWEEP):
+        return _leaf_by_sweeps(tree, values)
     starts, lefts = tree["feature"].astype(np.intp) * len(values), tree["left"].astype(np.intp)
     thresholds, flat = tree["threshold"].copy(), values.ravel("F")
     leaves = nodes = lefts[0] + (values[:, tree["feature"][0]] > thresholds[0])
@@ -247,6 +265,16 @@ def grouped(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return ((int(keys[members[0]]), members) for members in groups if len(members))
 
 
+def _leaf_by_sweeps(tree: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """`leaf_of` for a small tree, where testing whole columns costs less than following rows."""
+    leaves = np.zeros(len(values), np.uint8)
+    for node, (feature, threshold, left) in enumerate(tree[list(NODE.names[:3])].tolist()):
+        if left != node:
+            steps = (values[:, feature] > np.float32(threshold)).view(np.uint8) + (left - node)
+            leaves += steps * (leaves == node).view(np.uint8)
+    return leaves.astype(np.intp)
+
+
 def _leaves(first: int, count: int) -> np.ndarray:
     level = np.zeros(count, GROWING_NODE)
     level["threshold"], level["left"] = np.inf, np.arange(first, first + count)

@@ -163,3 +163,11 @@ def test_trials_keep_to_their_shard_unless_the_bound_is_lifted(train):
 def test_a_fit_without_games_has_trees_of_one_leaf(train):
     fits = [Fit(BoostedTrees(2), "false"), Fit(RandomForest(2), "NULL")]
     assert [model.shapes() for model in fit_models(train, fits)] == [[(0, 1)] * 2] * 2
+
+
+def test_a_forest_counts_right_when_one_bin_holds_very_many_games(spark):
+    games = spark.range(900_000).selectExpr(
+        "id AS game_no", "int(id % 8 < 3) AS home_team_won", "array(double(id % 2)) AS features"
+    )
+    model = fit_model(games, RandomForest(1, 1))
+    assert totals(model, np.float32([[0], [1]])) == pytest.approx([0.5, 0.25], abs=0.01)

@@ -51,3 +51,21 @@ def test_unseen_values_join_the_nearer_side():
 def test_a_tree_without_rows_is_one_leaf():
     tree = grow(np.empty((0, 3), np.float32), np.empty(0), np.empty(0), trees.TreeRules(3, 3, 3))
     assert (trees.leaf_count(tree), trees.tree_depth(tree)) == (1, 0)
+
+
+@pytest.mark.parametrize("games", [50, 9000])
+def test_histograms_are_the_sums_of_each_cell(games):
+    random = np.random.default_rng(5)
+    slots, bins = random.integers(3, size=games), random.integers(trees.BINS, size=(5, games))
+    terms = random.integers(-9, 9, games) / 8 + 1j * random.integers(9, size=games)
+    part = trees.Slice(np.arange(3), slots.astype(np.int16), bins.astype(np.uint8), terms)
+    for (slot, drawn, bin_no), total in np.ndenumerate(part.histograms()):
+        assert total == terms[(slots == slot) & (bins[drawn] == bin_no)].sum()
+
+
+def test_many_rows_reach_the_same_leaves_as_few():
+    random = np.random.default_rng(6)
+    values = random.integers(trees.BINS, size=(9000, 4))
+    tree = grow(values, random.normal(size=9000), np.ones(9000), trees.TreeRules(6, 4, 4))
+    few_at_a_time = np.concatenate([trees.leaf_of(tree, some) for some in np.split(values, 300)])
+    assert trees.tree_depth(tree) == 6 and (trees.leaf_of(tree, values) == few_at_a_time).all()
