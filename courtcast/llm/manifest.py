@@ -11,16 +11,17 @@ block comes back down the tiers; those of the documents are never shuffled or st
 
 import hashlib
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast.operators.joins import skew_join
 from courtcast.operators.ordering import SlicedWindow
 from courtcast.session import shuffle_partitions
 from courtcast.sources.scratch import materialize
+from courtcast.sources.versions import current, publishing
 
 LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
@@ -28,6 +29,7 @@ LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 Step = tuple[str, str]
 _STEP = pa.struct({"before": pa.string(), "after": pa.string()})
 _WITNESS = "array<struct<before: string, after: string>>"
+_TABLES = ("leaves", "blocks")
 
 
 def leaf_digest(fields: Sequence[str] = LEAF_FIELDS) -> Column:
@@ -134,6 +136,21 @@ class Manifest:
         leaves = materialize(_numbered_leaves(docs, keep))
         return cls(leaves, materialize(_block_roots(leaves, shape)), shape)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Manifest":
+        """The manifest that was last saved at `path`."""
+        if (version := current(spark, path)) is None:
+            raise FileNotFoundError(f"No manifest has been saved at {path}")
+        tables = (spark.read.parquet(f"{version.path}/{name}") for name in _TABLES)
+        return cls(*tables, TreeShape(**version.notes["shape"]))
+
+    def save(self, path: str) -> None:
+        """Publish the manifest at `path`. A stop while saving leaves the earlier one in use."""
+        notes = {"shape": asdict(self.shape), "corpus_root": self.root()}
+        with publishing(self.leaves.sparkSession, path, **notes) as folder:
+            for name in _TABLES:
+                getattr(self, name).write.parquet(f"{folder}/{name}")
+
     def append(self, docs: DataFrame) -> "Manifest":
         """The manifest with more documents, whose ids must exceed those that their language has.
 
@@ -162,8 +179,34 @@ class Manifest:
         """The digest of the whole corpus; None if it is empty."""
         return self._tiers()[1][-1].select(F.max("digest")).first()[0]
 
+    def differences(self, docs: DataFrame) -> DataFrame:
+        """Each `doc_id` under which a copy of the corpus has rows `missing` or `unlisted`.
+
+        An altered row counts as one of each. Repeated rows are counted, and null is an id too.
+        """
+        listed = self.leaves.selectExpr("kept.doc_id", "digest", "-1 AS surplus")
+        rows = listed.union(docs.select("doc_id", leaf_digest(), F.lit(1)))
+        balances = rows.groupBy("doc_id", "digest").agg(F.sum("surplus").alias("surplus"))
+        missing, unlisted = (F.sum(F.expr(f"greatest({sign}surplus, 0)")) for sign in "-+")
+        uneven = balances.where("surplus <> 0").groupBy("doc_id")
+        return uneven.agg(missing.alias("missing"), unlisted.alias("unlisted"))
+
     def witnesses(self) -> DataFrame:
         """Each document's `doc_id`, kept columns, `leaf`, `subroot`, `root` and `witness`."""
+        return self._witnesses_in(self.leaves)
+
+    def witnesses_of(self, docs: DataFrame) -> DataFrame:
+        """The `witnesses` for these values of `doc_id`, from their blocks of leaves alone.
+
+        Null and unknown ids give no row.
+        """
+        ids, place = docs.select("doc_id").distinct(), ["tree", "block"]
+        leaves = _with_block(self.leaves, self.shape)
+        blocks = skew_join(leaves.select("kept.doc_id", *place), ids, ["doc_id"], "semi")
+        around = skew_join(leaves, blocks.select(place).distinct(), place, "semi")
+        return skew_join(self._witnesses_in(around), ids, ["doc_id"], "semi")
+
+    def _witnesses_in(self, whole_blocks: DataFrame) -> DataFrame:
         within, across = self._tiers()
         root = across[-1].select(F.max("digest")).first()[0]
         top = across[-1].withColumn("witness", F.array().cast(_WITNESS))
@@ -171,7 +214,7 @@ class Manifest:
         subroots = languages.selectExpr(
             "kept AS tree", "0L AS position", "witness", "digest AS subroot"
         )
-        return _descend(within[:-1], subroots, self.shape).select(
+        return _descend([whole_blocks, *within[1:-1]], subroots, self.shape).select(
             "kept.*",
             F.col("digest").alias("leaf"),
             "subroot",
@@ -252,8 +295,9 @@ def _descend(tiers: Sequence[DataFrame], above: DataFrame, shape: TreeShape) ->
     """Hand the `witness` and `subroot` of the nodes above these tiers down to the lowest."""
 
     def extend(block: pa.Table, root: pa.Table) -> pa.Table:
-        block = block.sort_by("position")
-        _, partial = shape.append_block(block["digest"].to_pylist(), block["size"][0].as_py())
+        block, partial = block.sort_by("position"), []
+        if len(block):
+            _, partial = shape.append_block(block["digest"].to_pylist(), block["size"][0].as_py())
         rest = [tuple(step.values()) for step in root["witness"][0].as_py()]
         witnesses = pa.array([steps + rest for steps in partial], pa.list_(_STEP))
         subroots = pa.repeat(root["subroot"][0], len(block))

@@ -81,6 +81,26 @@ def test_appending_gives_the_manifest_of_the_whole(spark):
         manifest.append(frame(spark, TYPES, rows[39:]))
 
 
+def test_a_later_run_appends_to_a_saved_manifest_and_proves_chosen_documents(spark, tmp_path):
+    rows, chosen = corpus({"en": 50, None: 12}), [-5, 3, 3, 56, 999, None]
+    with pytest.raises(FileNotFoundError):
+        Manifest.load(spark, str(tmp_path))
+    Manifest.of(frame(spark, TYPES, rows[:40]), shape=TreeShape(3, 2)).save(str(tmp_path))
+    grown = Manifest.load(spark, str(tmp_path)).append(frame(spark, TYPES, rows[40:]))
+    proofs = grown.witnesses_of(frame(spark, {"doc_id": "bigint"}, zip(chosen))).collect()
+    expected = [row for row in brute_force(rows, 3) if row[0] in chosen]
+    assert_same_rows([(*row[:4], list(map(tuple, row.witness))) for row in proofs], expected)
+
+
+def test_differences_name_lost_altered_and_added_rows(spark):
+    rows = [*corpus({"en": 6}), *[(None, None, None, None, None)] * 2]
+    # Damage that is made up for the test.
+    copy = [(*rows[1][:4], "forged"), *rows[2:-1], rows[3], (70, "web", "en", 1, "x")]
+    held = with_clashing_columns(frame(spark, TYPES, copy))
+    found = Manifest.of(frame(spark, TYPES, rows)).differences(held).collect()
+    assert_same_rows(found, [(-5, 1, 0), (-4, 1, 1), (-2, 0, 1), (70, 0, 1), (None, 1, 0)])
+
+
 def test_a_witness_grows_as_its_siblings_complete():
     frontier = Frontier(2, 2)
     witness = frontier.append("a")
