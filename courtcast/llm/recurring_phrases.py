@@ -49,7 +49,7 @@ def confirmed_phrases(docs: DataFrame, place: str, window: int) -> DataFrame:
         return texts.select(key, utf8("text").alias("text"), "listed")
 
     doubtful = with_text(segments.where(~is_tied), "doc", "start", "windows")
-    repeats = _end_windows(segments.where(is_tied)).unionByName(_tied_windows(doubtful, window))
+    repeats = segments.where(is_tied).unionByName(_tied_windows(doubtful, window))
     sources = with_text(_covering(repeats, window), "source_doc", "doc", "source_start")
     words = F.regexp_extract_all(F.col("text").cast("string"), F.lit(WORD), 0)
     phrase = F.array_join(F.slice("words", F.col("source_start") + 1, window), " ")
@@ -96,7 +96,7 @@ def _tied_windows(doubtful: DataFrame, window: int) -> DataFrame:
 
     found = _sources(Window.partitionBy("key").orderBy("doc", "start"), F.lit(True))
     windows = doubtful.mapInArrow(hash_windows, _TIED).withColumns(found)
-    return windows.where("source_doc IS NOT NULL").drop("key")
+    return windows.where("source_doc IS NOT NULL").drop("key").withColumn("windows", F.lit(1))
 
 
 def _sources(order: WindowSpec, equals_previous: Column) -> dict[str, Column]:
@@ -109,19 +109,29 @@ def _sources(order: WindowSpec, equals_previous: Column) -> dict[str, Column]:
     }
 
 
-def _end_windows(segments: DataFrame) -> DataFrame:
-    """The first and the last window of each segment. They overlap, and so cover it."""
-    return segments.withColumn("shift", F.expr("explode(array(0, windows - 1))")).selectExpr(
-        "doc", "start + shift AS start", "source_doc", "source_start + shift AS source_start"
-    )
+def _covering(repeats: DataFrame, window: int) -> DataFrame:
+    """Windows that cover all those of the repeated segments, and tile a long passage only once.
 
+    Of the windows that start in one stretch of their length, the outer two cover the rest. The last
+    is not needed either if the repeat goes on into the next stretch.
+    """
 
-def _covering(repeats: DataFrame, window: int) -> DataFrame:
-    """Of the windows that start in one stretch of that length, the outer two cover the rest."""
-    repeat = F.struct("start", "source_doc", "source_start")
-    stretches = repeats.groupBy("doc", F.expr(f"start DIV {window}"))
-    outer = stretches.agg(F.array_distinct(F.array(F.min(repeat), F.max(repeat))).alias("outer"))
-    return outer.select("doc", F.inline("outer"))
+    def stretch(start: Column) -> Column:
+        return start - start % window
+
+    in_text = Window.partitionBy("doc").orderBy("start")
+    first, last = F.col("start"), F.col("start") + F.col("windows") - 1
+    before, after = F.lag(last).over(in_text), F.lead(first).over(in_text)
+    opens = before.isNull() | (before < stretch(first))
+    closes = after.isNull() | ((stretch(after) > last) & (after > last + 1))
+    border = F.when(stretch(last) > first, stretch(last))
+    starts = F.when(opens, first), border, F.when(closes, last)
+    return (
+        repeats.withColumn("starts", F.array_distinct(F.array(*starts)))
+        .withColumn("chosen", F.explode("starts"))
+        .where("chosen IS NOT NULL")
+        .selectExpr("doc", "source_doc", "source_start + (chosen - start) AS source_start")
+    )
 
 
 class _HashedWords:
