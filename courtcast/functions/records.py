@@ -1,5 +1,7 @@
 """Steps inside tasks that take or give a few bulky rows, such as packed arrays."""
 
+import functools
+import gc
 import itertools
 import operator
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -23,6 +25,7 @@ def map_to_records(
     schema = to_arrow_schema(kinds)
 
     def batched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _spare_modules_from_collection()
         held, size = [], 0
         for record in step(batches):
             held.append(record)
@@ -59,3 +62,9 @@ def reduce_records(
 def records(batches: Iterable[pa.RecordBatch]) -> Iterator[Record]:
     """The rows of some batches."""
     return itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
+
+
+@functools.cache
+def _spare_modules_from_collection() -> None:
+    """Workers collect garbage after each task, and visiting all modules can outlast a short one."""
+    gc.freeze()
