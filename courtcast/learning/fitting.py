@@ -21,11 +21,18 @@ from pyspark.sql import functions as F
 from courtcast.learning.binning import Fit, bin_games, quantile_cuts
 from courtcast.learning.branches import grafted, grow_branches
 from courtcast.learning.learners import Learner
-from courtcast.learning.levels import Ensemble, add_to_totals, choose_splits, partial_sums
+from courtcast.learning.levels import (
+    Ensemble,
+    add_to_totals,
+    choose_splits,
+    in_shipments,
+    partial_sums,
+)
 from courtcast.learning.training_data import training_set, with_vector
 from courtcast.learning.tree_model import TreeModel, with_probability
 from courtcast.learning.trees import finished, seedling, with_splits
 from courtcast.operators.features import FeatureSet
+from courtcast.operators.joins import union_all
 from courtcast.schemas import SEED
 from courtcast.sources.scratch import checkpoint, materialize
 
@@ -72,7 +79,8 @@ def fit_models(
     ]
 
     if deep := {fit_no: own for fit_no, own in ensembles.items() if own.branch_rows}:
-        branches = materialize(grow_branches(games, deep, cuts))
+        parts = (grow_branches(games, some, cuts) for some in in_shipments(deep))
+        branches = union_all(map(materialize, parts))
         size = branches.select(F.sum(F.octet_length("nodes"))).first()[0] or 0
         for fit_no in deep:
             learner, trunks = models[fit_no].learner, models[fit_no].trees
@@ -143,7 +151,9 @@ def _grow_in_passes(
 
 def _add_level(games: DataFrame, tasks: int, ensembles: dict[int, Ensemble]) -> None:
     rules = {fit_no: ensemble.rules for fit_no, ensemble in ensembles.items()}
-    splits = choose_splits(partial_sums(games, ensembles), tasks, rules)
+    splits = {}
+    for some in in_shipments({fit_no: own.for_next_pass() for fit_no, own in ensembles.items()}):
+        splits |= choose_splits(partial_sums(games, some), tasks, rules)
     for fit_no, ensemble in ensembles.items():
         for tree_no, tree in ensemble.trees.items():
             # A node that no game reached gets no answer, and stays a leaf.

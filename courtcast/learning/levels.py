@@ -8,7 +8,7 @@ Panda et al., "PLANET: Massively Parallel Learning of Tree Ensembles with MapRed
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from courtcast.learning.trees import (
     TreeRules,
     best_splits,
     leaf_of,
+    shipments,
     slices,
     tree_values,
 )
@@ -54,6 +55,31 @@ class Ensemble:
         """Which nodes of a tree the next pass is to split."""
         return tree["is_open"] & (tree["weight"] > self.branch_rows)
 
+    def for_next_pass(self) -> "Ensemble":
+        """The same without the trees that neither grow nor are learnt from."""
+        if self.learner.builds_on_earlier_trees:
+            return self
+        growing = {number: tree for number, tree in self.trees.items() if self.waiting(tree).any()}
+        return replace(self, trees=growing)
+
+
+def in_shipments(ensembles: Mapping[int, Ensemble]) -> Iterator[dict[int, Ensemble]]:
+    """Deal the trees into sets that are small enough to send to every task.
+
+    The boosted trees of a fit stay together; their settings bound their size.
+    """
+    parcels = []
+    for fit_no, ensemble in ensembles.items():
+        if ensemble.learner.builds_on_earlier_trees:
+            parcels.append((fit_no, ensemble.trees))
+        else:
+            parcels += [(fit_no, {tree_no: tree}) for tree_no, tree in ensemble.trees.items()]
+    for run in shipments([sum(tree.nbytes for tree in own.values()) for _, own in parcels]):
+        trees = defaultdict(dict)
+        for fit_no, own in (parcels[place] for place in run):
+            trees[fit_no] |= own
+        yield {fit_no: replace(ensembles[fit_no], trees=own) for fit_no, own in trees.items()}
+
 
 def partial_sums(games: DataFrame, ensembles: Mapping[int, Ensemble]) -> DataFrame:
     """One piece per partition of the binned games and slice of waiting nodes.

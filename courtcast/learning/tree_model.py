@@ -1,6 +1,6 @@
 """Fitted tree ensembles, and scoring rows that have the feature vector."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,8 +11,16 @@ from pyspark.sql import functions as F
 from courtcast.functions.records import Record, map_to_records, records
 from courtcast.learning.learners import Learner
 from courtcast.learning.training_data import as_matrix, single_precision_vector
-from courtcast.learning.trees import NODE, grouped, leaf_count, leaf_of, tree_depth, tree_values
-from courtcast.operators.joins import skew_join
+from courtcast.learning.trees import (
+    NODE,
+    grouped,
+    leaf_count,
+    leaf_of,
+    shipments,
+    tree_depth,
+    tree_values,
+)
+from courtcast.operators.joins import skew_join, union_all
 from courtcast.schemas import PROB
 from courtcast.session import shuffle_partitions
 from courtcast.sources.scratch import materialize
@@ -89,19 +97,26 @@ def _with_score(
     return skew_join(keyed, scores, ["_vector"], "inner").drop("_vector")
 
 
-def _values_by_tree(
-    vectors: DataFrame, trunks: Sequence[np.ndarray], branches: DataFrame
-) -> DataFrame:
-    """Send each vector down every trunk, and on to the task that holds the branch it reaches."""
+def _arrivals(vectors: DataFrame, trunks: Mapping[int, np.ndarray]) -> DataFrame:
+    """The vectors that reach each leaf of these trunks, a batch of them to a row."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
         for batch in batches:
             ids, features = batch["id"].to_numpy(), as_matrix(batch["_vector"])
-            for tree_no, trunk in enumerate(trunks):
+            for tree_no, trunk in trunks.items():
                 for node, rows in grouped(leaf_of(trunk, features)):
                     leaf = {"tree_no": tree_no, "node": node, "value": float(trunk["value"][node])}
                     yield leaf | {"ids": ids[rows].tobytes(), "features": features[rows].tobytes()}
 
+    columns = "tree_no long, node long, value double, ids binary, features binary"
+    return map_to_records(vectors, descend, columns)
+
+
+def _values_by_tree(
+    vectors: DataFrame, trunks: Sequence[np.ndarray], branches: DataFrame
+) -> DataFrame:
+    """Send each vector down every trunk, and on to the task that holds the branch it reaches."""
+
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = {}
         for row in records(batches):
@@ -115,10 +130,10 @@ def _values_by_tree(
             columns = [ids, np.full(len(ids), row["tree_no"]), np.full(len(ids), values)]
             yield pa.record_batch(columns, ["id", "tree_no", "value"])
 
-    arrivals = "tree_no long, node long, value double, ids binary, features binary"
+    runs = shipments([trunk.nbytes for trunk in trunks])
     in_order = F.sort_array(F.collect_list(F.struct("tree_no", "value")))
     return (
-        map_to_records(vectors, descend, arrivals)
+        union_all(_arrivals(vectors, {tree_no: trunks[tree_no] for tree_no in run}) for run in runs)
         .unionByName(branches.select("tree_no", "node", "nodes"), allowMissingColumns=True)
         .repartition(shuffle_partitions(vectors.sparkSession), "tree_no", "node")
         .sortWithinPartitions("tree_no", "node", F.col("nodes").isNull())

@@ -7,7 +7,7 @@ sweep takes both sums.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,6 +17,9 @@ from courtcast.functions.kernels import random_bits
 
 BINS = 32
 
+# The upper levels of deep trees grow with the games, so a task gets only about this much of them.
+SHIPPED_BYTES = 64 << 20
+
 # A row goes to `left` or, if its `feature` exceeds the `threshold`, to the node after that. A leaf
 # leads to itself.
 NODE = np.dtype([("feature", "i4"), ("threshold", "f4"), ("left", "i4"), ("value", "f4")])
@@ -265,6 +268,11 @@ def grouped(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return ((int(keys[members[0]]), members) for members in groups if len(members))
 
 
+def shipments(sizes: Sequence[int]) -> Iterator[list[int]]:
+    """The positions of things with so many bytes, in runs of about `SHIPPED_BYTES`."""
+    return (run.tolist() for _, run in grouped(np.cumsum(sizes) // SHIPPED_BYTES))
+
+
 def _leaf_by_sweeps(tree: np.ndarray, values: np.ndarray) -> np.ndarray:
     """`leaf_of` for a small tree, where testing whole columns costs less than following rows."""
     leaves = np.zeros(len(values), np.uint8)

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from courtcast.learning import fitting, levels
+from courtcast.learning import fitting, levels, trees
 from courtcast.learning.binning import Fit, quantile_cuts
 from courtcast.learning.fitting import GrowthLimits, first_passes, fit_model, fit_models
 from courtcast.learning.learners import BoostedTrees, RandomForest
@@ -134,6 +134,24 @@ def test_a_forest_too_large_for_the_driver_is_stored_and_scores_the_same(spark,
         assert_same_rows(actual.collect(), expected.collect())
 
 
+def test_trees_too_large_to_ship_at_once_go_in_parts_to_the_same_effect(train, monkeypatch):
+    fits, shipped = [Fit(RandomForest(3)), Fit(BoostedTrees(2, 1))], []
+    expected = fit_trials(train, fits)
+
+    def record(games, ensembles):
+        shipped.append({fit_no: len(own.trees) for fit_no, own in ensembles.items()})
+        return levels.partial_sums(games, ensembles)
+
+    monkeypatch.setattr(fitting, "partial_sums", record)
+    monkeypatch.setattr(trees, "SHIPPED_BYTES", 1)
+    fitted = fit_models(train, fits, limits=GrowthLimits(driver_bytes=0, open_trees=1))
+    assert {tuple(sizes.items()) for sizes in shipped} == {((0, 1),), ((1, 1),), ((1, 2),)}
+
+    rows = train.where("stack_fold = 0").select("features")
+    for models in zip(fitted, expected, strict=True):
+        assert_same_rows(*(with_probability(rows, model).collect() for model in models))
+
+
 def test_all_twelve_fits_of_a_stack_share_their_passes(train, passes):
     learners = {"boosted_prob": BoostedTrees(2, 2), "forest_prob": RandomForest(3, 3)}
     model = fit_stack(train, learners=learners, limits=MANY_TASKS)
