@@ -52,18 +52,23 @@ class BoostedTrees:
 
 @dataclass(frozen=True)
 class RandomForest:
-    """Trees on bootstrap samples. With a `max_depth` of None they grow until no split helps."""
+    """Trees on bootstrap samples. With a `max_depth` of None they grow until no split helps.
+
+    `shrinkage`, in games, tempers the values of small leaves and leaves all splits as they are.
+    With 0, a leaf holds the plain home-win rate of its games.
+    """
 
     trees: int = 100
     max_depth: int | None = None
     features_per_split: str = "sqrt"
+    shrinkage: float = 1.0
 
     builds_on_earlier_trees: ClassVar[bool] = False
 
     def rules(self, features: int) -> TreeRules:
         """The rules of each tree, for that many features."""
         tried = max(1, int(_FEATURES_PER_SPLIT[self.features_per_split](features)))
-        return TreeRules(self.max_depth, features, tried, in_forest=True)
+        return TreeRules(self.max_depth, features, tried, in_forest=True, shrinkage=self.shrinkage)
 
     def targets(
         self, totals: np.ndarray, labels: np.ndarray, draws: np.ndarray

@@ -46,7 +46,7 @@ class TreeRules:
     """How deep a tree may grow, how many of the features a split tries, and its penalties.
 
     In a forest each split draws its own features, and a leaf with one outcome is final. A split of
-    n games moves the value only n / (n + 1) of the way, as in Agarwal et al., "Hierarchical
+    n games moves the value only n / (n + shrinkage) of the way, as in Agarwal et al., "Hierarchical
     Shrinkage" (2022). Outside a forest the whole tree shares one draw of features.
     """
 
@@ -58,6 +58,7 @@ class TreeRules:
     l1_penalty: float = 0.0
     learning_rate: float = 1.0
     in_forest: bool = False
+    shrinkage: float = 0.0
 
     def draw_features(self, keys: np.ndarray) -> np.ndarray:
         """The features that nodes with these keys try."""
@@ -193,7 +194,8 @@ def with_splits(tree: np.ndarray, splits: np.ndarray, rules: TreeRules) -> np.nd
     tree["value"][valued["node"]] = rules.leaf_values(valued["all"])
     if rules.in_forest:
         above = made["all"].repeat(2)
-        moves = (children["value"] - rules.leaf_values(above)) * above.imag / (above.imag + 1)
+        moves = (children["value"] - rules.leaf_values(above)) * above.imag
+        moves /= above.imag + rules.shrinkage
         tree["value"][first_child:] = (tree["value"][parents].repeat(2) + moves).clip(0, 1)
     tree["is_open"][splits["node"]] = False
     tree["feature"][parents] = rules.draw_features(keys)[np.arange(len(made)), made["drawn"]]

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from courtcast.learning import fitting, levels, trees
-from courtcast.learning.binning import Fit, quantile_cuts
+from courtcast.learning.binning import Fit, bin_games, games_by_fit, quantile_cuts
 from courtcast.learning.fitting import GrowthLimits, first_passes, fit_model, fit_models
 from courtcast.learning.learners import BoostedTrees, RandomForest
 from courtcast.learning.search import SearchSpace, search
@@ -89,6 +89,19 @@ def test_boosted_splits_come_from_all_games_through_many_tasks(train, passes):
     assert [len({piece.source for piece in pieces}) for pieces in passes] == [8] * (5 * 3)
 
 
+def test_without_shrinkage_a_forest_is_the_gini_trees_of_its_bootstrap_samples(train):
+    fits = [Fit(RandomForest(3, 3, "all", shrinkage)) for shrinkage in (0.0, 50.0)]
+    (plain, shrunk), cuts = fit_models(train, fits, 7, MANY_TASKS), quantile_cuts(train)
+    _, games = next(games_by_fit(bin_games(train, cuts, fits, 7).toArrow().to_batches(), [0]))
+    for tree_no, tree in enumerate(plain.trees):
+        counts = games.terms(plain.learner, trees.seedling(tree_no, 7)).imag.astype(int)
+        values, labels = VALUES.repeat(counts, axis=0), LABELS.repeat(counts)
+        expected = textbook_tree(values, cuts, -labels, np.ones(len(labels)), 3, 0.0)
+        assert tree_values(tree, values) == pytest.approx(expected, abs=1e-6)
+        assert np.mean(counts == 0) == pytest.approx(1 / np.e, abs=0.03)
+    assert shrunk.shapes() == plain.shapes() and totals(shrunk).std() < totals(plain).std()
+
+
 def test_staggered_trees_take_few_passes_and_do_as_well(train):
     learner, (values, labels) = BoostedTrees(60, 3, 0.04), made_up_games(1)
     assert first_passes(learner, 64)[-1] == 11 and first_passes(learner, 1)[-1] == 3 * 59
