@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from courtcast.functions.probability import THRESHOLD
+from courtcast.learning.snapshots import SNAPSHOT_SECONDS
 from courtcast.learning.stacking import LEARNER_SIZES
 from courtcast.learning.store import saved_model
 from courtcast.learning.trials import SHARD_ROWS
@@ -53,6 +54,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "both_venues": {"action": _SWITCH, "help": "let every two teams meet at both homes"},
     "interpolate": {"action": _SWITCH, "help": "rank huge rosters in linear time, to 12 digits"},
     "shard_rows": {"type": int, "help": "games that the trials of a search learn from; 0 for all"},
+    "snapshot_seconds": {"type": float, "help": "time between the snapshots that a rerun resumes"},
     "shares": {"type": int, "nargs": "+", "help": "shares of the train games, in percent"},
     "buckets": {"type": int, "help": "parts of the stored history; fixed for an output"},
     "percentages": {"type": int, "nargs": "+", "help": "thresholds in percent"},
@@ -71,10 +73,13 @@ def _train(
     pairing: str = "named",
     sizes: str = "shallow",
     shard_rows: int = SHARD_ROWS,
+    snapshot_seconds: float = SNAPSHOT_SECONDS,
 ) -> DataFrame:
     """Tune, train and save the stacked model, and show its hold-out metrics."""
     features, learners = FeatureSet(pairing), LEARNER_SIZES[sizes]
-    options = train.TrainingOptions(features, learners, shard_rows=shard_rows or None)
+    options = train.TrainingOptions(
+        features, learners, shard_rows=shard_rows or None, snapshot_seconds=snapshot_seconds
+    )
     return train.train(spark, box_scores, model_path, search, options).metrics
 
 

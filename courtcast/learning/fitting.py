@@ -11,8 +11,8 @@ stand by then. That takes at most one pass per tree, where one tree at a time ta
 
 import itertools
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -28,6 +28,7 @@ from courtcast.learning.levels import (
     in_shipments,
     partial_sums,
 )
+from courtcast.learning.snapshots import Progress, Snapshot, Snapshots
 from courtcast.learning.training_data import training_set, with_vector
 from courtcast.learning.tree_model import TreeModel, with_probability
 from courtcast.learning.trees import finished, seedling, with_splits
@@ -59,23 +60,41 @@ class GrowthLimits:
 
 
 def fit_models(
-    train: DataFrame, fits: Sequence[Fit], seed: int = SEED, limits: GrowthLimits = GrowthLimits()
+    train: DataFrame,
+    fits: Sequence[Fit],
+    seed: int = SEED,
+    limits: GrowthLimits = GrowthLimits(),
+    progress: Progress | None = None,
 ) -> list[TreeModel]:
-    """One model per fit, from the games of a `training_set` that its condition picks."""
-    count, cuts = train.count(), quantile_cuts(train)
-    cores = train.sparkSession.sparkContext.defaultParallelism
+    """One model per fit, from the games of a `training_set` that its condition picks.
+
+    With `progress`, the passes continue from the last snapshot of the same fits on the same games.
+    """
+    count, cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
     tasks = max(2, math.ceil(count / limits.task_rows), min(cores, count // _GAMES_WORTH_A_TASK))
-    games = checkpoint(bin_games(train, cuts, fits, seed).repartition(tasks, "key"))
+
+    def binned(cuts: np.ndarray) -> DataFrame:
+        return checkpoint(bin_games(train, cuts, fits, seed).repartition(tasks, "key"))
 
     branch_rows = min(limits.branch_rows, math.ceil(count / 4))
+    settings = [*fits, seed, branch_rows, limits.open_trees]
+    snapshots = progress and Snapshots(train.sparkSession, progress, settings)
+    if not (state := snapshots and snapshots.latest(binned)):
+        cuts = quantile_cuts(train)
+        state = Snapshot(cuts, binned(cuts))
+
+    cuts, games = state.cuts, state.games
     ensembles = {
         fit_no: Ensemble(learner, learner.rules(len(cuts)), branch_rows * _has_branches(learner))
         for fit_no, (learner, _) in enumerate(fits)
     }
-    grown = _grow_in_passes(games, tasks, ensembles, seed, limits.open_trees)
+    passes = _grow_in_passes(state, tasks, ensembles, seed, limits.open_trees)
+    for state in passes:
+        if snapshots:
+            snapshots.offer(state)
     models = [
-        TreeModel(fit.learner, [finished(tree, cuts) for tree in trees])
-        for fit, trees in zip(fits, grown, strict=True)
+        TreeModel(learner, [finished(tree, cuts) for tree in state.trees[fit_no]])
+        for fit_no, (learner, _) in enumerate(fits)
     ]
 
     if deep := {fit_no: own for fit_no, own in ensembles.items() if own.branch_rows}:
@@ -93,10 +112,14 @@ def fit_models(
 
 
 def fit_model(
-    train: DataFrame, learner: Learner, seed: int = SEED, limits: GrowthLimits = GrowthLimits()
+    train: DataFrame,
+    learner: Learner,
+    seed: int = SEED,
+    limits: GrowthLimits = GrowthLimits(),
+    progress: Progress | None = None,
 ) -> TreeModel:
     """Fit one learner on a whole `training_set`."""
-    return fit_models(train, [Fit(learner)], seed, limits)[0]
+    return fit_models(train, [Fit(learner)], seed, limits, progress)[0]
 
 
 def fit_and_score(
@@ -126,12 +149,14 @@ def _has_branches(learner: Learner) -> bool:
 
 
 def _grow_in_passes(
-    games: DataFrame, tasks: int, ensembles: dict[int, Ensemble], seed: int, open_trees: int
-) -> list[list[np.ndarray]]:
-    """Plant all trees, and split their nodes until none is waiting. Returns them fit by fit."""
+    begun: Snapshot, tasks: int, ensembles: dict[int, Ensemble], seed: int, open_trees: int
+) -> Iterator[Snapshot]:
+    """Plant all trees, and split their nodes until none is waiting. Yields them after each pass."""
     starts = {fit_no: first_passes(own.learner, open_trees) for fit_no, own in ensembles.items()}
-    settled = {fit_no: [] for fit_no in ensembles}
-    for pass_no in itertools.count():
+    games, settled = begun.games, {fit_no: [] for fit_no in ensembles}
+    for fit_no, trees in begun.trees.items():
+        ensembles[fit_no].trees = dict(enumerate(trees))
+    for pass_no in itertools.count(begun.pass_no):
         for fit_no, ensemble in ensembles.items():
             due = (tree_no for tree_no, start in enumerate(starts[fit_no]) if start == pass_no)
             ensemble.trees |= {tree_no: seedling(tree_no, seed) for tree_no in due}
@@ -141,12 +166,13 @@ def _grow_in_passes(
             if any(ensemble.waiting(tree).any() for tree in ensemble.trees.values())
         }
         if growing:
-            if pass_no % _PASSES_BETWEEN_CHECKPOINTS == 0:
+            if (pass_no - begun.pass_no) % _PASSES_BETWEEN_CHECKPOINTS == 0:
                 games = _settle_finished_trees(games, growing, settled)
             _add_level(games, tasks, growing)
+            grown = {no: [*settled[no], *own.trees.values()] for no, own in ensembles.items()}
+            yield replace(begun, pass_no=pass_no + 1, trees=grown)
         elif all(pass_no >= own[-1] for own in starts.values()):
-            break
-    return [[*settled[fit_no], *own.trees.values()] for fit_no, own in ensembles.items()]
+            return
 
 
 def _add_level(games: DataFrame, tasks: int, ensembles: dict[int, Ensemble]) -> None:

@@ -12,6 +12,7 @@ from courtcast.learning.binning import Fit
 from courtcast.learning.blending import Blender, fit_blender
 from courtcast.learning.fitting import GrowthLimits, fit_models
 from courtcast.learning.learners import BoostedTrees, Learner, RandomForest
+from courtcast.learning.snapshots import Progress
 from courtcast.learning.training_data import VECTOR, with_vector
 from courtcast.learning.tree_model import TreeModel, with_probability
 from courtcast.operators.features import FeatureSet
@@ -64,9 +65,10 @@ def out_of_fold_scores(
     learners: Mapping[str, Learner] = DEFAULT_LEARNERS,
     seed: int = SEED,
     limits: GrowthLimits = GrowthLimits(),
+    progress: Progress | None = None,
 ) -> DataFrame:
     """Score each row of a `training_set` with learners fitted on all games of the other folds."""
-    (models,) = _fit_without(train, ["true"], learners, _FOLDS, seed, limits)
+    (models,) = _fit_without(train, ["true"], learners, _FOLDS, seed, limits, progress)
     return materialize(_score_folds(train, models))
 
 
@@ -76,13 +78,14 @@ def fit_stack(
     learners: Mapping[str, Learner] = DEFAULT_LEARNERS,
     seed: int = SEED,
     limits: GrowthLimits = GrowthLimits(),
+    progress: Progress | None = None,
 ) -> StackedModel:
     """Fit the learners on a whole `training_set`, and the blender on their out-of-fold scores.
 
     In-sample scores would look too good, and teach the blender to trust the learner that overfits.
     The final fits and those of the folds share each pass over the games.
     """
-    return fit_stacks(train, ["true"], features, learners, seed, limits)[0]
+    return fit_stacks(train, ["true"], features, learners, seed, limits, progress)[0]
 
 
 def fit_stacks(
@@ -92,6 +95,7 @@ def fit_stacks(
     learners: Mapping[str, Learner] = DEFAULT_LEARNERS,
     seed: int = SEED,
     limits: GrowthLimits = GrowthLimits(),
+    progress: Progress | None = None,
 ) -> list[StackedModel]:
     """`fit_stack` for several subsets of the games, given as SQL conditions, in shared passes."""
 
@@ -99,7 +103,7 @@ def fit_stacks(
         unseen = materialize(_score_folds(train.where(subset), models).select(LABEL, *learners))
         return StackedModel(features, models[None], fit_blender(unseen, list(learners)))
 
-    fitted = _fit_without(train, subsets, learners, [None, *_FOLDS], seed, limits)
+    fitted = _fit_without(train, subsets, learners, [None, *_FOLDS], seed, limits, progress)
     pairs = zip(subsets, fitted, strict=True)
     return map_concurrently(train.sparkSession, lambda pair: stack(*pair), pairs)
 
@@ -111,6 +115,7 @@ def _fit_without(
     folds: Sequence[int | None],
     seed: int,
     limits: GrowthLimits,
+    progress: Progress | None,
 ) -> list[_FoldModels]:
     """On each subset, fit every learner once per fold that is left out."""
     if train.where(F.col(STACK_FOLD) > 0).isEmpty():
@@ -120,7 +125,7 @@ def _fit_without(
         Fit(learner, subset if fold is None else f"({subset}) AND {STACK_FOLD} <> {fold}")
         for subset, fold, learner in itertools.product(subsets, folds, learners.values())
     ]
-    fitted = iter(fit_models(train, fits, seed, limits))
+    fitted = iter(fit_models(train, fits, seed, limits, progress))
     return [{fold: {name: next(fitted) for name in learners} for fold in folds} for _ in subsets]
 
 

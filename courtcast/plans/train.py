@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from courtcast.learning import search as tuning
 from courtcast.learning.fitting import GrowthLimits, fit_model
 from courtcast.learning.learners import Learner
+from courtcast.learning.snapshots import SNAPSHOT_SECONDS, Progress
 from courtcast.learning.stacking import (
     BOOSTED_PROB,
     DEFAULT_LEARNERS,
@@ -33,13 +34,15 @@ logger = logging.getLogger(__name__)
 
 DEFAULT_SPACES = {BOOSTED_PROB: tuning.BOOSTED_SPACE, FOREST_PROB: tuning.FOREST_SPACE}
 
+_PROGRESS_FOLDER = "_progress"
+
 
 @dataclass(frozen=True)
 class TrainingOptions:
     """What to fit. A search draws each named learner from `spaces`; otherwise `learners` apply.
 
     The trials of a search learn from about `shard_rows` games, or with None from all. The model
-    itself always learns from all train games.
+    itself always learns from all train games. Growing trees are saved every `snapshot_seconds`.
     """
 
     features: FeatureSet = FeatureSet()
@@ -48,6 +51,7 @@ class TrainingOptions:
     seed: int = SEED
     shard_rows: int | None = SHARD_ROWS
     limits: GrowthLimits = GrowthLimits()
+    snapshot_seconds: float = field(default=SNAPSHOT_SECONDS, repr=False)
 
 
 @dataclass(frozen=True)
@@ -70,7 +74,8 @@ def train(
     """Hold out a fifth of the games, tune and stack the learners on the rest, and save the model.
 
     The new model takes the place of an older one. Its hold-out games, their metrics, the chosen
-    settings and all trials of the search are saved with it.
+    settings and all trials of the search are saved with it. After a stop, run the job again: its
+    passes over all games continue from their last snapshot under `<model_path>/_progress`.
     """
     rows = read_box_scores(spark, box_scores)
     return train_on_profiles(rows, materialize(team_profiles(rows)), model_path, search, options)
@@ -89,15 +94,16 @@ def train_on_profiles(
     sampled = sampled_games(games, profiles, seed=options.seed)
     learners, tables = dict(options.learners), {}
 
-    rows = training_set(sampled, options.features)
+    rows, limits = training_set(sampled, options.features), options.limits
+    progress = Progress(f"{model_path}/{_PROGRESS_FOLDER}", options.snapshot_seconds)
     if search:
         spaces = list(options.spaces.values())
-        results = tuning.search(rows, spaces, options.seed, options.shard_rows, options.limits)
+        results = tuning.search(rows, spaces, options.seed, options.shard_rows, limits, progress)
         for name, result in zip(options.spaces, results, strict=True):
             logger.info("Best settings for %s: %s", name, result.best)
             learners[name] = result.best
             tables[f"{name}_trials"] = result.table(spark)
-    model = fit_stack(rows, options.features, learners, options.seed, options.limits)
+    model = fit_stack(rows, options.features, learners, options.seed, limits, progress)
 
     holdout = sampled.where(F.col("split") == "test")
     tables["holdout"] = holdout.select(*games.drop("copies").columns, "game_no")
@@ -135,18 +141,21 @@ def tune(
     seed: int = SEED,
     shard_rows: int | None = SHARD_ROWS,
     limits: GrowthLimits = GrowthLimits(),
+    snapshot_seconds: float = SNAPSHOT_SECONDS,
 ) -> DataFrame:
     """Search one learner's settings on the train games, and return the trials.
 
     Trials learn from about `shard_rows` games, or with None from all. They are published at
-    `output` together with the best setting, which is refitted on all train games.
+    `output` together with the best setting, which is refitted on all train games. A stopped job
+    continues as `train` does.
     """
     rows = read_box_scores(spark, box_scores)
     profiles = materialize(team_profiles(rows))
     sampled = sampled_games(labelled_games(rows, counted=True), profiles, seed=seed)
     games = training_set(sampled, features)
-    (result,) = tuning.search(games, [space], seed, shard_rows, limits)
-    model = fit_model(games, result.best, seed, limits)
+    progress = Progress(f"{output}/{_PROGRESS_FOLDER}", snapshot_seconds)
+    (result,) = tuning.search(games, [space], seed, shard_rows, limits, progress)
+    model = fit_model(games, result.best, seed, limits, progress)
     tables = tree_tables(spark, model, "model") | {"trials": result.table(spark)}
     with publishing(spark, output, **describe_trees(model), **asdict(features)) as folder:
         for name, table in tables.items():
