@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from courtcast.operators.joins import skew_join, union_all
 from courtcast.operators.ordering import SlicedWindow
-from courtcast.sources.filesystem import require_path
+from courtcast.sources.filesystem import literal_path, require_path
 from courtcast.sources.listing import Listing
 from courtcast.sources.scratch import materialize
 
@@ -68,7 +68,7 @@ def _with_origin(scan: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the files under `path`: `line_id` (from 1), `file_name` and `line_text`."""
     require_path(spark, path)
-    text = materialize(_with_origin(spark.read.text(path, recursiveFileLookup=True)))
+    text = materialize(_with_origin(spark.read.text(literal_path(path), recursiveFileLookup=True)))
     numbered = number_file_rows(text, "line_id", per_file=True)
     return numbered.selectExpr("line_id", "_file AS file_name", "value AS line_text")
 

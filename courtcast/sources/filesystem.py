@@ -1,5 +1,6 @@
 """Small metadata operations on any file system that Spark can reach (HDFS, S3, local, ...)."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -24,6 +25,11 @@ def require_path(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"No such file or folder: {path}")
 
 
+def literal_path(path: str) -> str:
+    """The path as Spark's readers need it, which would take a name like "week[1]" for a pattern."""
+    return re.sub(r"[*?\[\]{}]", r"\\\g<0>", path)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a file, as opposed to a folder or nothing."""
     filesystem, target = _resolve(spark, path)

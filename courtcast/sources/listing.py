@@ -7,7 +7,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from courtcast.sources.filesystem import input_files, path_depth, require_path
+from courtcast.sources.filesystem import input_files, literal_path, path_depth, require_path
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,7 @@ class Listing:
     def of(cls, spark: SparkSession, path: str) -> "Listing":
         """List a file or a folder. A missing path is an error."""
         require_path(spark, path)
-        files = input_files(spark.read.text(path, recursiveFileLookup=True))
+        files = input_files(spark.read.text(literal_path(path), recursiveFileLookup=True))
         depth = path_depth(spark, path)
         folders = (urlsplit(name).path.split("/")[1 + depth : -1] for name in files)
         layouts = {tuple(folder.partition("=")[:2] for folder in own) for own in folders}
@@ -49,7 +49,7 @@ class Listing:
         if not self.files:
             raise FileNotFoundError(f"There are no data files under {self.path}")
         reader = self.spark.read.options(recursiveFileLookup=not self.is_partitioned, **options)
-        scan = reader.load(self.path, kind, schema)
+        scan = reader.load(literal_path(self.path), kind, schema)
         if differing := self.files ^ input_files(scan):
             raise ValueError(f"{min(differing)} came or went while {self.path} was being read")
         return scan

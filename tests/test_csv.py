@@ -1,5 +1,6 @@
 """Reading and loading CSV files. The files, broken lines included, are made up."""
 
+import gzip
 from datetime import date
 
 import pytest
@@ -104,6 +105,25 @@ def test_each_file_in_any_subfolder_is_a_roster(spark, tmp_path, names):
     assert rows.collect() == expected
 
 
+@pytest.mark.parametrize("name", ["bay a&m", "two\nlines"])
+def test_spreadsheet_exports_are_read_beside_empty_and_compressed_files(spark, tmp_path, name):
+    export = f'team,region\r\n"{name}",North\r\n\r\nöak,East\r\n'.encode("utf-8-sig")
+    plain = {"a.csv": b"", "b.csv": export, "c.csv": b"team,region"}
+    for file, content in (plain | {"d.csv.gz": gzip.compress(export)}).items():
+        (tmp_path / file).write_bytes(content)
+    rows = inputs.read_rosters(spark, str(tmp_path)).orderBy("roster_pos").drop("roster_pos")
+    teams = (name, "North"), ("öak", "East")
+    assert rows.collect() == [(roster, *team) for roster in (1, 2) for team in teams]
+
+
+def test_a_path_is_a_name_and_not_a_pattern(spark, tmp_path):
+    write_lines(tmp_path / "week[1]/a.csv", "team,region", "oak,North")
+    write_lines(tmp_path / "week1/a.csv", "team,region", "ash,East")
+    path = f"{tmp_path}/week[1]"
+    assert [row.team for row in inputs.read_rosters(spark, path).collect()] == ["oak"]
+    assert read_lines(spark, path).where("line_id = 2").first().line_text == "oak,North"
+
+
 def test_nested_parquet_is_read_whole_and_mixed_formats_are_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no data files"):
         inputs.read_source(spark, str(tmp_path))
