@@ -10,7 +10,7 @@ block comes back down the tiers; those of the documents are never shuffled or st
 """
 
 import hashlib
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 import pyarrow as pa
@@ -29,7 +29,6 @@ LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 Step = tuple[str, str]
 _STEP = pa.struct({"before": pa.string(), "after": pa.string()})
 _WITNESS = "array<struct<before: string, after: string>>"
-_TABLES = ("leaves", "blocks")
 
 
 def leaf_digest(fields: Sequence[str] = LEAF_FIELDS) -> Column:
@@ -105,11 +104,15 @@ class TreeShape:
         """The leaves of a full block."""
         return self.fan_out**self.block_levels
 
-    def append_block(self, digests: Iterable[str], tier_size: int) -> tuple[str, list[list[Step]]]:
-        """The root and the witnesses of a block. A tier that fits in fewer levels ends sooner."""
-        levels = sum(self.fan_out**level < tier_size for level in range(self.block_levels))
+    def append_block(self, block: pa.Table) -> tuple[str, list[list[Step]]]:
+        """The root and the witnesses of a block's nodes, which are in order of `position`.
+
+        A short block at the start is its whole tier, and ends sooner if it fits in fewer levels.
+        """
+        last = block["position"][-1].as_py()
+        levels = sum(self.fan_out**level <= last for level in range(self.block_levels))
         frontier = Frontier(self.fan_out, levels)
-        witnesses = list(map(frontier.append, digests))
+        witnesses = list(map(frontier.append, block["digest"].to_pylist()))
         return frontier.close(), witnesses
 
 
@@ -117,12 +120,16 @@ class TreeShape:
 class Manifest:
     """The `leaves` of a corpus and the roots of their `blocks`, as tables that hold no texts.
 
-    Both are *tiers*: rows with a `tree`, a `position` from 0 and a `digest`.
+    Both are *tiers*: rows with a `tree`, a `position` from 0 and a `digest`. A leaf never changes,
+    so those that were saved stay in their `folders`, and only the `unsaved` ones are still to be
+    written. `tail` repeats the leaves of each tree's last block, which is all that an append needs.
     """
 
-    leaves: DataFrame
+    unsaved: DataFrame
     blocks: DataFrame
+    tail: DataFrame
     shape: TreeShape
+    folders: tuple[str, ...] = ()
 
     @classmethod
     def of(
@@ -134,46 +141,61 @@ class Manifest:
         or language comes first, and rows with one id are ordered by their digest.
         """
         leaves = materialize(_numbered_leaves(docs, keep))
-        return cls(leaves, materialize(_block_roots(leaves, shape)), shape)
+        blocks = materialize(_block_roots(leaves, shape))
+        return cls(leaves, blocks, _tail(leaves, blocks, shape), shape)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Manifest":
         """The manifest that was last saved at `path`."""
         if (version := current(spark, path)) is None:
             raise FileNotFoundError(f"No manifest has been saved at {path}")
-        tables = (spark.read.parquet(f"{version.path}/{name}") for name in _TABLES)
-        return cls(*tables, TreeShape(**version.notes["shape"]))
+        blocks, tail = (spark.read.parquet(f"{version.path}/{name}") for name in ("blocks", "tail"))
+        folders = *(f"{path}/{name}" for name in version.notes["builds_on"]), version.path
+        return cls(tail.limit(0), blocks, tail, TreeShape(**version.notes["shape"]), folders)
+
+    @property
+    def leaves(self) -> DataFrame:
+        """One row per document."""
+        if not self.folders:
+            return self.unsaved
+        paths = (f"{folder}/leaves" for folder in self.folders)
+        return self.unsaved.sparkSession.read.parquet(*paths).unionByName(self.unsaved)
 
     def save(self, path: str) -> None:
-        """Publish the manifest at `path`. A stop while saving leaves the earlier one in use."""
-        notes = {"shape": asdict(self.shape), "corpus_root": self.root()}
-        with publishing(self.leaves.sparkSession, path, **notes) as folder:
-            for name in _TABLES:
-                getattr(self, name).write.parquet(f"{folder}/{name}")
+        """Publish the manifest at `path`. A stop while saving leaves the earlier one in use.
+
+        If it was loaded from there, the new version builds on the leaves of the earlier ones.
+        """
+        places = (folder.rpartition("/") for folder in self.folders)
+        builds_on = [name for parent, _, name in places if parent == path]
+        notes = {"shape": asdict(self.shape), "corpus_root": self.root(), "builds_on": builds_on}
+        leaves = self.unsaved if builds_on else self.leaves
+        with publishing(leaves.sparkSession, path, **notes) as folder:
+            for name, table in {"leaves": leaves, "blocks": self.blocks, "tail": self.tail}.items():
+                table.write.parquet(f"{folder}/{name}")
 
     def append(self, docs: DataFrame) -> "Manifest":
         """The manifest with more documents, whose ids must exceed those that their language has.
 
-        No earlier text is read again, and complete blocks keep their roots.
+        Of the earlier leaves, only the `tail` is read. All other blocks keep their roots.
         """
-        kept = self.leaves.select("kept.*").columns[1:]
-        ends = self.leaves.groupBy("tree").agg(
-            F.count("*").alias("earlier"), F.max("kept.doc_id").alias("last_id")
+        tail = materialize(self.tail)
+        kept = tail.select("kept.*").columns[1:]
+        ends = tail.groupBy("tree").agg(
+            (F.max("position") + 1).alias("earlier"), F.max("kept.doc_id").alias("last_id")
         )
         new = materialize(skew_join(_numbered_leaves(docs, kept), ends, ["tree"], "left"))
         misplaced = new.where("earlier > 0 AND (kept.doc_id IS NULL OR kept.doc_id <= last_id)")
         if not misplaced.isEmpty():
             raise ValueError("Appended documents need greater ids than their language has so far")
 
-        earlier = F.zeroifnull("earlier")
-        grown = new.groupBy("tree").agg(F.max(F.col("size") + earlier).alias("new_size"))
-        shifted = new.withColumn("position", F.col("position") + earlier).drop("earlier", "last_id")
-        leaves = materialize(
-            skew_join(self.leaves.unionByName(shifted), grown, ["tree"], "left")
-            .withColumn("size", F.coalesce("new_size", "size"))
-            .drop("new_size")
-        )
-        return replace(self, leaves=leaves, blocks=materialize(self._blocks_of(leaves)))
+        shifted = new.withColumn("position", F.col("position") + F.zeroifnull("earlier"))
+        added = shifted.select(tail.columns)
+        recent = tail.unionByName(added)
+        closed = skew_join(self.blocks, _last_nodes(self.blocks), ["tree", "position"], "anti")
+        blocks = materialize(closed.unionByName(_block_roots(recent, self.shape)))
+        unsaved = self.unsaved.unionByName(added)
+        return replace(self, unsaved=unsaved, blocks=blocks, tail=_tail(recent, blocks, self.shape))
 
     def root(self) -> str | None:
         """The digest of the whole corpus; None if it is empty."""
@@ -228,15 +250,6 @@ class Manifest:
         subroots = within[-1].selectExpr("0 AS tree", "tree AS kept", "digest")
         return within, _ascend(materialize(_numbered(subroots, ["kept"])), self.shape)
 
-    def _blocks_of(self, leaves: DataFrame) -> DataFrame:
-        """The block roots of leaves that continue this manifest's, with its full blocks reused."""
-        full = self.blocks.where(F.col("nodes") == self.shape.block_size)
-        sizes = leaves.groupBy("tree").agg(_blocks(F.max("size"), self.shape).alias("size"))
-        reused = skew_join(full.drop("size"), sizes, ["tree"], "inner")
-        known = full.selectExpr("tree", "position AS block")
-        open_leaves = skew_join(_with_block(leaves, self.shape), known, ["tree", "block"], "anti")
-        return reused.unionByName(_block_roots(open_leaves, self.shape))
-
 
 def _numbered_leaves(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
     # The language is wrapped in an array, which is equal in joins even if it holds null.
@@ -249,13 +262,18 @@ def _numbered_leaves(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def _numbered(nodes: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add each node's `position` in its tree, and the `size` of its tier."""
-    counted = SlicedWindow(["tree"], order).accumulate(nodes, place=F.lit(1))
-    return counted.selectExpr(*nodes.columns, "place - 1 AS position", "all_place AS size")
+    """Add each node's `position` in its tree."""
+    counted = SlicedWindow(["tree"], order).number(nodes, "place")
+    return counted.selectExpr(*nodes.columns, "place - 1 AS position")
+
+
+def _last_nodes(tier: DataFrame) -> DataFrame:
+    return tier.groupBy("tree").agg(F.max("position").alias("position"))
 
 
-def _blocks(nodes: Column, shape: TreeShape) -> Column:
-    return F.ceil(nodes / shape.block_size)
+def _tail(leaves: DataFrame, blocks: DataFrame, shape: TreeShape) -> DataFrame:
+    last = _last_nodes(blocks).withColumnRenamed("position", "block")
+    return skew_join(_with_block(leaves, shape), last, ["tree", "block"], "semi").drop("block")
 
 
 def _with_block(tier: DataFrame, shape: TreeShape) -> DataFrame:
@@ -269,24 +287,20 @@ def _by_block(rows: DataFrame) -> GroupedData:
 
 
 def _block_roots(tier: DataFrame, shape: TreeShape) -> DataFrame:
-    """The next tier: one node per block, with the number of `nodes` that it sums up."""
+    """The next tier: one node per block."""
 
     def close_block(block: pa.Table) -> pa.Table:
-        digests = block.sort_by("position")["digest"].to_pylist()
-        root, _ = shape.append_block(digests, block["size"][0].as_py())
-        head = block.select(["tree", "block", "size"]).slice(0, 1)
-        return head.append_column("digest", [[root]]).append_column("nodes", [[len(block)]])
+        root, _ = shape.append_block(block.sort_by("position"))
+        return block.select(["tree", "block"]).slice(0, 1).append_column("digest", [[root]])
 
-    nodes = _with_block(tier, shape).select("tree", "block", "size", "digest", "position")
-    schema = nodes.withColumnRenamed("position", "nodes").schema
-    roots = nodes.groupBy("tree", "block").applyInArrow(close_block, schema)
-    sized = roots.withColumn("size", _blocks(F.col("size"), shape))
-    return sized.withColumnRenamed("block", "position")
+    nodes = _with_block(tier, shape).select("tree", "block", "digest", "position")
+    roots = nodes.groupBy("tree", "block").applyInArrow(close_block, nodes.drop("position").schema)
+    return roots.withColumnRenamed("block", "position")
 
 
 def _ascend(tier: DataFrame, shape: TreeShape) -> list[DataFrame]:
     """A tier and all above it, up to the first in which every tree has one node."""
-    if tier.where("size > 1").isEmpty():
+    if tier.where("position > 0").isEmpty():
         return [tier]
     return [tier, *_ascend(materialize(_block_roots(tier, shape)), shape)]
 
@@ -297,7 +311,7 @@ def _descend(tiers: Sequence[DataFrame], above: DataFrame, shape: TreeShape) ->
     def extend(block: pa.Table, root: pa.Table) -> pa.Table:
         block, partial = block.sort_by("position"), []
         if len(block):
-            _, partial = shape.append_block(block["digest"].to_pylist(), block["size"][0].as_py())
+            _, partial = shape.append_block(block)
         rest = [tuple(step.values()) for step in root["witness"][0].as_py()]
         witnesses = pa.array([steps + rest for steps in partial], pa.list_(_STEP))
         subroots = pa.repeat(root["subroot"][0], len(block))

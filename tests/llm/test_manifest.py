@@ -1,5 +1,6 @@
 import hashlib
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,6 +93,20 @@ def test_a_later_run_appends_to_a_saved_manifest_and_proves_chosen_documents(spa
     assert_same_rows([(*row[:4], list(map(tuple, row.witness))) for row in proofs], expected)
 
 
+def test_appends_neither_read_nor_write_the_saved_leaves_again(spark, tmp_path):
+    rows, path = [(-9, "web", None, 1, "a"), *corpus({"en": 30})], str(tmp_path / "manifest")
+    Manifest.of(frame(spark, TYPES, rows[:10]), shape=TreeShape(3, 2)).save(path)
+    loaded = Manifest.load(spark, path)
+    blind = replace(loaded, folders=(f"{path}/absent",)).append(frame(spark, TYPES, rows[10:11]))
+    replace(blind.append(frame(spark, TYPES, rows[11:])), folders=loaded.folders).save(path)
+    assert [spark.read.parquet(f"{path}/v00000{n}/leaves").count() for n in (1, 2)] == [10, 21]
+
+    Manifest.load(spark, path).save(str(tmp_path / "copy"))
+    copy = Manifest.load(spark, str(tmp_path / "copy"))
+    assert copy.folders == (f"{tmp_path}/copy/v000001",)
+    assert_same_rows(listed(copy), brute_force(rows, 3))
+
+
 def test_differences_name_lost_altered_and_added_rows(spark):
     rows = [*corpus({"en": 6}), *[(None, None, None, None, None)] * 2]
     # Damage that is made up for the test.
