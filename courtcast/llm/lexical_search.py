@@ -8,6 +8,7 @@ Terms are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower
 BM25 in whole numbers, so they do not depend on the order in which anything is added.
 """
 
+import functools
 import heapq
 import math
 from collections.abc import Iterator
@@ -28,8 +29,15 @@ from courtcast.sources.scratch import materialize
 ITEM_BYTES_PER_PASS = 16 << 20
 
 _CELLS_AT_ONCE = 1 << 18
+_LEAST_DOCS_AT_ONCE = 32
 _BYTES_PER_HEAP_ENTRY = 16
 
+# A term is worth under 2**36 in a document. With at most 2**9 common terms of under 2**8 repeats,
+# their sums stay below 2**53, where doubles are exact.
+_MOST_COMMON_TERMS = 1 << 9
+_MOST_COMMON_CELLS = 1 << 23
+_COMMON_SHARE = 1 / 64
+
 
 @dataclass(frozen=True)
 class Bm25:
@@ -82,13 +90,17 @@ def search(
 class ItemIndex:
     """Term `t` of the `vocabulary` has the postings `bounds[t]` to `bounds[t + 1]`.
 
-    A posting is a place in `item_ids`, and how often that item repeats the term.
+    A posting is a place in `item_ids`, and how often that item repeats the term. Walking those of
+    the commonest terms would be most of the work. So they stand in row `rows[t]` of the matrix
+    `common` instead, with a column per item, and one product applies them. Other terms have row -1.
     """
 
     vocabulary: pa.Array
     bounds: np.ndarray
     items: np.ndarray
     repeats: np.ndarray
+    rows: np.ndarray
+    common: np.ndarray
     item_ids: pa.Array
 
     @classmethod
@@ -99,14 +111,21 @@ class ItemIndex:
         ids = items["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
         owners = np.repeat(ids.indices.to_numpy(), words.counts)
         term_nos, item_nos, repeats = _pair_counts(terms.indices.to_numpy(), owners)
-        bounds = offsets(np.bincount(term_nos))
-        return cls(terms.dictionary, bounds, item_nos, repeats, ids.dictionary)
+        rows = _common_rows(np.bincount(term_nos), len(ids.dictionary))
+        common = np.zeros((np.count_nonzero(rows >= 0), len(ids.dictionary)), np.uint8)
+        listed = (rows[term_nos] < 0) | (repeats > np.iinfo(np.uint8).max)
+        common[rows[term_nos[~listed]], item_nos[~listed]] = repeats[~listed]
+        bounds = offsets(np.bincount(term_nos[listed], minlength=len(rows)))
+        postings = bounds, item_nos[listed], repeats[listed]
+        return cls(terms.dictionary, *postings, rows, common, ids.dictionary)
 
     def scores(
         self, docs: np.ndarray, terms: np.ndarray, worths: np.ndarray, doc_count: int
     ) -> np.ndarray:
-        """A row of item scores per document, from what each of its terms is worth in it."""
-        scores = np.zeros((doc_count, len(self.item_ids)), np.int64)
+        """A row of item scores per document, from what each distinct term is worth in it."""
+        held, rows = np.zeros((doc_count, len(self.common))), self.rows[terms]
+        held[docs[rows >= 0], rows[rows >= 0]] = worths[rows >= 0]
+        scores = (held @ self._common_doubles).astype(np.int64)
         starts, stops = self.bounds[terms], self.bounds[terms + 1]
         batch_nos = np.cumsum(stops - starts) // _CELLS_AT_ONCE
         for some in np.split(np.arange(len(terms)), np.flatnonzero(np.diff(batch_nos)) + 1):
@@ -115,6 +134,10 @@ class ItemIndex:
             np.add.at(scores.ravel(), cells, worths[some][owners] * self.repeats[postings])
         return scores
 
+    @functools.cached_property
+    def _common_doubles(self) -> np.ndarray:
+        return self.common.astype(np.float64)
+
 
 class ItemHeaps:
     """For each item, the best documents so far, in a heap with the worst of them on top."""
@@ -159,7 +182,7 @@ def _heaps(docs: DataFrame, items: DataFrame, count: int, scoring: Bm25) -> Data
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, weights = ItemIndex(**shared.value[0]), shared.value[1]
         heaps = ItemHeaps(len(index.item_ids), count)
-        step = _CELLS_AT_ONCE // (len(index.item_ids) + 1) + 1
+        step = max(_LEAST_DOCS_AT_ONCE, _CELLS_AT_ONCE // max(*index.common.shape, 1))
         for block in (b.slice(first, step) for b in batches for first in range(0, len(b), step)):
             rows = np.repeat(np.arange(len(block)), block["terms"].value_lengths())
             terms, repeats = (block[name].flatten().to_numpy() for name in ("terms", "counts"))
@@ -194,6 +217,13 @@ def _term_counts(docs: DataFrame, vocabulary: pa.Array) -> DataFrame:
     return texts.mapInArrow(count_terms, columns)
 
 
+def _common_rows(holders: np.ndarray, items: int) -> np.ndarray:
+    """Number the terms that most items hold, as far as there is room, and give all others -1."""
+    room = min(_MOST_COMMON_TERMS, _MOST_COMMON_CELLS // max(items, 1))
+    ranks = np.argsort(-holders, kind="stable").argsort()
+    return np.where((ranks < room) & (holders >= _COMMON_SHARE * items), ranks, -1)
+
+
 def _pair_counts(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct pairs of numbers below 2**31 in ascending order, and how often each occurs."""
     packed, counts = np.unique(first.astype(np.int64) << 32 | second, return_counts=True)

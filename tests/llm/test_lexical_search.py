@@ -4,10 +4,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from courtcast.llm.lexical_search import Bm25, ItemHeaps, search
-from tests.llm.corpus import ODD_TEXTS, documents, lower_ascii, with_clashing_columns
+from courtcast.llm.lexical_search import Bm25, ItemHeaps, ItemIndex, search
+from tests.llm.corpus import ODD_TEXTS, documents, lower_ascii, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame
 
 
@@ -54,6 +55,27 @@ def test_rankings_match_brute_force(spark, bytes_per_pass):
     assert_same_rows(found.collect(), brute_force(rows, asked, 7))
 
 
+def test_common_and_listed_postings_add_up_exactly_at_the_greatest_worths():
+    draw = np.random.default_rng(0)
+    repeats = draw.choice([0, 1, 255, 256, 900], (3, 700), p=[0.02, 0.02, 0.8, 0.06, 0.1])
+    texts = [b"".join(b"%d " % term * count for term, count in enumerate(row)) for row in repeats]
+    index = ItemIndex.of(pa.table({"item_id": [0, 1, 2], "text": texts}))
+    assert len(index.common) == 512 and index.repeats.min() == 1 and index.repeats.max() == 900
+
+    greatest = Bm25().weights(np.array([0]), 2**63)[0] * 10**6
+    worths = greatest - draw.integers(1000, size=(4, len(index.vocabulary)))
+    expected = worths @ repeats[:, list(map(int, index.vocabulary.to_pylist()))].T
+    assert greatest < 2**36 and expected.max() > 2**53
+    assert (index.scores(*np.nonzero(worths), worths.ravel(), 4) == expected).all()
+
+
+def test_many_items_with_common_and_rare_terms_match_brute_force(spark):
+    rows = [(doc_id, prose(doc_id, 60)) for doc_id in range(80)]
+    asked = [*((number, prose(number, 9)) for number in range(150)), (150, "of " + "the " * 300)]
+    found = search(documents(spark, rows).repartition(3), items(spark, asked), 3)
+    assert_same_rows(found.collect(), brute_force(rows, asked, 3))
+
+
 def test_heaps_keep_the_best_of_all_blocks_with_ties_to_the_smaller_id():
     draw = np.random.default_rng(0)
     ids, scores, heaps = draw.permutation(300), draw.integers(4, size=(300, 6)), ItemHeaps(6, 5)
