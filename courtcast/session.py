@@ -1,7 +1,5 @@
 """Spark sessions with the settings that the jobs are designed for."""
 
-import sys
-
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -37,8 +35,6 @@ def local_session(cores: int, memory: str = "6g") -> SparkSession:
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
-        # Short Python tasks end sooner this way. A cluster's folders may be too long for a socket.
-        "spark.python.unix.domain.socket.enabled": str(sys.platform == "linux").lower(),
     }
     return SparkSession.builder.config(map=SETTINGS | sizing).getOrCreate()
 
