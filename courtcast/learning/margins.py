@@ -35,6 +35,6 @@ def predict_margins(
     )
     train, scored = (
         rows.withColumn(VECTOR, array_to_vector(F.col(VECTOR)))
-        for rows in (training_set(sampled, features), with_vector(sampled, features))
+        for rows in (training_set(sampled, features, precise=True), with_vector(sampled, features))
     )
     return learner.fit(train).transform(scored).drop(VECTOR)

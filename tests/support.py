@@ -2,7 +2,7 @@
 
 import csv
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -175,3 +175,17 @@ def stop_before_commit(root: Path | str) -> Iterator[None]:
         pytest.raises(Exception, match="stopped before the commit"),
     ):
         yield
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> tuple[object, int]:
+    """What an action returns, and how many bytes its shuffles write."""
+    context = spark._jsc.sc()
+
+    def written() -> int:
+        # The totals are refreshed when a stage ends.
+        spark.range(0, 1, 1, 1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = written()
+    return action(), written() - before
