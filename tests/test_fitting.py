@@ -11,7 +11,11 @@ from courtcast.learning.learners import BoostedTrees, RandomForest
 from courtcast.learning.search import SearchSpace, search
 from courtcast.learning.stacking import fit_stack, out_of_fold_scores
 from courtcast.learning.store import describe_trees, read_trees, tree_tables
-from courtcast.learning.tree_model import with_probability, with_staged_probabilities
+from courtcast.learning.tree_model import (
+    with_probabilities,
+    with_probability,
+    with_staged_probabilities,
+)
 from courtcast.learning.trees import leaf_count, tree_values
 from courtcast.learning.trials import fit_trials
 from courtcast.sources.scratch import checkpoint
@@ -202,3 +206,13 @@ def test_a_forest_counts_right_when_one_bin_holds_very_many_games(spark):
     )
     model = fit_model(games, RandomForest(1, 1))
     assert totals(model, np.float32([[0], [1]])) == pytest.approx([0.5, 0.25], abs=0.01)
+
+
+def test_several_models_score_together_as_they_do_alone(train):
+    small = fit_trials(train, [Fit(BoostedTrees(2, 2)), Fit(RandomForest(2, 3))])
+    large = fit_model(train, RandomForest(1), limits=GrowthLimits(driver_bytes=0))
+    (whole,) = fit_trials(train, [Fit(RandomForest(1))])
+    for models, plain in ((small, small), ([large, small[0]], [whole, small[0]])):
+        scored = with_probabilities(train, models, "probs").orderBy("game_no").collect()
+        alone = [model.learner.probability(totals(model), len(model.trees)) for model in plain]
+        assert [row.probs for row in scored] == np.column_stack(alone).tolist()
