@@ -16,16 +16,21 @@ from courtcast.operators.forecasters import (
     issue_period,
 )
 from courtcast.operators.games import side_rows
+from courtcast.operators.joins import skew_join
 from courtcast.operators.metrics import mean_scores
 from courtcast.schemas import LABEL, PROB
-from courtcast.sources.scratch import cached
+from courtcast.sources.filesystem import entry_names, exists, move
+from courtcast.sources.scratch import cached, materialize, scratch_scope
 from courtcast.sources.tables import Table
+from courtcast.sources.versions import current, publishing
+from courtcast.streaming.box_scores import BUCKETS
+from courtcast.streaming.history import History
 from courtcast.streaming.repeats import first_arrivals
 from courtcast.streaming.triggers import start
 
-GAME_SALTS = 8
-
 _WEEK = ("forecaster", "week_start")
+_FORECAST = ("forecast_id", "forecaster", "game_id", PROB)
+_RESULT = ("game_id", "home_score", "away_score")
 
 
 def monitor_forecasters(
@@ -50,28 +55,47 @@ def monitor_forecasters(
     return start(writer.foreachBatch(store_weeks), output, interval)
 
 
-def settled_forecasts(
-    forecasts: DataFrame, box_scores: DataFrame, salts: int = GAME_SALTS
-) -> DataFrame:
-    """Each open forecast with every distinct result of its game. Works on streams and tables.
+def settled_forecasts(forecasts: DataFrame, box_scores: DataFrame) -> DataFrame:
+    """Each open forecast with every distinct result of its game."""
+    return _settled(_open_forecasts(forecasts).distinct(), _results(box_scores).distinct())
+
 
-    Streams have no adaptive execution, so the forecasts of a much-followed game are spread over
-    `salts` join keys, and each result is offered to all of them. Keep it fixed for a checkpoint.
+def settle_forecasts(
+    forecasts: DataFrame,
+    box_scores: DataFrame,
+    output: str,
+    interval: str | None = None,
+    buckets: int = BUCKETS,
+) -> StreamingQuery:
+    """Append open forecasts to the Parquet folder `<output>/settled` as their results arrive.
+
+    A streaming join would keep every result in the executors' state for good. Here the state is the
+    tables `forecasts` and `results`, which hold each distinct row once. A batch reads only the
+    `buckets` that it touches; keep their number for an output.
     """
-    unsettled = first_arrivals(
-        forecasts.where(~is_settled() & F.col("game_id").isNotNull()).select(
-            "forecast_id", "forecaster", "game_id", PROB
-        )
-    )
-    results = first_arrivals(
-        side_rows(box_scores, ["home"])
-        .selectExpr("game_id", "team_score AS home_score", "opponent_team_score AS away_score")
-        .dropna()
-    )
-    waiting = unsettled.withColumn("salt", F.pmod(F.hash("forecast_id"), F.lit(salts)))
-    offered = results.withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    if exists(forecasts.sparkSession, f"{output}/settled/_spark_metadata"):
+        raise ValueError(f"{output} keeps its state in a streaming join; choose a new output")
+
+    def settle_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            _settle_batch(materialize(batch.distinct()), batch_id, output, buckets)
+
+    both = _open_forecasts(forecasts).unionByName(_results(box_scores), allowMissingColumns=True)
+    return start(both.writeStream.foreachBatch(settle_batch), output, interval)
+
+
+def _open_forecasts(forecasts: DataFrame) -> DataFrame:
+    return forecasts.where(~is_settled() & F.col("game_id").isNotNull()).select(*_FORECAST)
+
+
+def _results(box_scores: DataFrame) -> DataFrame:
+    scores = side_rows(box_scores, ["home"]).select("game_id", "team_score", "opponent_team_score")
+    return scores.toDF(*_RESULT).dropna()
+
+
+def _settled(forecasts: DataFrame, results: DataFrame) -> DataFrame:
     error = F.when(is_probability(), squared_error(F.col(PROB), home_won()))
-    return waiting.join(offered, ["game_id", "salt"]).select(
+    return skew_join(forecasts, results, ["game_id"], "inner").select(
         "forecast_id",
         "home_score",
         "away_score",
@@ -81,13 +105,34 @@ def settled_forecasts(
     )
 
 
-def settle_forecasts(
-    forecasts: DataFrame,
-    box_scores: DataFrame,
-    output: str,
-    interval: str | None = None,
-    salts: int = GAME_SALTS,
-) -> StreamingQuery:
-    """Append open forecasts to the Parquet folder `<output>/settled` as their results arrive."""
-    writer = settled_forecasts(forecasts, box_scores, salts).writeStream.format("parquet")
-    return start(writer.option("path", f"{output}/settled"), output, interval)
+def _settle_batch(arrived: DataFrame, batch_id: int, output: str, buckets: int) -> None:
+    """New forecasts meet all results of their games, and earlier forecasts only the new results."""
+
+    def earlier_and_new(name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        history = History.at(rows.sparkSession, f"{output}/{name}", "game_id", buckets)
+        earlier = rows.limit(0)
+        if history.table.exists():
+            stored = history.matching(arrived.select("game_id"))
+            earlier = materialize(stored.where(F.col("batch") < batch_id).select(rows.columns))
+            rows = materialize(rows.exceptAll(earlier))
+        history.append(rows.withColumn("batch", F.lit(batch_id)), batch_id)
+        return earlier, rows
+
+    is_result = F.col("home_score").isNotNull()
+    waiting, issued = earlier_and_new("forecasts", arrived.where(~is_result).select(*_FORECAST))
+    known, reported = earlier_and_new("results", arrived.where(is_result).select(*_RESULT))
+    settled = _settled(issued, known.union(reported)).union(_settled(waiting, reported))
+    _append_files(settled, batch_id, output)
+
+
+def _append_files(settled: DataFrame, batch_id: int, output: str) -> None:
+    """Commit a batch's files aside and then move them over, so a replay moves only what is left."""
+    spark, staging = settled.sparkSession, f"{output}/staging"
+    staged = current(spark, staging)
+    if staged is None or staged.notes["batch"] < batch_id:
+        with publishing(spark, staging, batch=batch_id) as folder:
+            settled.write.parquet(f"{folder}/rows")
+    folder = f"{current(spark, staging).path}/rows"
+    for name in list(entry_names(spark, folder)):
+        if name.endswith(".parquet"):
+            move(spark, f"{folder}/{name}", f"{output}/settled/{name}")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -151,3 +152,36 @@ def test_settlement(spark, odd_dir, output, run_in_pieces):
     run_in_pieces(settle_forecasts, "outside_forecasts", "team_games")
     settled = spark.read.parquet(f"{output}/settled")
     assert_matches(settled, odd_dir, streams.STREAM_SETTLE_FORECASTS_SQL)
+
+
+@pytest.mark.parametrize("stop_at", ["results", "staging", "move"])
+def test_settlement_resumes_without_state_on_executors(spark, tmp_path, output, stop_at):
+    tables = {"outside_forecasts": schemas.FORECASTS, "team_games": schemas.BOX_SCORES}
+
+    def send(calls, results):
+        forecasts = [{"forecast_id": n, "game_id": g, "home_win_prob": 0.75} for n, g in calls]
+        for (name, types), rows in zip(tables.items(), (forecasts, results), strict=True):
+            deliver(arrow_table(types, rows), tmp_path / name)
+
+    def catch_up():
+        sources = (stream_parquet(spark, str(tmp_path / name), name) for name in tables)
+        settle_forecasts(*sources, str(output)).awaitTermination()
+
+    first, late = game("g", "a", "b", 2, 1), game("h", "a", "b", 5, 1)
+    send([(1, "g"), (2, "h")], first)
+    catch_up()
+    send([(1, "g"), (3, "g"), (3, "g")], first + game("g", "a", "b", 0, 1) + late)
+    if stop_at == "move":
+        stop = mock.patch("courtcast.streaming.forecasts.move", side_effect=OSError("stopped"))
+        with stop, pytest.raises(Exception, match="stopped"):
+            catch_up()
+    else:
+        with stop_before_commit(output / stop_at):
+            catch_up()
+    catch_up()
+    settled = spark.read.parquet(f"{output}/settled")
+    assert_same_rows(
+        settled.select("forecast_id", "home_score", "squared_error").collect(),
+        [(1, 2, 0.0625), (1, 0, 0.5625), (2, 5, 0.0625), (3, 2, 0.0625), (3, 0, 0.5625)],
+    )
+    assert not (output / "checkpoint" / "state").exists()
