@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtcast.functions.numbers import copies_of, flag
+from courtcast.functions.numbers import copies_of
 from courtcast.operators.features import FeatureSet
 from courtcast.operators.joins import union_all
-from courtcast.operators.ordering import SlicedWindow
+from courtcast.operators.tallies import running_counts
 
 _SETS = ("train", "matchup")
 _DECIMALS = 9
@@ -24,18 +24,12 @@ def feature_drift(
     values in both tables. `stability_index` is the population stability index over the train
     deciles and a bin of nulls. From about 0.25 on, it is usually read as a major shift.
     """
-    values = F.posexplode(F.array(*(F.round(name, _DECIMALS) for name in features.names)))
     marked = union_all(
-        df.select(F.lit(name), copies_of(df), values).toDF("set", "copies", "slot", "value")
+        df.select(F.lit(name).alias("set"), copies_of(df).alias("copies"), *features.names)
         for name, df in zip(_SETS, (train, matchups), strict=True)
     )
-    counts = marked.groupBy("slot", "value").agg(
-        *(F.sum(flag(F.col("set") == name) * F.col("copies")).alias(name) for name in _SETS)
-    )
-    known = F.col("value").isNotNull()
-    running = SlicedWindow(["slot"], ["value"]).accumulate(
-        counts, **{f"{name}_so_far": F.when(known, F.col(name)).otherwise(0) for name in _SETS}
-    )
+    values = F.transform(F.array(*features.names), lambda value: F.round(value, _DECIMALS))
+    running = running_counts(marked, values, F.col("set") == _SETS[1], _SETS)
     measured = _measure(_binned(running))
     named = F.posexplode(F.lit(features.names)).alias("slot", "feature")
     every = train.sparkSession.range(1).select(named).join(measured, "slot", "left")

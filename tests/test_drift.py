@@ -6,7 +6,7 @@ import pytest
 from courtcast.operators.drift import feature_drift
 from courtcast.operators.features import FeatureSet
 from courtcast.queries import features
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, shuffled_bytes
 
 
 def brute_force(train, matchup):
@@ -51,3 +51,12 @@ def test_drift_of_tables_without_rows_or_values(spark, train_rows, matchup_rows)
     train = frame(spark, types, [{"home_rest_days": 1.0, "home_team_sos": 0.5}] * train_rows)
     matchups = frame(spark, types, [{"home_rest_days": 2.0, "away_team_sos": 0.5}] * matchup_rows)
     assert_matches_brute_force(feature_drift(train, matchups, few), train, matchups, few.names)
+
+
+def test_drift_shuffles_each_value_once(spark):
+    few = FeatureSet(stats=())
+    made_up = [f"rand({seed}) AS {name}" for seed, name in enumerate(few.names)]
+    table = spark.range(0, 5000, 1, 1).selectExpr(*made_up)
+    drift, size = shuffled_bytes(spark, lambda: feature_drift(table, table, few).collect())
+    assert {row.ks_distance for row in drift} == {0.0}
+    assert size < 2 * 10 * 5000 * len(few.names)
