@@ -4,10 +4,14 @@ Rows are first summed per team and day, so every window here is bounded by the c
 many rows one team has.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from courtcast.functions.numbers import finite
+from courtcast.functions.records import in_blocks
 from courtcast.operators.games import (
     dated_rows,
     from_both_sides,
@@ -24,10 +28,14 @@ from courtcast.operators.profiles import (
     totals_to_averages,
     with_schedule_strength,
 )
+from courtcast.schemas import STATS
 from courtcast.sources.scratch import materialize
 
 FORM_DAYS = 28
 
+_DAY = ("team", "season", "game_date")
+_BLOCK_ROWS = 100_000
+
 
 def dated_team_rows(box_scores: DataFrame) -> DataFrame:
     """The box scores that have a team and a valid date, with their `season`."""
@@ -59,21 +67,48 @@ def pregame_profiles(box_scores: DataFrame) -> DataFrame:
     dated = dated_team_rows(box_scores)
     before = season_days().rowsBetween(Window.unboundedPreceding, -1)
     so_far = season_days().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = team_totals(dated, ["season", "game_date"]).select(
+        *_DAY,
+        (F.sum("wins").over(so_far) / F.sum("games").over(so_far)).alias("rate_after"),
+        F.lead("game_date").over(season_days()).alias("next_day"),
+    )
+    changes = _schedule_changes(dated, days).where(F.col("game_date").isNotNull())
+    # Totals are wide. One shuffle serves their daily sums, the changes and the running sums.
     earlier_totals = (
-        team_totals(dated, ["season", "game_date"])
-        .withColumn("rate_after", F.sum("wins").over(so_far) / F.sum("games").over(so_far))
-        .withColumn("next_day", F.lead("game_date").over(season_days()))
-        .withColumns({name: F.sum(name).over(before) for name in TOTALS})
+        _block_totals(dated)
+        .unionByName(changes, allowMissingColumns=True)
+        .repartition("team", "season")
+        .groupBy(*_DAY)
+        .agg(*(F.sum(name).alias(name) for name in (*TOTALS, "rates", "opponents")))
+        .select(
+            *_DAY,
+            (F.sum("rates").over(so_far) / F.sum("opponents").over(so_far)).alias("team_sos"),
+            *(F.sum(name).over(before).alias(name) for name in TOTALS),
+        )
     )
-    days = materialize(totals_to_averages(earlier_totals))
-    strength = F.sum("rates").over(so_far) / F.sum("opponents").over(so_far)
-    return (
-        skew_join(days, _schedule_changes(dated, days), ["team", "season", "game_date"], "left")
-        .withColumn("team_sos", strength)
-        .select("team", "game_date", F.zeroifnull("games").alias("prior_games"), *PROFILE)
+    return totals_to_averages(earlier_totals).select(
+        "team", "game_date", F.zeroifnull("games").alias("prior_games"), *PROFILE
     )
 
 
+def _block_totals(dated: DataFrame) -> DataFrame:
+    """The `TOTALS` of each team and day within blocks of rows, which thins out a hot team."""
+    amounts = {"games": F.lit(1).cast("long"), "wins": won().cast("long")}
+    for stat in STATS:
+        amounts[f"sum_{stat}"] = F.col(stat).cast("double")
+        amounts[f"known_{stat}"] = F.col(stat).isNotNull().cast("long")
+    rows = dated.select(*_DAY, *(amounts[name].alias(name) for name in TOTALS))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches, _BLOCK_ROWS):
+            groups = pa.table(block).group_by(list(_DAY), use_threads=False)
+            sums = groups.aggregate([(name, "sum") for name in TOTALS])
+            sums = sums.select([*_DAY, *(f"{name}_sum" for name in TOTALS)])
+            yield from sums.rename_columns(block.schema.names).to_batches()
+
+    return rows.mapInArrow(add_up, rows.schema.toNullable())
+
+
 def _schedule_changes(dated: DataFrame, days: DataFrame) -> DataFrame:
     """How a team's number of past `opponents` and their summed `rates` moved since its last day.
 
@@ -81,9 +116,8 @@ def _schedule_changes(dated: DataFrame, days: DataFrame) -> DataFrame:
     opponent adds the step that its rate takes. Every such change is booked on the team's own next
     game day, which a day-by-day calendar of its season tells.
     """
-    timelines = days.groupBy("team", "season").agg(
-        F.sort_array(F.collect_list(F.struct("game_date", "next_day", "rate_after"))).alias("days")
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("game_date", "next_day", "rate_after")))
+    timelines = materialize(days.groupBy("team", "season").agg(in_order.alias("days")))
     opponents = timelines.selectExpr(
         "team AS opponent", "season", "days.game_date AS dates", "days.rate_after AS rates"
     )
