@@ -17,7 +17,8 @@ from courtcast.sources.scratch import materialize
 def pregame_games(box_scores: DataFrame, counted: bool = False) -> DataFrame:
     """The labelled games with valid dates, with each side's profile as of the eve of its row."""
     games = labelled_games(dated_rows(box_scores), ["game_date"], counted)
-    return attach_profiles(games, materialize(pregame_profiles(box_scores)), by=["game_date"])
+    # Left unstored, the profiles are shuffled with only the columns that the caller goes on to use.
+    return attach_profiles(games, pregame_profiles(box_scores), by=["game_date"])
 
 
 def leakage_report(box_scores: DataFrame, scorer: Scorer) -> DataFrame:
