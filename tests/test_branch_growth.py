@@ -5,7 +5,7 @@ from unittest import mock
 import numpy as np
 import pytest
 
-from courtcast.learning import fitting, levels, trees
+from courtcast.learning import branch_growth, fitting, levels, trees
 from courtcast.learning.binning import Fit
 from courtcast.learning.branch_growth import grow_together
 from courtcast.learning.learners import BoostedTrees, RandomForest
@@ -34,7 +34,7 @@ def both_ways(learner, distinct_bins):
     "learner", [RandomForest(), RandomForest(1, 9, "log2", 0.0), RandomForest(1, None, "all")]
 )
 def test_branches_grow_together_as_they_do_alone(learner, distinct_bins, monkeypatch):
-    monkeypatch.setattr("courtcast.learning.branch_growth._CELLS_IN_CACHE", 4096)
+    monkeypatch.setattr(branch_growth, "_CELLS_IN_CACHE", 4096)
     together, alone = both_ways(learner, distinct_bins)
     assert [branch.tolist() for branch in together()] == [branch.tolist() for branch in alone()]
 
@@ -50,6 +50,15 @@ def test_bins_without_games_are_not_tried():
     assert together < alone / 2
 
 
+def test_with_all_features_only_the_lighter_sibling_is_counted():
+    together, _ = both_ways(RandomForest(1, 5, "all"), trees.BINS)
+    count = branch_growth.sums_by_pairs
+    with mock.patch.object(branch_growth, "sums_by_pairs", side_effect=count) as spy:
+        together()
+    top, *below = (len(call.args[1]) for call in spy.call_args_list)
+    assert top == sum(SIZES) and below and max(below) < top / 2
+
+
 def test_spare_cores_take_other_boosted_fits_and_change_no_tree(spark, monkeypatch):
     drawn = spark.range(0, 16_000, 1, 1).selectExpr(
         "id AS game_no", "array(rand(1), rand(2), rand(3)) AS features"

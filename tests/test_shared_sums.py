@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from courtcast.learning import levels, trees
+from courtcast.learning import levels, shared_sums, trees
 from courtcast.learning.binning import Partition, packed_rows, quantile_cuts
 from courtcast.learning.learners import BoostedTrees, RandomForest
 from courtcast.learning.shared_sums import BoostedSums, ForestSums
@@ -64,6 +64,15 @@ def test_roots_that_are_alike_are_summed_once(partition, learner, kind, step, sw
     assert summed.call_count == sweeps
 
 
+def test_forests_that_try_all_features_count_two_at_a_time(partition, monkeypatch):
+    expected = grown(partition, RandomForest(3, 4, "all"), 4)
+    monkeypatch.setattr(shared_sums, "_GAMES_WORTH_PAIRING", 100)
+    count = shared_sums.sums_by_pairs
+    with mock.patch.object(shared_sums, "sums_by_pairs", side_effect=count) as counted:
+        assert grown(partition, RandomForest(3, 4, "all"), 4) == expected
+    assert counted.call_count > 3
+
+
 def test_sorted_runs_leave_the_cuts_as_they_are(spark):
     games = spark.range(0, 70_000, 1, 1).selectExpr("array(rand(1), double(id % 5)) AS features")
     shares = [edge / trees.BINS for edge in range(1, trees.BINS)]
