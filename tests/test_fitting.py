@@ -216,3 +216,17 @@ def test_several_models_score_together_as_they_do_alone(train):
         scored = with_probabilities(train, models, "probs").orderBy("game_no").collect()
         alone = [model.learner.probability(totals(model), len(model.trees)) for model in plain]
         assert [row.probs for row in scored] == np.column_stack(alone).tolist()
+
+
+def test_passes_read_a_row_per_batch_and_not_per_game(train, monkeypatch):
+    rows = []
+
+    def record(games, ensembles):
+        rows.append(games.count())
+        return levels.partial_sums(games, ensembles)
+
+    monkeypatch.setattr(fitting, "partial_sums", record)
+    monkeypatch.setattr(fitting, "_PASSES_BETWEEN_CHECKPOINTS", 1)
+    model = fit_model(train, BoostedTrees(2, 1))
+    (expected,) = fit_trials(train, [Fit(BoostedTrees(2, 1))])
+    assert rows == [2, 2] and (totals(model) == totals(expected)).all()
