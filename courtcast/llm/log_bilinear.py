@@ -26,6 +26,8 @@ _PLACES_PER_PRODUCT = 32
 _PRODUCTS_IN_CACHE = 4
 _CACHE_LINE_BYTES = 64
 _SAFE_EXPONENT = 40
+_MOST_FACTORS = 1 << 23
+_FACTORS_IN_CACHE = 32_768
 
 
 @dataclass(frozen=True)
@@ -67,9 +69,13 @@ class LogBilinear:
         biases = offsets + np.log(self.unigram)
         # What each unit adds to the prediction from each position, the nearest last.
         additions = vectors @ matrices.reshape(self.context, self.dimensions, self.dimensions)
-        result = biases[padded[places]]
-        for start in range(0, len(places), _PLACES_AT_ONCE):
-            at = places[start : start + _PLACES_AT_ONCE]
+        result = np.full(len(places), np.nan)
+        if self.context * len(vectors) ** 2 <= _MOST_FACTORS:
+            result = _from_factors(additions.astype(np.float64) @ vectors.T, biases, padded, places)
+        unknown = np.flatnonzero(np.isnan(result))
+        for start in range(0, len(unknown), _PLACES_AT_ONCE):
+            some = unknown[start : start + _PLACES_AT_ONCE]
+            at = places[some]
             terms = (additions[i].take(padded[at + i], axis=0) for i in range(-self.context, 0))
             predicted = functools.reduce(operator.iadd, terms)
             normalisers = _log_normalisers(predicted, vectors, biases)
@@ -78,7 +84,7 @@ class LogBilinear:
                 predicted = predicted.astype(np.float64)
                 normalisers = np.logaddexp.reduce(predicted @ vectors.T + biases, axis=1)
             own = np.vecdot(predicted, vectors.take(padded[at], axis=0))
-            result[start : start + len(at)] += own - normalisers
+            result[some] = biases[padded[at]] + (own - normalisers)
         return result
 
     def gradient(self, strips: np.ndarray, counted: np.ndarray, noise: np.ndarray) -> np.ndarray:
@@ -174,11 +180,43 @@ class Trainer:
         np.subtract(self.model.parameters, change, out=self.model.parameters)
 
 
+def _from_factors(
+    logits: np.ndarray, biases: np.ndarray, padded: np.ndarray, places: np.ndarray
+) -> np.ndarray:
+    """`log_probabilities` from what each position and unit there add to the `logits` of all units.
+
+    The exponential of their sum is a product of tabled factors, so no place needs an exponential of
+    its own. No factor exceeds 1. The result is NaN where their products are too small to trust.
+    """
+    logits[0] += biases
+    logits -= logits.max(axis=2, keepdims=True)
+    factors, units = np.exp(logits, dtype=np.float32, out=_aligned(logits.shape)), len(biases)
+    histories = [padded.take(places + i).astype(np.intp) for i in range(-len(logits), 0)]
+    predicted = padded.take(places)
+    own = sum(table.take(before * units + predicted) for table, before in zip(logits, histories))
+
+    step, sums = max(1, _FACTORS_IN_CACHE // units), np.empty(len(places), np.float32)
+    products, latest = _aligned((2, step, units))
+    latest[:] = 1
+    for start in range(0, len(places), step):
+        first, *others = [before[start : start + step] for before in histories]
+        products, latest = products[: len(first)], latest[: len(first)]
+        # In its default mode, `take` would go through a buffer of its own.
+        factors[0].take(first, 0, products, "clip")
+        for position, before in enumerate(others, 1):
+            if position > 1:
+                products *= latest
+            factors[position].take(before, 0, latest, "clip")
+        np.vecdot(products, latest, out=sums[start : start + step])
+    sums[sums < math.exp(-_SAFE_EXPONENT)] = np.nan
+    return own - np.log(sums, dtype=np.float64)
+
+
 def _log_normalisers(predicted: np.ndarray, vectors: np.ndarray, biases: np.ndarray) -> np.ndarray:
     """For each predicted vector, the logarithm of the sum of exp(logit) over all units.
 
-    This is most of the cost of scoring. So the logits are made in small products that stay in the
-    processor's cache, in base 2, whose exponential is cheapest, and with the biases as factors.
+    Without tabled factors this is most of the cost of scoring. So the logits are made in small
+    products that stay in the processor's cache, in base 2, and with the biases as factors.
     """
     shape = (_PRODUCTS_IN_CACHE, _PLACES_PER_PRODUCT, vectors.shape[1])
     missing = -len(predicted) % (_PRODUCTS_IN_CACHE * _PLACES_PER_PRODUCT)

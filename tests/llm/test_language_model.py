@@ -3,11 +3,13 @@ import random
 import re
 from collections import Counter
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from courtcast.llm import log_bilinear
 from courtcast.llm.language_model import Training, train_language_model
 from courtcast.llm.log_bilinear import LogBilinear
 from tests.llm.corpus import ODD_TEXTS, documents, lower_ascii, prose, with_clashing_columns
@@ -106,6 +108,27 @@ def test_probabilities_of_all_tokens_sum_to_one(model, scale):
     assert np.exp(log_probabilities).sum() == pytest.approx(1, abs=1e-5)
 
 
+@pytest.mark.parametrize("context", [1, 2, 5])
+@pytest.mark.parametrize("has_room", [True, False], ids=["tabled", "too many units"])
+def test_tabled_factors_give_the_softmax_without_logits_per_place(context, has_room, monkeypatch):
+    draw = np.random.default_rng(0)
+    unigram = draw.dirichlet(np.ones(50))
+    parameters = draw.normal(0, 0.3, (50 + context * 4) * 4 + 50).astype(np.float32)
+    network = LogBilinear(unigram, context, 4, parameters)
+    padded, places = network.sequence(draw.integers(50, size=3000), np.array([0, 0, 700, 3000]))
+    vectors, matrices = np.split(parameters[:-50].astype(float).reshape(-1, 4), [50])
+    histories = np.array([vectors[padded[place - context : place]].ravel() for place in places])
+    odds = np.exp(histories @ matrices @ vectors.T + parameters[-50:]) * unigram
+    expected = np.log(odds[np.arange(len(places)), padded[places]] / odds.sum(axis=1))
+
+    by_place = mock.Mock(side_effect=log_bilinear._log_normalisers)
+    monkeypatch.setattr(log_bilinear, "_log_normalisers", by_place)
+    if not has_room:
+        monkeypatch.setattr(log_bilinear, "_MOST_FACTORS", 99)
+    assert network.log_probabilities(padded, places) == pytest.approx(expected, abs=1e-5)
+    assert by_place.called != has_room
+
+
 @pytest.mark.parametrize("dimensions", [3, 4])
 def test_gradient_is_that_of_the_noise_contrastive_loss(dimensions):
     draw = np.random.default_rng(0)
