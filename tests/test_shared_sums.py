@@ -78,3 +78,18 @@ def test_sorted_runs_leave_the_cuts_as_they_are(spark):
     shares = [edge / trees.BINS for edge in range(1, trees.BINS)]
     plain = (F.percentile_approx(F.col("features")[n].cast("float"), shares, 1000) for n in (0, 1))
     assert quantile_cuts(games).tolist() == list(games.select(*plain).first())
+
+
+def test_lower_levels_are_counted_by_paths_to_the_same_effect(partition, monkeypatch):
+    monkeypatch.setattr(levels, "GAMES_WORTH_SHARING", GAMES + 1)
+    expected = grown(partition, RandomForest(3), 10)
+    monkeypatch.setattr(levels, "GAMES_WORTH_SHARING", 1)
+    assert grown(partition, RandomForest(3), 10) == expected
+
+    def nodes_counted(passes):
+        count = ForestSums._count
+        with mock.patch.object(ForestSums, "_count", autospec=True, side_effect=count) as counted:
+            grown(partition, RandomForest(3), passes)
+        return counted.call_count
+
+    assert nodes_counted(6) == nodes_counted(4)
