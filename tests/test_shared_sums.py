@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtcast.learning import levels, shared_sums, trees
-from courtcast.learning.binning import Partition, packed_rows, quantile_cuts
+from courtcast.learning.binning import Games, Partition, packed_rows, quantile_cuts
 from courtcast.learning.learners import BoostedTrees, RandomForest
 from courtcast.learning.shared_sums import BoostedSums, ForestSums
 
@@ -93,3 +93,13 @@ def test_lower_levels_are_counted_by_paths_to_the_same_effect(partition, monkeyp
         return counted.call_count
 
     assert nodes_counted(6) == nodes_counted(4)
+
+
+@pytest.mark.parametrize(("row_share", "terms"), [(1.0, FITS), (0.7, 3 * FITS)])
+def test_roots_share_their_terms_unless_each_draws_its_games(partition, row_share, terms):
+    with (
+        mock.patch.object(Games, "terms", autospec=True, side_effect=Games.terms) as found,
+        mock.patch.object(Games, "draws", autospec=True, side_effect=Games.draws) as drawn,
+    ):
+        grown(partition, BoostedTrees(3, row_share=row_share), 1)
+    assert (found.call_count, drawn.called) == (terms, row_share < 1)
