@@ -1,13 +1,19 @@
 """Permutation importance: how much worse the stacked model does when a feature is scrambled."""
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtcast.learning.paths import value_reader
 from courtcast.learning.stacking import StackedModel
-from courtcast.learning.training_data import VECTOR, with_vector
-from courtcast.operators.curves import quality
+from courtcast.learning.training_data import VECTOR, as_matrix, with_vector
+from courtcast.learning.tree_model import TreeModel
+from courtcast.operators.metrics import case_scores
 from courtcast.operators.ordering import SlicedWindow
-from courtcast.schemas import LABEL, SEED
+from courtcast.operators.tallies import roc_aucs
+from courtcast.schemas import LABEL, PROB, SEED
+from courtcast.session import shuffle_partitions
 from courtcast.sources.scratch import materialize
 
 _INTACT = -1
@@ -21,22 +27,23 @@ def permutation_importance(model: StackedModel, holdout: DataFrame, seed: int =
     same information cover for each other, so a low value means replaceable, not useless.
     """
     names = model.features.names
-    games = with_vector(holdout, model.features).selectExpr("game_no", LABEL, f"{VECTOR} AS own")
+    own = F.col(VECTOR).cast("array<float>").alias("own")
+    games = with_vector(holdout, model.features).select("game_no", LABEL, own)
     shuffle = SlicedWindow([], [F.xxhash64(F.lit(seed), "game_no"), "game_no"])
     lined_up = materialize(shuffle.accumulate(games, place=F.lit(1)))
     donors = lined_up.selectExpr("place % all_place + 1 AS place", "own AS donated")
 
-    slot = F.col("slot")
-    scrambled = F.concat(
-        F.slice("own", 1, slot),
-        F.slice("donated", slot + 1, 1),
-        F.slice("own", slot + 2, len(names)),
-    )
-    variant = F.when(slot == _INTACT, F.col("own")).otherwise(scrambled)
-    variants = (
-        lined_up.join(donors, "place")
-        .withColumn("slot", F.explode(F.sequence(F.lit(_INTACT), F.lit(len(names) - 1))))
-        .select("slot", LABEL, variant.alias(VECTOR))
+    # Each game is scored many times, so fix the task count instead of letting size decide.
+    spread = lined_up.repartition(shuffle_partitions(holdout.sparkSession), "place")
+    scored = materialize(_scored_variants(model, spread.join(donors, "place")))
+
+    slot, scores = F.col("slot"), case_scores(F.col(PROB), F.col(LABEL))
+    measured = (
+        scored.select(LABEL, F.posexplode(PROB).alias("slot", PROB))
+        .groupBy("slot")
+        .agg(*(F.avg(scores[name]).alias(name) for name in ("log_loss", "brier")))
+        .join(roc_aucs(scored, F.col(PROB)), "slot")
+        .withColumn("slot", slot + _INTACT)
     )
 
     # From here on there is one row per feature, so windows over all rows are small.
@@ -46,8 +53,7 @@ def permutation_importance(model: StackedModel, holdout: DataFrame, seed: int =
         for name in ("log_loss", "brier", "roc_auc")
     }
     return (
-        quality(model.score_vectors(variants), ["slot"])
-        .select(
+        measured.select(
             F.get(F.lit(names), slot).alias("feature"),
             "slot",
             change["log_loss"].alias("log_loss_increase"),
@@ -60,3 +66,46 @@ def permutation_importance(model: StackedModel, holdout: DataFrame, seed: int =
             F.row_number().over(Window.orderBy(F.desc("log_loss_increase"), slot)),
         )
     )
+
+
+def _scored_variants(model: StackedModel, games: DataFrame) -> DataFrame:
+    """Each game's label, and its probabilities when intact and with each feature `donated`."""
+    if all(base.branches is None for base in model.base_models.values()):
+        found = {name: _variant_probabilities(base) for name, base in model.base_models.items()}
+        blend = F.transform(F.arrays_zip(*found), lambda of: model.blender.probability(of.getField))
+        return games.withColumns(found).select(LABEL, blend.alias(PROB))
+
+    # Branches in a table are reached by a join, for which each variant must be a row.
+    slot, features = F.col("slot"), len(model.features.names)
+    scrambled = F.concat(
+        F.slice("own", 1, slot),
+        F.slice("donated", slot + 1, 1),
+        F.slice("own", slot + 2, features),
+    )
+    variant = F.when(slot == _INTACT, F.col("own")).otherwise(scrambled)
+    slots = games.withColumn("slot", F.explode(F.sequence(F.lit(_INTACT), F.lit(features - 1))))
+    return (
+        model.score_vectors(slots.select("place", "slot", LABEL, variant.alias(VECTOR)))
+        .groupBy("place", LABEL)
+        .agg(F.sort_array(F.collect_list(F.struct("slot", PROB)))[PROB].alias(PROB))
+        .drop("place")
+    )
+
+
+def _variant_probabilities(model: TreeModel) -> Column:
+    """A base model's probabilities for all variants, which the task makes from the two vectors."""
+    learner, trees, read = model.learner, len(model.trees), value_reader(model.trees)
+
+    @F.arrow_udf("array<double>")
+    def variant_scores(own: pa.Array, donated: pa.Array) -> pa.Array:
+        intact, borrowed = as_matrix(own), as_matrix(donated)
+        variant, totals = intact.copy("F"), [sum(read(intact))]
+        for slot in range(intact.shape[1]):
+            variant[:, slot] = borrowed[:, slot]
+            totals.append(sum(read(variant)))
+            variant[:, slot] = intact[:, slot]
+        starts = np.arange(len(own) + 1, dtype=np.int32) * len(totals)
+        found = learner.probability(np.column_stack(totals).ravel(), trees)
+        return pa.ListArray.from_arrays(starts, found)
+
+    return variant_scores("own", "donated")
