@@ -103,3 +103,15 @@ def test_roots_share_their_terms_unless_each_draws_its_games(partition, row_shar
     ):
         grown(partition, BoostedTrees(3, row_share=row_share), 1)
     assert (found.call_count, drawn.called) == (terms, row_share < 1)
+
+
+@pytest.mark.parametrize("features", [16, 19])
+def test_features_share_the_rows_that_feed_their_sketches(spark, features):
+    values = ", ".join(f"float(rand({number}) + {number})" for number in range(features))
+    games = spark.range(0, 3000, 1, 1).selectExpr(f"array({values}) AS features")
+    kind, shares = type(games), [edge / trees.BINS for edge in range(1, trees.BINS)]
+    with mock.patch.object(kind, "groupBy", autospec=True, side_effect=kind.groupBy) as grouped:
+        cuts = quantile_cuts(games)
+    plain = (F.percentile_approx(F.col("features")[n], shares, 1000) for n in range(features))
+    assert cuts.tolist() == list(games.select(*plain).first())
+    assert grouped.call_args.args[0].count() <= 2 * 3000
