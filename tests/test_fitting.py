@@ -1,10 +1,12 @@
 """Trees that Spark grows over many tasks, against plain versions that hold all games at once."""
 
+from unittest import mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from courtcast.learning import fitting, levels, trees
+from courtcast.learning import fitting, levels, paths, trees
 from courtcast.learning.binning import Fit, bin_games, games_by_fit, quantile_cuts
 from courtcast.learning.fitting import GrowthLimits, first_passes, fit_model, fit_models
 from courtcast.learning.learners import BoostedTrees, RandomForest
@@ -230,3 +232,11 @@ def test_passes_read_a_row_per_batch_and_not_per_game(train, monkeypatch):
     model = fit_model(train, BoostedTrees(2, 1))
     (expected,) = fit_trials(train, [Fit(BoostedTrees(2, 1))])
     assert rows == [2, 2] and (totals(model) == totals(expected)).all()
+
+
+def test_a_model_scores_along_packed_paths(train):
+    (model,) = fit_trials(train, [Fit(RandomForest(4, 6))])
+    with mock.patch.object(paths, "laid_out", side_effect=paths.laid_out) as laid_out:
+        scored = with_probability(train, model, "prob")
+    assert laid_out.call_count == 4
+    assert [row.prob for row in scored.orderBy("game_no").collect()] == list(totals(model) / 4)
