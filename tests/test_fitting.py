@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from courtcast.learning import fitting, levels, paths, trees
+from courtcast.learning import fitting, levels, paths, tree_model, trees
 from courtcast.learning.binning import Fit, bin_games, games_by_fit, quantile_cuts
 from courtcast.learning.fitting import GrowthLimits, first_passes, fit_model, fit_models
 from courtcast.learning.learners import BoostedTrees, RandomForest
@@ -240,3 +240,12 @@ def test_a_model_scores_along_packed_paths(train):
         scored = with_probability(train, model, "prob")
     assert laid_out.call_count == 4
     assert [row.prob for row in scored.orderBy("game_no").collect()] == list(totals(model) / 4)
+
+
+def test_models_that_score_together_share_their_tests(train):
+    models = fit_trials(train, [Fit(RandomForest(3, 8)), Fit(RandomForest(2))])
+    with mock.patch.object(tree_model, "value_reader", side_effect=paths.value_reader) as reader:
+        scored = with_probabilities(train, models, "probs")
+    assert [len(call.args[0]) for call in reader.call_args_list] == [5]
+    alone = np.column_stack([totals(model) / len(model.trees) for model in models])
+    assert [row.probs for row in scored.orderBy("game_no").collect()] == alone.tolist()
