@@ -14,7 +14,17 @@ from courtcast.operators.leakage import leakage_report
 from courtcast.operators.ordering import SLICE, SlicedWindow, top_per_group
 from courtcast.operators.sampling import assign_samples
 from courtcast.operators.scoring import formula_scorer
-from tests.support import assert_same_rows, box_scores, by_key, final_plan, frame, game, settings
+from courtcast.sources.scratch import materialize
+from tests.support import (
+    assert_same_rows,
+    box_scores,
+    by_key,
+    final_plan,
+    frame,
+    game,
+    settings,
+    shuffled_bytes,
+)
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -146,3 +156,18 @@ def test_slices_can_be_sized_by_rows_whatever_the_shuffle_setting(spark, skewed)
         sliced = SlicedWindow(["key"], ["id"]).slice(skewed, slice_rows=1000)
     sizes = [row["count"] for row in sliced.groupBy(SLICE).count().collect()]
     assert sum(sizes) == 30_000 and max(sizes) < 1500
+
+
+def test_profiles_of_uncrowded_games_shuffle_less_to_the_same_effect(spark):
+    rows = box_scores(spark, game("g", "ash", "oak", 2, 1)).crossJoin(spark.range(20_000))
+    varied = {
+        "game_id": "if(id % 97 = 0, NULL, concat(game_id, id % 19900))",
+        "team": "if(id % 89 = 0, NULL, concat('team', pmod(hash(id, team), 20)))",
+        "home_away": "if(pmod(hash(team, id), 83) = 0, 'neutral', home_away)",
+    }
+    rows = materialize(rows.withColumns({name: F.expr(sql) for name, sql in varied.items()}))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        by_sides = profiles.with_schedule_strength(profiles.team_averages(rows), rows).drop("games")
+        expected, more = shuffled_bytes(spark, by_sides.collect)
+        actual, fewer = shuffled_bytes(spark, lambda: profiles.team_profiles(rows).collect())
+    assert sorted(actual) == sorted(expected) and fewer < 0.8 * more
