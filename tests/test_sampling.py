@@ -10,7 +10,7 @@ from courtcast.operators.games import labelled_games
 from courtcast.operators.sampling import FOLDS, TEST_SHARE, assign_samples, holdout_quotas
 from courtcast.queries import features
 from courtcast.sources.datasets import read_dataset
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, physical_plan, run_sql
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -62,3 +62,12 @@ def test_many_copies_of_one_game_are_divided_exactly(spark):
     sizes = dict(sampled.groupBy("stack_fold").count().collect())
     assert sizes == {None: 5000, **dict.fromkeys(range(5), 4000)}
     assert sampled.select("game_no").distinct().count() == 25_000
+
+
+def test_single_games_take_their_places_without_a_second_shuffle(spark, many_partitions):
+    games = spark.range(3000).selectExpr(
+        "if(id % 50 = 0, NULL, string(id % 2400)) AS game_id", "int(id % 3 > 0) AS home_team_won"
+    )
+    single = assign_samples(games.selectExpr("*", "1L AS copies"))
+    assert "Exchange" not in physical_plan(single)
+    assert_same_rows(single.collect(), assign_samples(games).collect())
