@@ -5,10 +5,11 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.learning.training_data import VECTOR, sampled_games, training_set, with_vector
+from courtcast.learning.training_data import VECTOR, arranged_games, sampled_games, with_vector
 from courtcast.operators.features import FeatureSet
 from courtcast.operators.games import labelled_games
 from courtcast.schemas import MARGIN, SEED
+from courtcast.sources.scratch import checkpoint, wide_rows
 
 
 def predict_margins(
@@ -33,8 +34,12 @@ def predict_margins(
         maxDepth=max_depth,
         seed=seed,
     )
+    # Comparisons cost less to repeat than to store, so only their operands are kept for the fit.
+    base = [name for name in features.base if name in sampled.columns]
+    with wide_rows(sampled.sparkSession):
+        stored = checkpoint(arranged_games(sampled).select(MARGIN, *base))
     train, scored = (
-        rows.withColumn(VECTOR, array_to_vector(F.col(VECTOR)))
-        for rows in (training_set(sampled, features, precise=True), with_vector(sampled, features))
+        with_vector(rows, features).withColumn(VECTOR, array_to_vector(F.col(VECTOR)))
+        for rows in (stored, sampled)
     )
     return learner.fit(train).transform(scored).drop(VECTOR)

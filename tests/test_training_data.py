@@ -5,8 +5,11 @@ from unittest import mock
 import pytest
 
 from courtcast.learning.learners import BoostedTrees, RandomForest
+from courtcast.learning.margins import predict_margins
 from courtcast.learning.stacking import fit_stack
 from courtcast.learning.training_data import training_set
+from courtcast.operators.features import FeatureSet
+from courtcast.operators.profiles import team_profiles
 from courtcast.plans import train
 from courtcast.sources.datasets import read_dataset
 
@@ -35,3 +38,9 @@ def test_training_without_a_search_stores_bins_but_no_vectors(spark, rows, check
         found, wanted = (own.base_models[name].trees for own in (model, expected))
         assert [tree.tolist() for tree in found] == [tree.tolist() for tree in wanted]
     assert model.blender.weights == pytest.approx(expected.blender.weights)
+
+
+def test_the_margin_model_stores_only_its_label_and_base_features(rows, checkpoints):
+    predict_margins(rows, team_profiles(rows), trees=1, max_depth=1)
+    (call,) = checkpoints.call_args_list
+    assert call.args[0].columns == ["point_diff", *FeatureSet().base]
